@@ -1,0 +1,23 @@
+"""Replace some of a stored table's rows, rewriting only the partitions that hold them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmill.operators.joins import lookup
+from starmill.sources.warehouse import Version, Warehouse
+
+
+def stage_replacement(
+    warehouse: Warehouse, table: str, key: Column, partition: Column, outgoing: DataFrame, incoming: DataFrame
+) -> Version:
+    """Stage the table without the rows whose `key` occurs in `outgoing`, and with the `incoming` rows.
+
+    `outgoing` must also name, through `partition`, every partition in which such rows are stored. Only
+    those few labels are collected. The stored rows that stay are not shuffled while the keys fit a broadcast.
+    """
+    labels = [row[0] for row in outgoing.select(partition.cast("string")).distinct().collect()]
+    stored = warehouse.tables[table]
+    touched = stored.holding(labels) if labels else Version(stored.schema)
+    outgoing_keys = outgoing.select(key.alias("_outgoing")).distinct()
+    staying = lookup(warehouse.read(touched), outgoing_keys, key == F.col("_outgoing"), "left_anti")
+    return stored.without(touched).plus(warehouse.stage(table, staying.unionByName(incoming), partition))
