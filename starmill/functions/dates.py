@@ -12,12 +12,11 @@ def parse_int_date(number: Column, strict: bool = False) -> Column:
     With `strict`, eight digits that name no real day raise an error instead. Splitting the integer
     arithmetically is several times cheaper than printing it and running a date parser.
     """
-    year, month, day = (number / 10000).cast("int"), (number % 10000 / 100).cast("int"), number % 100
+    year = F.call_function("div", number, F.lit(10000))
+    month = F.call_function("div", number, F.lit(100)) % 100
+    midnight = F.try_make_timestamp_ntz(year, month, number % 100, F.lit(0), F.lit(0), F.lit(0))
     has_eight_digits = number.between(10_000_000, 99_999_999)
-    fits_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-    parsed = F.when(
-        has_eight_digits & month.between(1, 12) & (day >= 1), F.when(fits_month, F.make_date(year, month, day))
-    )
+    parsed = F.when(has_eight_digits, midnight.cast("date"))
     if not strict:
         return parsed
     return F.coalesce(parsed, F.when(has_eight_digits, F.raise_error(F.format_string("no such day: %d", number))))

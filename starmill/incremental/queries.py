@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from starmill import tables
 from starmill.incremental import customers, products, relink, sales
+from starmill.incremental.batch import apply_deliveries
 from starmill.loads.silver import temporary_clean_layer
 from starmill.periods import AS_OF
 from starmill.plans.layers import StoredLayers, open_layers
 from starmill.schemas import CUSTOMERS, PRODUCTS, SALES
-from starmill.session import run_concurrently
 from starmill.sources.feeds import read_deliveries, read_feed
 from starmill.sources.warehouse import Warehouse
 
@@ -69,11 +69,7 @@ def relink_late_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines that lacked a customer or product at first, with each link 'known', 'late' or 'missing'."""
     warehouse = _loaded(spark, folder, CUSTOMERS, PRODUCTS)
     relink.hold_unlinked_lines(warehouse, open_layers(spark, folder).sales)
-    merges = [
-        lambda: customers.merge_customers(warehouse, read_deliveries(spark, folder, CUSTOMERS)),
-        lambda: products.merge_product_versions(warehouse, read_deliveries(spark, folder, PRODUCTS)),
-    ]
-    run_concurrently(spark, merges)
+    apply_deliveries(warehouse, {feed: read_deliveries(spark, folder, feed) for feed in (CUSTOMERS, PRODUCTS)})
     return relink.retry_waiting_lines(warehouse)
 
 

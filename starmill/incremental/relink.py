@@ -29,9 +29,10 @@ def retry_waiting_lines(warehouse: Warehouse) -> DataFrame:
 
     Only the lines that still miss a link keep waiting. The sales table is not read.
     """
-    retried = _link(warehouse, warehouse.read(tables.WAITING_LINES), "late")
-    released, waiting = warehouse.stage_split(tables.WAITING_LINES, retried, _is_waiting(), retried.schema, retried.schema)
-    warehouse.commit({tables.WAITING_LINES: waiting})
+    table = tables.WAITING_LINES
+    retried = _link(warehouse, warehouse.read(table), "late")
+    released, waiting = warehouse.stage_split(table, retried, _is_waiting(), retried.schema, retried.schema)
+    warehouse.commit({table: waiting})
     return warehouse.read(released.plus(waiting))
 
 

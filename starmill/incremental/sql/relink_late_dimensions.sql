@@ -8,7 +8,8 @@ WITH linked AS (
             ELSE 'missing'
         END AS customer_link,
         CASE
-            WHEN number IN (SELECT upper(rtrim(prd_key, ' ')) FROM silver_products WHERE prd_end_dt IS NULL) THEN 'known'
+            WHEN number IN (SELECT upper(rtrim(prd_key, ' ')) FROM silver_products WHERE prd_end_dt IS NULL)
+                THEN 'known'
             WHEN number IN (SELECT upper(rtrim(prd_key[7:], ' ')) FROM merged_raw_products) THEN 'late'
             ELSE 'missing'
         END AS product_link

@@ -1,6 +1,6 @@
 """Days on which a market's sales are far from its own norm."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ MEASURES = ("line_count", "sales_amount")
 
 _NEIGHBOUR_DAYS = 14
 
-# A month belongs to the trading period if it has this share of the lines of the month in which the median line lies.
-_TRADING_SHARE = 0.01
+# Months with sales on this many days are trading months. A gap between two of them that is no longer than the
+# longest outage counts as trading time too, so that a feed which fails for weeks is still noticed.
+_MIN_TRADING_DAYS = 7
+_LONGEST_OUTAGE = timedelta(days=100)
 
 # The standard deviation of a normal variable per unit of its median absolute deviation, and that of the
 # square root of a Poisson count, below which no spread is believed.
@@ -29,18 +31,19 @@ def detect_sales_anomalies(flat: DataFrame, threshold: float = 5.0) -> DataFrame
 
     Both lines and amount are watched, since a broken feed moves the first and a mistyped price only the second.
     `finding` is 'spike', 'drop', 'silent' for a day without any sales, or 'stray_date' for sales that are
-    dated far outside the trading period, which have no `score`.
+    dated outside every stretch of regular trading, which have no `score`.
     """
     days = flat.groupBy(*MARKET, "order_date").agg(
         F.count("*").alias("line_count"), total("sales_amount").alias("sales_amount")
     )
     days = drop_null_keys(materialize(days), ["order_date"])
-    first_day, last_day = (F.lit(day).cast("date") for day in _trading_period(days))
+    spans = F.lit(_trading_spans(days)).cast("array<array<date>>")
     observed = days.unpivot([*MARKET, "order_date"], list(MEASURES), "measure", "actual")
-    in_period = F.col("order_date").between(first_day, last_day)
+    in_period = F.exists(spans, lambda span: F.col("order_date").between(span[0], span[1]))
 
     series = [*MARKET, "measure"]
-    calendar = observed.select(*series).distinct().withColumn("order_date", F.explode(F.sequence(first_day, last_day)))
+    trading_days = F.flatten(F.transform(spans, lambda span: F.sequence(span[0], span[1])))
+    calendar = observed.select(*series).distinct().withColumn("order_date", F.explode(trading_days))
     gapless = union_all([observed.where(in_period), calendar]).groupBy(*series, "order_date")
     scored = _score(gapless.agg(total("actual").alias("actual")), series)
     finding = F.when(F.col("score") > 0, "spike").when(F.col("actual") == 0, "silent").otherwise("drop")
@@ -48,17 +51,23 @@ def detect_sales_anomalies(flat: DataFrame, threshold: float = 5.0) -> DataFrame
     unusual = scored.where(F.abs("score") >= threshold).withColumn("finding", finding)
     stray = observed.where(~in_period & (F.col("measure") == "line_count"))
     stray = stray.withColumns({"expected": F.lit(0.0), "finding": F.lit("stray_date")})
-    return union_all([unusual, stray]).select(*MARKET, "order_date", "measure", "actual", "expected", "score", "finding")
-
-
-def _trading_period(days: DataFrame) -> tuple[date | None, date | None]:
-    """The first and last day with sales in the months of real business."""
-    months = days.groupBy(month_of("order_date")).agg(
-        F.sum("line_count").alias("lines"), F.min("order_date").alias("first"), F.max("order_date").alias("last")
-    )
-    typical = months.agg(F.percentile("lines", 0.5, F.col("lines")))
-    trading = months.where(F.col("lines") >= typical.scalar() * _TRADING_SHARE)
-    return tuple(trading.agg(F.min("first"), F.max("last")).first())
+    findings = union_all([unusual, stray])
+    return findings.select(*MARKET, "order_date", "measure", "actual", "expected", "score", "finding")
+
+
+def _trading_spans(days: DataFrame) -> list[list[date]]:
+    """The first and last day of each stretch of real business. At most one row per calendar month is collected."""
+    dates = days.select("order_date").distinct()
+    months = dates.groupBy(month_of("order_date")).agg(F.min("order_date"), F.max("order_date"), F.count("*"))
+    spans: list[list[date]] = []
+    for _, first_day, last_day, day_count in sorted(months.collect()):
+        if day_count < _MIN_TRADING_DAYS:
+            continue
+        if spans and first_day - spans[-1][1] <= _LONGEST_OUTAGE:
+            spans[-1][1] = last_day
+        else:
+            spans.append([first_day, last_day])
+    return spans
 
 
 def _score(days: DataFrame, series: list[str]) -> DataFrame:

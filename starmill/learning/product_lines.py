@@ -40,8 +40,8 @@ def impute_product_line(products: DataFrame) -> DataFrame:
         # Decimals add up to the same sum in any order, so a near tie always falls the same way.
         return F.log(F.max(prior)) + F.sum(evidence.cast("decimal(8, 6)"))
 
-    likeliest = F.greatest(*(F.struct(log_odds(n).alias("odds"), F.lit(line).alias("line")) for n, line in enumerate(LINES)))
-    return counted.groupBy("product_key", "product_line").agg(likeliest["line"].alias("predicted_line"))
+    choices = [F.struct(log_odds(n).alias("odds"), F.lit(line).alias("line")) for n, line in enumerate(LINES)]
+    return counted.groupBy("product_key", "product_line").agg(F.greatest(*choices)["line"].alias("predicted_line"))
 
 
 def _line_counts() -> Column:

@@ -33,7 +33,9 @@ def product_recommendations(
     purchases, purchase_count = materialize_counted(_purchases(sales, customers, products, cutoff))
     listings = _listings(purchases)
     shelves = listings.groupBy("shelf").agg(
-        F.min("place").alias("first_place"), F.max("place").alias("last_place"), F.sum("buyers").alias("shelf_purchases")
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
+        F.sum("buyers").alias("shelf_purchases"),
     )
 
     by_shelf = purchases.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
@@ -67,7 +69,7 @@ def _purchases(sales: DataFrame, customers: DataFrame, products: DataFrame, cuto
     pairs = sales.where(F.col("sls_order_dt") < F.lit(cutoff)).select(
         F.col("sls_cust_id").alias("customer_id"), match_key("sls_prd_key").alias("product_number")
     )
-    return lookup(of_known_customers(pairs, customers).distinct(), catalogue, "product_number", "inner")
+    return lookup(of_known_customers(pairs.distinct(), customers), catalogue, "product_number", "inner")
 
 
 def _listings(purchases: DataFrame) -> DataFrame:

@@ -207,7 +207,7 @@ def warehouse_refresh_restart(spark: SparkSession, folder: str, as_of: date = AS
 def load_audit(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The stored log of a raw and a clean load of the archived export: rows in, out and refused, and errors."""
     warehouse = Warehouse.temporary(spark)
-    steps = refresh.prepare_refresh(warehouse, restore_export(spark, folder), as_of, bronze.ANYTHING, store_star=False)
+    steps = refresh.prepare_refresh(warehouse, restore_export(spark, folder), as_of, bronze.ANYTHING)
     run_steps(warehouse, refresh.JOB, steps)
     log = load_log(warehouse)
     return log.select("step", "layer", "table_name", "status", "rows_read", "rows_loaded", "rows_rejected", "error")

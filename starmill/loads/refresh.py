@@ -8,6 +8,7 @@ from starmill.loads.gold import gold_steps
 from starmill.loads.silver import create_silver_layer, silver_steps
 from starmill.loads.steps import Step, run_steps
 from starmill.plans.layers import Layers, StoredLayers, open_layers
+from starmill.plans.silver import PriceRule
 from starmill.plans.views import publish_gold_views
 from starmill.quality.suite import GOLD_CHECKS, SILVER_CHECKS, run_checks
 from starmill.sources.warehouse import Warehouse
@@ -20,6 +21,7 @@ def refresh_warehouse(
     source: str,
     as_of: date,
     tolerance: Tolerance = USUAL,
+    price_rule: PriceRule = "literal",
     store_star: bool = False,
     resume: bool = False,
     catalog_prefix: str = "",
@@ -30,7 +32,7 @@ def refresh_warehouse(
     recorded and stop nothing. `resume` finishes an interrupted refresh without redoing its finished tables.
     """
     store_star = store_star or tables.gold("fact_sales") in warehouse.tables
-    run_steps(warehouse, JOB, prepare_refresh(warehouse, source, as_of, tolerance, store_star), resume)
+    run_steps(warehouse, JOB, prepare_refresh(warehouse, source, as_of, tolerance, price_rule, store_star), resume)
     publish_gold_views(warehouse, catalog_prefix)
     layers = open_layers(warehouse.spark, warehouse.location, as_of)
     run_checks(warehouse, layers, [*SILVER_CHECKS, *GOLD_CHECKS])
@@ -38,10 +40,18 @@ def refresh_warehouse(
 
 
 def prepare_refresh(
-    warehouse: Warehouse, source: str, as_of: date, tolerance: Tolerance, store_star: bool
+    warehouse: Warehouse,
+    source: str,
+    as_of: date,
+    tolerance: Tolerance = USUAL,
+    price_rule: PriceRule = "literal",
+    store_star: bool = False,
 ) -> list[Step]:
     """Create the tables that are missing and return the steps of a refresh."""
     create_bronze_layer(warehouse)
     create_silver_layer(warehouse)
-    star_steps = gold_steps(warehouse, StoredLayers(warehouse, as_of)) if store_star else []
-    return [*bronze_steps(warehouse, source, tolerance), *silver_steps(warehouse, as_of), *star_steps]
+    return [
+        *bronze_steps(warehouse, source, tolerance),
+        *silver_steps(warehouse, as_of, price_rule=price_rule),
+        *(gold_steps(warehouse, StoredLayers(warehouse, as_of)) if store_star else []),
+    ]

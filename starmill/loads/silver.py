@@ -15,6 +15,7 @@ from starmill.operators.conform import conform_schema, stamp_load_time
 from starmill.plans.silver import PriceRule, clean_feed
 from starmill.sources.warehouse import Warehouse
 
+_PRICE_RULE_MARKER = "price_rule"
 _CUSTOMER_PARTITIONS = 64
 _NEIGHBOURING_ID_BITS = 20
 _PRODUCT_PARTITIONS = 8
@@ -72,12 +73,19 @@ def silver_steps(
         rows = as_stored(feed, clean_feed(feed, warehouse.read(raw), as_of, price_rule))
         version = warehouse.stage(tables.silver(feed), rows, partition_of(feed) if partitioned else None)
         # A full load starts afresh, so whatever merges kept in step with the old rows goes with them.
-        outdated = [tables.ledger(feed), *([tables.MONTHLY_TOTALS] if feed == schemas.SALES else [])]
-        return Staged({tables.silver(feed): version} | dict.fromkeys(outdated), version.row_count, warehouse.count(raw))
+        changes, markers = {tables.silver(feed): version, tables.ledger(feed): None}, {}
+        if feed == schemas.SALES:
+            changes[tables.MONTHLY_TOTALS], markers[_PRICE_RULE_MARKER] = None, price_rule
+        return Staged(changes, version.row_count, warehouse.count(raw), markers=markers)
 
     return [Step("silver", feed, partial(stage, feed)) for feed in feeds]
 
 
+def loaded_price_rule(warehouse: Warehouse) -> PriceRule:
+    """The price rule of the last full load of the sales, which merged lines must follow too."""
+    return warehouse.marker(_PRICE_RULE_MARKER) or "literal"
+
+
 def as_stored(feed: str, clean_rows: DataFrame) -> DataFrame:
     """Clean rows with exactly their table's declared columns, then the load time."""
     return stamp_load_time(conform_schema(clean_rows, schemas.CLEAN[feed]))

@@ -6,7 +6,8 @@ WITH offered AS (
 measured AS (
     SELECT delivered_at IS NULL AS at_start,
         greatest(
-            0, length(cst_key), length(cst_firstname), length(cst_lastname), length(cst_marital_status), length(cst_gndr)
+            0, length(cst_key), length(cst_firstname), length(cst_lastname),
+            length(cst_marital_status), length(cst_gndr)
         ) <= 50 AS fits
     FROM offered
 ),

@@ -1,15 +1,18 @@
-"""Load tables one after another, log each, stop at the first failure, and resume later."""
+"""Load a list of tables, log each, stop at the first failure, and resume later."""
 
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, TimestampType
 
 from starmill.schemas import BIGINT, INT, TEXT, table
+from starmill.session import started_together
 from starmill.sources.warehouse import Version, Warehouse
 
 LOG = table(
@@ -38,15 +41,23 @@ class Staged:
     rows_loaded: int = 0
     rows_read: int | None = None
     rows_rejected: int | None = None
+    markers: Mapping[str, str] = field(default_factory=dict)
+
+
+_NOTHING = Staged()
 
 
 @dataclass(frozen=True)
 class Step:
-    """The load of one table. `prepare` does the work but leaves the commit to `run_steps`."""
+    """The load of one table. `prepare` writes the files but leaves the commit to `run_steps`.
+
+    A step may read the tables of earlier layers, and with `reads_own_layer` the earlier ones of its own.
+    """
 
     layer: str
     table_name: str
     prepare: Callable[[], Staged]
+    reads_own_layer: bool = False
 
     @property
     def table(self) -> str:
@@ -56,31 +67,35 @@ class Step:
 class InputRefused(Exception):
     """The input is not fit to be loaded. `evidence`, such as a quarantine, is still committed."""
 
-    def __init__(self, message: str, evidence: Staged):
+    def __init__(self, message: str, evidence: Staged = _NOTHING):
         super().__init__(message)
         self.evidence = evidence
 
 
 def run_steps(warehouse: Warehouse, job: str, steps: Sequence[Step], resume: bool = False) -> None:
-    """Run the steps in order, committing each table together with its log entry and the job's progress.
+    """Commit the steps' tables in order, each together with its log entry and the job's progress.
 
     A step that fails keeps its old rows. It is logged as 'failed', the later ones as 'skipped', and its error
     is raised. With `resume`, this is a further attempt at the job's last batch, whose loaded tables are 'kept'.
+
+    Neighbouring steps that do not read each other write their files side by side. That changes no outcome:
+    files count for nothing until they are committed, and a failure cancels the writes behind it.
     """
-    attempt = _Attempt(warehouse, job, resume)
-    pending = iter(enumerate(steps, start=1))
-    for number, step in pending:
+    attempt = _Attempt(warehouse, job, steps, resume)
+    for step in steps:
         if step.table in attempt.loaded:
-            attempt.record(number, step, "kept", Staged())
-            continue
-        try:
-            attempt.record(number, step, "loaded", step.prepare())
-        except Exception as error:
-            evidence = error.evidence if isinstance(error, InputRefused) else Staged()
-            attempt.record(number, step, "failed", evidence, error)
-            for later_number, later_step in pending:
-                attempt.record(later_number, later_step, "skipped", Staged())
-            raise
+            attempt.record(step, "kept")
+    remaining = [step for step in steps if step.table not in attempt.loaded]
+
+    for _, neighbours in groupby(remaining, lambda step: (step.layer, step.reads_own_layer and step.table)):
+        group = list(neighbours)
+        with started_together(warehouse.spark, [partial(attempt.prepare, step) for step in group]) as writes:
+            for step, write in zip(group, writes):
+                try:
+                    attempt.record(step, "loaded", write.result())
+                except Exception as error:
+                    attempt.record_failure(step, error)
+                    raise
 
 
 def load_log(warehouse: Warehouse) -> DataFrame:
@@ -91,22 +106,29 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 class _Attempt:
     """The progress and the clocks of one attempt at a batch."""
 
-    def __init__(self, warehouse: Warehouse, job: str, resume: bool):
+    def __init__(self, warehouse: Warehouse, job: str, steps: Sequence[Step], resume: bool):
         earlier = (resume and warehouse.marker(job)) or {"batch_id": uuid.uuid4().hex, "attempt": 0, "loaded": []}
         self.loaded: list[str] = earlier["loaded"]
-        self._warehouse, self._job = warehouse, job
+        self._warehouse, self._job, self._steps = warehouse, job, steps
         self._identity = {"batch_id": earlier["batch_id"], "attempt": earlier["attempt"] + 1}
-        self._started = self._step_started = time.monotonic()
+        self._started = time.monotonic()
+        self._seconds: dict[str, float] = {}
         # Stored at once: a batch that dies in its first step must not be taken for the finished one before it.
         warehouse.commit({}, {job: {**self._identity, "loaded": self.loaded}})
 
-    def record(self, number: int, step: Step, status: str, staged: Staged, error: Exception | None = None) -> None:
-        now = time.monotonic()
+    def prepare(self, step: Step) -> Staged:
+        started = time.monotonic()
+        try:
+            return step.prepare()
+        finally:
+            self._seconds[step.table] = time.monotonic() - started
+
+    def record(self, step: Step, status: str, staged: Staged = _NOTHING, error: Exception | None = None) -> None:
         loaded = [*self.loaded, step.table] if status == "loaded" else self.loaded
         entry = {
             "job": self._job,
             **self._identity,
-            "step": number,
+            "step": self._steps.index(step) + 1,
             "layer": step.layer,
             "table_name": step.table_name,
             "status": status,
@@ -114,9 +136,15 @@ class _Attempt:
             "rows_loaded": staged.rows_loaded,
             "rows_rejected": staged.rows_rejected,
             "finished_at": datetime.now(timezone.utc).isoformat(),
-            "seconds": now - self._step_started,
-            "batch_seconds": now - self._started,
-            "error": error and f"{type(error).__name__}: {error}",
+            "seconds": self._seconds.get(step.table) if status in ("loaded", "failed") else None,
+            "batch_seconds": time.monotonic() - self._started,
+            "error": f"{type(error).__name__}: {error}" if error else None,
         }
-        self._warehouse.commit(staged.tables, {self._job: {**self._identity, "loaded": loaded}}, entry)
-        self.loaded, self._step_started = loaded, now
+        progress = {self._job: {**self._identity, "loaded": loaded}}
+        self._warehouse.commit(staged.tables, {**staged.markers, **progress}, entry)
+        self.loaded = loaded
+
+    def record_failure(self, step: Step, error: Exception) -> None:
+        self.record(step, "failed", error.evidence if isinstance(error, InputRefused) else _NOTHING, error)
+        for later in self._steps[self._steps.index(step) + 1 :]:
+            self.record(later, "skipped")

@@ -10,7 +10,8 @@ from starmill.operators.rows import drop_null_keys
 
 def products_bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_orders` orders, with how much more often than chance."""
-    return Baskets(_basket_rows(sales), min_orders).frequent_pairs().toDF("product_a", "product_b", "order_count", "lift")
+    pairs = Baskets(_basket_rows(sales), min_orders).frequent_pairs()
+    return pairs.toDF("product_a", "product_b", "order_count", "lift")
 
 
 def frequent_baskets(sales: DataFrame, min_orders: int = 10, one_in: int = 10_000) -> DataFrame:

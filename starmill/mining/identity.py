@@ -70,7 +70,7 @@ def _people(customers: DataFrame, demographics: DataFrame) -> DataFrame:
 
 
 def _bearers(name_pairs: DataFrame, people: DataFrame) -> DataFrame:
-    """Add `id_a` and `id_b` for all who bear the two names. The first are spread out before the second multiply them."""
+    """Add `id_a` and `id_b` for all who bear the two names, spreading the first over tasks before they multiply."""
 
     def side(letter: str) -> DataFrame:
         return people.withColumnsRenamed({"last_name": f"text_{letter}", "cst_id": f"id_{letter}"})

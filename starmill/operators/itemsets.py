@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import forget_partitioning, lookup
 from starmill.operators.numbering import assign_surrogate_keys
 from starmill.operators.rows import union_all
 from starmill.session import run_concurrently, shuffle_partitions
@@ -40,7 +40,7 @@ class Baskets:
         self.min_count = max(min_count, math.ceil(self.count / one_in) if one_in else 0)
         self._items = items.where(F.col("count") >= self.min_count).select("id", "item")
 
-        placed = lookup(lookup(rows, self._items, "item", "inner"), self._sizes, "basket")
+        placed = forget_partitioning(lookup(lookup(rows, self._items, "item", "inner"), self._sizes, "basket"))
         blocks = placed.groupBy("basket", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
         self._blocks = materialize(blocks.agg(F.sort_array(F.collect_set("id")).alias("ids")))
 
@@ -101,7 +101,7 @@ class Baskets:
             pairs = pairs.unionByName(_pairs_across(blocks, shuffle_partitions(self._spark)))
         counts = pairs.groupBy("a", "b").count().where(F.col("count") >= self.min_count - aside_count)
         if aside:
-            bit = F.element_at(F.lit([2**n for n in range(aside_count)]), F.array_position(F.lit(aside), F.col("basket")).cast("int"))
+            bit = F.map_from_arrays(F.lit(aside), F.lit([2**n for n in range(aside_count)]))[F.col("basket")]
             marks = self._members().where(F.col("basket").isin(aside)).groupBy("id").agg(F.bit_or(bit))
             for side in ("a", "b"):
                 counts = lookup(counts, marks.toDF(side, f"marks_{side}"), side)

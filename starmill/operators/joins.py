@@ -1,27 +1,61 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+None has a broadcast hint, because the tables that are looked up grow with the data. Spark broadcasts one if
+its size is within `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles both sides.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmill.session import shuffle_partitions
 
-from starmill.functions.text import match_key
+# Keys with this many rows are salted, the commonest first. Any others are joined as usual.
+HOT_KEY_ROWS = 5_000
+_MAX_SALTED_KEYS = 500
 
 _NO_PARTITION_LIMIT = 2**31 - 1
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Column | str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, among which a key may be hot, to a table that describes their keys.
+    """Join rows, among which a key may be hot, to a table. Adaptive execution splits such a key over tasks."""
+    return rows.join(forget_partitioning(table), on, how)
+
+
+def lookup_all(rows: DataFrame, table: DataFrame, row_key: Column, table_key: Column) -> DataFrame:
+    """A left `lookup` of every match in a table whose own keys may be hot, too.
+
+    Spark cannot split the right side of a left join. So the table's rows of a hot key are dealt into slices,
+    and the rows that look that key up are repeated once per slice.
+    """
+    hot_keys = [] if _will_be_broadcast(table) else _hot_keys(table, table_key)
+    if not hot_keys:
+        return lookup(rows, table, row_key == table_key)
+
+    slices = shuffle_partitions(rows.sparkSession)
+    dealt = table.withColumn("_slice", F.when(table_key.isin(hot_keys), F.spark_partition_id() % slices).otherwise(0))
+    last_slice = F.when(row_key.isin(hot_keys), slices - 1).otherwise(0)
+    repeated = rows.withColumn("_wanted", F.explode(F.sequence(F.lit(0), last_slice)))
+    joined = lookup(repeated, dealt, (row_key == table_key) & (F.col("_wanted") == F.col("_slice")))
+    # A hot key has matches, so a repeat that met an empty slice is not an unmatched row.
+    return joined.where(F.isnotnull("_slice") | (last_slice == 0)).drop("_wanted", "_slice")
+
 
-    There is no broadcast hint, because lookup tables grow with the data: Spark broadcasts the table if its
-    measured size allows, and otherwise shuffles both sides and splits hot keys over several tasks.
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Hide from Spark how the rows are partitioned, without moving or merging any.
 
-    Adaptive execution only splits a join whose two sides each come straight from a shuffle, which a table
-    that was just aggregated by the join key does not. The `coalesce` merges nothing; it makes Spark forget
-    that partitioning.
+    Adaptive execution will not split a join that shares its shuffle with an aggregation before or after it.
     """
-    return rows.join(table.coalesce(_NO_PARTITION_LIMIT), on, how)
+    return rows.coalesce(_NO_PARTITION_LIMIT)
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def same_key(left: Column | str, right: Column | str) -> Column:
-    """Whether two business keys are equal, ignoring case and trailing spaces. Nulls never are."""
-    return match_key(left) == match_key(right)
+def _hot_keys(table: DataFrame, key: Column) -> list:
+    counts = table.where(key.isNotNull()).groupBy(key.alias("key")).count()
+    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
+    return [row.key for row in hottest]

@@ -25,9 +25,10 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     signed = lookup(texts, varied_blocks, list(block), "left_semi").withColumn(
         "variant", F.explode(_variant_signatures(F.col(text)))
     )
-    candidates = signed.withColumnRenamed(text, "text_a").join(signed.withColumnRenamed(text, "text_b"), [*block, "variant"])
     return (
-        candidates.where(F.col("text_a") < F.col("text_b"))
+        signed.withColumnRenamed(text, "text_a")
+        .join(signed.withColumnRenamed(text, "text_b"), [*block, "variant"])
+        .where(F.col("text_a") < F.col("text_b"))
         .select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("edit_distance"))
         .where(F.col("edit_distance") >= 0)
         .distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.functions.aggregates import agreed, disputed
 from starmill.functions.codes import UNKNOWN, known, prefer_source
 from starmill.functions.text import match_key
-from starmill.operators.joins import lookup, same_key
+from starmill.operators.joins import lookup, lookup_all
 from starmill.operators.numbering import assign_surrogate_keys
 from starmill.operators.rows import project_rename
 from starmill.operators.versions import current_versions
@@ -61,17 +61,17 @@ PRODUCT_ORDER = tuple(PRODUCT_COLUMNS)
 
 def enrich_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Add the ERP's birth date and gender to CRM customers."""
-    return lookup(customers, demographics, same_key("cst_key", "cid")).drop("cid")
+    return lookup_all(customers, demographics, match_key("cst_key"), match_key("cid")).drop("cid")
 
 
 def enrich_location(customers: DataFrame, locations: DataFrame) -> DataFrame:
     """Add the ERP's country to CRM customers; null, not 'n/a', where the ERP lacks the customer."""
-    return lookup(customers, locations, same_key("cst_key", "cid")).drop("cid")
+    return lookup_all(customers, locations, match_key("cst_key"), match_key("cid")).drop("cid")
 
 
 def enrich_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add category, subcategory and maintenance flag to product versions."""
-    return lookup(products, categories, same_key("cat_id", "id")).drop("id")
+    return lookup_all(products, categories, match_key("cat_id"), match_key("id")).drop("id")
 
 
 def described_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -118,12 +118,12 @@ def dim_customers_single(customers: DataFrame, demographics: DataFrame, location
 
 def lookup_product_key(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add to clean order lines the columns of the current product with their number, whatever their date."""
-    return lookup(sales, products, same_key("sls_prd_key", "product_number"))
+    return lookup_all(sales, products, match_key("sls_prd_key"), match_key("product_number"))
 
 
 def lookup_customer_key(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Add to clean order lines the columns of the dimension rows with their customer id."""
-    return lookup(sales, customers, F.col("sls_cust_id") == F.col("customer_id"))
+    return lookup_all(sales, customers, F.col("sls_cust_id"), F.col("customer_id"))
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

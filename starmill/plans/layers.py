@@ -1,8 +1,9 @@
 """The three layers as DataFrames, whether they are stored in a warehouse or computed from feeds."""
 
+import threading
 from collections.abc import Callable
 from datetime import date
-from functools import cached_property, partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,19 @@ from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Warehouse
 
 
+def _computed_once(compute: Callable) -> property:
+    """A cached property for which concurrent callers wait, instead of each running its Spark jobs."""
+
+    @wraps(compute)
+    def get(layers: "Layers"):
+        with layers._locks.setdefault(compute, threading.Lock()):
+            if compute not in layers._computed:
+                layers._computed[compute] = compute(layers)
+            return layers._computed[compute]
+
+    return property(get)
+
+
 class Layers:
     """The clean tables and the star, computed from raw tables when they are first asked for."""
 
@@ -22,53 +36,55 @@ class Layers:
         self.spark = spark
         self.raw = raw
         self.as_of = as_of
+        self._computed: dict[Callable, object] = {}
+        self._locks: dict[Callable, threading.Lock] = {}
 
     def clean(self, feed: str) -> DataFrame:
         """The clean table of a feed."""
         return silver.clean_feed(feed, self.raw(feed), self.as_of)
 
-    @cached_property
+    @_computed_once
     def customers(self) -> DataFrame:
         return self.clean(schemas.CUSTOMERS)
 
-    @cached_property
+    @_computed_once
     def products(self) -> DataFrame:
         return self.clean(schemas.PRODUCTS)
 
-    @cached_property
+    @_computed_once
     def sales(self) -> DataFrame:
         return self.clean(schemas.SALES)
 
-    @cached_property
+    @_computed_once
     def demographics(self) -> DataFrame:
         return self.clean(schemas.DEMOGRAPHICS)
 
-    @cached_property
+    @_computed_once
     def locations(self) -> DataFrame:
         return self.clean(schemas.LOCATIONS)
 
-    @cached_property
+    @_computed_once
     def categories(self) -> DataFrame:
         return self.clean(schemas.CATEGORIES)
 
-    @cached_property
+    @_computed_once
     def dim_customers(self) -> DataFrame:
         return gold.dim_customers(self.customers, self.demographics, self.locations)
 
-    @cached_property
+    @_computed_once
     def dim_products(self) -> DataFrame:
         return gold.dim_products(self.products, self.categories)
 
-    @cached_property
+    @_computed_once
     def dimensions(self) -> list[DataFrame]:
         """The product and the customer dimension, built side by side."""
         return run_concurrently(self.spark, [lambda: self.dim_products, lambda: self.dim_customers])
 
-    @cached_property
+    @_computed_once
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(self.sales, *self.dimensions)
 
-    @cached_property
+    @_computed_once
     def flat_sales(self) -> DataFrame:
         return gold.flat_sales(self.sales, *self.dimensions)
 
@@ -102,19 +118,19 @@ class StoredLayers(Layers):
 class StoredStar(StoredLayers):
     """All three layers read from a warehouse."""
 
-    @cached_property
+    @_computed_once
     def dim_customers(self) -> DataFrame:
         return self.warehouse.read(tables.gold("dim_customers"))
 
-    @cached_property
+    @_computed_once
     def dim_products(self) -> DataFrame:
         return self.warehouse.read(tables.gold("dim_products"))
 
-    @cached_property
+    @_computed_once
     def fact_sales(self) -> DataFrame:
         return self.warehouse.read(tables.gold("fact_sales"))
 
-    @cached_property
+    @_computed_once
     def flat_sales(self) -> DataFrame:
         return gold.star_join(self.fact_sales, self.dim_customers, self.dim_products)
 

@@ -72,7 +72,8 @@ def parse_int_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line's amount after repair."""
-    return _preview(spark, folder, SALES, "sls_sales", "sls_quantity", "sls_price", cleaned=sales_repairs()["sls_sales"])
+    cleaned = sales_repairs()["sls_sales"]
+    return _preview(spark, folder, SALES, "sls_sales", "sls_quantity", "sls_price", cleaned=cleaned)
 
 
 def repair_unit_price(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,5 @@
 SELECT gen,
-    coalesce(
-        MAP {'F': 'Female', 'FEMALE': 'Female', 'M': 'Male', 'MALE': 'Male'}[upper(trim(replace(gen, chr(13), ''), ' '))],
-        'n/a'
-    ) AS cleaned
+    CASE upper(trim(replace(gen, chr(13), ''), ' '))
+        WHEN 'F' THEN 'Female' WHEN 'FEMALE' THEN 'Female' WHEN 'M' THEN 'Male' WHEN 'MALE' THEN 'Male' ELSE 'n/a'
+    END AS cleaned
 FROM erp_cust_az12

@@ -96,7 +96,8 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_product_key(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line's product number with the surrogate key that it finds."""
     layers = open_layers(spark, folder)
-    return gold.lookup_product_key(layers.sales, layers.dim_products).select("sls_ord_num", "sls_prd_key", "product_key")
+    keyed = gold.lookup_product_key(layers.sales, layers.dim_products)
+    return keyed.select("sls_ord_num", "sls_prd_key", "product_key")
 
 
 def lookup_customer_key(spark: SparkSession, folder: str) -> DataFrame:

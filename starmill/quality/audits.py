@@ -81,7 +81,10 @@ def cleansing_rule_counts(layers: Layers) -> DataFrame:
             demographic_id_changed=changed("cid", identifiers.strip_key_prefix(F.col("cid"))),
             birthdate_cleared=cleared("bdate", dates.null_future_dates(F.col("bdate"), layers.as_of)),
         ),
-        tally(layers.raw(schemas.LOCATIONS), location_id_changed=changed("cid", identifiers.strip_key_separator("cid"))),
+        tally(
+            layers.raw(schemas.LOCATIONS),
+            location_id_changed=changed("cid", identifiers.strip_key_separator("cid")),
+        ),
     ]
     return union_all(tallies).select("rule_name", "rows_read", "rows_affected")
 

@@ -9,7 +9,6 @@ from starmill.functions.aggregates import total
 from starmill.functions.dates import month_of
 from starmill.operators.joins import lookup
 from starmill.operators.quantiles import cumulate_counts, value_at_percent
-from starmill.operators.rows import drop_null_keys
 from starmill.sources.scratch import materialize
 
 _QUINTILES = (20, 40, 60, 80)
@@ -67,7 +66,7 @@ def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """How many known customers of each first-purchase month buy again, by months since then."""
     visits = sales.select(F.col("sls_cust_id").alias("customer_id"), month_of("sls_order_dt").alias("month"))
     # The calendar bounds each customer's set of months, however many lines the customer has.
-    histories = drop_null_keys(visits, ["customer_id"]).groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    histories = visits.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
     activity = (
         of_known_customers(histories, customers)
         .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))

@@ -56,5 +56,7 @@ def open_order_backlog(sales: DataFrame, first_day: date, last_day: date) -> Dat
     )
     so_far = Window.orderBy("report_date")
     return daily.select(
-        "report_date", F.sum("lines").over(so_far).alias("open_lines"), F.sum("amount").over(so_far).alias("open_amount")
+        "report_date",
+        F.sum("lines").over(so_far).alias("open_lines"),
+        F.sum("amount").over(so_far).alias("open_amount"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmill.functions.aggregates import total
 from starmill.functions.codes import UNKNOWN
 from starmill.functions.dates import age_on, month_of
+from starmill.operators.cube import cube_with_distinct
 from starmill.operators.rows import drop_null_keys
 from starmill.plans.gold import lookup_product_key
 
@@ -55,24 +56,21 @@ def sales_cube(flat: DataFrame) -> DataFrame:
     `rolled_up` adds 4, 2 and 1 for a left-out year, country and category, which tells those from real nulls.
     """
     axes = ["order_year", "country", "category"]
-    cube = flat.withColumn("order_year", F.year("order_date")).cube(*axes)
-    totals = cube.agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_number").alias("order_count"),
-        total("sales_amount").alias("sales_amount"),
-    )
+    lines = flat.withColumn("order_year", F.year("order_date"))
+    sums = {"line_count": F.lit(1), "sales_amount": "sales_amount"}
+    totals = cube_with_distinct(lines, axes, sums, distinct="order_number", count_name="order_count")
     return totals.select("rolled_up", *axes, "line_count", "order_count", "sales_amount")
 
 
 def sales_by_demographics(flat: DataFrame) -> DataFrame:
     """Lines, buyers and amount of known customers by age at purchase, gender and marital status."""
-    buyers = drop_null_keys(flat, ["customer_id"]).withColumn("age", age_on("order_date", "birthdate"))
-    return buyers.groupBy(_age_band(F.col("age")).alias("age_band"), "gender", "marital_status").agg(
+    lines = flat.withColumn("age", age_on("order_date", "birthdate"))
+    groups = lines.groupBy(_age_band(F.col("age")).alias("age_band"), "gender", "marital_status").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         total("sales_amount").alias("sales_amount"),
     )
+    return groups.where(F.col("customer_count") > 0)
 
 
 def _age_band(age: Column) -> Column:

@@ -1,7 +1,9 @@
 """Spark session settings, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
+_CANCEL_RETRY_SECONDS = 1
 
 
 def build_session(app_name: str = "starmill", overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,11 +36,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark jobs together, so that small ones do not leave the cluster idle.
+@contextmanager
+def started_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> Iterator[list[Future[Result]]]:
+    """Start independent Spark jobs at once, so that small ones do not leave the cluster idle.
 
-    The jobs keep the caller's job group and tags. Results come back in the order given.
+    The jobs keep the caller's job group and tags. Those still running when the block is left are cancelled.
     """
+    context, tag = spark.sparkContext, f"starmill-{uuid.uuid4().hex}"
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+        context.addJobTag(tag)
+        try:
+            futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        finally:
+            context.removeJobTag(tag)
+        try:
+            yield futures
+        finally:
+            while unfinished := [future for future in futures if not future.cancel() and not future.done()]:
+                context.cancelJobsWithTag(tag)
+                wait(unfinished, timeout=_CANCEL_RETRY_SECONDS)
+
+
+def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of independent Spark jobs that are `started_together`, in the order given."""
+    with started_together(spark, jobs) as futures:
+        return [future.result() for future in futures]

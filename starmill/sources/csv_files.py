@@ -21,7 +21,7 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Header positions take eight bytes per file; beyond this many files they are joined by a shuffle.
 MAX_BROADCAST_FILES = 4_000_000
 
-_PARTS_FOLDER = "file_name="
+_PARTS_FOLDER, _EMPTY_LABEL = "file_name=", "__HIVE_DEFAULT_PARTITION__"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FIELD_PATTERNS = {
     TEXT: "[^,]++",
@@ -35,12 +35,12 @@ _FIELD_PATTERNS = {
 def find_feed(spark: SparkSession, source: str, feed: str) -> str | None:
     """The path or glob of a feed's files in a source folder, or None if it has none.
 
-    They lie in a folder named after the feed (`crm_cust_info/` or `feed=crm_cust_info/`), or directly in
-    the source folder under the feed's name without its system, in any case (`CUST_INFO*.csv`).
+    They lie in a folder named after the feed (`crm_cust_info/` or `feed=crm_cust_info/`), or they bear the
+    feed's name without its system, in any case (`CUST_INFO*.csv`), in the source folder or one level below.
     """
     any_case = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in f"{feed.partition('_')[2]}*.csv")
     files = Files(spark, source)
-    candidates = (f"{source}/{name}" for name in (feed, f"feed={feed}", any_case))
+    candidates = (f"{source}/{name}" for name in (feed, f"feed={feed}", any_case, f"*/{any_case}"))
     return next((path for path in candidates if files.count(path)), None)
 
 
@@ -116,7 +116,8 @@ def _pin_file_splits(spark: SparkSession) -> None:
 def _file_name(path: Column) -> Column:
     """The file's own name, or for a part in a `file_name=<name>` folder the name of the whole file."""
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    whole_file = _unescape(_unescape(F.substr(folder, F.lit(len(_PARTS_FOLDER) + 1))))
+    label = F.substr(folder, F.lit(len(_PARTS_FOLDER) + 1))
+    whole_file = F.when(label == _EMPTY_LABEL, "").otherwise(_unescape(_unescape(label)))
     return F.when(folder.startswith(_PARTS_FOLDER), whole_file).otherwise(_unescape(F.substring_index(path, "/", -1)))
 
 

@@ -88,8 +88,8 @@ def stream_latest_customers(warehouse: Warehouse, inbox: Inbox) -> StreamingQuer
     warehouse.create_missing({LATEST_CUSTOMERS: latest.schema})
 
     def stage(batch: DataFrame) -> dict[str, Version]:
-        changed, partition = materialize(batch), partition_of(CUSTOMERS)
-        return {LATEST_CUSTOMERS: stage_replacement(warehouse, LATEST_CUSTOMERS, F.col("cst_id"), partition, changed, changed)}
+        changed, key, partition = materialize(batch), F.col("cst_id"), partition_of(CUSTOMERS)
+        return {LATEST_CUSTOMERS: stage_replacement(warehouse, LATEST_CUSTOMERS, key, partition, changed, changed)}
 
     return commit_each_batch(warehouse, LATEST_CUSTOMERS, latest, inbox, stage, output_mode="update")
 

@@ -4,12 +4,13 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import starmap
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmill import schemas
@@ -51,6 +52,13 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_rows(name: str, folder: str, columns: str = "*") -> list[Row]:
+    """The rows that an SQL statement gives on the folder's feeds."""
+    with connect(folder) as connection:
+        result = connection.sql(f"SELECT {columns} FROM ({statement(name)})")
+        return list(starmap(Row(*result.columns), result.fetchall()))
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset of tuples."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
