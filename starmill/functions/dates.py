@@ -5,21 +5,26 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def parse_int_date(number: Column, strict: bool = False) -> Column:
-    """The day that a yyyyMMdd integer names, or null.
-
-    With `strict`, eight digits that name no real day raise an error instead. Splitting the integer
-    arithmetically is several times cheaper than printing it and running a date parser.
+# This runs three times for every order line. Testing the digits first means that no text is built and no
+# exception is caught, which makes it several times cheaper than Spark's `try_` parsers.
+_INT_DATE = """
+    CASE
+        WHEN {n} < 10000000 OR {n} > 99999999 OR {n} IS NULL THEN NULL
+        WHEN {n} % 10000 > 100 AND {n} % 10000 < 1300 AND {n} % 100 > 0
+            AND ({n} % 100 <= 28 OR {n} % 100 <= day(last_day(make_date({n} div 10000, {n} div 100 % 100, 1))))
+            THEN make_date({n} div 10000, {n} div 100 % 100, {n} % 100)
+        ELSE {no_such_day}
+    END
+"""
+
+
+def parse_int_date(column: str, strict: bool = False) -> Column:
+    """The day that a column's yyyyMMdd integer names, or null.
+
+    With `strict`, eight digits that name no real day raise an error instead.
     """
-    year = F.call_function("div", number, F.lit(10000))
-    month = F.call_function("div", number, F.lit(100)) % 100
-    midnight = F.try_make_timestamp_ntz(year, month, number % 100, F.lit(0), F.lit(0), F.lit(0))
-    has_eight_digits = number.between(10_000_000, 99_999_999)
-    parsed = F.when(has_eight_digits, midnight.cast("date"))
-    if not strict:
-        return parsed
-    return F.coalesce(parsed, F.when(has_eight_digits, F.raise_error(F.format_string("no such day: %d", number))))
+    refusal = f"raise_error(concat('no such day: ', `{column}`))" if strict else "NULL"
+    return F.expr(_INT_DATE.format(n=f"`{column}`", no_such_day=refusal))
 
 
 def timestamp_to_date(moment: Column) -> Column:

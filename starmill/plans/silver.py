@@ -94,7 +94,7 @@ def sales_repairs(price_rule: PriceRule = "literal") -> dict[str, Column]:
     else:
         raise ValueError(f"unknown price rule {price_rule!r}")
     return {
-        **{name: dates.parse_int_date(F.col(name)) for name in SALES_DATES},
+        **{name: dates.parse_int_date(name) for name in SALES_DATES},
         "sls_sales": amounts.repair_sales_amount(amount, quantity, billed_price),
         "sls_price": clean_price,
     }

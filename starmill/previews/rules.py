@@ -67,7 +67,7 @@ def timestamp_to_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_int_date(spark: SparkSession, folder: str) -> DataFrame:
     """Integer order dates as real dates, or null."""
-    return _preview(spark, folder, SALES, "sls_order_dt", cleaned=dates.parse_int_date(F.col("sls_order_dt")))
+    return _preview(spark, folder, SALES, "sls_order_dt", cleaned=dates.parse_int_date("sls_order_dt"))
 
 
 def repair_sales_amount(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def reconcile_sales_layers(raw_sales: DataFrame, sales: DataFrame, fact: DataFra
         months = rows.groupBy(dates.month_of(day).alias("order_month"))
         return months.agg(*(measure.alias(name) for name, measure in measures.items()))
 
-    raw_day = dates.parse_int_date(F.col("sls_order_dt"))
+    raw_day = dates.parse_int_date("sls_order_dt")
     layers = union_all(
         [
             by_month(raw_sales, raw_day, line_count=F.count("*"), raw_amount=F.sum("sls_sales")),

@@ -6,10 +6,7 @@ header when the first line is blank, and does not tell why a line is malformed.
 splittable text and checked with column expressions.
 """
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +18,7 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Header positions take eight bytes per file; beyond this many files they are joined by a shuffle.
 MAX_BROADCAST_FILES = 4_000_000
 
-_PARTS_FOLDER, _EMPTY_LABEL = "file_name=", "__HIVE_DEFAULT_PARTITION__"
+# How a filled field of each type is spelt. Spark's casts alone would also take ' 5', '2024-2-3' and the like.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FIELD_PATTERNS = {
     TEXT: "[^,]++",
@@ -31,6 +28,18 @@ _FIELD_PATTERNS = {
     TIMESTAMP: _DAY + "(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?",
 }
 
+# A file's own name, or for a part in a `file_name=<name>` folder the name of the whole file. Paths are
+# percent-encoded, and folder labels once more. In both, unlike in a web form, a plus sign stands for itself.
+_FOLDER = "substring_index(substring_index(file_path, '/', -2), '/', 1)"
+_FILE_NAME = f"""
+    CASE
+        WHEN NOT startswith({_FOLDER}, 'file_name=')
+            THEN url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))
+        WHEN {_FOLDER} = 'file_name=__HIVE_DEFAULT_PARTITION__' THEN ''
+        ELSE url_decode(url_decode(replace(substring_index({_FOLDER}, '=', -1), '+', '%252B')))
+    END
+"""
+
 
 def find_feed(spark: SparkSession, source: str, feed: str) -> str | None:
     """The path or glob of a feed's files in a source folder, or None if it has none.
@@ -58,8 +67,8 @@ def read_checked_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def located_lines(text: DataFrame) -> DataFrame:
     """Each line of a batch or streaming text scan without its line end, and the file split it is from."""
-    line = F.expr(r"trim(TRAILING '\r' FROM value)")
-    return text.select(line.alias("line_text"), "_metadata.file_path", "_metadata.file_block_start")
+    line = r"trim(TRAILING '\r' FROM value) AS line_text"
+    return text.selectExpr(line, "_metadata.file_path", "_metadata.file_block_start")
 
 
 def data_lines(lines: DataFrame, file_count: int) -> DataFrame:
@@ -68,39 +77,46 @@ def data_lines(lines: DataFrame, file_count: int) -> DataFrame:
     A pass that parses nothing finds where each of the at most `file_count` files begins in the scan.
     """
     lines = lines.withColumn("position", F.monotonically_increasing_id())
-    first_splits = lines.where(F.col("file_block_start") == 0)
+    first_splits = lines.where("file_block_start = 0")
     headers = first_splits.groupBy("file_path").agg(F.min("position").alias("position")).select("position")
     if file_count <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)
-    return (
-        lines.join(headers, "position", "left_anti")
-        .where(F.trim("line_text") != "")
-        .select(_file_name(F.col("file_path")).alias("file_name"), "line_text")
-    )
+    return lines.join(headers, "position", "left_anti").where("trim(line_text) <> ''").select("file_path", "line_text")
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Bind the fields of each line to the schema's columns by position.
 
-    Also returns `file_name`, and for a line that does not fit its `line_text` and the first `reason` that
-    applies: 'field_count', 'bad_value' or 'too_long'. Both are null for a good line.
+    Also returns `file_name`, `line_text`, and for a line that does not fit the first `reason` that applies:
+    'field_count', 'bad_value' or 'too_long'. The reason is null for a good line.
     """
-    fields = [(column, F.get("fields", position)) for position, column in enumerate(schema)]
-    typed = lines.withColumn("fields", F.split("line_text", ",")).select(
-        "*", *(F.when(text != "", text.try_cast(column.dataType)).alias(column.name) for column, text in fields)
-    )
-
-    shape = ",".join(f"(?:{_FIELD_PATTERNS[column.dataType]})?" for column in schema)
-    misshapen = ~F.col("line_text").rlike(rf"\A{shape}\z")
-    out_of_range = [(text != "") & F.isnull(column.name) for column, text in fields if column.dataType != TEXT]
-    too_long = [F.length(column.name) > MAX_TEXT_LENGTH for column in schema if column.dataType == TEXT]
-    reason = (
-        F.when(F.size("fields") != len(schema), "field_count")
-        .when(reduce(or_, out_of_range, misshapen), "bad_value")
-        .when(reduce(or_, too_long, F.lit(False)), "too_long")
-    )
-    bad_line = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    return typed.withColumn("reason", reason).select(*schema.names, "file_name", bad_line.alias("line_text"), "reason")
+    values, unreadable, too_long = [], [], []
+    for position, column in enumerate(schema):
+        field, name = f"get(fields, {position})", f"`{column.name}`"
+        values.append(f"if({field} <> '', try_cast({field} AS {column.dataType.simpleString()}), NULL) AS {name}")
+        if column.dataType == TEXT:
+            too_long.append(f"length({name}) > {MAX_TEXT_LENGTH}")
+        else:
+            unreadable.append(f"({name} IS NULL AND {field} <> '')")
+    if unreadable:
+        shape = ",".join(f"(?:{_FIELD_PATTERNS[column.dataType]})?" for column in schema)
+        unreadable.append(rf"line_text NOT RLIKE r'\A{shape}\z'")
+
+    reason = f"""
+        CASE
+            WHEN size(fields) <> {len(schema)} THEN 'field_count'
+            WHEN {" OR ".join(unreadable) or "false"} THEN 'bad_value'
+            WHEN {" OR ".join(too_long) or "false"} THEN 'too_long'
+        END
+    """
+    typed = lines.selectExpr("*", "split(line_text, ',') AS fields").selectExpr("*", *values)
+    judged = typed.selectExpr("*", f"{_FILE_NAME} AS file_name", f"{reason} AS reason")
+    return judged.select(*schema.names, "file_name", "line_text", "reason")
+
+
+def only_if_rejected(lines: DataFrame, *columns: str) -> DataFrame:
+    """Clear columns of the good lines that only the quarantine keeps, so that they are not computed and written."""
+    return lines.withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in columns})
 
 
 def _pin_file_splits(spark: SparkSession) -> None:
@@ -111,16 +127,3 @@ def _pin_file_splits(spark: SparkSession) -> None:
     setting = "spark.sql.files.minPartitionNum"
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-
-
-def _file_name(path: Column) -> Column:
-    """The file's own name, or for a part in a `file_name=<name>` folder the name of the whole file."""
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    label = F.substr(folder, F.lit(len(_PARTS_FOLDER) + 1))
-    whole_file = F.when(label == _EMPTY_LABEL, "").otherwise(_unescape(_unescape(label)))
-    return F.when(folder.startswith(_PARTS_FOLDER), whole_file).otherwise(_unescape(F.substring_index(path, "/", -1)))
-
-
-def _unescape(text: Column) -> Column:
-    """Undo percent-encoding. In a path, unlike in a web form, a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

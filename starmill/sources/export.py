@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.schemas import RAW
@@ -22,13 +22,10 @@ def write_csv_files(lines: DataFrame, folder: str, group: str = "feed", lines_pe
     lines = lines.select(group, "file_name", "line_no", "line_text").withColumn(
         "part", F.floor(F.col("line_no") / lines_per_part)
     )
-    continuations = (
-        lines.select(*part)
-        .distinct()
-        .withColumn("first_part", F.min("part").over(Window.partitionBy(group, "file_name")))
-        .where(F.col("part") > F.col("first_part"))
-        .select(*part, F.lit("continued").alias("line_text"))
-    )
+    # Line numbers are 32-bit, which bounds the list of a file's parts.
+    files = lines.groupBy(group, "file_name").agg(F.collect_set("part").alias("parts"))
+    later_parts = "explode(array_remove(parts, array_min(parts))) AS part"
+    continuations = files.selectExpr(group, "file_name", later_parts, "'continued' AS line_text")
     ordered = (
         lines.unionByName(continuations, allowMissingColumns=True)
         .repartition(*part)

@@ -83,14 +83,15 @@ def test_integer_dates_agree_with_the_calendar(frame):
 
     years = (0, 999, 1000, 1582, 1900, 2000, 2023, 2024, 9999, 10000)
     numbers = [year * 10000 + rest for year in years for rest in range(1400)] + [-20240101, INT_MIN, INT_MAX]
-    assert apply_rule(frame, dates.parse_int_date, numbers, "int") == {number: expected(number) for number in numbers}
+    parsed = apply_rule(frame, lambda _: dates.parse_int_date("value"), numbers, "int")
+    assert parsed == {number: expected(number) for number in numbers}
 
 
 def test_strict_dates_fail_only_on_eight_digits_that_name_no_day(frame):
-    def strict(number):
-        return dates.parse_int_date(number, strict=True)
+    def strict(_):
+        return dates.parse_int_date("value", strict=True)
 
-    assert apply_rule(frame, strict, [0, 20240229], "int") == {0: None, 20240229: date(2024, 2, 29)}
+    assert apply_rule(frame, strict, [0, None, 20240229], "int") == {0: None, None: None, 20240229: date(2024, 2, 29)}
     with pytest.raises(PySparkException, match="no such day: 20240230"):
         apply_rule(frame, strict, [20240230], "int")
 
