@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill import schemas
-from starmill.functions.aggregates import total
+from starmill.functions.aggregates import disputed, total
 from starmill.incremental.replace import stage_replacement
 from starmill.incremental.totals import MEASURES, correct_totals
 from starmill.loads.silver import partition_of
@@ -56,11 +56,22 @@ def stream_sales_files(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 def stream_dedup_sales(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Append each raw order line the first time that it is delivered.
 
+    `dropDuplicates` would send all copies of a line to one task, whereas an aggregation collapses them before
+    the shuffle. It notes the start of the first and the last batch that held a line; the line is new if they agree.
+
     A copy may come any time later, so every line stays in the state store; use RocksDB for it, as
     `starmill.session.build_session` does.
     """
-    unseen = inbox.deliveries(warehouse.spark, SALES).drop(DELIVERED_AT).dropDuplicates()
-    return append_to_table(warehouse, DISTINCT_LINES, unseen, inbox)
+    schema = schemas.RAW[SALES]
+    lines = inbox.deliveries(warehouse.spark, SALES).withColumn("batch_start", F.current_timestamp())
+    sightings = lines.groupBy(*schema.names).agg(disputed("batch_start").alias("seen_before"))
+    unseen = sightings.where(~F.col("seen_before")).select(*schema.names)
+    warehouse.create_missing({DISTINCT_LINES: schema})
+
+    def stage(batch: DataFrame) -> dict[str, Version]:
+        return {DISTINCT_LINES: warehouse.stage_append(DISTINCT_LINES, batch)}
+
+    return commit_each_batch(warehouse, DISTINCT_LINES, unseen, inbox, stage, output_mode="update")
 
 
 def stream_fact_sales(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:

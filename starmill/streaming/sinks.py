@@ -33,6 +33,7 @@ def commit_each_batch(
     marker = f"stream {table}"
 
     def apply(batch: DataFrame, number: int) -> None:
+        warehouse.reload()
         if number == warehouse.marker(marker):
             # Stateful operators save their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
