@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill import schemas
-from starmill.incremental.batch import apply_deliveries
+from starmill.incremental.nightly import nightly_update
 from starmill.loads.bronze import USUAL, Tolerance, attach_feeds, load_bronze
 from starmill.loads.gold import load_gold
 from starmill.loads.refresh import refresh_warehouse
 from starmill.loads.silver import load_silver
 from starmill.loads.steps import InputRefused, load_log
+from starmill.loads.upkeep import compact_table, initialize_warehouse
 from starmill.plans.layers import open_layers
 from starmill.plans.views import publish_gold_views
 from starmill.quality.suite import GOLD_CHECKS, SILVER_CHECKS, SUMMARY_TABLE, run_checks
@@ -54,8 +55,14 @@ _ARGUMENTS = {
     "--resume": {"action": "store_true", "help": "finish the last run instead of starting over"},
     "--prefix": {"default": "", "help": "put before the names of the catalog schemas"},
     "--poll-every": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "--recreate": {"action": "store_true", "help": "empty the raw and clean tables and drop the stored star"},
+    "--cutoff": {"type": date.fromisoformat, "help": "models learn from the lines before this day"},
+    "--first-day": {"type": date.fromisoformat, "help": "the start of a report's period"},
+    "--last-day": {"type": date.fromisoformat, "help": "the end of a report's period"},
+    "--target": {"help": "the warehouse in which a sample is stored"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
 }
+_QUERY_OPTIONS = ("as_of", "cutoff", "first_day", "last_day", "target")
 _SHOWN_ROWS = 50
 
 
@@ -80,23 +87,31 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     loading = ("--as-of", "--price-rule", "--resume")
+    command("init", _init, "warehouse", "--recreate")
     command("refresh", _refresh, "warehouse", "source", *loading, "--bad-lines", "--store-star", "--prefix")
     command("load-bronze", _load_bronze, "warehouse", "source", "--bad-lines", "--resume")
     command("attach", _attach, "warehouse", "feeds")
     command("load-silver", _load_silver, "warehouse", *loading, "--partitioned")
     command("load-gold", _load_gold, "warehouse", "--resume")
     command("check", _check, "warehouse", "--as-of")
-    command("merge", _merge, "warehouse", "feeds")
+    command("merge", _merge, "warehouse", "feeds", "--store-star")
     command("stream", _stream, "warehouse", "stream", "inbox", "--poll-every")
     command("sql", _sql, "warehouse", "statement", "--prefix", "--output")
     command("show", _show, "warehouse", "table", "--output")
     command("log", _log, "warehouse", "--output")
+    command("tables", _tables, "warehouse")
+    command("compact", _compact, "warehouse", "table")
     command("unused", _unused, "warehouse")
     command("queries", _queries)
-    command("query", _query, "folder", "name", "--as-of", "--output")
+    command("query", _query, "folder", "name", *(f"--{name.replace('_', '-')}" for name in _QUERY_OPTIONS), "--output")
     return parser
 
 
+def _init(options: argparse.Namespace) -> None:
+    """Create the raw and clean tables where they are missing."""
+    initialize_warehouse(_open(options), options.recreate)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Take CSV exports through all layers and run the quality checks."""
     warehouse = _open(options)
@@ -149,13 +164,14 @@ def _check(options: argparse.Namespace) -> int:
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Merge the later deliveries in a feed folder into the clean tables."""
+    """Merge the later deliveries in a feed folder, and update the tables that depend on them."""
     warehouse = _open(options)
     files = Files(warehouse.spark, options.feeds)
     present = [feed for feed, name in schemas.DELIVERY_TABLES.items() if files.exists(feed_path(options.feeds, name))]
     if not present:
         raise InputRefused(f"{options.feeds} holds none of {', '.join(schemas.DELIVERY_TABLES.values())}")
-    apply_deliveries(warehouse, {feed: read_deliveries(warehouse.spark, options.feeds, feed) for feed in present})
+    deliveries = {feed: read_deliveries(warehouse.spark, options.feeds, feed) for feed in present}
+    nightly_update(warehouse, deliveries, options.store_star)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -180,6 +196,17 @@ def _log(options: argparse.Namespace) -> None:
     _deliver(load_log(_open(options)).orderBy(F.desc("finished_at")), options.output)
 
 
+def _tables(options: argparse.Namespace) -> None:
+    """List the stored tables with the number of folders that each is spread over."""
+    for name, version in sorted(_open(options).tables.items()):
+        print(f"{name:40} {len(version.folders)}")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Gather the small files that streams and merges have added to a table."""
+    compact_table(_open(options), options.table)
+
+
 def _unused(options: argparse.Namespace) -> None:
     """List the folders that no table uses any more."""
     for folder in _open(options).unused_folders():
@@ -193,10 +220,11 @@ def _queries(_: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a named query."""
+    """Run a named query, with those of the options that it takes."""
     query = named_queries()[options.name]
-    dated = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    _deliver(query(build_session(), options.folder, **dated), options.output)
+    taken = [name for name in _QUERY_OPTIONS if name in inspect.signature(query).parameters]
+    given = {name: value for name in taken if (value := getattr(options, name))}
+    _deliver(query(build_session(), options.folder, **given), options.output)
 
 
 def _open(options: argparse.Namespace) -> Warehouse:

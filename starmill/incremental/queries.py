@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import tables
-from starmill.incremental import customers, products, relink, sales
+from starmill.functions.aggregates import total
+from starmill.incremental import customers, nightly, products, relink, sales
 from starmill.incremental.batch import apply_deliveries
 from starmill.loads.silver import temporary_clean_layer
 from starmill.periods import AS_OF
 from starmill.plans.layers import StoredLayers, open_layers
-from starmill.schemas import CUSTOMERS, PRODUCTS, SALES
+from starmill.schemas import CLEAN, CUSTOMERS, DELIVERY_TABLES, PRODUCTS, SALES
 from starmill.sources.feeds import read_deliveries, read_feed
 from starmill.sources.warehouse import Warehouse
 
@@ -73,5 +74,14 @@ def relink_late_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return relink.retry_waiting_lines(warehouse)
 
 
+def nightly_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job between two full loads; returns sales by country and category from the star it stores."""
+    warehouse = _loaded(spark, folder, *CLEAN)
+    deliveries = {feed: read_deliveries(spark, folder, feed) for feed in DELIVERY_TABLES}
+    nightly.nightly_update(warehouse, deliveries, store_star=True)
+    markets = open_layers(spark, warehouse.location).sales_with("country", "category").groupBy("country", "category")
+    return markets.agg(F.count("*").alias("line_count"), total("sales_amount").alias("sales_amount"))
+
+
 def _loaded(spark: SparkSession, folder: str, *feeds: str) -> Warehouse:
     return temporary_clean_layer(spark, folder, AS_OF, feeds, partitioned=True)

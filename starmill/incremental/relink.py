@@ -20,8 +20,15 @@ def hold_unlinked_lines(warehouse: Warehouse, sales: DataFrame) -> None:
 
     Each of a line's two links is 'known' or 'missing'.
     """
-    unchecked = sales.select(*LINE_COLUMNS, *(F.lit(MISSING).alias(link) for link in LINKS))
-    warehouse.full_refresh(tables.WAITING_LINES, _link(warehouse, unchecked, "known").where(_is_waiting()))
+    warehouse.full_refresh(tables.WAITING_LINES, _unlinked_lines(warehouse, sales))
+
+
+def recheck_orders(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """After a merge, replace the waiting lines of the delivered orders with those that the orders have now."""
+    orders = deliveries.select("sls_ord_num").distinct()
+    others = lookup(warehouse.read(tables.WAITING_LINES), orders, "sls_ord_num", "left_anti")
+    merged = lookup(StoredLayers(warehouse).sales, orders, "sls_ord_num", "left_semi")
+    warehouse.full_refresh(tables.WAITING_LINES, others.unionByName(_unlinked_lines(warehouse, merged)))
 
 
 def retry_waiting_lines(warehouse: Warehouse) -> DataFrame:
@@ -36,6 +43,11 @@ def retry_waiting_lines(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(released.plus(waiting))
 
 
+def _unlinked_lines(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    unchecked = sales.select(*LINE_COLUMNS, *(F.lit(MISSING).alias(link) for link in LINKS))
+    return _link(warehouse, unchecked, "known").where(_is_waiting())
+
+
 def _link(warehouse: Warehouse, lines: DataFrame, found_as: str) -> DataFrame:
     """Set each missing link that the clean tables can now supply to `found_as`."""
     layers = StoredLayers(warehouse)

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from starmill import tables
-from starmill.loads.bronze import USUAL, Tolerance, bronze_steps, create_bronze_layer
+from starmill.loads.bronze import USUAL, Tolerance, bronze_steps
 from starmill.loads.gold import gold_steps
-from starmill.loads.silver import create_silver_layer, silver_steps
+from starmill.loads.silver import silver_steps
 from starmill.loads.steps import Step, run_steps
-from starmill.plans.layers import Layers, StoredLayers, open_layers
+from starmill.loads.upkeep import initialize_warehouse
+from starmill.plans.layers import Layers, StoredLayers, has_stored_star, open_layers
 from starmill.plans.silver import PriceRule
 from starmill.plans.views import publish_gold_views
 from starmill.quality.suite import GOLD_CHECKS, SILVER_CHECKS, run_checks
@@ -31,7 +31,7 @@ def refresh_warehouse(
     The star is also stored as tables on request, or if it was stored before. Findings of the checks are
     recorded and stop nothing. `resume` finishes an interrupted refresh without redoing its finished tables.
     """
-    store_star = store_star or tables.gold("fact_sales") in warehouse.tables
+    store_star = store_star or has_stored_star(warehouse)
     run_steps(warehouse, JOB, prepare_refresh(warehouse, source, as_of, tolerance, price_rule, store_star), resume)
     publish_gold_views(warehouse, catalog_prefix)
     layers = open_layers(warehouse.spark, warehouse.location, as_of)
@@ -48,8 +48,7 @@ def prepare_refresh(
     store_star: bool = False,
 ) -> list[Step]:
     """Create the tables that are missing and return the steps of a refresh."""
-    create_bronze_layer(warehouse)
-    create_silver_layer(warehouse)
+    initialize_warehouse(warehouse)
     return [
         *bronze_steps(warehouse, source, tolerance),
         *silver_steps(warehouse, as_of, price_rule=price_rule),

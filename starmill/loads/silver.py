@@ -74,6 +74,8 @@ def silver_steps(
         version = warehouse.stage(tables.silver(feed), rows, partition_of(feed) if partitioned else None)
         # A full load starts afresh, so whatever merges kept in step with the old rows goes with them.
         changes, markers = {tables.silver(feed): version, tables.ledger(feed): None}, {}
+        if feed in schemas.DELIVERY_TABLES:
+            changes[tables.WAITING_LINES] = None
         if feed == schemas.SALES:
             changes[tables.MONTHLY_TOTALS], markers[_PRICE_RULE_MARKER] = None, price_rule
         return Staged(changes, version.row_count, warehouse.count(raw), markers=markers)

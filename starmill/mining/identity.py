@@ -10,6 +10,7 @@ from starmill.operators.components import connected_components
 from starmill.operators.joins import lookup
 from starmill.operators.rows import union_all
 from starmill.operators.similarity import similar_texts
+from starmill.operators.versions import top_per_key
 from starmill.quality.checks import EARLIEST_BIRTHDATE
 from starmill.session import shuffle_partitions
 from starmill.sources.scratch import materialize
@@ -56,6 +57,13 @@ def customer_identity_clusters(customers: DataFrame, demographics: DataFrame) ->
     )
 
 
+def master_customers(customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One clean record per person: the newest in each of the `customer_identity_clusters`, then the lowest id."""
+    members = clusters.withColumnRenamed("customer_id", "cst_id").join(customers, "cst_id")
+    newest = top_per_key(members, ["cluster_id"], [F.desc_nulls_last("cst_create_date"), "cst_id"], 1, "rank")
+    return newest.select("cluster_id", "cluster_size", *customers.columns)
+
+
 def _people(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Each fully named customer in lower case, once for each of their plausible birth dates."""
     named = customers.where((F.col("cst_firstname") != "") & (F.col("cst_lastname") != "")).select(

@@ -26,3 +26,10 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of customer ids that belong to one person, through chains of shared numbers and similar names."""
     layers = open_layers(spark, folder)
     return identity.customer_identity_clusters(layers.customers, layers.demographics)
+
+
+def master_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person however many ids they have, for counting and contacting people only once."""
+    layers = open_layers(spark, folder)
+    clusters = identity.customer_identity_clusters(layers.customers, layers.demographics)
+    return identity.master_customers(layers.customers, clusters)

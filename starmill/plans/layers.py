@@ -1,13 +1,15 @@
 """The three layers as DataFrames, whether they are stored in a warehouse or computed from feeds."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schemas, tables
+from starmill.operators.joins import lookup
+from starmill.operators.rows import any_null
 from starmill.periods import AS_OF
 from starmill.plans import gold, silver
 from starmill.session import run_concurrently
@@ -30,7 +32,11 @@ def _computed_once(compute: Callable) -> property:
 
 
 class Layers:
-    """The clean tables and the star, computed from raw tables when they are first asked for."""
+    """The clean tables and the star, computed from raw tables when they are first asked for.
+
+    Checks, reports and models take their inputs from here, so they run alike on a folder of feeds and on a
+    loaded warehouse. `raw` gives the raw table of a feed.
+    """
 
     def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame], as_of: date = AS_OF):
         self.spark = spark
@@ -45,34 +51,42 @@ class Layers:
 
     @_computed_once
     def customers(self) -> DataFrame:
+        """The newest record of each CRM customer."""
         return self.clean(schemas.CUSTOMERS)
 
     @_computed_once
     def products(self) -> DataFrame:
+        """All clean product versions."""
         return self.clean(schemas.PRODUCTS)
 
     @_computed_once
     def sales(self) -> DataFrame:
+        """All clean order lines."""
         return self.clean(schemas.SALES)
 
     @_computed_once
     def demographics(self) -> DataFrame:
+        """The ERP's birth dates and genders."""
         return self.clean(schemas.DEMOGRAPHICS)
 
     @_computed_once
     def locations(self) -> DataFrame:
+        """The ERP's countries."""
         return self.clean(schemas.LOCATIONS)
 
     @_computed_once
     def categories(self) -> DataFrame:
+        """The ERP's category list."""
         return self.clean(schemas.CATEGORIES)
 
     @_computed_once
     def dim_customers(self) -> DataFrame:
+        """The numbered customer dimension."""
         return gold.dim_customers(self.customers, self.demographics, self.locations)
 
     @_computed_once
     def dim_products(self) -> DataFrame:
+        """The numbered dimension of current products."""
         return gold.dim_products(self.products, self.categories)
 
     @_computed_once
@@ -82,25 +96,36 @@ class Layers:
 
     @_computed_once
     def fact_sales(self) -> DataFrame:
+        """The order lines with the keys of both dimensions."""
         return gold.fact_sales(self.sales, *self.dimensions)
 
     @_computed_once
     def flat_sales(self) -> DataFrame:
+        """The fact with all columns of both dimensions."""
         return gold.flat_sales(self.sales, *self.dimensions)
 
+    @property
+    def unverified_facts(self) -> DataFrame:
+        """The fact rows that may lack a dimension row. A key that was only just looked up cannot dangle."""
+        return self.fact_sales.where(any_null(["product_key", "customer_key"]))
+
     def products_with(self, *columns: str) -> DataFrame:
-        """The product dimension's rows with only their number and these columns, which saves numbering them."""
+        """The product dimension's rows with their number and these columns. They are numbered only if need be."""
+        if "product_key" in columns:
+            return self.dim_products.select("product_number", *columns)
         return materialize(gold.described_products(self.products, self.categories).select("product_number", *columns))
 
     def customers_with(self, *columns: str) -> DataFrame:
-        """The customer dimension's rows with only their id and these columns, which saves numbering them."""
+        """The customer dimension's rows with their id and these columns. They are numbered only if need be."""
+        if "customer_key" in columns:
+            return self.dim_customers.select("customer_id", *columns)
         described = gold.described_customers(self.customers, self.demographics, self.locations)
         return materialize(described.select("customer_id", *columns))
 
     def sales_with(self, *columns: str) -> DataFrame:
-        """The flat table's rows with these dimension columns, for reports that need no surrogate keys."""
-        products = partial(self.products_with, *(name for name in columns if name in gold.PRODUCT_COLUMNS))
-        customers = partial(self.customers_with, *(name for name in columns if name in gold.CUSTOMER_COLUMNS))
+        """The fact's rows with their dates and measures, and at least these keys and columns of the dimensions."""
+        products = partial(self.products_with, *_among(columns, ["product_key", *gold.PRODUCT_COLUMNS]))
+        customers = partial(self.customers_with, *_among(columns, ["customer_key", *gold.CUSTOMER_COLUMNS]))
         return gold.flat_sales(self.sales, *run_concurrently(self.spark, [products, customers]))
 
 
@@ -134,6 +159,10 @@ class StoredStar(StoredLayers):
     def flat_sales(self) -> DataFrame:
         return gold.star_join(self.fact_sales, self.dim_customers, self.dim_products)
 
+    @property
+    def unverified_facts(self) -> DataFrame:
+        return self.fact_sales
+
     def products_with(self, *columns: str) -> DataFrame:
         return self.dim_products.select("product_number", *columns)
 
@@ -141,14 +170,28 @@ class StoredStar(StoredLayers):
         return self.dim_customers.select("customer_id", *columns)
 
     def sales_with(self, *columns: str) -> DataFrame:
-        return self.flat_sales
+        lines = self.fact_sales
+        if wanted := _among(columns, gold.PRODUCT_COLUMNS):
+            lines = lookup(lines, self.dim_products.select("product_key", *wanted), "product_key")
+        if wanted := _among(columns, gold.CUSTOMER_COLUMNS):
+            lines = lookup(lines, self.dim_customers.select("customer_key", "customer_id", *wanted), "customer_key")
+        return lines
+
+
+def has_stored_star(warehouse: Warehouse) -> bool:
+    """Whether the warehouse keeps its star as tables."""
+    return tables.gold("fact_sales") in warehouse.tables
 
 
 def open_layers(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Layers:
     """The layers of the warehouse at `folder`, or if there is none, of the Parquet feeds in it."""
     warehouse = Warehouse(spark, folder)
-    if tables.gold("fact_sales") in warehouse.tables:
+    if has_stored_star(warehouse):
         return StoredStar(warehouse, as_of)
     if warehouse.tables:
         return StoredLayers(warehouse, as_of)
     return Layers(spark, partial(read_feed, spark, folder), as_of)
+
+
+def _among(columns: Iterable[str], offered: Collection[str]) -> list[str]:
+    return [name for name in columns if name in offered]

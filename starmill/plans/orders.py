@@ -7,7 +7,8 @@ from starmill.functions.aggregates import agreed, disputed, total
 from starmill.functions.text import match_key
 from starmill.operators.joins import lookup
 from starmill.operators.rows import drop_null_keys
-from starmill.operators.versions import as_of_join, latest_per_key
+from starmill.operators.versions import as_of_join
+from starmill.plans.history import cost_history
 
 
 def fact_orders(sales: DataFrame) -> DataFrame:
@@ -49,15 +50,8 @@ def fact_sales_historic_cost(sales: DataFrame, products: DataFrame) -> DataFrame
     versions leave no gaps, so once those that last no day are set aside, the winner is simply the last
     one to have started.
     """
-    lasts_a_day = F.isnull("prd_end_dt") | (F.col("prd_end_dt") >= F.col("prd_start_dt"))
-    versions = (
-        drop_null_keys(products, ["prd_key", "prd_start_dt"])
-        .where(lasts_a_day)
-        .select(match_key("prd_key").alias("number"), "prd_start_dt", "prd_id", "prd_cost")
-    )
-    winners = latest_per_key(versions, ["number", "prd_start_dt"], ["prd_id", "prd_cost"])
     lines = sales.withColumn("number", match_key("sls_prd_key"))
-    return as_of_join(lines, winners, "number", "sls_order_dt", "prd_start_dt").select(
+    return as_of_join(lines, cost_history(products), "number", "sls_order_dt", "prd_start_dt").select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_number"),
         F.col("sls_order_dt").alias("order_date"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schemas
-from starmill.plans import gold, orders, silver
+from starmill.plans import gold, history, orders, silver
 from starmill.plans.layers import open_layers
 
 
@@ -23,6 +23,16 @@ def dim_customers_single(spark: SparkSession, folder: str) -> DataFrame:
     return gold.dim_customers_single(layers.customers, layers.demographics, layers.locations)
 
 
+def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state that a customer has been in, with the days on which it was valid."""
+    return history.dim_customer_history(open_layers(spark, folder).raw(schemas.CUSTOMERS))
+
+
+def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """A calendar dimension that covers every date in the fact."""
+    return history.dim_dates(open_layers(spark, folder).sales)
+
+
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered dimension of current products with their categories."""
     return open_layers(spark, folder).dim_products

@@ -8,8 +8,9 @@ from starmill import schemas
 from starmill.operators.rows import duplicate_keys, union_all
 from starmill.periods import AS_OF
 from starmill.plans.layers import open_layers
-from starmill.quality import audits, checks, profiles
+from starmill.quality import audits, checks, profiles, timing
 from starmill.quality.suite import GOLD_CHECKS, SILVER_CHECKS, run_checks
+from starmill.sources.feeds import read_deliveries
 from starmill.sources.warehouse import Warehouse
 
 
@@ -111,7 +112,7 @@ def check_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
 def check_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows that lack a customer or a product, with whatever the dimensions know about them."""
     layers = open_layers(spark, folder)
-    return checks.check_fact_orphans(layers.fact_sales, layers.dim_customers, layers.dim_products)
+    return checks.check_fact_orphans(layers.unverified_facts, layers.dim_customers, layers.dim_products)
 
 
 def check_category_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +165,7 @@ def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_sales_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Month by month, how repairs and multiplied joins change sales between the three layers."""
     layers = open_layers(spark, folder)
-    return audits.reconcile_sales_layers(layers.raw(schemas.SALES), layers.sales, layers.fact_sales)
+    return audits.reconcile_sales_layers(layers.raw(schemas.SALES), layers.sales, layers.sales_with())
 
 
 def cleansing_rule_counts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -192,3 +193,14 @@ def duplicate_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines priced far from their product's usual price that year."""
     return audits.price_outliers(open_layers(spark, folder).sales)
+
+
+def check_sales_before_launch(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines dated before their product's first version, which points to a wrong date or a lost version."""
+    layers = open_layers(spark, folder)
+    return timing.check_sales_before_launch(layers.sales, layers.products)
+
+
+def delivery_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per feed and night in a folder of deliveries, with the nights that are missing, light or heavy."""
+    return timing.delivery_volumes({feed: read_deliveries(spark, folder, feed) for feed in schemas.DELIVERY_TABLES})

@@ -64,11 +64,8 @@ def customer_rfm_scores(sales: DataFrame, customers: DataFrame, as_of: date) ->
 
 def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """How many known customers of each first-purchase month buy again, by months since then."""
-    visits = sales.select(F.col("sls_cust_id").alias("customer_id"), month_of("sls_order_dt").alias("month"))
-    # The calendar bounds each customer's set of months, however many lines the customer has.
-    histories = visits.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
     activity = (
-        of_known_customers(histories, customers)
+        _active_months(sales, customers)
         .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
@@ -76,3 +73,32 @@ def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     cohort = Window.partitionBy("cohort_month").orderBy("months_since")
     sized = activity.withColumn("cohort_size", F.first("active_customers").over(cohort))
     return sized.withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+def customer_lifecycle(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """Where the known buyers of each month came from, for the months that are over by `as_of`.
+
+    A buyer is new in their first month, retained if they also bought in the month before, and otherwise
+    returned. Those who bought in the month before but not in this one have lapsed.
+    """
+    months_in_play = F.array_union("months", F.transform("months", lambda month: F.add_months(month, 1)))
+    visits = _active_months(sales, customers).withColumn("order_month", F.explode(months_in_play))
+    month = F.col("order_month")
+    buys, bought = F.array_contains("months", month), F.array_contains("months", F.add_months(month, -1))
+    is_first = month == F.array_min("months")
+    return (
+        visits.where(month < F.lit(as_of.replace(day=1)))
+        .groupBy("order_month")
+        .agg(
+            F.count_if(is_first).alias("new_customers"),
+            F.count_if(buys & bought).alias("retained_customers"),
+            F.count_if(~is_first & ~bought).alias("returned_customers"),
+            F.count_if(~buys).alias("lapsed_customers"),
+        )
+    )
+
+
+def _active_months(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each known buyer's set of `months`. The calendar bounds it, however many lines the customer has."""
+    buyers = sales.groupBy(F.col("sls_cust_id").alias("customer_id"))
+    return of_known_customers(buyers.agg(F.collect_set(month_of("sls_order_dt")).alias("months")), customers)

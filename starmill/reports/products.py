@@ -8,6 +8,7 @@ from starmill.operators.numbering import running_totals
 from starmill.operators.rows import drop_null_keys
 from starmill.operators.versions import top_per_key
 from starmill.plans.gold import lookup_product_key
+from starmill.plans.history import cost_history
 
 # Each class with the percentage of revenue that the products before it must stay below.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -37,15 +38,12 @@ def product_year_over_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     return compared.withColumn("growth", F.when(previous > 0, (F.col("sales_amount") - previous) / previous))
 
 
-def top_products_per_market(flat: DataFrame, count: int = 5) -> DataFrame:
+def top_products_per_market(flat: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """The best-selling products of each country and category; ties go to the lower product key."""
     market = ["country", "category"]
-    revenue = (
-        drop_null_keys(flat, ["product_key"])
-        .groupBy(*market, "product_key", "product_name")
-        .agg(total("sales_amount").alias("sales_amount"))
-    )
-    best = top_per_key(revenue, market, [F.desc("sales_amount"), "product_key"], count, "sales_rank")
+    revenue = flat.groupBy("country", "product_key").agg(total("sales_amount").alias("sales_amount"))
+    named = revenue.join(products.select("product_key", "product_name", "category"), "product_key")
+    best = top_per_key(named, market, [F.desc("sales_amount"), "product_key"], count, "sales_rank")
     return best.select(*market, "sales_rank", "product_key", "product_name", "sales_amount")
 
 
@@ -68,6 +66,19 @@ def product_abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def product_cost_changes(versions: DataFrame) -> DataFrame:
+    """Each day on which a product's unit cost changed; `change` is relative to a positive old cost, else null."""
+    history = Window.partitionBy("number").orderBy("prd_start_dt")
+    steps = cost_history(versions).select(
+        F.col("number").alias("product_number"),
+        F.col("prd_start_dt").alias("changed_on"),
+        F.lag("prd_cost").over(history).alias("old_cost"),
+        F.col("prd_cost").alias("new_cost"),
+    )
+    old, new = F.col("old_cost"), F.col("new_cost").cast("long")
+    return steps.where(old != new).withColumn("change", F.when(old > 0, (new - old) / old))
+
+
 def _revenue_by_product(sales: DataFrame, products: DataFrame, *and_by: str) -> DataFrame:
     """The amount per `product_key`. Lines are summed first, so that only subtotals are joined."""
     subtotals = sales.groupBy("sls_prd_key", *and_by).agg(F.sum("sls_sales").alias("subtotal"))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from starmill.periods import AS_OF, FIRST_REPORT_DAY, LAST_REPORT_DAY
 from starmill.plans.layers import open_layers
-from starmill.plans.orders import fact_orders
+from starmill.plans.orders import fact_orders, fact_sales_historic_cost
 from starmill.reports import customers, estimates, fulfilment, products, sales
 from starmill.sources.warehouse import Warehouse
 
 
 def report_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Amount, quantity, orders and buyers per month."""
-    return sales.report_sales_monthly(open_layers(spark, folder).fact_sales)
+    return sales.report_sales_monthly(open_layers(spark, folder).sales_with("customer_key"))
 
 
 def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +23,13 @@ def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return sales.monthly_sales_by_category(layers.sales, layers.products_with("category"))
 
 
+def monthly_margin_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross margin per month and category, at the cost that applied when each line was ordered."""
+    layers = open_layers(spark, folder)
+    costed = fact_sales_historic_cost(layers.sales, layers.products)
+    return sales.monthly_margin_by_category(costed, layers.products_with("category"))
+
+
 def daily_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales per category with trailing 28-day and year-to-date totals."""
     layers = open_layers(spark, folder)
@@ -42,7 +49,7 @@ def sales_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
 def report_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's orders, revenue and first and last purchase."""
     layers = open_layers(spark, folder)
-    return customers.report_customers(layers.fact_sales, layers.dim_customers)
+    return customers.report_customers(layers.sales_with("customer_key"), layers.dim_customers)
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -57,6 +64,12 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_retention(layers.sales, layers.customers)
 
 
+def customer_lifecycle(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """New, retained, returned and lapsed buyers per month, which together explain the change in buyers."""
+    layers = open_layers(spark, folder)
+    return customers.customer_lifecycle(layers.sales, layers.customers, as_of)
+
+
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each current product's orders, buyers, revenue and average selling price."""
     layers = open_layers(spark, folder)
@@ -71,7 +84,8 @@ def product_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_per_market(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-selling products of each category in each country."""
-    return products.top_products_per_market(open_layers(spark, folder).flat_sales)
+    layers = open_layers(spark, folder)
+    return products.top_products_per_market(layers.sales_with("product_key", "country"), layers.dim_products)
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +94,11 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_abc_classes(layers.sales, layers.dim_products)
 
 
+def product_cost_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each product's unit cost changed and by how much, which the current dimension no longer shows."""
+    return products.product_cost_changes(open_layers(spark, folder).products)
+
+
 def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """Days from order to shipment per country and year."""
     layers = open_layers(spark, folder)

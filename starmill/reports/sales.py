@@ -34,6 +34,22 @@ def monthly_sales_by_category(sales: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def monthly_margin_by_category(costed_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Gross margin per order month and category, from the lines of `fact_sales_historic_cost`.
+
+    Lines without a known margin are only counted, so that they do not dilute `margin_rate`.
+    """
+    margin, amount = F.col("margin"), F.col("costed_amount")
+    lines = lookup_product_key(costed_sales.withColumnRenamed("product_number", "sls_prd_key"), products)
+    months = lines.groupBy(month_of("order_date").alias("order_month"), "category").agg(
+        total(F.when(margin.isNotNull(), F.col("sales_amount"))).alias("costed_amount"),
+        total(margin).alias("margin"),
+        F.count_if(margin < 0).alias("lines_below_cost"),
+        F.count_if(margin.isNull()).alias("uncosted_lines"),
+    )
+    return months.withColumn("margin_rate", F.when(amount > 0, margin / amount))
+
+
 def daily_sales_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's daily amount, with its totals over the last 28 calendar days and the year so far."""
     days = (
