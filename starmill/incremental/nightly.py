@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmill import tables
-from starmill.incremental import relink
 from starmill.incremental.batch import apply_deliveries
 from starmill.incremental.customers import assign_customer_keys
+from starmill.incremental.relink import hold_unlinked_lines
 from starmill.incremental.sales import store_monthly_totals
 from starmill.loads.gold import load_gold
 from starmill.plans.layers import StoredLayers, has_stored_star
@@ -26,12 +26,8 @@ def nightly_update(warehouse: Warehouse, deliveries: Mapping[str, DataFrame], st
     _start_tracking(warehouse)
     apply_deliveries(warehouse, deliveries)
 
-    def update_waiting_lines() -> None:
-        if SALES in deliveries:
-            relink.recheck_orders(warehouse, deliveries[SALES])
-        relink.retry_waiting_lines(warehouse)
-
-    follow_ups = [update_waiting_lines]
+    # A corrected key can take a product away from lines that had one, so a retry of the waiting lines is not enough.
+    follow_ups = [partial(hold_unlinked_lines, warehouse, StoredLayers(warehouse).sales)]
     if CUSTOMERS in deliveries:
         follow_ups.append(partial(assign_customer_keys, warehouse, deliveries[CUSTOMERS]))
     if store_star or has_stored_star(warehouse):
@@ -44,8 +40,6 @@ def _start_tracking(warehouse: Warehouse) -> None:
     jobs = []
     if tables.MONTHLY_TOTALS not in warehouse.tables:
         jobs.append(partial(store_monthly_totals, warehouse))
-    if tables.WAITING_LINES not in warehouse.tables:
-        jobs.append(partial(relink.hold_unlinked_lines, warehouse, StoredLayers(warehouse).sales))
     if tables.ledger(CUSTOMERS) not in warehouse.tables:
         jobs.append(partial(assign_customer_keys, warehouse, StoredLayers(warehouse).customers))
     run_concurrently(warehouse.spark, jobs)

@@ -8,7 +8,7 @@ from starmill.queries import named_queries
 from starmill.schemas import SALES
 from starmill.sources.export import restore_export
 from starmill.streaming.jobs import FILE_LINES
-from tests.support import assert_matches_statement, data_folder
+from tests.support import assert_matches_statement, data_folder, stated_rows
 
 DATED = ("--as-of", AS_OF.isoformat())
 
@@ -48,6 +48,20 @@ def test_parquet_feeds_are_loaded_layer_by_layer_checked_and_merged(spark, tmp_p
     assert main(["merge", location, feeds]) == 0
     merged = result_of("show", location, "silver.crm_prd_info").drop("dwh_create_date")
     assert_matches_statement(merged, "merge_product_versions", feeds)
+    fact_rows = sum(market.line_count for market in stated_rows("nightly_update", feeds))
+    assert result_of("show", location, "gold.fact_sales").count() == fact_rows
+
+
+def test_a_new_warehouse_lists_its_empty_tables(spark, tmp_path, capsys):
+    for command in (["init", str(tmp_path)], ["compact", str(tmp_path), f"silver.{SALES}"], ["tables", str(tmp_path)]):
+        assert main(command) == 0
+    listed = dict(line.split() for line in capsys.readouterr().out.splitlines())
+    assert listed[f"bronze.{SALES}"] == listed[f"silver.{SALES}"] == "0"
+
+
+def test_a_query_gets_the_options_that_it_takes(result_of):
+    period = ("--first-day", "2024-02-01", "--last-day", "2024-02-29", "--cutoff", "2024-01-01")
+    assert result_of("query", data_folder("sf0.001"), "open_order_backlog", *period).count() == 29
 
 
 def test_refused_input_is_reported_without_a_traceback(spark, tmp_path, capsys):

@@ -6,7 +6,7 @@ import pytest
 
 from starmill import schemas
 from starmill.schemas import DATE, INT, TEXT, TIMESTAMP
-from starmill.sources.csv_files import find_feed, read_checked_csv, read_typed_csv
+from starmill.sources.csv_files import find_feed, only_if_rejected, read_checked_csv, read_typed_csv
 from starmill.sources.export import write_csv_files
 from tests.support import bag
 
@@ -16,7 +16,7 @@ TEXTS = schemas.RAW[schemas.LOCATIONS]
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_fields_bind_by_position_and_keep_spaces_and_quotes(spark, tmp_path, line_end):
-    lines = ["﻿any,header", '+7, "Zoë" ,2024-02-29,2024-03-31 02:30:00', "", "  ", ",,,", "-0, ,,2024-03-31"]
+    lines = ["\ufeffany,header", '+7, "Zoë" ,2024-02-29,2024-03-31 02:30:00', "", "  ", ",,,", "-0, ,,2024-03-31"]
     (tmp_path / "feed.csv").write_bytes(line_end.join(lines).encode())
     assert bag(read_typed_csv(spark, str(tmp_path), MIXED)) == bag(
         [
@@ -43,7 +43,8 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark, tmp_path):
         f"1,{'a' * 50} ,,": "too_long",
     }
     (tmp_path / "a+b 1.csv").write_text("\n".join(["header", *reasons, f"1,{'😀' * 50},,"]), encoding="utf-8")
-    checked = read_checked_csv(spark, str(tmp_path), MIXED).select("file_name", "line_text", "reason")
+    lines = only_if_rejected(read_checked_csv(spark, str(tmp_path), MIXED), "line_text")
+    checked = lines.select("file_name", "line_text", "reason")
     assert bag(checked) == bag(("a+b 1.csv", *line) for line in [*reasons.items(), (None, None)])
 
 

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from starmill import schemas, tables
 from starmill.incremental import customers, relink, sales
 from starmill.incremental.batch import MERGES, apply_deliveries
+from starmill.incremental.nightly import nightly_update
+from starmill.loads.gold import load_gold
 from starmill.loads.silver import load_silver, temporary_clean_layer
+from starmill.loads.upkeep import compact_table
 from starmill.periods import AS_OF
-from starmill.plans.layers import StoredLayers
+from starmill.plans.layers import StoredLayers, StoredStar
 from starmill.schemas import CUSTOMERS, DELIVERED_AT, PRODUCTS, SALES
 from starmill.sources.feeds import read_deliveries, read_feed
 from starmill.sources.warehouse import Warehouse
@@ -119,3 +122,29 @@ def test_only_lines_with_a_missing_link_keep_waiting(spark, awkward):
     still_missing = [row for row in retried if "missing" in (row.customer_link, row.product_link)]
     assert 0 < len(still_missing) < len(retried)
     assert bag(warehouse.read(tables.WAITING_LINES)) == bag(still_missing)
+
+
+def test_nightly_updates_leave_what_a_rebuild_from_the_merged_tables_would(spark, awkward):
+    warehouse = temporary_clean_layer(spark, awkward, AS_OF)
+    load_gold(warehouse)
+    late, early, _ = zip(*(shuffled_runs(read_deliveries(spark, awkward, feed)) for feed in MERGES))
+    for night in (early, late):
+        nightly_update(warehouse, dict(zip(MERGES, night)))
+
+    merged = StoredLayers(warehouse)
+    assert bag(StoredStar(warehouse).flat_sales) == bag(merged.flat_sales)
+    assert_matches_statement(warehouse.read(tables.CUSTOMER_KEYS), "stable_customer_keys", awkward)
+    maintained = warehouse.read(tables.WAITING_LINES)
+    relink.hold_unlinked_lines(warehouse, merged.sales)
+    assert bag(maintained) == bag(warehouse.read(tables.WAITING_LINES)) != bag([])
+
+
+def test_compaction_keeps_the_partitions_that_later_merges_rely_on(spark, frame, tmp_path):
+    folder = write_feeds(tmp_path, crm_sales_details=[line("old", 20210105, 1), line("resent", 20240105, 2)])
+    warehouse, table = temporary_clean_layer(spark, folder, AS_OF, [SALES], partitioned=True), tables.silver(SALES)
+    sales.merge_sales_orders(warehouse, frame([(*line("late", 20240106, 3), TONIGHT)], schemas.DELIVERED[SALES]))
+    assert sorted(warehouse.tables[table].folders.values()) == ["20211", "20241", "20241"]
+    compact_table(warehouse, table)
+    assert sorted(warehouse.tables[table].folders.values()) == ["20211", "20241"]
+    sales.merge_sales_orders(warehouse, frame([(*line("resent", 20240105, 9), TONIGHT)], schemas.DELIVERED[SALES]))
+    assert sorted(row.sls_sales for row in warehouse.read(table).collect()) == [1, 3, 9]

@@ -14,12 +14,14 @@ from starmill.loads.gold import load_gold
 from starmill.loads.refresh import JOB, prepare_refresh, refresh_warehouse
 from starmill.loads.silver import load_silver
 from starmill.loads.steps import InputRefused, load_log, run_steps
+from starmill.loads.upkeep import initialize_warehouse
 from starmill.periods import AS_OF
 from starmill.plans.layers import StoredLayers, StoredStar, open_layers
 from starmill.plans.views import publish_gold_views
 from starmill.quality.suite import SUMMARY_TABLE
 from starmill.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES
 from starmill.sources.warehouse import Version, Warehouse
+from starmill.tables import STAR
 from tests.support import bag
 
 EXPORT = {
@@ -30,7 +32,6 @@ EXPORT = {
     "CUST_AZ12.csv": ["QZXKD00000002,1980-05-01,F"],
     "PX_CAT_G1V2.csv": ["SH_TN,Shelter,Tents,Yes"],
 }
-STAR = ("dim_customers", "dim_products", "fact_sales")
 
 
 def write_export(folder: Path, **added_lines: list[str]) -> str:
@@ -158,3 +159,13 @@ def test_an_interrupted_refresh_exposes_nothing_unfinished_and_resumes(spark, wa
     run_steps(later_job, JOB, prepare_refresh(later_job, source, AS_OF, store_star=True), resume=True)
     assert statuses(later_job, JOB) == ["kept"] * (stop_in - 1) + ["loaded"] * (16 - stop_in)
     assert open_layers(spark, warehouse.location).fact_sales.count() == 3
+
+
+def test_setup_keeps_loaded_rows_unless_the_tables_are_recreated(loaded):
+    def sizes() -> list[int]:
+        return [loaded.read(layer(SALES)).count() for layer in (tables.bronze, tables.silver)]
+
+    initialize_warehouse(loaded)
+    assert sizes() == [2, 2]
+    initialize_warehouse(loaded, recreate=True)
+    assert sizes() == [0, 0]

@@ -1,5 +1,7 @@
 """Every named query that SQL can state gives the same columns, types and rows as that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from starmill.queries import named_queries
@@ -9,42 +11,47 @@ from tests.support import assert_matches_statement, data_folder
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in statement_files()]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+SENSITIVE_TO_EMPTY_FEEDS = [
+    "load_bronze",
+    "csv_rejects",
+    "warehouse_refresh_restart",
+    "publish_gold_views",
+    "quality_suite_silver",
+    "cleansing_rule_counts",
+    "delivery_volumes",
+    "fact_sales_historic_cost",
+    "customer_rfm_scores",
+    "product_abc_classes",
+    "open_order_backlog",
+    "refresh_monthly_sales",
+    "relink_late_dimensions",
+    "stream_sales_files",
+    "stream_dedup_sales",
+    "frequent_baskets",
+    "customer_identity_clusters",
+]
+CASES = [
+    *((name, feeds) for name in STATED for feeds in ("supplied", "awkward")),
+    *((name, "empty") for name in SENSITIVE_TO_EMPTY_FEEDS),
+]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_supplied_feeds(spark, name):
-    folder = data_folder("sf0.001")
-    assert_matches_statement(QUERIES[name](spark, folder), name, folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward, empty) -> dict[tuple[str, str], Future]:
+    """The outcome of each selected case. They run side by side, since one alone leaves most cores idle."""
+    folders = {"supplied": data_folder("sf0.001"), "awkward": awkward, "empty": empty}
 
+    def compare(name: str, feeds: str) -> None:
+        assert_matches_statement(QUERIES[name](spark, folders[feeds]), name, folders[feeds])
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_feeds(spark, awkward, name):
-    assert_matches_statement(QUERIES[name](spark, awkward), name, awkward)
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {(case["name"], case["feeds"]): pool.submit(compare, **case) for case in selected}
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "load_bronze",
-        "csv_rejects",
-        "warehouse_refresh_restart",
-        "publish_gold_views",
-        "quality_suite_silver",
-        "cleansing_rule_counts",
-        "fact_sales_historic_cost",
-        "customer_rfm_scores",
-        "product_abc_classes",
-        "open_order_backlog",
-        "refresh_monthly_sales",
-        "relink_late_dimensions",
-        "stream_sales_files",
-        "stream_dedup_sales",
-        "frequent_baskets",
-        "customer_identity_clusters",
-    ],
-)
-def test_on_empty_feeds(spark, empty, name):
-    assert_matches_statement(QUERIES[name](spark, empty), name, empty)
+@pytest.mark.parametrize(("name", "feeds"), CASES)
+def test_query_matches_its_statement(comparisons, name, feeds):
+    comparisons[name, feeds].result()
 
 
 @pytest.mark.parametrize(

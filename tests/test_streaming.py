@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starmill.loads.gold import load_gold
+from starmill.loads.upkeep import compact_table
 from starmill.plans.layers import open_layers
 from starmill.schemas import CUSTOMERS, SALES
 from starmill.sources.export import write_csv_files
@@ -62,9 +63,7 @@ def test_appending_streams_take_each_file_once(spark, awkward, warehouse, tmp_pa
 
 
 @pytest.mark.parametrize("commits_first", [False, True])
-@pytest.mark.parametrize(
-    "name", ["stream_sales_files", "stream_latest_customers", "stream_daily_sales", "stream_quality_monitor"]
-)
+@pytest.mark.parametrize("name", [name for name in TABLES if name != "stream_fact_sales"])
 def test_a_crash_at_a_commit_loses_and_repeats_nothing(spark, awkward, warehouse, tmp_path, name, commits_first):
     job, inbox = getattr(jobs, name), filled_inbox(spark, awkward, tmp_path / "inbox", name)
     with pytest.raises(StreamingQueryException, match="power cut"):
@@ -87,3 +86,19 @@ def test_a_polling_stream_picks_up_files_that_land_while_it_runs(warehouse, tmp_
         query.stop()
     loaded = warehouse.read(jobs.FILE_LINES).select("file_name", "sls_sales")
     assert sorted(loaded.collect()) == [("monday.csv", 50), ("tuesday.csv", 50)]
+
+
+def test_a_table_can_be_compacted_between_the_batches_of_its_stream(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def land_and_run(*names: str) -> None:
+        for name in names:
+            (inbox / name).write_text("header\nSO1,P-1,1,20240105,0,0,,2,25\n")
+        jobs.stream_sales_files(warehouse, Inbox(str(inbox), files_per_batch=1)).awaitTermination()
+
+    land_and_run("a.csv", "b.csv")
+    compact_table(Warehouse(spark, warehouse.location), jobs.FILE_LINES)
+    land_and_run("c.csv")
+    assert len(warehouse.tables[jobs.FILE_LINES].folders) == 2
+    assert sorted(row.file_name for row in warehouse.read(jobs.FILE_LINES).collect()) == ["a.csv", "b.csv", "c.csv"]
