@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmill.functions.constants import constant
 from starmill.functions.text import strip_carriage_returns
 
 UNKNOWN = "n/a"
@@ -29,7 +30,7 @@ COUNTRIES = {
 
 def decode(code: Column | str, labels: Mapping[str, str]) -> Column:
     """The label of a code, ignoring case and surrounding spaces; 'n/a' for null and unlisted codes."""
-    lookup = F.create_map(*(F.lit(text) for entry in labels.items() for text in entry))
+    lookup = constant(dict(labels), "map<string, string>")
     return F.coalesce(F.try_element_at(lookup, F.upper(F.trim(code))), F.lit(UNKNOWN))
 
 

@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# This runs three times for every order line. Testing the digits first means that no text is built and no
-# exception is caught, which makes it several times cheaper than Spark's `try_` parsers.
+# This runs three times for every order line, so ordinary days are built straight from their digits. Spark's
+# parser is about ten times slower and only gets leap days and impossible ones. Keep the expression short: a
+# filter repeats it, and the JVM does not compile a generated method of more than 8,000 bytes.
 _INT_DATE = """
     CASE
-        WHEN {n} < 10000000 OR {n} > 99999999 OR {n} IS NULL THEN NULL
-        WHEN {n} % 10000 > 100 AND {n} % 10000 < 1300 AND {n} % 100 > 0
-            AND ({n} % 100 <= 28 OR {n} % 100 <= day(last_day(make_date({n} div 10000, {n} div 100 % 100, 1))))
+        WHEN {n} < 10000000 THEN NULL
+        WHEN {n} > 99999999 THEN NULL
+        WHEN ({n} - 1) % 100 < get(array(0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31), {n} div 100 % 100)
             THEN make_date({n} div 10000, {n} div 100 % 100, {n} % 100)
-        ELSE {no_such_day}
+        ELSE try_to_date(string({n}), 'yyyyMMdd')
     END
 """
 
@@ -23,8 +24,11 @@ def parse_int_date(column: str, strict: bool = False) -> Column:
 
     With `strict`, eight digits that name no real day raise an error instead.
     """
-    refusal = f"raise_error(concat('no such day: ', `{column}`))" if strict else "NULL"
-    return F.expr(_INT_DATE.format(n=f"`{column}`", no_such_day=refusal))
+    day = F.expr(_INT_DATE.format(n=f"`{column}`"))
+    if not strict:
+        return day
+    refusal = F.raise_error(F.format_string("no such day: %d", column))
+    return F.coalesce(day, F.when(F.col(column).between(10_000_000, 99_999_999), refusal))
 
 
 def timestamp_to_date(moment: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmill.functions.aggregates import total
 from starmill.functions.dates import month_of
 from starmill.operators.rows import drop_null_keys, union_all
+from starmill.session import shuffle_partitions
 from starmill.sources.scratch import materialize
 
 MARKET = ("country", "category")
@@ -44,8 +45,9 @@ def detect_sales_anomalies(flat: DataFrame, threshold: float = 5.0) -> DataFrame
     series = [*MARKET, "measure"]
     trading_days = F.flatten(F.transform(spans, lambda span: F.sequence(span[0], span[1])))
     calendar = observed.select(*series).distinct().withColumn("order_date", F.explode(trading_days))
-    gapless = union_all([observed.where(in_period), calendar]).groupBy(*series, "order_date")
-    scored = _score(gapless.agg(total("actual").alias("actual")), series)
+    # Scoring costs much per byte, so the series are spread more widely than Spark would choose.
+    gapless = union_all([observed.where(in_period), calendar]).repartition(shuffle_partitions(flat.sparkSession), *series)
+    scored = _score(gapless.groupBy(*series, "order_date").agg(total("actual").alias("actual")), series)
     finding = F.when(F.col("score") > 0, "spike").when(F.col("actual") == 0, "silent").otherwise("drop")
 
     unusual = scored.where(F.abs("score") >= threshold).withColumn("finding", finding)

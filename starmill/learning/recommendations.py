@@ -16,6 +16,7 @@ from starmill.operators.numbering import assign_surrogate_keys
 from starmill.operators.rows import drop_null_keys, explode_range, union_all
 from starmill.operators.versions import top_per_key
 from starmill.reports.customers import of_known_customers
+from starmill.session import shuffle_partitions
 from starmill.sources.scratch import materialize, materialize_counted
 
 # Everybody's mix counts as much as this many purchases of the customer's own.
@@ -25,6 +26,9 @@ _FAVOURITES = 2
 # The list of all products. Category codes are compared in upper case, so none can have this name.
 _EVERYTHING = "all"
 
+# What a customer owns among the first places of a list is noted in the bits of one integer.
+_HEAD_PLACES = 64
+
 
 def product_recommendations(
     sales: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date, offers: int = 10
@@ -32,32 +36,21 @@ def product_recommendations(
     """For each known customer who bought before `cutoff`, the best products that only others bought by then."""
     purchases, purchase_count = materialize_counted(_purchases(sales, customers, products, cutoff))
     listings = _listings(purchases)
-    shelves = listings.groupBy("shelf").agg(
-        F.min("place").alias("first_place"),
-        F.max("place").alias("last_place"),
-        F.sum("buyers").alias("shelf_purchases"),
+    browsed = materialize(_lists_to_browse(purchases, listings))
+
+    head_is_enough = F.bit_count("owned_in_head") + offers <= _HEAD_PLACES
+    free = union_all(
+        [
+            _free_places_in_head(browsed.where(head_is_enough), offers),
+            _free_places_anywhere(materialize(browsed.where(~head_is_enough)), purchases, listings, offers),
+        ]
     )
 
-    by_shelf = purchases.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
-    overall = by_shelf.groupBy("customer_id").agg(F.lit(_EVERYTHING).alias("shelf"), F.sum("bought").alias("bought"))
-    visits = lookup(union_all([by_shelf, overall]), shelves, "shelf", "inner")
-    is_overall = F.col("shelf") == _EVERYTHING
-    taste = F.when(is_overall, 0.0).otherwise(F.col("bought") / F.col("shelf_purchases"))
-    preference = [is_overall.desc(), F.desc("bought"), "shelf_purchases", "shelf"]
-    browsed = top_per_key(visits.withColumn("taste", taste), ["customer_id"], preference, _FAVOURITES + 1, "preference")
-
-    # Going as many places further down a list as the customer has bought from it always leaves enough offers.
-    deep_enough = F.least("last_place", F.col("first_place") + F.col("bought") + (offers - 1))
-    seen = explode_range(browsed, F.col("first_place"), deep_enough, "place").select("customer_id", "taste", "place")
+    # Every customer now has one row per list, so gathering them by customer cannot overload a task.
+    seen = free.repartition(shuffle_partitions(sales.sparkSession), "customer_id").withColumn("place", F.explode("free"))
     appeal = F.col("buyers") * (F.col("taste") + _PRIOR_PURCHASES / max(purchase_count, 1))
-    scored = lookup(seen, listings, "place", "inner").select("customer_id", "product_number", appeal.alias("appeal"))
-    owned = purchases.select("customer_id", "product_number", F.lit(True).alias("owned"))
-    candidates = (
-        union_all([scored, owned])
-        .groupBy("customer_id", "product_number")
-        .agg(F.max("appeal").alias("appeal"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
+    listed = lookup(seen, listings, ["list_id", "place"], "inner")
+    candidates = listed.groupBy("customer_id", "product_number").agg(F.max(appeal).alias("appeal"))
     best = top_per_key(candidates, ["customer_id"], [F.desc("appeal"), "product_number"], offers, "offer_rank")
     return best.select("customer_id", "offer_rank", "product_number")
 
@@ -73,7 +66,45 @@ def _purchases(sales: DataFrame, customers: DataFrame, products: DataFrame, cuto
 
 
 def _listings(purchases: DataFrame) -> DataFrame:
-    """Each product on its own shelf and on the list of everything. A shelf's places run on, most buyers first."""
+    """Each product's `place`, from 0 for the most `buyers`, on its shelf's list and on the list of everything."""
     popularity = purchases.groupBy("product_number", "shelf").agg(F.count("*").alias("buyers"))
     listed = popularity.withColumn("shelf", F.explode(F.array("shelf", F.lit(_EVERYTHING))))
-    return assign_surrogate_keys(listed, ["shelf", F.desc("buyers"), "product_number"], "place")
+    numbered = assign_surrogate_keys(listed, ["shelf", F.desc("buyers"), "product_number"], "position")
+    lists = numbered.groupBy("shelf").agg(F.min("position").alias("list_id"), F.sum("buyers").alias("list_purchases"))
+    placed = lookup(numbered, lists, "shelf", "inner").withColumns(
+        {"place": F.col("position") - F.col("list_id"), "is_overall": F.col("shelf") == _EVERYTHING}
+    )
+    return materialize(placed.drop("shelf", "position"))
+
+
+def _lists_to_browse(purchases: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per customer, the list of everything and their favourite ones, with their `taste` for each."""
+    visits = (
+        lookup(purchases, listings, "product_number", "inner")
+        .groupBy("customer_id", "list_id", "is_overall", "list_purchases")
+        .agg(
+            F.count("*").alias("bought"),
+            F.expr(f"bit_or(if(place < {_HEAD_PLACES}, shiftleft(1L, place), 0))").alias("owned_in_head"),
+        )
+    )
+    preference = [F.desc("is_overall"), F.desc("bought"), "list_purchases", "list_id"]
+    chosen = top_per_key(visits, ["customer_id"], preference, _FAVOURITES + 1, "preference")
+    taste = F.when(F.col("is_overall"), 0.0).otherwise(F.col("bought") / F.col("list_purchases"))
+    return chosen.select("customer_id", "list_id", taste.alias("taste"), "bought", "owned_in_head")
+
+
+def _free_places_in_head(browsed: DataFrame, count: int) -> DataFrame:
+    """The first `count` places of each list that the customer does not own, read off the bits."""
+    unowned = f"filter(sequence(0, bit_count(owned_in_head) + {count - 1}), place -> getbit(owned_in_head, place) = 0)"
+    return browsed.selectExpr("customer_id", "list_id", "taste", f"slice({unowned}, 1, {count}) AS free")
+
+
+def _free_places_anywhere(browsed: DataFrame, purchases: DataFrame, listings: DataFrame, count: int) -> DataFrame:
+    """The same for the few customers who own nearly all of a list's head, however far down that leads."""
+    theirs = lookup(purchases, browsed, "customer_id", "left_semi")
+    owned = lookup(theirs, listings, "product_number", "inner")
+    # Going as many places further down a list as the customer has bought from it always leaves enough.
+    places = explode_range(browsed, F.lit(0), F.col("bought") + (count - 1), "place")
+    unowned = places.join(owned, ["customer_id", "list_id", "place"], "left_anti")
+    first = top_per_key(unowned, ["customer_id", "list_id"], ["place"], count, "nth")
+    return first.groupBy("customer_id", "list_id", "taste").agg(F.collect_list("place").alias("free"))

@@ -17,14 +17,17 @@ def conform_schema(rows: DataFrame, schema: StructType, max_length: int | None =
     if missing := [name for name in schema.names if name not in rows.columns]:
         raise ValueError(f"rows lack the declared columns {', '.join(missing)}")
 
-    def fitted(column: StructField) -> Column:
+    def fitted(column: StructField) -> Column | str:
+        is_guarded = max_length is not None and column.dataType == TEXT
+        if rows.schema[column.name].dataType == column.dataType and not is_guarded:
+            return column.name
         value = F.col(column.name).cast(column.dataType)
-        if max_length is None or column.dataType != TEXT:
-            return value
-        refusal = F.raise_error(f"{column.name} is longer than {max_length} characters")
-        return F.when(F.length(value) > max_length, refusal).otherwise(value)
+        if is_guarded:
+            refusal = F.raise_error(f"{column.name} is longer than {max_length} characters")
+            value = F.when(F.length(value) > max_length, refusal).otherwise(value)
+        return value.alias(column.name)
 
-    return rows.select(*(fitted(column).alias(column.name) for column in schema))
+    return rows.select(*map(fitted, schema))
 
 
 def flag_overlong_text(rows: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:

@@ -14,6 +14,7 @@ from starmill.session import shuffle_partitions
 # Keys with this many rows are salted, the commonest first. Any others are joined as usual.
 HOT_KEY_ROWS = 5_000
 _MAX_SALTED_KEYS = 500
+_PROBED_SHARE = 0.02
 
 _NO_PARTITION_LIMIT = 2**31 - 1
 
@@ -51,11 +52,13 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within its broadcast limit. PySpark shows neither, so the JVM is asked."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def _hot_keys(table: DataFrame, key: Column) -> list:
-    counts = table.where(key.isNotNull()).groupBy(key.alias("key")).count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
-    return [row.key for row in hottest]
+    """The keys that look hot in a probe of the table. They decide how the join is spread, never what it returns."""
+    probe = table.select(key.alias("key")).where(F.isnotnull("key")).sample(_PROBED_SHARE, seed=0)
+    counts = probe.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * _PROBED_SHARE)
+    return [row.key for row in counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]

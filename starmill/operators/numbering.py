@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.constants import constant
 from starmill.sources.scratch import materialize_measured
 
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
@@ -60,4 +61,4 @@ def _range_offsets(ranged: DataFrame, range_count: int, *values: Column) -> list
 
 
 def _of_own_range(offsets: list[int]) -> Column:
-    return F.lit(offsets)[F.col("_range")]
+    return constant(offsets, "array<bigint>")[F.col("_range")]

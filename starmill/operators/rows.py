@@ -12,7 +12,7 @@ from starmill.session import shuffle_partitions
 
 def project_rename(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
     """Select `columns` in order, each under its key as the new name."""
-    return rows.select(*((F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()))
+    return rows.select(*columns.values()).toDF(*columns)
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

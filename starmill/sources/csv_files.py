@@ -50,7 +50,7 @@ def find_feed(spark: SparkSession, source: str, feed: str) -> str | None:
     any_case = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in f"{feed.partition('_')[2]}*.csv")
     files = Files(spark, source)
     candidates = (f"{source}/{name}" for name in (feed, f"feed={feed}", any_case, f"*/{any_case}"))
-    return next((path for path in candidates if files.count(path)), None)
+    return next((path for path in candidates if files.has_files(path)), None)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

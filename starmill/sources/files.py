@@ -30,6 +30,10 @@ class Files:
         """The number of files that match a glob or lie below a folder that does."""
         return sum(self._system.getContentSummary(self._path(path)).getFileCount() for path in self.matching(pattern))
 
+    def has_files(self, pattern: str) -> bool:
+        """Whether `count` is positive, without listing further than the first file."""
+        return any(self._system.listFiles(self._path(path), True).hasNext() for path in self.matching(pattern))
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         with closing(self._system.open(self._path(path))) as stream:

@@ -100,6 +100,20 @@ def test_customers_get_ten_new_products_or_all_that_are_left(spark, awkward, sup
         assert sorted(offers[customer].values()) == list(range(1, min(10, len(sold - has)) + 1))
 
 
+def test_offers_come_from_far_down_the_list_for_those_who_own_its_head(frame):
+    numbers = [f"P-{n:03}" for n in range(200)]
+    owned_counts = [1, 54, 55, 64, 150, 195, 200]
+    lines = [(count, number, date(2024, 1, 1)) for count in owned_counts for number in numbers[:count]]
+    offers = recommendations.product_recommendations(
+        frame(lines, "sls_cust_id long, sls_prd_key string, sls_order_dt date"),
+        frame([(count,) for count in owned_counts], "cst_id long"),
+        frame([(number, "SH_TN") for number in numbers], "product_number string, category_id string"),
+        TRAINING_CUTOFF,
+    )
+    expected = [(count, *offer) for count in owned_counts for offer in enumerate(numbers[count:][:10], start=1)]
+    assert bag(offers) == bag(expected)
+
+
 def test_the_forecast_beats_last_years_average(spark):
     folder = data_folder("sf0.1")
     columns = "category, sls_order_dt, sls_quantity"

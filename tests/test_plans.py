@@ -1,5 +1,7 @@
 """The physical plans keep the properties that the jobs need at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from tests.support import data_folder
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(result) -> str:
-        result.explain()
+    def explain(result, mode: str = "simple") -> str:
+        result.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -62,3 +64,13 @@ def test_csv_lines_are_not_shuffled(spark, plan_of, tmp_path):
     (tmp_path / "feed.csv").write_text("header\na,b\n")
     plan = plan_of(read_typed_csv(spark, str(tmp_path), schemas.RAW[schemas.LOCATIONS]))
     assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(file_path" in plan
+
+
+@pytest.mark.parametrize("name", ["silver_sales_derived_price", "check_sales_date_order"])
+def test_the_code_that_cleans_order_lines_is_small_enough_to_be_compiled(spark, plan_of, name):
+    plan = plan_of(named_queries()[name](spark, data_folder("sf0.001")), "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000
+
+
+def test_lookup_tables_are_not_parsed_for_each_row(layers, plan_of):
+    assert "from_json" not in plan_of(layers.locations)
