@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
+from starmill.functions.constants import constant
 from starmill.functions.dates import month_of
 from starmill.operators.rows import drop_null_keys, union_all
 from starmill.session import shuffle_partitions
 from starmill.sources.scratch import materialize
 
 MARKET = ("country", "category")
-MEASURES = ("line_count", "sales_amount")
+
+# The measures that are watched, each with the least spread that is believed of a market with hardly any sales.
+# Chance alone causes that much, and less by the square root of the market's lines per day.
+MEASURES = {"line_count": 0.7, "sales_amount": 1.2}
 
 _NEIGHBOUR_DAYS = 14
 
@@ -21,10 +25,8 @@ _NEIGHBOUR_DAYS = 14
 _MIN_TRADING_DAYS = 7
 _LONGEST_OUTAGE = timedelta(days=100)
 
-# The standard deviation of a normal variable per unit of its median absolute deviation, and that of the
-# square root of a Poisson count, below which no spread is believed.
+# The standard deviation of a normal variable per unit of its median absolute deviation.
 _SPREAD_PER_MEDIAN_DEVIATION = 1.4826
-_MIN_SPREAD = 0.5
 
 
 def detect_sales_anomalies(flat: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -39,15 +41,17 @@ def detect_sales_anomalies(flat: DataFrame, threshold: float = 5.0) -> DataFrame
     )
     days = drop_null_keys(materialize(days), ["order_date"])
     spans = F.lit(_trading_spans(days)).cast("array<array<date>>")
-    observed = days.unpivot([*MARKET, "order_date"], list(MEASURES), "measure", "actual")
+    observed = days.unpivot([*MARKET, "order_date", "line_count"], list(MEASURES), "measure", "actual")
     in_period = F.exists(spans, lambda span: F.col("order_date").between(span[0], span[1]))
 
     series = [*MARKET, "measure"]
     trading_days = F.flatten(F.transform(spans, lambda span: F.sequence(span[0], span[1])))
     calendar = observed.select(*series).distinct().withColumn("order_date", F.explode(trading_days))
     # Scoring costs much per byte, so the series are spread more widely than Spark would choose.
-    gapless = union_all([observed.where(in_period), calendar]).repartition(shuffle_partitions(flat.sparkSession), *series)
-    scored = _score(gapless.groupBy(*series, "order_date").agg(total("actual").alias("actual")), series)
+    tasks = shuffle_partitions(flat.sparkSession)
+    gapless = union_all([observed.where(in_period), calendar]).repartition(tasks, *series)
+    daily = gapless.groupBy(*series, "order_date").agg(*(total(name).alias(name) for name in ("actual", "line_count")))
+    scored = _score(daily, series)
     finding = F.when(F.col("score") > 0, "spike").when(F.col("actual") == 0, "silent").otherwise("drop")
 
     unusual = scored.where(F.abs("score") >= threshold).withColumn("finding", finding)
@@ -75,21 +79,25 @@ def _trading_spans(days: DataFrame) -> list[list[date]]:
 def _score(days: DataFrame, series: list[str]) -> DataFrame:
     """Add `expected` and a robust z-`score` to gapless daily series. Every window is bounded by the calendar.
 
-    Square roots make the noise about as large in high season as in low. The norm is the median of the
-    surrounding four weeks, plus the weekday's usual difference from that.
+    Values are taken as the inverse hyperbolic sine of their ratio to a typical day. Like a logarithm, that
+    makes the noise about as large in high season as in low, but it also copes with empty days. The norm is the
+    median of the surrounding four weeks, plus the weekday's usual difference from that.
     """
-    whole, root = Window.partitionBy(*series), F.col("root")
+    whole, value = Window.partitionBy(*series), F.col("value")
     nearby = whole.orderBy("order_date").rowsBetween(-_NEIGHBOUR_DAYS, _NEIGHBOUR_DAYS)
     weekday = Window.partitionBy(*series, F.dayofweek("order_date"))
     fitted = (
-        days.withColumn("root", F.signum("actual") * F.sqrt(F.abs("actual")))
-        .withColumn("nearby", F.sort_array(F.collect_list(root).over(nearby)))
+        days.withColumn("typical", F.coalesce(F.median(F.nullifzero(F.abs("actual"))).over(whole), F.lit(1.0)))
+        .withColumn("value", F.asinh(F.col("actual") / F.col("typical")))
+        .withColumn("nearby", F.sort_array(F.collect_list(value).over(nearby)))
         .withColumn("level", F.get("nearby", (F.size("nearby") / 2).cast("int")))
-        .withColumn("norm", F.col("level") + F.median(root - F.col("level")).over(weekday))
-        .withColumn("residual", root - F.col("norm"))
+        .withColumn("norm", F.col("level") + F.median(value - F.col("level")).over(weekday))
+        .withColumn("residual", value - F.col("norm"))
+    )
+    by_chance = constant(MEASURES, "map<string, double>")[F.col("measure")]
+    spread = F.greatest(
+        F.median(F.abs("residual")).over(whole) * _SPREAD_PER_MEDIAN_DEVIATION,
+        by_chance / F.sqrt(F.avg("line_count").over(whole) + 1),
     )
-    # Where most days are empty the median deviation is 0, and the ordinary deviation takes its place.
-    robust = F.nullifzero(F.median(F.abs("residual")).over(whole)) * _SPREAD_PER_MEDIAN_DEVIATION
-    spread = F.greatest(F.coalesce(robust, F.stddev_pop("residual").over(whole)), F.lit(_MIN_SPREAD))
-    expected = F.pow(F.greatest("norm", F.lit(0.0)), 2)
+    expected = F.sinh(F.greatest("norm", F.lit(0.0))) * F.col("typical")
     return fitted.withColumns({"expected": F.round(expected, 1), "score": F.round(F.col("residual") / spread, 2)})

@@ -1,4 +1,8 @@
-"""Monthly demand per category: last year's volume, its growth, and each month's usual share of a year."""
+"""Monthly demand per category: last year's volume, its growth, and each month's usual share of a year.
+
+A few bulk orders make monthly units noisy. So season and growth are learned from the number of order lines,
+and the result is converted at the category's long-run units per line.
+"""
 
 from datetime import date
 
@@ -43,17 +47,22 @@ def forecast_category_demand(sales: DataFrame, products: DataFrame, cutoff: date
 
 
 def _next_year(history: DataFrame) -> DataFrame:
-    """The forecast for each category and each of the next twelve months in which it has ever sold."""
+    """The forecast for each category and each of the next twelve months in which it has sold in recent years."""
     quantities = history.groupBy("category", "sls_quantity").agg(F.sum("count").alias("count"))
     cumulated = cumulate_counts(quantities, ["category"], "sls_quantity")
     caps = cumulated.groupBy("category").agg((value_at_percent("sls_quantity", 99) * float(_TYPO_FACTOR)).alias("cap"))
 
-    def units(from_years_ago: int, to_years_ago: int) -> Column:
+    def lines(from_years_ago: int, to_years_ago: int) -> Column:
         in_period = F.col("months_ahead").between(-12 * from_years_ago, -12 * to_years_ago - 1)
-        return total(F.when(in_period, F.least("sls_quantity", "cap") * F.col("count")))
+        return total(F.when(in_period, F.col("count")))
 
-    seasons = history.join(caps, "category").groupBy("category", F.pmod("months_ahead", 12).alias("season"))
-    sums = seasons.agg(units(_SEASON_YEARS, 0).alias("usual"), units(1, 0).alias("last"), units(2, 1).alias("before"))
+    recent = history.where(F.col("months_ahead") >= -12 * _SEASON_YEARS).join(caps, "category")
+    sums = recent.groupBy("category", F.pmod("months_ahead", 12).alias("season")).agg(
+        F.sum("count").alias("usual"),
+        F.sum(F.least("sls_quantity", "cap") * F.col("count")).alias("units"),
+        lines(1, 0).alias("last"),
+        lines(2, 1).alias("before"),
+    )
 
     def yearly(value: Column | str) -> Column:
         return F.sum(value).over(Window.partitionBy("category"))
@@ -61,5 +70,6 @@ def _next_year(history: DataFrame) -> DataFrame:
     # Growth compares like with like: months in which the category was not yet selling are left out.
     growth = F.try_divide(yearly(F.when(F.col("before") > 0, F.col("last"))), yearly("before"))
     damped = F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(_MIN_GROWTH)), F.lit(_MAX_GROWTH))
-    forecast = yearly("last") * damped * F.try_divide("usual", yearly("usual"))
+    share_of_year, units_per_line = F.col("usual") / yearly("usual"), yearly("units") / yearly("usual")
+    forecast = yearly("last") * damped * share_of_year * units_per_line
     return sums.select("category", F.col("season").alias("months_ahead"), forecast.alias("forecast_units"))

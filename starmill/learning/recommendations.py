@@ -47,7 +47,8 @@ def product_recommendations(
     )
 
     # Every customer now has one row per list, so gathering them by customer cannot overload a task.
-    seen = free.repartition(shuffle_partitions(sales.sparkSession), "customer_id").withColumn("place", F.explode("free"))
+    gathered = free.repartition(shuffle_partitions(sales.sparkSession), "customer_id")
+    seen = gathered.withColumn("place", F.explode_outer("free"))
     appeal = F.col("buyers") * (F.col("taste") + _PRIOR_PURCHASES / max(purchase_count, 1))
     listed = lookup(seen, listings, ["list_id", "place"], "inner")
     candidates = listed.groupBy("customer_id", "product_number").agg(F.max(appeal).alias("appeal"))
@@ -95,7 +96,8 @@ def _lists_to_browse(purchases: DataFrame, listings: DataFrame) -> DataFrame:
 
 def _free_places_in_head(browsed: DataFrame, count: int) -> DataFrame:
     """The first `count` places of each list that the customer does not own, read off the bits."""
-    unowned = f"filter(sequence(0, bit_count(owned_in_head) + {count - 1}), place -> getbit(owned_in_head, place) = 0)"
+    last_needed = f"least(bit_count(owned_in_head) + {count}, {_HEAD_PLACES}) - 1"
+    unowned = f"filter(sequence(0, {last_needed}), place -> getbit(owned_in_head, place) = 0)"
     return browsed.selectExpr("customer_id", "list_id", "taste", f"slice({unowned}, 1, {count}) AS free")
 
 

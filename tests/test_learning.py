@@ -50,7 +50,8 @@ def test_segments_are_tighter_than_revenue_quintiles(spark):
     found, by_revenue = np.array([row.segment for row in rows]), np.array([row.m_score - 1 for row in scores])
     assert set(found) == set(range(5))
     assert (distances_to_means(found).argmin(axis=0) == found).mean() >= 0.95
-    assert found.choose(distances_to_means(found)).sum() <= 0.8 * by_revenue.choose(distances_to_means(by_revenue)).sum()
+    within_quintiles = by_revenue.choose(distances_to_means(by_revenue)).sum()
+    assert found.choose(distances_to_means(found)).sum() <= 0.8 * within_quintiles
 
 
 @pytest.mark.parametrize(("amounts", "count"), [([7], 1), ([-5, 0, 0], 1), ([-5, 0, 9, 9], 2)])
@@ -151,7 +152,9 @@ def test_lines_from_the_cutoff_onward_inform_no_model(spark, model):
         if model == "scores":
             return repeat_purchases.repeat_purchase_scores(sales, layers.customers, TRAINING_CUTOFF, HORIZON_MONTHS)
         if model == "offers":
-            return recommendations.product_recommendations(sales, layers.customers, layers.dim_products, TRAINING_CUTOFF)
+            return recommendations.product_recommendations(
+                sales, layers.customers, layers.dim_products, TRAINING_CUTOFF
+            )
         return forecast.forecast_category_demand(sales, layers.dim_products, TRAINING_CUTOFF, HORIZON_MONTHS)
 
     earlier = layers.sales.where(F.col("sls_order_dt") < F.lit(TRAINING_CUTOFF)).repartition(5)
@@ -202,3 +205,11 @@ def test_planted_anomalies_are_found_and_weekends_are_not(frame):
             ("France", placeholder, "stray_date"),
         ]
     )
+
+
+def test_the_occasional_sale_of_a_quiet_market_is_no_anomaly(frame):
+    rng, days = random.Random(6), [date(2024, 1, 1) + timedelta(n) for n in range(200)]
+    lines = [("France", "Shelter", day, rng.randint(20, 900)) for day in days]
+    lines += [("Canada", "Shelter", day, rng.randint(20, 900)) for day in rng.sample(days, 4)]
+    flat = frame(lines, "country string, category string, order_date date, sales_amount long")
+    assert anomalies.detect_sales_anomalies(flat).collect() == []
