@@ -12,7 +12,7 @@ from starmill.incremental.relink import hold_unlinked_lines
 from starmill.incremental.sales import store_monthly_totals
 from starmill.loads.gold import load_gold
 from starmill.plans.layers import StoredLayers, has_stored_star
-from starmill.schemas import CUSTOMERS, SALES
+from starmill.schemas import CUSTOMERS
 from starmill.session import run_concurrently
 from starmill.sources.warehouse import Warehouse
 

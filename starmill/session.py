@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of a dimension turns out this small, order lines are joined without being sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A megabyte of Parquet holds about 100,000 order lines, which is work enough for a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Streams keep their state for good, so it lives off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def create_schema(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a schema unless it exists. Tables that users make in it go below `folder`."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
+
+
 def point_table(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
     """Make `<schema>.<table>` an external table over these Parquet folders, in place of any earlier ones."""
     location = _quoted(_as_glob(folders))
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
     else:
-        _create_schema_of(spark, name)
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace the lasting view `<schema>.<view>`. Its query is resolved anew on every read."""
-    _create_schema_of(spark, name)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
@@ -28,10 +31,6 @@ def publish_view(rows: DataFrame, name: str) -> None:
     rows.createOrReplaceTempView(name)
 
 
-def _create_schema_of(spark: SparkSession, name: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
-
-
 def _as_glob(folders: Sequence[str]) -> str:
     if len(folders) == 1:
         return folders[0]

@@ -66,7 +66,7 @@ class Warehouse:
         self._commit_number = 0
         self._tables: dict[str, Version] = {}
         self._markers: dict[str, Any] = {}
-        self._committing = threading.Lock()
+        self._lock = threading.RLock()
         self.reload()
 
     @classmethod
@@ -143,7 +143,7 @@ class Warehouse:
         log_entry: Mapping[str, Any] | None = None,
     ) -> None:
         """Switch tables to staged versions (None drops a table), with markers and a log entry, all at once."""
-        with self._committing:
+        with self._lock:
             expected = {name: self._tables.get(name) for name in tables}
             while True:
                 self.reload()
@@ -164,6 +164,11 @@ class Warehouse:
         if missing:
             self.commit(missing)
 
+    def create_schema_for(self, catalog_name: str) -> None:
+        """Create the catalog schema of `<schema>.<name>` unless it exists."""
+        schema = catalog_name.rpartition(".")[0]
+        catalog.create_schema(self.spark, schema, f"{self.location}/schemas/{schema}")
+
     def expose(self, catalog_names: Mapping[str, str]) -> None:
         """Give tables names in Spark's catalog. Every later commit keeps those names up to date."""
         exposed = self.marker(_CATALOG_MARKER) or {}
@@ -183,14 +188,16 @@ class Warehouse:
 
     def reload(self) -> None:
         """Catch up with commits made by other jobs."""
-        latest, stride = self._commit_number, 1
-        while stride:
-            if self._files.exists(self._commit_path(latest + stride)):
-                latest, stride = latest + stride, stride * 2
-            else:
-                stride //= 2
-        if latest != self._commit_number:
-            self._adopt(latest, json.loads(self._files.read_text(self._commit_path(latest))))
+        with self._lock:
+            # Commits are numbered without gaps, so a few probes find the last one without listing them all.
+            latest, stride = self._commit_number, 1
+            while stride:
+                if self._files.exists(self._commit_path(latest + stride)):
+                    latest, stride = latest + stride, stride * 2
+                else:
+                    stride //= 2
+            if latest != self._commit_number:
+                self._adopt(latest, json.loads(self._files.read_text(self._commit_path(latest))))
 
     def _write_commit(
         self, tables: Mapping[str, Version | None], markers: Mapping[str, Any], log_entry: Mapping[str, Any] | None
@@ -228,4 +235,5 @@ class Warehouse:
             if table in tables and table in self._tables:
                 version = self._tables[table]
                 folders = list(version.folders) or [f"{self.folder_of(table)}/empty"]
+                self.create_schema_for(name)
                 catalog.point_table(self.spark, name, version.schema, folders)

@@ -79,5 +79,6 @@ def test_a_long_archived_file_survives_being_restored_in_parts(spark, frame, tmp
 def test_feeds_are_found_by_folder_or_by_file_name(spark, tmp_path, path):
     (tmp_path / path).parent.mkdir(exist_ok=True)
     (tmp_path / path).write_text("CID,CNTRY\nKD-1,US\n")
-    assert bag(read_typed_csv(spark, find_feed(spark, str(tmp_path), schemas.LOCATIONS), TEXTS)) == bag([("KD-1", "US")])
+    found = find_feed(spark, str(tmp_path), schemas.LOCATIONS)
+    assert bag(read_typed_csv(spark, found, TEXTS)) == bag([("KD-1", "US")])
     assert find_feed(spark, str(tmp_path), schemas.SALES) is None

@@ -51,7 +51,8 @@ def test_regrouped_and_replayed_deliveries_give_the_same_table(spark, awkward, f
 
 
 def test_monthly_totals_equal_a_recomputation_and_nothing_is_quarantined_twice(spark, awkward):
-    warehouse, deliveries = temporary_clean_layer(spark, awkward, AS_OF, [SALES]), read_deliveries(spark, awkward, SALES)
+    warehouse = temporary_clean_layer(spark, awkward, AS_OF, [SALES])
+    deliveries = read_deliveries(spark, awkward, SALES)
     sales.store_monthly_totals(warehouse)
     late, early, everything = shuffled_runs(deliveries)
     for run in (early, late, everything):

@@ -83,7 +83,8 @@ def test_too_many_bad_lines_keep_the_old_rows_and_stop_the_later_tables(warehous
 
     assert statuses(warehouse, "load_bronze") == ["loaded", "loaded", "failed", "skipped", "skipped", "skipped"]
     assert [warehouse.read(tables.bronze(feed)).count() for feed in (CUSTOMERS, SALES, LOCATIONS)] == [3, 2, 1]
-    assert bag(warehouse.read(tables.quarantine(SALES))) == bag([(SALES, "sales_details.csv", "bad", "field_count")] * 3)
+    rejected = (SALES, "sales_details.csv", "bad", "field_count")
+    assert bag(warehouse.read(tables.quarantine(SALES))) == bag([rejected] * 3)
     assert "3 bad lines" in load_log(warehouse).where(F.col("status") == "failed").first().error
 
 

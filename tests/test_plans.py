@@ -48,7 +48,8 @@ def test_large_dimensions_are_neither_broadcast_nor_gathered(layers, plan_of, as
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_table_was_just_aggregated(spark, plan_of, as_if_large):
-    lines = spark.range(30_000, numPartitions=16).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    lines = spark.range(30_000, numPartitions=16).withColumn("key", key)
     joined = lookup(lines, lines.groupBy("key").count(), "key")
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)

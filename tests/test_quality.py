@@ -12,7 +12,9 @@ from starmill.quality.suite import GOLD_CHECKS, SILVER_CHECKS, SUMMARY_TABLE, Ch
 from tests.support import assert_matches_statement
 
 
-@pytest.mark.parametrize("query", [queries.check_sales_arithmetic, queries.profile_coded_values, queries.profile_country])
+@pytest.mark.parametrize(
+    "query", [queries.check_sales_arithmetic, queries.profile_coded_values, queries.profile_country]
+)
 def test_listings_are_sorted_with_nulls_first(spark, awkward, query):
     rows = query(spark, awkward).collect()
     assert len(rows) > 2

@@ -25,7 +25,7 @@ def test_a_refresh_replaces_all_rows_but_not_under_a_running_reader(spark, wareh
 
 def test_a_failed_write_keeps_the_old_rows(spark, warehouse):
     warehouse.full_refresh(TABLE, spark.range(3))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("boom")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('boom')) AS id")
     with pytest.raises(PySparkException, match="boom"):
         warehouse.full_refresh(TABLE, failing)
     assert ids(Warehouse(spark, warehouse.location).read(TABLE)) == [0, 1, 2]
