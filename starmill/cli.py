@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -24,7 +25,7 @@ from starmill.queries import named_queries
 from starmill.session import build_session
 from starmill.sources.feeds import feed_path, read_deliveries
 from starmill.sources.files import Files
-from starmill.sources.warehouse import Warehouse
+from starmill.sources.warehouse import NoSuchTable, Warehouse
 from starmill.streaming import jobs
 from starmill.streaming.inbox import Inbox
 
@@ -69,9 +70,11 @@ _SHOWN_ROWS = 50
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if input was refused or a check found something."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starmill").setLevel(logging.INFO)
     try:
         return options.run(options) or 0
-    except InputRefused as refusal:
+    except (InputRefused, NoSuchTable) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
 

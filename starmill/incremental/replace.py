@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
+from starmill.operators.rows import gather_by
 from starmill.sources.warehouse import Version, Warehouse
 
 
@@ -16,8 +17,9 @@ def stage_replacement(
     those few labels are collected. The stored rows that stay are not shuffled while the keys fit a broadcast.
     """
     labels = [row[0] for row in outgoing.select(partition.cast("string")).distinct().collect()]
-    stored = warehouse.tables[table]
+    stored = warehouse.version_of(table)
     touched = stored.holding(labels) if labels else Version(stored.schema)
     outgoing_keys = outgoing.select(key.alias("_outgoing")).distinct()
     staying = lookup(warehouse.read(touched), outgoing_keys, key == F.col("_outgoing"), "left_anti")
-    return stored.without(touched).plus(warehouse.stage(table, staying.unionByName(incoming), partition))
+    rewritten = warehouse.stage(table, staying.unionByName(gather_by(incoming, partition)), partition)
+    return stored.without(touched).plus(rewritten)

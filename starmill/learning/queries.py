@@ -13,20 +13,20 @@ from starmill.reports.customers import customer_rfm_values
 def customer_segments(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Five customer segments, learned from recency, frequency and revenue."""
     layers = open_layers(spark, folder)
-    return segments.customer_segments(customer_rfm_values(layers.sales, layers.customers, as_of))
+    return segments.customer_segments(customer_rfm_values(layers.sales, layers.customer_ids, as_of))
 
 
 def repeat_purchase_scores(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """How likely each customer is to buy again within half a year of the cutoff, and whether they did."""
     layers = open_layers(spark, folder)
-    return repeat_purchases.repeat_purchase_scores(layers.sales, layers.customers, cutoff, HORIZON_MONTHS)
+    return repeat_purchases.repeat_purchase_scores(layers.sales, layers.customer_ids, cutoff, HORIZON_MONTHS)
 
 
 def product_recommendations(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Ten new products to offer each customer, learned from the purchases before the cutoff."""
     layers = open_layers(spark, folder)
     products = layers.products_with("category_id")
-    return recommendations.product_recommendations(layers.sales, layers.customers, products, cutoff)
+    return recommendations.product_recommendations(layers.sales, layers.customer_ids, products, cutoff)
 
 
 def forecast_category_demand(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

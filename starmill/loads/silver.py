@@ -12,6 +12,7 @@ from starmill.functions.text import match_key
 from starmill.loads.bronze import attach_feeds
 from starmill.loads.steps import Staged, Step, run_steps
 from starmill.operators.conform import conform_schema, stamp_load_time
+from starmill.operators.rows import gather_by
 from starmill.plans.silver import PriceRule, clean_feed
 from starmill.sources.warehouse import Warehouse
 
@@ -71,7 +72,11 @@ def silver_steps(
     def stage(feed: str) -> Staged:
         raw = tables.bronze(feed)
         rows = as_stored(feed, clean_feed(feed, warehouse.read(raw), as_of, price_rule))
-        version = warehouse.stage(tables.silver(feed), rows, partition_of(feed) if partitioned else None)
+        partition = partition_of(feed) if partitioned else None
+        # Cleaning scatters customers and products by key. Order lines stay as they came, mostly in order of time.
+        if partition is not None and feed != schemas.SALES:
+            rows = gather_by(rows, partition)
+        version = warehouse.stage(tables.silver(feed), rows, partition)
         # A full load starts afresh, so whatever merges kept in step with the old rows goes with them.
         changes, markers = {tables.silver(feed): version, tables.ledger(feed): None}, {}
         if feed in schemas.DELIVERY_TABLES:

@@ -1,5 +1,6 @@
 """Load a list of tables, log each, stop at the first failure, and resume later."""
 
+import logging
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +16,8 @@ from starmill.schemas import BIGINT, INT, TEXT, table
 from starmill.session import started_together
 from starmill.sources.warehouse import Version, Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOG = table(
     job=TEXT,
     batch_id=TEXT,
@@ -143,6 +146,7 @@ class _Attempt:
         progress = {self._job: {**self._identity, "loaded": loaded}}
         self._warehouse.commit(staged.tables, {**staged.markers, **progress}, entry)
         self.loaded = loaded
+        logger.info("%s: %s %s, %d rows written", self._job, step.table, status, staged.rows_loaded)
 
     def record_failure(self, step: Step, error: Exception) -> None:
         self.record(step, "failed", error.evidence if isinstance(error, InputRefused) else _NOTHING, error)

@@ -28,7 +28,7 @@ def compact_table(warehouse: Warehouse, table: str) -> None:
 
     Streams and merges add a folder per batch, which over time slows down both readers and commits.
     """
-    stored = warehouse.tables[table]
+    stored = warehouse.version_of(table)
     folders_by_partition = defaultdict(list)
     for folder, partition in stored.folders.items():
         folders_by_partition[partition].append(folder)

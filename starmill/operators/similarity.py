@@ -1,15 +1,19 @@
-"""Find texts that are at most two edits apart, without comparing all pairs of a block."""
+"""Find texts that are at most two edits apart, at a cost that stays linear in the size of a block."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.aggregates import disputed
 from starmill.operators.joins import lookup
+from starmill.session import shuffle_partitions
+from starmill.sources.scratch import materialize
 
 MAX_EDITS = 2
 
+# In a block of up to this many texts, comparing a text with each other one is cheaper than listing its variants.
+SMALL_BLOCK = 32
+
 # Variants grow with the square of a text's length, so those longer than any declared column are not spelt out.
 _LONGEST_SPELT_VARIANT = 64
 
@@ -21,10 +25,11 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
     finds every pair, and only brings together texts that are nearly alike, however large the block is.
     """
     texts = rows.select(*block, text).distinct()
-    varied_blocks = texts.groupBy(*block).agg(disputed(text).alias("varied")).where("varied")
-    signed = lookup(texts, varied_blocks, list(block), "left_semi").withColumn(
-        "variant", F.explode(_variant_signatures(F.col(text)))
-    )
+    sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
+    one_for_all = F.array(F.lit(0).cast("long"))
+    variants = F.when(F.col("count") <= SMALL_BLOCK, one_for_all).otherwise(_variant_signatures(F.col(text)))
+    spread = lookup(texts, sizes, list(block), "inner").repartition(shuffle_partitions(rows.sparkSession), *block, text)
+    signed = materialize(spread.select(*block, text, F.explode(variants).alias("variant")))
     return (
         signed.withColumnRenamed(text, "text_a")
         .join(signed.withColumnRenamed(text, "text_b"), [*block, "variant"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schemas, tables
 from starmill.operators.joins import lookup
-from starmill.operators.rows import any_null
+from starmill.operators.rows import any_null, drop_null_keys
 from starmill.periods import AS_OF
 from starmill.plans import gold, silver
 from starmill.session import run_concurrently
@@ -54,6 +54,11 @@ class Layers:
         """The newest record of each CRM customer."""
         return self.clean(schemas.CUSTOMERS)
 
+    @property
+    def customer_ids(self) -> DataFrame:
+        """Only the `cst_id` of the clean customers, which is known without choosing their newest records."""
+        return drop_null_keys(self.raw(schemas.CUSTOMERS), ["cst_id"]).select("cst_id").distinct()
+
     @_computed_once
     def products(self) -> DataFrame:
         """All clean product versions."""
@@ -139,6 +144,10 @@ class StoredLayers(Layers):
     def clean(self, feed: str) -> DataFrame:
         return self.warehouse.read(tables.silver(feed)).drop(schemas.LOAD_TIME)
 
+    @property
+    def customer_ids(self) -> DataFrame:
+        return self.customers.select("cst_id")
+
 
 class StoredStar(StoredLayers):
     """All three layers read from a warehouse."""

@@ -55,19 +55,19 @@ def report_customers(spark: SparkSession, folder: str) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Customers scored from 1 to 5 on recency, frequency and revenue."""
     layers = open_layers(spark, folder)
-    return customers.customer_rfm_scores(layers.sales, layers.customers, as_of)
+    return customers.customer_rfm_scores(layers.sales, layers.customer_ids, as_of)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in later months."""
     layers = open_layers(spark, folder)
-    return customers.cohort_retention(layers.sales, layers.customers)
+    return customers.cohort_retention(layers.sales, layers.customer_ids)
 
 
 def customer_lifecycle(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """New, retained, returned and lapsed buyers per month, which together explain the change in buyers."""
     layers = open_layers(spark, folder)
-    return customers.customer_lifecycle(layers.sales, layers.customers, as_of)
+    return customers.customer_lifecycle(layers.sales, layers.customer_ids, as_of)
 
 
 def report_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,11 @@ def build_session(app_name: str = "starmill", overrides: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's own Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which is also how many ways a hot key is split."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

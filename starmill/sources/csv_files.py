@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.schemas import BIGINT, DATE, INT, MAX_TEXT_LENGTH, TEXT, TIMESTAMP
+from starmill.session import is_local
 from starmill.sources.files import Files
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -125,5 +126,5 @@ def _pin_file_splits(spark: SparkSession) -> None:
     Unless this setting has a value, split sizes follow the number of executors alive at that moment.
     """
     setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
+    if not is_local(spark) and spark.conf.get(setting, None) is None:
         spark.conf.set(setting, spark.sparkContext.defaultParallelism)

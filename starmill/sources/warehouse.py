@@ -34,6 +34,10 @@ class ConcurrentChange(RuntimeError):
     """Another job changed a table while this one was preparing its own change to it."""
 
 
+class NoSuchTable(LookupError):
+    """A table was asked for that no job has stored yet."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. `folders` maps each folder to its partition, or to None if it may hold any row."""
@@ -87,9 +91,15 @@ class Warehouse:
         """The progress that a job last stored under `name`, or None."""
         return self._markers.get(name)
 
+    def version_of(self, table: str) -> Version:
+        """The current version of a table that must exist."""
+        if table not in self._tables:
+            raise NoSuchTable(f"{self.location} has no table {table}")
+        return self._tables[table]
+
     def read(self, table: str | Version) -> DataFrame:
         """The rows of a table or of a version. Later commits do not change the DataFrame."""
-        version = self._tables[table] if isinstance(table, str) else table
+        version = self.version_of(table) if isinstance(table, str) else table
         if not version.folders:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in version.schema))
         return self.spark.read.schema(version.schema).parquet(*version.folders)
@@ -100,7 +110,7 @@ class Warehouse:
 
     def count(self, table: str) -> int:
         """The number of rows in a table."""
-        row_count = self._tables[table].row_count
+        row_count = self.version_of(table).row_count
         return self.read(table).count() if row_count is None else row_count
 
     def stage(self, table: str, rows: DataFrame, partition: Column | None = None) -> Version:

@@ -67,6 +67,8 @@ def test_a_query_gets_the_options_that_it_takes(result_of):
 def test_refused_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["load-bronze", str(tmp_path / "warehouse"), str(tmp_path / "nowhere")]) == 1
     assert "holds no file of crm_cust_info" in capsys.readouterr().err
+    assert main(["show", str(tmp_path / "warehouse"), "gold.fact_sales"]) == 1
+    assert "has no table gold.fact_sales" in capsys.readouterr().err
 
 
 def test_all_named_queries_are_listed(capsys):

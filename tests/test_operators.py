@@ -151,11 +151,12 @@ def edit_distance(one: str, other: str) -> int:
     return costs[-1]
 
 
-def test_similar_texts_equal_all_pairs_within_two_edits(frame):
+@pytest.mark.parametrize("blocks", [2, 12], ids=["large blocks", "small blocks"])
+def test_similar_texts_equal_all_pairs_within_two_edits(frame, blocks):
     rng = random.Random(3)
     words = {"".join(rng.choices("abé😀", k=rng.randint(0, 6))) for _ in range(150)}
     words |= {"x" * size + tail for size in range(61, 69) for tail in ("", "y", "yz")} | {"q" * 500, "q" * 499 + "r"}
-    records = [(rng.randint(1, 2), word) for word in sorted(words)]
+    records = [(rng.randint(1, blocks), word) for word in sorted(words)]
     pairs = [(a[0], a[1], b[1], edit_distance(a[1], b[1])) for a, b in combinations(records, 2) if a[0] == b[0]]
     found = similar_texts(frame(records * 2, "block int, word string"), ["block"], "word")
     assert bag(found) == bag(pair for pair in pairs if pair[3] <= 2)

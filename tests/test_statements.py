@@ -1,6 +1,7 @@
 """Every named query that SQL can state gives the same columns, types and rows as that SQL."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -69,3 +70,8 @@ def test_estimates_and_models_accept_empty_feeds(spark, empty, name):
 
 def test_every_query_says_what_it_returns():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+
+
+def test_every_query_is_in_the_documented_list():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []
