@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
 from starmill.functions.dates import month_of
+from starmill.operators.joins import subtotals_for_lookup
 from starmill.operators.quantiles import cumulate_counts, value_at_percent
 from starmill.operators.rows import drop_null_keys
 from starmill.plans.gold import lookup_product_key
@@ -31,8 +32,10 @@ def forecast_category_demand(sales: DataFrame, products: DataFrame, cutoff: date
     if cutoff.day != 1 or not 1 <= months <= 12:
         raise ValueError("forecasts cover 1 to 12 months from the first day of a month")
     ahead = F.col("months_ahead")
-    lines = lookup_product_key(sales.where(F.col("sls_quantity") > 0), products)
-    counts = lines.groupBy("category", month_of("sls_order_dt").alias("month"), "sls_quantity").count()
+    by = ["sls_prd_key", month_of("sls_order_dt").alias("month"), "sls_quantity"]
+    sold = subtotals_for_lookup(sales.where(F.col("sls_quantity") > 0), products, by, {"lines": F.lit(1)})
+    groups = lookup_product_key(sold, products).groupBy("category", "month", "sls_quantity")
+    counts = groups.agg(F.sum("lines").alias("count"))
     counts = drop_null_keys(materialize(counts), ["category", "month"])
     counts = counts.withColumn("months_ahead", F.months_between("month", F.lit(cutoff)).cast("int"))
     history = counts.where(ahead < 0)

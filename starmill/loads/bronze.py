@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmill import schemas, tables
 from starmill.loads.steps import InputRefused, Staged, Step, run_steps
 from starmill.operators.rows import union_all
-from starmill.sources.csv_files import find_feed, only_if_rejected, read_checked_csv
+from starmill.sources.csv_files import find_feed, read_checked_csv
 from starmill.sources.feeds import feed_path
 from starmill.sources.files import Files
 from starmill.sources.warehouse import Version, Warehouse
@@ -73,8 +73,8 @@ def _checked_lines(warehouse: Warehouse, source: str, feed: str) -> DataFrame |
     path = find_feed(warehouse.spark, source, feed)
     if path is None:
         return None
-    lines = read_checked_csv(warehouse.spark, path, schemas.RAW[feed]).withColumn("feed", F.lit(feed))
-    return only_if_rejected(lines, "feed", "file_name", "line_text")
+    lines = read_checked_csv(warehouse.spark, path, schemas.RAW[feed], name_good_lines=False)
+    return lines.withColumn("feed", F.lit(feed))
 
 
 def _stage_feed(warehouse: Warehouse, source: str, feed: str, tolerance: Tolerance) -> Staged:

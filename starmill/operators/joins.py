@@ -4,7 +4,7 @@ None has a broadcast hint, because the tables that are looked up grow with the d
 its size is within `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles both sides.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,19 @@ def lookup_all(rows: DataFrame, table: DataFrame, row_key: Column, table_key: Co
     return joined.where(F.isnotnull("_slice") | (last_slice == 0)).drop("_wanted", "_slice")
 
 
+def subtotals_for_lookup(
+    rows: DataFrame, table: DataFrame, by: Sequence[Column | str], sums: Mapping[str, Column]
+) -> DataFrame:
+    """The `by` columns and `sums` of rows that are about to be looked up in `table` and then added up.
+
+    If that join will shuffle, the rows are summed first, which leaves little of a hot key. If the table will be
+    broadcast, summing would only add a shuffle, and each row stays a subtotal of its own.
+    """
+    if _will_be_broadcast(table):
+        return rows.select(*by, *(value.alias(name) for name, value in sums.items()))
+    return rows.groupBy(*by).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+
+
 def forget_partitioning(rows: DataFrame) -> DataFrame:
     """Hide from Spark how the rows are partitioned, without moving or merging any.
 

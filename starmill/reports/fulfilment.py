@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
+from starmill.operators.joins import subtotals_for_lookup
 from starmill.operators.quantiles import cumulate_counts, value_at_percent
 from starmill.operators.rows import union_all
 from starmill.plans.gold import lookup_customer_key
@@ -15,15 +16,12 @@ from starmill.sources.scratch import materialize
 def shipping_lead_times(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Mean, exact median and 95th percentile of the days from order to shipment, per country and year."""
     group = ["country", "order_year"]
-    lines = lookup_customer_key(sales, customers).withColumns(
-        {"order_year": F.year("sls_order_dt"), "days": F.datediff("sls_ship_dt", "sls_order_dt")}
-    )
-    counts = (
-        lines.where(F.col("days") >= 0)
-        .groupBy(*group, "days")
-        .agg(F.count("*").alias("count"), F.count_if(F.col("sls_ship_dt") > F.col("sls_due_dt")).alias("overdue"))
-    )
-    groups = cumulate_counts(materialize(counts), group, "days").groupBy(*group)
+    lead_time = F.datediff("sls_ship_dt", "sls_order_dt")
+    by = ["sls_cust_id", F.year("sls_order_dt").alias("order_year"), lead_time.alias("days")]
+    sums = {"count": F.lit(1), "overdue": (F.col("sls_ship_dt") > F.col("sls_due_dt")).cast("int")}
+    subtotals = lookup_customer_key(subtotals_for_lookup(sales, customers, by, sums), customers)
+    counts = materialize(subtotals.groupBy(*group, "days").agg(*(total(name).alias(name) for name in sums)))
+    groups = cumulate_counts(counts.where(F.col("days") >= 0), group, "days").groupBy(*group)
     return groups.agg(
         F.sum("count").alias("line_count"),
         (F.sum(F.col("days") * F.col("count")) / F.sum("count")).alias("mean_days"),

@@ -7,6 +7,7 @@ from starmill.functions.aggregates import total
 from starmill.functions.codes import UNKNOWN
 from starmill.functions.dates import age_on, month_of
 from starmill.operators.cube import cube_with_distinct
+from starmill.operators.joins import subtotals_for_lookup
 from starmill.operators.rows import drop_null_keys
 from starmill.plans.gold import lookup_product_key
 
@@ -26,12 +27,10 @@ def report_sales_monthly(fact: DataFrame) -> DataFrame:
 
 def monthly_sales_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, amount and quantity per order month and product category."""
-    groups = lookup_product_key(sales, products).groupBy(month_of("sls_order_dt").alias("order_month"), "category")
-    return groups.agg(
-        F.count("*").alias("line_count"),
-        total("sls_sales").alias("sales_amount"),
-        total("sls_quantity").alias("quantity"),
-    )
+    sums = {"line_count": F.lit(1), "sales_amount": F.col("sls_sales"), "quantity": F.col("sls_quantity")}
+    by = ["sls_prd_key", month_of("sls_order_dt").alias("order_month")]
+    subtotals = lookup_product_key(subtotals_for_lookup(sales, products, by, sums), products)
+    return subtotals.groupBy("order_month", "category").agg(*(total(name).alias(name) for name in sums))
 
 
 def monthly_margin_by_category(costed_sales: DataFrame, products: DataFrame) -> DataFrame:

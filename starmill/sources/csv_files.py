@@ -59,11 +59,11 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return read_checked_csv(spark, path, schema).where(F.col("reason").isNull()).select(*schema.names)
 
 
-def read_checked_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_checked_csv(spark: SparkSession, path: str, schema: StructType, name_good_lines: bool = True) -> DataFrame:
     """Every data line of the files under `path`, with the columns that `check_lines` gives."""
     _pin_file_splits(spark)
     lines = located_lines(spark.read.options(**TEXT_OPTIONS).text(path))
-    return check_lines(data_lines(lines, Files(spark, path).count(path)), schema)
+    return check_lines(data_lines(lines, Files(spark, path).count(path)), schema, name_good_lines)
 
 
 def located_lines(text: DataFrame) -> DataFrame:
@@ -85,11 +85,12 @@ def data_lines(lines: DataFrame, file_count: int) -> DataFrame:
     return lines.join(headers, "position", "left_anti").where("trim(line_text) <> ''").select("file_path", "line_text")
 
 
-def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def check_lines(lines: DataFrame, schema: StructType, name_good_lines: bool = True) -> DataFrame:
     """Bind the fields of each line to the schema's columns by position.
 
-    Also returns `file_name`, `line_text`, and for a line that does not fit the first `reason` that applies:
-    'field_count', 'bad_value' or 'too_long'. The reason is null for a good line.
+    Also returns `file_name`, and for a line that does not fit its `line_text` and the first `reason` that
+    applies: 'field_count', 'bad_value' or 'too_long'. Both are null for a good line. Without
+    `name_good_lines` so is its file name, which is costly to work out.
     """
     values, unreadable, too_long = [], [], []
     for position, column in enumerate(schema):
@@ -111,13 +112,10 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         END
     """
     typed = lines.selectExpr("*", "split(line_text, ',') AS fields").selectExpr("*", *values)
-    judged = typed.selectExpr("*", f"{_FILE_NAME} AS file_name", f"{reason} AS reason")
-    return judged.select(*schema.names, "file_name", "line_text", "reason")
-
-
-def only_if_rejected(lines: DataFrame, *columns: str) -> DataFrame:
-    """Clear columns of the good lines that only the quarantine keeps, so that they are not computed and written."""
-    return lines.withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in columns})
+    judged = typed.selectExpr("*", f"{reason} AS reason")
+    for name in ("line_text",) if name_good_lines else ("line_text", "file_path"):
+        judged = judged.withColumn(name, F.expr(f"if(reason IS NULL, NULL, {name})"))
+    return judged.select(*schema.names, F.expr(f"{_FILE_NAME} AS file_name"), "line_text", "reason")
 
 
 def _pin_file_splits(spark: SparkSession) -> None:

@@ -56,7 +56,15 @@ def test_query_matches_its_statement(comparisons, name, feeds):
 
 
 @pytest.mark.parametrize(
-    "name", ["sales_flat_table", "publish_gold_views", "product_abc_classes", "merge_sales_orders"]
+    "name",
+    [
+        "sales_flat_table",
+        "publish_gold_views",
+        "monthly_sales_by_category",
+        "shipping_lead_times",
+        "product_abc_classes",
+        "merge_sales_orders",
+    ],
 )
 def test_without_broadcasts(spark, as_if_large, awkward, name):
     assert_matches_statement(QUERIES[name](spark, awkward), name, awkward)
