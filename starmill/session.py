@@ -25,10 +25,12 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+STARTUP_SETTINGS = {
     # A refresh builds about a hundred plans: keep their compiled code, and do not trace each column's origin.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
@@ -36,8 +38,12 @@ _CANCEL_RETRY_SECONDS = 1
 
 
 def build_session(app_name: str = "starmill", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for. Master and memory come from `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    """A session that is tuned for the jobs. Master, memory and any of the `SETTINGS` can come from `spark-submit`."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    for name, value in SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

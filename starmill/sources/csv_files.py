@@ -6,6 +6,9 @@ header when the first line is blank, and does not tell why a line is malformed.
 splittable text and checked with column expressions.
 """
 
+import re
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +22,9 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Header positions take eight bytes per file; beyond this many files they are joined by a shuffle.
 MAX_BROADCAST_FILES = 4_000_000
 
+_FEW_PATHS = 32
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
+
 # How a filled field of each type is spelt. Spark's casts alone would also take ' 5', '2024-2-3' and the like.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FIELD_PATTERNS = {
@@ -50,7 +56,7 @@ def find_feed(spark: SparkSession, source: str, feed: str) -> str | None:
     """
     any_case = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in f"{feed.partition('_')[2]}*.csv")
     files = Files(spark, source)
-    candidates = (f"{source}/{name}" for name in (feed, f"feed={feed}", any_case, f"*/{any_case}"))
+    candidates = (f"{source}/{name}" for name in (feed, f"feed={feed}", f"{{{any_case},*/{any_case}}}"))
     return next((path for path in candidates if files.has_files(path)), None)
 
 
@@ -62,8 +68,11 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def read_checked_csv(spark: SparkSession, path: str, schema: StructType, name_good_lines: bool = True) -> DataFrame:
     """Every data line of the files under `path`, with the columns that `check_lines` gives."""
     _pin_file_splits(spark)
-    lines = located_lines(spark.read.options(**TEXT_OPTIONS).text(path))
-    return check_lines(data_lines(lines, Files(spark, path).count(path)), schema, name_good_lines)
+    # Spark logs a stack trace when its only path is a glob, so a glob with few matches is spelt out.
+    matches = [_GLOB_SYNTAX.sub(r"\\\g<0>", match) for match in islice(Files(spark, path).matching(path), _FEW_PATHS)]
+    text = spark.read.options(**TEXT_OPTIONS).text(matches if 0 < len(matches) < _FEW_PATHS else path)
+    file_count = len(text._jdf.inputFiles())
+    return check_lines(data_lines(located_lines(text), file_count), schema, name_good_lines)
 
 
 def located_lines(text: DataFrame) -> DataFrame:

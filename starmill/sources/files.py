@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -22,16 +23,12 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
-    def matching(self, pattern: str) -> list[str]:
+    def matching(self, pattern: str) -> Iterator[str]:
         """The paths that match a glob."""
-        return [found.getPath().toString() for found in self._system.globStatus(self._path(pattern)) or []]
-
-    def count(self, pattern: str) -> int:
-        """The number of files that match a glob or lie below a folder that does."""
-        return sum(self._system.getContentSummary(self._path(path)).getFileCount() for path in self.matching(pattern))
+        return (found.getPath().toString() for found in self._system.globStatus(self._path(pattern)) or [])
 
     def has_files(self, pattern: str) -> bool:
-        """Whether `count` is positive, without listing further than the first file."""
+        """Whether a file matches the glob, or lies below a folder that does."""
         return any(self._system.listFiles(self._path(path), True).hasNext() for path in self.matching(pattern))
 
     def read_text(self, path: str) -> str:

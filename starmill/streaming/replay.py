@@ -43,7 +43,7 @@ def _wave_of(column: str, waves: int) -> Column:
 def _land_and_run(warehouse: Warehouse, job: StreamingJob, outbox: str) -> None:
     files, inbox = Files(warehouse.spark, outbox), Inbox(scratch_path(warehouse.spark, "inbox"))
     files.make_folder(inbox.folder)
-    waves = files.matching(f"{outbox}/wave=*")
+    waves = list(files.matching(f"{outbox}/wave=*"))
     for wave in waves:
         files.move(wave, f"{inbox.folder}/{posixpath.basename(wave)}")
         job(warehouse, inbox).awaitTermination()

@@ -81,3 +81,12 @@ def test_feeds_are_found_by_folder_or_by_file_name(spark, tmp_path, path):
     found = find_feed(spark, str(tmp_path), schemas.LOCATIONS)
     assert bag(read_typed_csv(spark, found, TEXTS)) == bag([("KD-1", "US")])
     assert find_feed(spark, str(tmp_path), schemas.SALES) is None
+
+
+@pytest.mark.parametrize("count", [3, 40])
+def test_a_feeds_files_are_gathered_from_both_levels_whatever_their_names(spark, tmp_path, count):
+    (tmp_path / "late").mkdir()
+    for n in range(count):
+        (tmp_path / ("late" if n % 2 else "") / f"loc_a101 [{n}].csv").write_text(f"CID,CNTRY\n{n},US\n")
+    found = find_feed(spark, str(tmp_path), schemas.LOCATIONS)
+    assert bag(read_typed_csv(spark, found, TEXTS)) == bag((str(n), "US") for n in range(count))
