@@ -13,6 +13,7 @@ from starmill.incremental.replace import stage_replacement
 from starmill.incremental.totals import MEASURES, correct_totals
 from starmill.loads.silver import partition_of
 from starmill.operators.joins import lookup
+from starmill.operators.key_range import KeyRange
 from starmill.operators.rows import any_null, drop_null_keys
 from starmill.operators.versions import all_latest_per_key
 from starmill.plans.gold import fact_sales
@@ -123,9 +124,11 @@ def stream_daily_sales(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     def stage(batch: DataFrame) -> dict[str, Version]:
         groups = batch.groupBy(order, DELIVERED_AT, F.col("sls_order_dt").alias("order_date"))
-        new = warehouse.stage(ORDER_DAYS, groups.agg(F.count("*").alias("lines"), total("sls_sales").alias("amount")))
+        subtotals = groups.agg(F.count("*").alias("lines"), total("sls_sales").alias("amount"))
+        numbers = KeyRange(order)
+        new = warehouse.stage(ORDER_DAYS, numbers.note(subtotals))
         ledger = warehouse.tables.get(ORDER_DAYS, Version(new.schema))
-        before = lookup(warehouse.read(ledger), warehouse.read(new), order, "left_semi")
+        before = lookup(warehouse.read(ledger).where(numbers.may_match()), warehouse.read(new), order, "left_semi")
         after = before.unionByName(warehouse.read(new))
         totals = correct_totals(warehouse.read(DAILY_TOTALS), "order_date", counted(after), counted(before))
         in_use = totals.where(F.col("line_count") > 0).drop("touched")
