@@ -56,6 +56,8 @@ _ARGUMENTS = {
     "--resume": {"action": "store_true", "help": "finish the last run instead of starting over"},
     "--prefix": {"default": "", "help": "put before the names of the catalog schemas"},
     "--poll-every": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "default": Inbox.files_per_batch, "help": "the most files taken at once"},
+    "--state-partitions": {"type": int, "help": "how many ways a new stream splits its state"},
     "--recreate": {"action": "store_true", "help": "empty the raw and clean tables and drop the stored star"},
     "--cutoff": {"type": date.fromisoformat, "help": "models learn from the lines before this day"},
     "--first-day": {"type": date.fromisoformat, "help": "the start of a report's period"},
@@ -98,7 +100,8 @@ def _parser() -> argparse.ArgumentParser:
     command("load-gold", _load_gold, "warehouse", "--resume")
     command("check", _check, "warehouse", "--as-of")
     command("merge", _merge, "warehouse", "feeds", "--store-star")
-    command("stream", _stream, "warehouse", "stream", "inbox", "--poll-every")
+    pacing = ("--poll-every", "--files-per-batch", "--state-partitions")
+    command("stream", _stream, "warehouse", "stream", "inbox", *pacing)
     command("sql", _sql, "warehouse", "statement", "--prefix", "--output")
     command("show", _show, "warehouse", "table", "--output")
     command("log", _log, "warehouse", "--output")
@@ -179,7 +182,8 @@ def _merge(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that are new in an inbox."""
-    STREAMS[options.stream](_open(options), Inbox(options.inbox, poll_every=options.poll_every)).awaitTermination()
+    inbox = Inbox(options.inbox, options.files_per_batch, options.poll_every, options.state_partitions)
+    STREAMS[options.stream](_open(options), inbox).awaitTermination()
 
 
 def _sql(options: argparse.Namespace) -> None:

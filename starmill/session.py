@@ -1,5 +1,6 @@
 """Spark session settings, and running independent jobs side by side."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -36,6 +37,9 @@ STARTUP_SETTINGS = {
 MAX_CONCURRENT_JOBS = 8
 _CANCEL_RETRY_SECONDS = 1
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_width_lock = threading.RLock()
+
 
 def build_session(app_name: str = "starmill", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session that is tuned for the jobs. Master, memory and any of the `SETTINGS` can come from `spark-submit`."""
@@ -53,7 +57,20 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which is also how many ways a hot key is split."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with _width_lock:
+        return int(spark.conf.get(_SHUFFLE_WIDTH))
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give the session this shuffle width, if any, for a moment. A stream that starts meanwhile keeps it."""
+    with _width_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_WIDTH, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_WIDTH, usual)
 
 
 @contextmanager

@@ -11,11 +11,17 @@ from starmill.sources.csv_files import TEXT_OPTIONS, located_lines
 
 @dataclass(frozen=True)
 class Inbox:
-    """Without `poll_every` (such as '5 minutes'), a stream takes the files that are waiting and then stops."""
+    """Where a stream's files land, and how they are worked off.
+
+    Without `poll_every` (such as '5 minutes'), a stream takes the files that are waiting and then stops.
+    A stream with state splits it `state_partitions` ways, by default the session's shuffle width. Spark fixes
+    that number when the stream first runs, and saves every partition in every batch however small it is.
+    """
 
     folder: str
     files_per_batch: int = 10_000
     poll_every: str | None = None
+    state_partitions: int | None = None
 
     @property
     def trigger(self) -> dict[str, object]:

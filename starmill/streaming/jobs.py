@@ -3,6 +3,8 @@
 None uses a watermark: no row is too late, so arrival order and batch sizes never change a result.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +39,7 @@ ORDER_DAYS = "ledger.order_days"
 QUALITY_COUNTS = "live.delivery_quality"
 
 LATE_AFTER_DAYS = 7
+_DAILY_STATE_PARTITIONS = 2
 
 
 def stream_sales_files(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -152,4 +155,6 @@ def stream_quality_monitor(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery
     def stage(batch: DataFrame) -> dict[str, Version]:
         return {QUALITY_COUNTS: warehouse.stage(QUALITY_COUNTS, batch)}
 
+    # Tasks count their own lines first, so only one row per task and day reaches the state.
+    inbox = replace(inbox, state_partitions=_DAILY_STATE_PARTITIONS)
     return commit_each_batch(warehouse, QUALITY_COUNTS, counts, inbox, stage, output_mode="complete")

@@ -6,11 +6,12 @@ This backfills a new live table from history. Files are dealt to the waves by ha
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.schemas import DELIVERED_AT
+from starmill.session import shuffle_partitions
 from starmill.sources.export import write_csv_files
 from starmill.sources.files import Files
 from starmill.sources.scratch import scratch_path
@@ -20,13 +21,17 @@ from starmill.streaming.inbox import Inbox
 StreamingJob = Callable[[Warehouse, Inbox], StreamingQuery]
 
 WAVES = 3
+_ROWS_PER_STATE_PARTITION = 2_000_000
 
 
 def replay_deliveries(warehouse: Warehouse, job: StreamingJob, deliveries: DataFrame, waves: int = WAVES) -> None:
-    """Replay archived deliveries as arriving Parquet files."""
-    outbox = scratch_path(warehouse.spark, "outbox")
-    deliveries.withColumn("wave", _wave_of(DELIVERED_AT, waves)).write.partitionBy("wave").parquet(outbox)
-    _land_and_run(warehouse, job, outbox)
+    """Replay archived deliveries as arriving Parquet files, with state that is split to suit their number."""
+    spark, size = warehouse.spark, Observation()
+    outbox = scratch_path(spark, "outbox")
+    dealt = deliveries.observe(size, F.count("*").alias("rows")).withColumn("wave", _wave_of(DELIVERED_AT, waves))
+    dealt.write.partitionBy("wave").parquet(outbox)
+    enough = max(spark.sparkContext.defaultParallelism, size.get["rows"] // _ROWS_PER_STATE_PARTITION)
+    _land_and_run(warehouse, job, outbox, min(enough, shuffle_partitions(spark)))
 
 
 def replay_csv_files(warehouse: Warehouse, job: StreamingJob, export_lines: DataFrame, waves: int = WAVES) -> None:
@@ -40,8 +45,9 @@ def _wave_of(column: str, waves: int) -> Column:
     return F.pmod(F.xxhash64(column), waves)
 
 
-def _land_and_run(warehouse: Warehouse, job: StreamingJob, outbox: str) -> None:
-    files, inbox = Files(warehouse.spark, outbox), Inbox(scratch_path(warehouse.spark, "inbox"))
+def _land_and_run(warehouse: Warehouse, job: StreamingJob, outbox: str, state_partitions: int | None = None) -> None:
+    files = Files(warehouse.spark, outbox)
+    inbox = Inbox(scratch_path(warehouse.spark, "inbox"), state_partitions=state_partitions)
     files.make_folder(inbox.folder)
     waves = list(files.matching(f"{outbox}/wave=*"))
     for wave in waves:

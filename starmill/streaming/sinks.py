@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starmill.session import shuffle_width
 from starmill.sources.warehouse import Version, Warehouse
 from starmill.streaming.inbox import Inbox
 
@@ -40,7 +41,9 @@ def commit_each_batch(
         else:
             warehouse.commit(stage_batch(batch), {marker: number})
 
-    return _writer(warehouse, table, rows, inbox).outputMode(output_mode).foreachBatch(apply).start()
+    writer = _writer(warehouse, table, rows, inbox).outputMode(output_mode).foreachBatch(apply)
+    with shuffle_width(warehouse.spark, inbox.state_partitions):
+        return writer.start()
 
 
 def _writer(warehouse: Warehouse, table: str, rows: DataFrame, inbox: Inbox) -> DataStreamWriter:

@@ -10,6 +10,7 @@ from starmill.loads.gold import load_gold
 from starmill.loads.upkeep import compact_table
 from starmill.plans.layers import open_layers
 from starmill.schemas import CUSTOMERS, SALES
+from starmill.session import shuffle_partitions
 from starmill.sources.export import write_csv_files
 from starmill.sources.feeds import read_deliveries, read_export
 from starmill.sources.warehouse import Warehouse
@@ -73,6 +74,13 @@ def test_a_crash_at_a_commit_loses_and_repeats_nothing(spark, awkward, warehouse
     assert_matches_statement(resumed.read(TABLES[name]), name, awkward)
 
 
+def test_a_stream_splits_its_state_as_asked_and_leaves_the_session_alone(spark, awkward, warehouse, tmp_path):
+    width, inbox = shuffle_partitions(spark), filled_inbox(spark, awkward, tmp_path / "inbox", "stream_dedup_sales")
+    query = jobs.stream_dedup_sales(warehouse, Inbox(inbox.folder, state_partitions=3))
+    query.awaitTermination()
+    assert (query.lastProgress.stateOperators[0].numShufflePartitions, shuffle_partitions(spark)) == (3, width)
+
+
 def test_a_polling_stream_picks_up_files_that_land_while_it_runs(warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
