@@ -6,10 +6,12 @@ from datetime import date
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill import schemas, tables
+from starmill.functions.text import match_key
 from starmill.operators.joins import lookup
-from starmill.operators.rows import any_null, drop_null_keys
+from starmill.operators.rows import any_null, drop_null_keys, duplicate_keys, explode_range
 from starmill.periods import AS_OF
 from starmill.plans import gold, silver
 from starmill.session import run_concurrently
@@ -117,21 +119,41 @@ class Layers:
     def products_with(self, *columns: str) -> DataFrame:
         """The product dimension's rows with their number and these columns. They are numbered only if need be."""
         if "product_key" in columns:
-            return self.dim_products.select("product_number", *columns)
-        return materialize(gold.described_products(self.products, self.categories).select("product_number", *columns))
+            return self.dim_products.select(*_with_key("product_number", columns))
+        described = gold.described_products(self.products, self.categories)
+        return materialize(described.select(*_with_key("product_number", columns)))
 
     def customers_with(self, *columns: str) -> DataFrame:
         """The customer dimension's rows with their id and these columns. They are numbered only if need be."""
         if "customer_key" in columns:
-            return self.dim_customers.select("customer_id", *columns)
+            return self.dim_customers.select(*_with_key("customer_id", columns))
         described = gold.described_customers(self.customers, self.demographics, self.locations)
-        return materialize(described.select("customer_id", *columns))
+        return materialize(described.select(*_with_key("customer_id", columns)))
 
     def sales_with(self, *columns: str) -> DataFrame:
-        """The fact's rows with their dates and measures, and at least these keys and columns of the dimensions."""
-        products = partial(self.products_with, *_among(columns, ["product_key", *gold.PRODUCT_COLUMNS]))
-        customers = partial(self.customers_with, *_among(columns, ["customer_key", *gold.CUSTOMER_COLUMNS]))
-        return gold.flat_sales(self.sales, *run_concurrently(self.spark, [products, customers]))
+        """The fact's rows with their dates and measures, and at least these keys and columns of the dimensions.
+
+        A dimension of which no column is wanted matters only where a repeated key multiplies lines. So only those
+        keys are joined, which can be broadcast long after the whole dimension has grown too large.
+        """
+        of_products = _among(columns, ["product_key", *gold.PRODUCT_COLUMNS])
+        of_customers = _among(columns, ["customer_key", *gold.CUSTOMER_COLUMNS])
+
+        def products() -> DataFrame:
+            if of_products:
+                return self.products_with(*of_products)
+            described = gold.described_products(self.products, self.categories)
+            return _repeated_keys(described.select(match_key("product_number").alias("product_number")))
+
+        def customers() -> DataFrame:
+            if of_customers:
+                return self.customers_with(*of_customers)
+            described = gold.described_customers(self.customers, self.demographics, self.locations)
+            return _repeated_keys(described.select("customer_id"))
+
+        flat = gold.flat_sales(self.sales, *run_concurrently(self.spark, [products, customers]))
+        wanted = {"product_number": of_products, "customer_id": of_customers}
+        return flat.drop(*(key for key, names in wanted.items() if not names))
 
 
 class StoredLayers(Layers):
@@ -173,17 +195,17 @@ class StoredStar(StoredLayers):
         return self.fact_sales
 
     def products_with(self, *columns: str) -> DataFrame:
-        return self.dim_products.select("product_number", *columns)
+        return self.dim_products.select(*_with_key("product_number", columns))
 
     def customers_with(self, *columns: str) -> DataFrame:
-        return self.dim_customers.select("customer_id", *columns)
+        return self.dim_customers.select(*_with_key("customer_id", columns))
 
     def sales_with(self, *columns: str) -> DataFrame:
         lines = self.fact_sales
         if wanted := _among(columns, gold.PRODUCT_COLUMNS):
-            lines = lookup(lines, self.dim_products.select("product_key", *wanted), "product_key")
+            lines = lookup(lines, self.products_with("product_key", *wanted), "product_key")
         if wanted := _among(columns, gold.CUSTOMER_COLUMNS):
-            lines = lookup(lines, self.dim_customers.select("customer_key", "customer_id", *wanted), "customer_key")
+            lines = lookup(lines, self.customers_with("customer_key", *wanted), "customer_key")
         return lines
 
 
@@ -204,3 +226,13 @@ def open_layers(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Layers
 
 def _among(columns: Iterable[str], offered: Collection[str]) -> list[str]:
     return [name for name in columns if name in offered]
+
+
+def _with_key(key: str, columns: Iterable[str]) -> list[str]:
+    return list(dict.fromkeys([key, *columns]))
+
+
+def _repeated_keys(keys: DataFrame) -> DataFrame:
+    """Of a single column of keys, all copies of those that occur more than once."""
+    copies = explode_range(duplicate_keys(keys, keys.columns), F.lit(1), F.col("duplicate_count"), "copy")
+    return materialize(copies.select(*keys.columns))

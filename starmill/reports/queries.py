@@ -43,7 +43,8 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by the buyer's age at purchase, gender and marital status."""
-    return sales.sales_by_demographics(open_layers(spark, folder).sales_with("birthdate", "gender", "marital_status"))
+    flat = open_layers(spark, folder).sales_with("customer_id", "birthdate", "gender", "marital_status")
+    return sales.sales_by_demographics(flat)
 
 
 def report_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from starmill.loads.gold import load_gold
+from starmill.loads.silver import temporary_clean_layer
+from starmill.periods import AS_OF
 from starmill.queries import named_queries
 from starmill.statements import statement_files
 from tests.support import assert_matches_statement, data_folder
@@ -31,6 +34,13 @@ SENSITIVE_TO_EMPTY_FEEDS = [
     "frequent_baskets",
     "customer_identity_clusters",
 ]
+READING_THE_STAR = [
+    "report_sales_monthly",
+    "report_customers",
+    "sales_by_demographics",
+    "top_products_per_market",
+    "check_fact_orphans",
+]
 CASES = [
     *((name, feeds) for name in STATED for feeds in ("supplied", "awkward")),
     *((name, "empty") for name in SENSITIVE_TO_EMPTY_FEEDS),
@@ -70,6 +80,18 @@ def test_without_broadcasts(spark, as_if_large, awkward, name):
     assert_matches_statement(QUERIES[name](spark, awkward), name, awkward)
 
 
+@pytest.fixture(scope="module")
+def stored_star(spark, awkward) -> str:
+    warehouse = temporary_clean_layer(spark, awkward, AS_OF)
+    load_gold(warehouse)
+    return warehouse.location
+
+
+@pytest.mark.parametrize("name", READING_THE_STAR)
+def test_a_stored_star_gives_the_same_answers_as_its_feeds(spark, awkward, stored_star, name):
+    assert_matches_statement(QUERIES[name](spark, stored_star), name, awkward)
+
+
 @pytest.mark.parametrize("name", UNSTATED)
 def test_estimates_and_models_accept_empty_feeds(spark, empty, name):
     rows = [tuple(row) for row in QUERIES[name](spark, empty).collect()]
