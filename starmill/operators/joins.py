@@ -31,16 +31,19 @@ def lookup_all(rows: DataFrame, table: DataFrame, row_key: Column, table_key: Co
     and the rows that look that key up are repeated once per slice.
     """
     hot_keys = [] if _will_be_broadcast(table) else _hot_keys(table, table_key)
+    # The keys become columns, because a sort would work an expression out anew for each comparison.
+    rows, table = rows.withColumn("_asked", row_key), table.withColumn("_known", table_key)
+    asked, known = F.col("_asked"), F.col("_known")
     if not hot_keys:
-        return lookup(rows, table, row_key == table_key)
+        return lookup(rows, table, asked == known).drop("_asked", "_known")
 
     slices = shuffle_partitions(rows.sparkSession)
-    dealt = table.withColumn("_slice", F.when(table_key.isin(hot_keys), F.spark_partition_id() % slices).otherwise(0))
-    last_slice = F.when(row_key.isin(hot_keys), slices - 1).otherwise(0)
+    dealt = table.withColumn("_slice", F.when(known.isin(hot_keys), F.spark_partition_id() % slices).otherwise(0))
+    last_slice = F.when(asked.isin(hot_keys), slices - 1).otherwise(0)
     repeated = rows.withColumn("_wanted", F.explode(F.sequence(F.lit(0), last_slice)))
-    joined = lookup(repeated, dealt, (row_key == table_key) & (F.col("_wanted") == F.col("_slice")))
+    joined = lookup(repeated, dealt, (asked == known) & (F.col("_wanted") == F.col("_slice")))
     # A hot key has matches, so a repeat that met an empty slice is not an unmatched row.
-    return joined.where(F.isnotnull("_slice") | (last_slice == 0)).drop("_wanted", "_slice")
+    return joined.where(F.isnotnull("_slice") | (last_slice == 0)).drop("_asked", "_known", "_wanted", "_slice")
 
 
 def subtotals_for_lookup(
