@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +60,13 @@ class Files:
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def short_lived_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a new folder under `parent` that is removed when the block is left."""
+        folder = self.qualified(f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,18 +13,15 @@ from pyspark.sql import functions as F
 from starmill.session import is_local
 from starmill.sources.files import Files
 
+Store = Callable[[DataFrame], DataFrame]
+
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application exits."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _application_folders:
-            shared = _shared_folder(spark)
-            _application_folders[application] = Files(spark, shared).make_temporary_folder(shared, "starmill")
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,10 +30,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the Parquet copy is read by column and has a known size, so Spark can decide
     whether to broadcast it before it shuffles the other side of a join.
     """
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` whose copies are removed when the block is left, for those that are large or many."""
+    parent = _application_folder(spark)
+    with Files(spark, parent).short_lived_folder(parent, "tables") as folder:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -49,6 +53,20 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _application_folders:
+            shared = _shared_folder(spark)
+            _application_folders[application] = Files(spark, shared).make_temporary_folder(shared, "starmill")
+        return _application_folders[application]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
