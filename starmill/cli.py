@@ -8,23 +8,26 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmill import schemas
 from starmill.incremental.nightly import nightly_update
+from starmill.incremental.withdrawal import withdraw_night
 from starmill.loads.bronze import USUAL, Tolerance, attach_feeds, load_bronze
+from starmill.loads.consolidation import Source, consolidate
+from starmill.loads.erasure import erase_inactive_customers
 from starmill.loads.gold import load_gold
 from starmill.loads.refresh import refresh_warehouse
 from starmill.loads.silver import load_silver
 from starmill.loads.steps import InputRefused, load_log
 from starmill.loads.upkeep import compact_table, initialize_warehouse
 from starmill.plans.layers import open_layers
-from starmill.plans.views import publish_gold_views
+from starmill.plans.silver import CleaningRules
+from starmill.plans.views import VIEW_SCHEMA, publish_gold_views, query_stored_star
+from starmill.quality.published import audit_published_gold
 from starmill.quality.suite import GOLD_CHECKS, SILVER_CHECKS, SUMMARY_TABLE, run_checks
 from starmill.queries import named_queries
 from starmill.session import build_session
-from starmill.sources.feeds import feed_path, read_deliveries
-from starmill.sources.files import Files
+from starmill.sources.feeds import find_deliveries
 from starmill.sources.warehouse import NoSuchTable, Warehouse
 from starmill.streaming import jobs
 from starmill.streaming.inbox import Inbox
@@ -38,6 +41,7 @@ STREAMS = {
     "quality-monitor": jobs.stream_quality_monitor,
 }
 
+_PAIRS = {"type": lambda text: text.partition("=")[::2], "action": "append", "default": []}
 _ARGUMENTS = {
     "warehouse": {"help": "the warehouse's location, on any file system that Spark can reach"},
     "source": {"help": "the folder of CSV exports"},
@@ -47,11 +51,18 @@ _ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of the names that `queries` lists"},
     "table": {"help": "such as silver.crm_cust_info or quality.fact_orphans"},
-    "statement": {"help": "SQL that names gold views, or silver or bronze tables"},
+    "statement": {"help": "SQL that names gold views, or star, silver or bronze tables"},
+    "day": {"type": date.fromisoformat, "help": "such as 2025-02-19"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "the day that counts as today"},
     "--bad-lines": {"type": int, "default": USUAL.bad_lines_per_file, "help": "bad lines allowed per file"},
     "--price-rule": {"choices": ["literal", "derive"], "default": "literal", "help": "how bad prices are repaired"},
-    "--partitioned": {"action": "store_true", "help": "lay the CRM tables out for merges"},
+    "--country": {**_PAIRS, "metavar": "SPELLING=NAME", "help": "a further spelling of a country"},
+    "--strict-dates": {"action": "store_true", "help": "fail on a sales date such as 20240230"},
+    "--feeds": {**_PAIRS, "metavar": "NAME=FOLDER", "help": "a source of Parquet feeds"},
+    "--export": {**_PAIRS, "metavar": "NAME=FOLDER", "help": "a source of CSV exports"},
+    "--categories-from": {"help": "the source whose category list all sources use"},
+    "--stored": {"action": "store_true", "help": "ask the stored star, whose tables have no schema in their names"},
+    "--night": {"type": date.fromisoformat, "help": "the night whose deliveries are taken back"},
     "--store-star": {"action": "store_true", "help": "store the star as tables as well"},
     "--resume": {"action": "store_true", "help": "finish the last run instead of starting over"},
     "--prefix": {"default": "", "help": "put before the names of the catalog schemas"},
@@ -65,7 +76,7 @@ _ARGUMENTS = {
     "--target": {"help": "the warehouse in which a sample is stored"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
 }
-_QUERY_OPTIONS = ("as_of", "cutoff", "first_day", "last_day", "target")
+_QUERY_OPTIONS = ("as_of", "cutoff", "first_day", "last_day", "night", "target")
 _SHOWN_ROWS = 50
 
 
@@ -91,18 +102,23 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
-    loading = ("--as-of", "--price-rule", "--resume")
+    loading = ("--as-of", "--price-rule", "--country", "--strict-dates", "--resume")
     command("init", _init, "warehouse", "--recreate")
     command("refresh", _refresh, "warehouse", "source", *loading, "--bad-lines", "--store-star", "--prefix")
     command("load-bronze", _load_bronze, "warehouse", "source", "--bad-lines", "--resume")
     command("attach", _attach, "warehouse", "feeds")
-    command("load-silver", _load_silver, "warehouse", *loading, "--partitioned")
+    command("load-silver", _load_silver, "warehouse", *loading)
     command("load-gold", _load_gold, "warehouse", "--resume")
+    sources = ("--feeds", "--export", "--categories-from")
+    command("consolidate", _consolidate, "warehouse", *sources, "--as-of", "--bad-lines")
     command("check", _check, "warehouse", "--as-of")
+    command("audit", _audit, "warehouse", "--prefix")
     command("merge", _merge, "warehouse", "feeds", "--store-star")
+    command("withdraw", _withdraw, "warehouse", "day", "--output")
+    command("erase", _erase, "warehouse", "day")
     pacing = ("--poll-every", "--files-per-batch", "--state-partitions")
     command("stream", _stream, "warehouse", "stream", "inbox", *pacing)
-    command("sql", _sql, "warehouse", "statement", "--prefix", "--output")
+    command("sql", _sql, "warehouse", "statement", "--stored", "--prefix", "--output")
     command("show", _show, "warehouse", "table", "--output")
     command("log", _log, "warehouse", "--output")
     command("tables", _tables, "warehouse")
@@ -126,7 +142,7 @@ def _refresh(options: argparse.Namespace) -> None:
         options.source,
         options.as_of,
         Tolerance(options.bad_lines),
-        price_rule=options.price_rule,
+        rules=_rules(options),
         store_star=options.store_star,
         resume=options.resume,
         catalog_prefix=options.prefix,
@@ -146,13 +162,7 @@ def _attach(options: argparse.Namespace) -> None:
 
 def _load_silver(options: argparse.Namespace) -> None:
     """Replace the clean tables from the raw ones."""
-    load_silver(
-        _open(options),
-        options.as_of,
-        price_rule=options.price_rule,
-        partitioned=options.partitioned,
-        resume=options.resume,
-    )
+    load_silver(_open(options), options.as_of, rules=_rules(options), resume=options.resume)
 
 
 def _load_gold(options: argparse.Namespace) -> None:
@@ -160,26 +170,50 @@ def _load_gold(options: argparse.Namespace) -> None:
     load_gold(_open(options), resume=options.resume)
 
 
+def _consolidate(options: argparse.Namespace) -> None:
+    """Replace the stored star with one for several named sources."""
+    given = {"parquet": options.feeds, "csv": options.export}
+    sources = {name: Source(path, kind, options.categories_from) for kind in given for name, path in given[kind]}
+    if not sources:
+        raise InputRefused("name at least one source with --feeds or --export")
+    consolidate(_open(options), sources, options.as_of, Tolerance(options.bad_lines))
+
+
 def _check(options: argparse.Namespace) -> int:
     """Run all quality checks and store their findings."""
     warehouse = _open(options)
     layers = open_layers(warehouse.spark, warehouse.location, options.as_of)
-    summary = run_checks(warehouse, layers, [*SILVER_CHECKS, *GOLD_CHECKS])
-    _deliver(summary)
-    return 0 if summary.where(F.col("status") == "fail").isEmpty() else 1
+    return _report(run_checks(warehouse, layers, [*SILVER_CHECKS, *GOLD_CHECKS]), "status = 'fail'")
+
+
+def _audit(options: argparse.Namespace) -> int:
+    """Check the star's views and stored tables by their published names, and whether the tables are stale."""
+    warehouse = _open(options)
+    if not warehouse.spark.catalog.databaseExists(options.prefix + VIEW_SCHEMA):
+        publish_gold_views(warehouse, options.prefix)
+    return _report(audit_published_gold(warehouse, options.prefix), "status = 'fail' OR stale")
 
 
 def _merge(options: argparse.Namespace) -> None:
     """Merge the later deliveries in a feed folder, and update the tables that depend on them."""
     warehouse = _open(options)
-    files = Files(warehouse.spark, options.feeds)
-    present = [feed for feed, name in schemas.DELIVERY_TABLES.items() if files.exists(feed_path(options.feeds, name))]
-    if not present:
+    deliveries = find_deliveries(warehouse.spark, options.feeds)
+    if not deliveries:
         raise InputRefused(f"{options.feeds} holds none of {', '.join(schemas.DELIVERY_TABLES.values())}")
-    deliveries = {feed: read_deliveries(warehouse.spark, options.feeds, feed) for feed in present}
     nightly_update(warehouse, deliveries, options.store_star)
 
 
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take one day's deliveries back out of the clean tables, and list the records that change."""
+    _deliver(withdraw_night(_open(options), options.day), options.output)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the customers who were last active before a day, and list the old folders that must still be deleted."""
+    for folder in erase_inactive_customers(_open(options), options.day):
+        print(folder)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that are new in an inbox."""
     inbox = Inbox(options.inbox, options.files_per_batch, options.poll_every, options.state_partitions)
@@ -187,10 +221,14 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Publish the star's views and run an SQL statement."""
+    """Run an SQL statement on the published views and tables, or on the stored star alone."""
     warehouse = _open(options)
-    publish_gold_views(warehouse, options.prefix)
-    _deliver(warehouse.spark.sql(options.statement), options.output)
+    if options.stored:
+        answer = query_stored_star(warehouse.spark, warehouse.location, options.statement)
+    else:
+        publish_gold_views(warehouse, options.prefix)
+        answer = warehouse.spark.sql(options.statement)
+    _deliver(answer, options.output)
 
 
 def _show(options: argparse.Namespace) -> None:
@@ -238,6 +276,15 @@ def _open(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _rules(options: argparse.Namespace) -> CleaningRules:
+    return CleaningRules(options.price_rule, dict(options.country), options.strict_dates)
+
+
+def _report(summary: DataFrame, is_bad: str) -> int:
+    _deliver(summary)
+    return 0 if summary.where(is_bad).isEmpty() else 1
+
+
 def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)

@@ -31,6 +31,11 @@ def parse_int_date(column: str, strict: bool = False) -> Column:
     return F.coalesce(day, F.when(F.col(column).between(10_000_000, 99_999_999), refusal))
 
 
+def is_impossible_date(column: str) -> Column:
+    """Whether a column's integer has eight digits but, read as yyyyMMdd, names no real day. Never null."""
+    return F.zeroifnull(column).between(10_000_000, 99_999_999) & parse_int_date(column).isNull()
+
+
 def timestamp_to_date(moment: Column) -> Column:
     """Drop the time of day."""
     return moment.cast("date")

@@ -1,5 +1,5 @@
 """Jobs that bring stored tables up to date from later deliveries, without reloading them.
 
 Each commits once, so a failure changes nothing, and each gives the same tables however often deliveries are
-replayed or regrouped. A ledger beside each clean table remembers what has been applied.
+replayed or regrouped. A ledger beside each clean table keeps all that was delivered for it.
 """

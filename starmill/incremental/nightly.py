@@ -1,6 +1,6 @@
 """The job that runs between full loads: merge the deliveries and update all that depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,38 +8,93 @@ from pyspark.sql import DataFrame
 from starmill import tables
 from starmill.incremental.batch import apply_deliveries
 from starmill.incremental.customers import assign_customer_keys
-from starmill.incremental.relink import hold_unlinked_lines
-from starmill.incremental.sales import store_monthly_totals
+from starmill.incremental.dimensions import DIMENSIONS, Revision, revise, stage_revision
+from starmill.incremental.ledger import Change
+from starmill.incremental.relink import unlinked_lines
+from starmill.incremental.sales import ORDER, store_monthly_totals
 from starmill.loads.gold import load_gold
-from starmill.plans.layers import StoredLayers, has_stored_star
-from starmill.schemas import CUSTOMERS
+from starmill.operators.joins import with_keys
+from starmill.operators.key_range import KeyRange
+from starmill.operators.rows import union_all
+from starmill.plans.gold import fact_sales
+from starmill.plans.layers import StoredLayers, clean_revisions, has_current_star, has_stored_star, is_current
+from starmill.schemas import CUSTOMERS, PRODUCTS, SALES
 from starmill.session import run_concurrently
-from starmill.sources.warehouse import Warehouse
+from starmill.sources.changes import stage_replacement
+from starmill.sources.scratch import materialize
+from starmill.sources.warehouse import Version, Warehouse
 
 
 def nightly_update(warehouse: Warehouse, deliveries: Mapping[str, DataFrame], store_star: bool = False) -> None:
-    """Merge each feed's deliveries, then update the lasting keys, the waiting lines and the stored star.
+    """Merge each feed's deliveries, then correct the lasting keys, the waiting lines and the stored star.
 
-    The star is stored on request, or if it was stored before. Every part can be repeated without harm, so
-    after a failure the job is simply run again with the same deliveries.
+    The star is stored on request, or if it was stored before. It keeps its keys, and only orders that were delivered
+    or whose links changed are written again. After a failure the job is simply run again with the same deliveries.
     """
-    _start_tracking(warehouse)
-    apply_deliveries(warehouse, deliveries)
-
-    # A corrected key can take a product away from lines that had one, so a retry of the waiting lines is not enough.
-    follow_ups = [partial(hold_unlinked_lines, warehouse, StoredLayers(warehouse).sales)]
+    store_star = store_star or has_stored_star(warehouse)
+    _catch_up(warehouse, store_star)
+    if not deliveries:
+        return
+    layers = StoredLayers(warehouse)
+    before = {feed: layers.clean(feed) for feed in DIMENSIONS if feed in deliveries}
+    changes = apply_deliveries(warehouse, deliveries)
     if CUSTOMERS in deliveries:
-        follow_ups.append(partial(assign_customer_keys, warehouse, deliveries[CUSTOMERS]))
-    if store_star or has_stored_star(warehouse):
-        follow_ups.append(partial(load_gold, warehouse))
-    run_concurrently(warehouse.spark, follow_ups)
+        assign_customer_keys(warehouse, deliveries[CUSTOMERS])
+
+    def revision_of(feed: str) -> Revision:
+        key, keys, _ = changes[feed]
+        old, new = (materialize(with_keys(rows, key, keys)) for rows in (before[feed], layers.clean(feed)))
+        return revise(DIMENSIONS[feed], keys, old, new, layers)
+
+    revisions = run_concurrently(warehouse.spark, [partial(revision_of, feed) for feed in before])
+    orders, lines = _lines_to_link(warehouse, changes.get(SALES), revisions)
+    waiting = stage_replacement(warehouse, tables.WAITING_LINES, ORDER, unlinked_lines(warehouse, lines), orders)
+    star = _stage_star(warehouse, revisions, orders, lines) if store_star else {}
+    _commit_as_current(warehouse, {tables.WAITING_LINES: waiting, **star})
 
 
-def _start_tracking(warehouse: Warehouse) -> None:
-    """On the first night after a full load, store the tables that later nights only correct."""
-    jobs = []
+def _catch_up(warehouse: Warehouse, store_star: bool) -> None:
+    """Build in full what a night can only correct, if it is missing or behind: after a full load, or a failure."""
+    layers, jobs = StoredLayers(warehouse), []
     if tables.MONTHLY_TOTALS not in warehouse.tables:
         jobs.append(partial(store_monthly_totals, warehouse))
     if tables.ledger(CUSTOMERS) not in warehouse.tables:
-        jobs.append(partial(assign_customer_keys, warehouse, StoredLayers(warehouse).customers))
+        jobs.append(partial(assign_customer_keys, warehouse, layers.customers))
+    if not is_current(warehouse, tables.WAITING_LINES):
+        waiting = {tables.WAITING_LINES: unlinked_lines(warehouse, layers.sales)}
+        jobs.append(lambda: _commit_as_current(warehouse, warehouse.stage_all(waiting)))
+    if store_star and not has_current_star(warehouse):
+        jobs.append(partial(load_gold, warehouse))
     run_concurrently(warehouse.spark, jobs)
+
+
+def _lines_to_link(
+    warehouse: Warehouse, delivered: Change | None, revisions: Collection[Revision]
+) -> tuple[DataFrame, DataFrame]:
+    """The orders that were delivered or have a recounted customer or product, and all their clean lines.
+
+    The lines of a new customer or product are among the waiting ones. History is searched only if a known one
+    gains or loses a dimension row.
+    """
+    sales, waiting, numbers = StoredLayers(warehouse).sales, warehouse.read(tables.WAITING_LINES), KeyRange(ORDER)
+    concerned = [delivered.keys] if delivered else []
+    for revision in revisions:
+        lines = sales if revision.affects_linked_lines else waiting
+        concerned.append(with_keys(lines, revision.dimension.line_key, revision.recounted.dropna()).select(ORDER))
+    orders = materialize(numbers.note(union_all(concerned).distinct()))
+    return orders, materialize(with_keys(sales.where(numbers.may_match()), ORDER, orders))
+
+
+def _stage_star(
+    warehouse: Warehouse, revisions: Collection[Revision], orders: DataFrame, lines: DataFrame
+) -> dict[str, Version]:
+    star = {dimension.table: warehouse.version_of(dimension.table) for dimension in DIMENSIONS.values()}
+    revised = run_concurrently(warehouse.spark, [partial(stage_revision, warehouse, one) for one in revisions])
+    star |= {revision.dimension.table: version for revision, version in zip(revisions, revised)}
+    fact = fact_sales(lines, *(warehouse.read(star[DIMENSIONS[feed].table]) for feed in (PRODUCTS, CUSTOMERS)))
+    table = tables.gold("fact_sales")
+    return star | {table: stage_replacement(warehouse, table, "order_number", fact, orders)}
+
+
+def _commit_as_current(warehouse: Warehouse, staged: Mapping[str, Version]) -> None:
+    warehouse.commit(staged, {tables.source_of(table): clean_revisions(warehouse.tables) for table in staged})

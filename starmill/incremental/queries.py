@@ -3,15 +3,17 @@
 Each works on a new warehouse in scratch space.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import tables
 from starmill.functions.aggregates import total
-from starmill.incremental import customers, nightly, products, relink, sales
+from starmill.incremental import customers, nightly, products, relink, sales, withdrawal
 from starmill.incremental.batch import apply_deliveries
 from starmill.loads.silver import temporary_clean_layer
-from starmill.periods import AS_OF
+from starmill.periods import AS_OF, WITHDRAWN_NIGHT
 from starmill.plans.layers import StoredLayers, open_layers
 from starmill.schemas import CLEAN, CUSTOMERS, DELIVERY_TABLES, PRODUCTS, SALES
 from starmill.sources.feeds import read_deliveries, read_feed
@@ -83,5 +85,12 @@ def nightly_update(spark: SparkSession, folder: str) -> DataFrame:
     return markets.agg(F.count("*").alias("line_count"), total("sales_amount").alias("sales_amount"))
 
 
+def withdraw_delivery(spark: SparkSession, folder: str, night: date = WITHDRAWN_NIGHT) -> DataFrame:
+    """Merge all deliveries, take one night back out again, and list the records that this changes."""
+    warehouse = _loaded(spark, folder, *DELIVERY_TABLES)
+    apply_deliveries(warehouse, {feed: read_deliveries(spark, folder, feed) for feed in DELIVERY_TABLES})
+    return withdrawal.withdraw_night(Warehouse(spark, warehouse.location), night)
+
+
 def _loaded(spark: SparkSession, folder: str, *feeds: str) -> Warehouse:
-    return temporary_clean_layer(spark, folder, AS_OF, feeds, partitioned=True)
+    return temporary_clean_layer(spark, folder, AS_OF, feeds)

@@ -16,12 +16,14 @@ MISSING = "missing"
 
 
 def hold_unlinked_lines(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Make the waiting table those clean lines whose customer or current product the warehouse lacks.
+    """Make the waiting table the `unlinked_lines` among these."""
+    warehouse.full_refresh(tables.WAITING_LINES, unlinked_lines(warehouse, sales))
 
-    Each of a line's two links is 'known' or 'missing'.
-    """
+
+def unlinked_lines(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """The clean lines whose customer or current product the warehouse lacks, with each link 'known' or 'missing'."""
     unchecked = sales.select(*LINE_COLUMNS, *(F.lit(MISSING).alias(link) for link in LINKS))
-    warehouse.full_refresh(tables.WAITING_LINES, _link(warehouse, unchecked, "known").where(_is_waiting()))
+    return _link(warehouse, unchecked, "known").where(_is_waiting())
 
 
 def retry_waiting_lines(warehouse: Warehouse) -> DataFrame:

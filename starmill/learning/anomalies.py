@@ -1,13 +1,13 @@
 """Days on which a market's sales are far from its own norm."""
 
 from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
 from starmill.functions.constants import constant
-from starmill.functions.dates import month_of
 from starmill.operators.rows import drop_null_keys, union_all
 from starmill.session import shuffle_partitions
 from starmill.sources.scratch import materialize
@@ -20,84 +20,115 @@ MEASURES = {"line_count": 0.7, "sales_amount": 1.2}
 
 _NEIGHBOUR_DAYS = 14
 
-# Months with sales on this many days are trading months. A gap between two of them that is no longer than the
-# longest outage counts as trading time too, so that a feed which fails for weeks is still noticed.
-_MIN_TRADING_DAYS = 7
-_LONGEST_OUTAGE = timedelta(days=100)
+# A day with less than this share of the typical day's lines is dark: it says nothing about what is normal.
+_DARK_SHARE = 0.1
+
+# Trading began on the earliest day since which it has always averaged this share of a typical day.
+_TRADING_SHARE = 0.02
 
 # The standard deviation of a normal variable per unit of its median absolute deviation.
 _SPREAD_PER_MEDIAN_DEVIATION = 1.4826
 
 
-def detect_sales_anomalies(flat: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """The days of each country and category on which a `measure` is `threshold` or more spreads from `expected`.
+def detect_sales_anomalies(flat: DataFrame, as_of: date, threshold: float = 5.0) -> DataFrame:
+    """The days before `as_of` on which a `measure` is `threshold` or more spreads from `expected`.
 
-    Both lines and amount are watched, since a broken feed moves the first and a mistyped price only the second.
-    `finding` is 'spike', 'drop', 'silent' for a day without any sales, or 'stray_date' for sales that are
-    dated outside every stretch of regular trading, which have no `score`.
+    The `scope` of a finding is one 'market', a country and category, or 'all' of them together. Both lines and
+    amount are watched, since a broken feed moves the first and a mistyped price only the second. `finding` is
+    'spike', 'drop', 'silent' for a day without any sales, or 'stray_date' for sales that are dated after `as_of`
+    or before trading began, which have no `score`. An outage is found however long it lasts, and while it lasts.
     """
     days = flat.groupBy(*MARKET, "order_date").agg(
         F.count("*").alias("line_count"), total("sales_amount").alias("sales_amount")
     )
-    days = drop_null_keys(materialize(days), ["order_date"])
-    spans = F.lit(_trading_spans(days)).cast("array<array<date>>")
-    observed = days.unpivot([*MARKET, "order_date", "line_count"], list(MEASURES), "measure", "actual")
-    in_period = F.exists(spans, lambda span: F.col("order_date").between(span[0], span[1]))
-
-    series = [*MARKET, "measure"]
-    trading_days = F.flatten(F.transform(spans, lambda span: F.sequence(span[0], span[1])))
-    calendar = observed.select(*series).distinct().withColumn("order_date", F.explode(trading_days))
+    markets = drop_null_keys(materialize(days), ["order_date"]).withColumn("scope", F.lit("market"))
+    overall = markets.groupBy("order_date").agg(*(total(name).alias(name) for name in MEASURES))
+    first_day = _first_trading_day(overall.where(F.col("order_date") < F.lit(as_of))) or as_of
+
+    series, day, last_day = ["scope", *MARKET, "measure"], F.col("order_date"), F.lit(as_of - timedelta(days=1))
+    observed = union_all([markets, overall.withColumn("scope", F.lit("all"))])
+    observed = observed.unpivot(["scope", *MARKET, "order_date", "line_count"], list(MEASURES), "measure", "actual")
+    trading = observed.where(day.between(F.lit(first_day), last_day))
+    calendar = trading.groupBy(series).agg(F.explode(F.sequence(F.min(day), last_day)).alias("order_date"))
     # Scoring costs much per byte, so the series are spread more widely than Spark would choose.
-    tasks = shuffle_partitions(flat.sparkSession)
-    gapless = union_all([observed.where(in_period), calendar]).repartition(tasks, *series)
-    daily = gapless.groupBy(*series, "order_date").agg(*(total(name).alias(name) for name in ("actual", "line_count")))
-    scored = _score(daily, series)
+    gapless = union_all([trading, calendar]).repartition(shuffle_partitions(flat.sparkSession), *series)
+    daily = gapless.groupBy(*series, day).agg(*(total(name).alias(name) for name in ("actual", "line_count")))
     finding = F.when(F.col("score") > 0, "spike").when(F.col("actual") == 0, "silent").otherwise("drop")
+    unusual = _score(_with_level(daily, series), series).where(F.abs("score") >= threshold)
 
-    unusual = scored.where(F.abs("score") >= threshold).withColumn("finding", finding)
-    stray = observed.where(~in_period & (F.col("measure") == "line_count"))
+    stray = observed.where(~day.between(first_day, as_of)).where("measure = 'line_count' AND scope = 'market'")
     stray = stray.withColumns({"expected": F.lit(0.0), "finding": F.lit("stray_date")})
-    findings = union_all([unusual, stray])
-    return findings.select(*MARKET, "order_date", "measure", "actual", "expected", "score", "finding")
+    findings = union_all([unusual.withColumn("finding", finding), stray])
+    return findings.select("scope", *MARKET, "order_date", "measure", "actual", "expected", "score", "finding")
+
+
+def _first_trading_day(overall: DataFrame) -> date | None:
+    """The day that parts scattered mistyped dates from real business. At most one row per calendar day is collected."""
+    days = sorted(overall.select("order_date", "line_count").collect())
+    if not days:
+        return None
+    sizes = sorted(lines for _, lines in days)
+    half = sum(sizes) / 2
+    typical = next(size for size, lines in zip(sizes, accumulate(sizes)) if lines >= half)
+    traded_before = accumulate((min(lines / typical, 1) for _, lines in days), initial=0)
+    return min((traded - _TRADING_SHARE * day.toordinal(), day) for (day, _), traded in zip(days, traded_before))[1]
 
 
-def _trading_spans(days: DataFrame) -> list[list[date]]:
-    """The first and last day of each stretch of real business. At most one row per calendar month is collected."""
-    dates = days.select("order_date").distinct()
-    months = dates.groupBy(month_of("order_date")).agg(F.min("order_date"), F.max("order_date"), F.count("*"))
-    spans: list[list[date]] = []
-    for _, first_day, last_day, day_count in sorted(months.collect()):
-        if day_count < _MIN_TRADING_DAYS:
-            continue
-        if spans and first_day - spans[-1][1] <= _LONGEST_OUTAGE:
-            spans[-1][1] = last_day
-        else:
-            spans.append([first_day, last_day])
-    return spans
+def _with_level(days: DataFrame, series: list[str]) -> DataFrame:
+    """Add to gapless daily series each day's `value`, the `level` around it, and how often a `gap` opens there.
+
+    Values are taken as the inverse hyperbolic sine of their ratio to a typical day. Like a logarithm, that makes
+    the noise about as large in high season as in low, but it also copes with empty days. The level is the median
+    of the nearest days that are not dark, and a dark day keeps that of the last such day, so that no outage can
+    pull it down. Every window is bounded by the calendar.
+    """
+    whole, is_dark = Window.partitionBy(*series), F.col("is_dark")
+    timeline = whole.orderBy("order_date")
+    nearby = Window.partitionBy(*series, is_dark).orderBy("order_date").rowsBetween(-_NEIGHBOUR_DAYS, _NEIGHBOUR_DAYS)
+
+    def typical(name: str) -> Column:
+        return F.coalesce(F.median(F.nullifzero(F.abs(name))).over(whole), F.lit(1.0))
+
+    def carried(value: Column) -> Column:
+        return F.last(F.when(~is_dark, value), ignorenulls=True).over(timeline)
+
+    return (
+        days.withColumn("typical", typical("actual"))
+        .withColumn("is_dark", F.col("line_count") < _DARK_SHARE * typical("line_count"))
+        .withColumn("value", F.asinh(F.col("actual") / F.col("typical")))
+        .withColumn("before_gap", F.lead(is_dark).over(timeline))
+        .withColumn("nearby", F.sort_array(F.collect_list("value").over(nearby)))
+        .withColumn("gap", (F.count_if("before_gap").over(nearby) + 1) / (F.size("nearby") + 2))
+        .withColumns(
+            {
+                "level": carried(F.get("nearby", (F.size("nearby") / 2).cast("int"))),
+                "gap": carried(F.col("gap")),
+                "last_lit": carried(F.col("order_date")),
+            }
+        )
+    )
 
 
 def _score(days: DataFrame, series: list[str]) -> DataFrame:
-    """Add `expected` and a robust z-`score` to gapless daily series. Every window is bounded by the calendar.
+    """Add `expected` and a robust z-`score`. The norm is the level plus the weekday's usual difference from it.
 
-    Values are taken as the inverse hyperbolic sine of their ratio to a typical day. Like a logarithm, that
-    makes the noise about as large in high season as in low, but it also copes with empty days. The norm is the
-    median of the surrounding four weeks, plus the weekday's usual difference from that.
+    One dark day means little in a quiet market, so dark days are also scored by how unlikely their whole run is.
     """
-    whole, value = Window.partitionBy(*series), F.col("value")
-    nearby = whole.orderBy("order_date").rowsBetween(-_NEIGHBOUR_DAYS, _NEIGHBOUR_DAYS)
+    whole, is_lit = Window.partitionBy(*series), ~F.col("is_dark")
     weekday = Window.partitionBy(*series, F.dayofweek("order_date"))
+    norm = F.col("level") + F.zeroifnull(F.median(F.when(is_lit, F.col("value") - F.col("level"))).over(weekday))
     fitted = (
-        days.withColumn("typical", F.coalesce(F.median(F.nullifzero(F.abs("actual"))).over(whole), F.lit(1.0)))
-        .withColumn("value", F.asinh(F.col("actual") / F.col("typical")))
-        .withColumn("nearby", F.sort_array(F.collect_list(value).over(nearby)))
-        .withColumn("level", F.get("nearby", (F.size("nearby") / 2).cast("int")))
-        .withColumn("norm", F.col("level") + F.median(value - F.col("level")).over(weekday))
-        .withColumn("residual", value - F.col("norm"))
+        days.withColumn("run", F.count_if("is_dark").over(Window.partitionBy(*series, "last_lit")))
+        .withColumn("is_closed", F.avg(F.when(F.col("run") < 7, F.col("is_dark").cast("int"))).over(weekday) > 0.5)
+        .withColumn("norm", F.when(is_lit | ~F.col("is_closed").eqNullSafe(True), norm).otherwise(0.0))
+        .withColumn("residual", F.col("value") - F.col("norm"))
     )
     by_chance = constant(MEASURES, "map<string, double>")[F.col("measure")]
     spread = F.greatest(
-        F.median(F.abs("residual")).over(whole) * _SPREAD_PER_MEDIAN_DEVIATION,
+        F.median(F.when(is_lit, F.abs("residual"))).over(whole) * _SPREAD_PER_MEDIAN_DEVIATION,
         by_chance / F.sqrt(F.avg("line_count").over(whole) + 1),
     )
-    expected = F.sinh(F.greatest("norm", F.lit(0.0))) * F.col("typical")
-    return fitted.withColumns({"expected": F.round(expected, 1), "score": F.round(F.col("residual") / spread, 2)})
+    run_score = F.when(F.col("is_dark"), -F.sqrt(-F.col("run") * F.log("gap")))
+    score = F.round(F.least(F.col("residual") / spread, run_score), 2)
+    expected = F.round(F.sinh(F.greatest("norm", F.lit(0.0))) * F.col("typical"), 1)
+    return fitted.withColumns({"expected": expected, "score": score})

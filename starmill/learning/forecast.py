@@ -17,11 +17,14 @@ from starmill.operators.rows import drop_null_keys
 from starmill.plans.gold import lookup_product_key
 from starmill.sources.scratch import materialize
 
-_SEASON_YEARS = 3
-_MIN_GROWTH, _MAX_GROWTH = 0.5, 2.0
+# All history informs season and units per line, but each year counts this much of the one after it.
+_YEARLY_WEIGHT = 0.8
 
-# For learning, a line counts for at most this many times the category's 99th percentile of quantities.
-_TYPO_FACTOR = 10
+# Growth is measured as if both years had this many more lines, so that a handful of lines shows little of it.
+_STEADY_LINES = 20
+
+# A quantity of this many times the category's 99th percentile is as likely mistyped as not, and has half the weight.
+_DOUBTFUL_FACTOR = 20.0
 
 
 def forecast_category_demand(sales: DataFrame, products: DataFrame, cutoff: date, months: int) -> DataFrame:
@@ -50,29 +53,29 @@ def forecast_category_demand(sales: DataFrame, products: DataFrame, cutoff: date
 
 
 def _next_year(history: DataFrame) -> DataFrame:
-    """The forecast for each category and each of the next twelve months in which it has sold in recent years."""
+    """The forecast for each category and each of the next twelve months in which it has ever sold."""
     quantities = history.groupBy("category", "sls_quantity").agg(F.sum("count").alias("count"))
-    cumulated = cumulate_counts(quantities, ["category"], "sls_quantity")
-    caps = cumulated.groupBy("category").agg((value_at_percent("sls_quantity", 99) * float(_TYPO_FACTOR)).alias("cap"))
-
-    def lines(from_years_ago: int, to_years_ago: int) -> Column:
-        in_period = F.col("months_ahead").between(-12 * from_years_ago, -12 * to_years_ago - 1)
-        return total(F.when(in_period, F.col("count")))
-
-    recent = history.where(F.col("months_ahead") >= -12 * _SEASON_YEARS).join(caps, "category")
-    sums = recent.groupBy("category", F.pmod("months_ahead", 12).alias("season")).agg(
-        F.sum("count").alias("usual"),
-        F.sum(F.least("sls_quantity", "cap") * F.col("count")).alias("units"),
-        lines(1, 0).alias("last"),
-        lines(2, 1).alias("before"),
+    cumulated = cumulate_counts(quantities, ["category"], "sls_quantity").groupBy("category")
+    scales = cumulated.agg((value_at_percent("sls_quantity", 99) * _DOUBTFUL_FACTOR).alias("doubtful"))
+
+    years_ago = F.floor((-1 - F.col("months_ahead")) / 12)
+    recent = F.col("count") * F.pow(F.lit(_YEARLY_WEIGHT), years_ago)
+    credible = recent / (1 + F.pow(F.col("sls_quantity") / F.col("doubtful"), 2))
+    weighted = {"usual": recent, "credible": credible, "units": credible * F.col("sls_quantity")}
+    months = history.join(scales, "category").groupBy("category", F.pmod("months_ahead", 12).alias("season"))
+    # Decimals add up alike in any order, so the forecast does not depend on how the lines are partitioned.
+    sums = months.agg(
+        *(F.sum(value.cast("decimal(28, 6)")).alias(name) for name, value in weighted.items()),
+        *(total(F.when(years_ago == age, F.col("count"))).alias(name) for age, name in enumerate(["last", "before"])),
     )
 
     def yearly(value: Column | str) -> Column:
-        return F.sum(value).over(Window.partitionBy("category"))
-
-    # Growth compares like with like: months in which the category was not yet selling are left out.
-    growth = F.try_divide(yearly(F.when(F.col("before") > 0, F.col("last"))), yearly("before"))
-    damped = F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(_MIN_GROWTH)), F.lit(_MAX_GROWTH))
-    share_of_year, units_per_line = F.col("usual") / yearly("usual"), yearly("units") / yearly("usual")
-    forecast = yearly("last") * damped * share_of_year * units_per_line
+        return F.sum(value).over(Window.partitionBy("category")).cast("double")
+
+    # Growth compares like with like, and is believed for the share of last year's lines that can be compared.
+    comparable = yearly(F.when(F.col("before") > 0, F.col("last")).otherwise(0))
+    ratio = (comparable + _STEADY_LINES) / (yearly("before") + _STEADY_LINES)
+    growth = F.pow(ratio, F.try_divide(comparable, yearly("last")))
+    share_of_year = F.try_divide("usual", yearly("usual"))
+    forecast = yearly("last") * growth * share_of_year * F.try_divide(yearly("units"), yearly("credible"))
     return sums.select("category", F.col("season").alias("months_ahead"), forecast.alias("forecast_units"))

@@ -40,6 +40,6 @@ def impute_product_line(spark: SparkSession, folder: str) -> DataFrame:
     return product_lines.impute_product_line(open_layers(spark, folder).dim_products)
 
 
-def detect_sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def detect_sales_anomalies(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Days on which a country's sales of a category suggest a broken feed or an unusual event."""
-    return anomalies.detect_sales_anomalies(open_layers(spark, folder).sales_with("country", "category"))
+    return anomalies.detect_sales_anomalies(open_layers(spark, folder).sales_with("country", "category"), as_of)

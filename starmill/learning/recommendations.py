@@ -2,7 +2,8 @@
 
 A customer's next purchase is modelled as two draws: a subcategory, by their own past mix blended with
 everybody's, and then a product, by its popularity within that subcategory. The best offers are therefore
-near the top of a few popularity lists, and no customer is ever scored against the whole catalogue.
+at the top of the overall list or of that of a subcategory they bought from. Looking only there gives exactly the
+best offers, and no customer is ever scored against the whole catalogue.
 """
 
 from datetime import date
@@ -21,7 +22,6 @@ from starmill.sources.scratch import materialize, materialize_counted
 
 # Everybody's mix counts as much as this many purchases of the customer's own.
 _PRIOR_PURCHASES = 40
-_FAVOURITES = 2
 
 # The list of all products. Category codes are compared in upper case, so none can have this name.
 _EVERYTHING = "all"
@@ -79,7 +79,7 @@ def _listings(purchases: DataFrame) -> DataFrame:
 
 
 def _lists_to_browse(purchases: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per customer, the list of everything and their favourite ones, with their `taste` for each."""
+    """Per customer, the list of everything and of each shelf that they bought from, with their `taste` for each."""
     visits = (
         lookup(purchases, listings, "product_number", "inner")
         .groupBy("customer_id", "list_id", "is_overall", "list_purchases")
@@ -88,10 +88,8 @@ def _lists_to_browse(purchases: DataFrame, listings: DataFrame) -> DataFrame:
             F.expr(f"bit_or(if(place < {_HEAD_PLACES}, shiftleft(1L, place), 0))").alias("owned_in_head"),
         )
     )
-    preference = [F.desc("is_overall"), F.desc("bought"), "list_purchases", "list_id"]
-    chosen = top_per_key(visits, ["customer_id"], preference, _FAVOURITES + 1, "preference")
     taste = F.when(F.col("is_overall"), 0.0).otherwise(F.col("bought") / F.col("list_purchases"))
-    return chosen.select("customer_id", "list_id", taste.alias("taste"), "bought", "owned_in_head")
+    return visits.select("customer_id", "list_id", taste.alias("taste"), "bought", "owned_in_head")
 
 
 def _free_places_in_head(browsed: DataFrame, count: int) -> DataFrame:

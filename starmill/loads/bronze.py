@@ -11,7 +11,7 @@ from starmill import schemas, tables
 from starmill.loads.steps import InputRefused, Staged, Step, run_steps
 from starmill.operators.rows import union_all
 from starmill.sources.csv_files import find_feed, read_checked_csv
-from starmill.sources.feeds import feed_path
+from starmill.sources.feeds import feed_path, read_feed
 from starmill.sources.files import Files
 from starmill.sources.warehouse import Version, Warehouse
 
@@ -61,6 +61,12 @@ def attach_feeds(warehouse: Warehouse, folder: str) -> None:
     )
 
 
+def copy_feeds(warehouse: Warehouse, folder: str) -> None:
+    """Replace the raw tables with copies of the Parquet feeds in a folder, which the warehouse then owns."""
+    feeds = {tables.bronze(feed): read_feed(warehouse.spark, folder, feed) for feed in schemas.RAW}
+    warehouse.commit(warehouse.stage_all(feeds))
+
+
 def quarantine_bad_lines(warehouse: Warehouse, source: str) -> None:
     """Inspect an export without loading it: store the bad lines of all six feeds in one table."""
     feeds = [lines for feed in schemas.RAW if (lines := _checked_lines(warehouse, source, feed)) is not None]
@@ -84,7 +90,7 @@ def _stage_feed(warehouse: Warehouse, source: str, feed: str, tolerance: Toleran
             tables.bronze(feed), lines, F.isnotnull("reason"), schema, schemas.REJECTED_LINES
         )
     elif tolerance.missing_feeds:
-        good, bad = Version(schema, {}, 0), Version(schemas.REJECTED_LINES, {}, 0)
+        good, bad = Version(schema), Version(schemas.REJECTED_LINES)
     else:
         raise InputRefused(f"{source} holds no file of {feed}", Staged(rows_read=0, rows_rejected=0))
 

@@ -3,8 +3,7 @@
 Each loads a new warehouse in scratch space, so it shows what the job would do and changes nothing that lasts.
 """
 
-import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from contextlib import suppress
 from datetime import date
 
@@ -12,16 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import schemas, tables
-from starmill.loads import bronze, gold, refresh, silver
+from starmill.functions.aggregates import total
+from starmill.loads import bronze, erasure, gold, refresh, silver
+from starmill.loads.consolidation import Source, consolidate
 from starmill.loads.drills import Interrupted, interrupted
 from starmill.loads.guarded import load_fitting_rows
 from starmill.loads.steps import InputRefused, load_log, run_steps
 from starmill.operators.conform import flag_overlong_text
 from starmill.operators.rows import union_all
-from starmill.periods import AS_OF
+from starmill.periods import AS_OF, ERASURE_CUTOFF
 from starmill.plans import views
-from starmill.plans.layers import StoredStar, open_layers
+from starmill.plans.gold import lookup_customer_key
+from starmill.plans.layers import StoredLayers, StoredStar, open_layers
+from starmill.plans.silver import CleaningRules
 from starmill.quality.audits import star_links
+from starmill.reports.sales import totals_by_customer
+from starmill.sources.catalog import unused_prefix
 from starmill.sources.export import restore_export
 from starmill.sources.feeds import read_deliveries, read_feed
 from starmill.sources.warehouse import Warehouse
@@ -33,6 +38,29 @@ SALES_BY_COUNTRY_AND_LINE = """
     LEFT JOIN {gold}.dim_products USING (product_key)
     GROUP BY country, product_line
 """
+SALES_BY_SUBCATEGORY = """
+    SELECT year(order_date) AS order_year, subcategory, maintenance, count(*) AS line_count,
+        count(DISTINCT customer_id) AS customer_count, coalesce(sum(sales_amount), 0) AS sales_amount
+    FROM fact_sales LEFT JOIN dim_customers USING (customer_key) LEFT JOIN dim_products USING (product_key)
+    GROUP BY ALL
+"""
+SALES_BY_SOURCE_AND_MARKET = """
+    SELECT fact.source, year(order_date) AS order_year, country, category, count(*) AS line_count,
+        count(DISTINCT customer_id) AS customer_count, coalesce(sum(sales_amount), 0) AS sales_amount
+    FROM fact_sales fact LEFT JOIN dim_customers USING (customer_key) LEFT JOIN dim_products USING (product_key)
+    GROUP BY ALL
+"""
+
+# Spellings that `unmapped_codes` reports, with the country that each stands for.
+FURTHER_COUNTRIES = {
+    "UK": "United Kingdom",
+    "DEUTSCHLAND": "Germany",
+    "FR": "France",
+    "NORWAY": "Norway",
+    "PORTUGAL": "Portugal",
+    "ÖSTERREICH": "Austria",
+    "日本": "Japan",
+}
 
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,15 +203,77 @@ def load_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_gold_views(spark: SparkSession, folder: str, question: str = SALES_BY_COUNTRY_AND_LINE) -> DataFrame:
     """Publish the star's views and answer an SQL question through them; `{gold}` stands for their schema."""
-    prefix = _unused_prefix()
+    prefix = unused_prefix()
     views.publish_gold_views(silver.temporary_clean_layer(spark, folder, AS_OF), prefix)
     return spark.sql(question.format(gold=f"{prefix}gold"))
 
 
+def query_stored_star(spark: SparkSession, folder: str, question: str = SALES_BY_SUBCATEGORY) -> DataFrame:
+    """Store the star, then answer an SQL question from it in a new session that knows only where it is."""
+    warehouse = silver.temporary_clean_layer(spark, folder, AS_OF)
+    gold.load_gold(warehouse)
+    return views.query_stored_star(spark, warehouse.location, question)
+
+
+def consolidate_branch(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Store one star for head office's feeds and the branch's export; returns sales by source, year and market."""
+    warehouse = Warehouse.temporary(spark)
+    branch = Source(restore_export(spark, folder), "csv", categories_from="head_office")
+    consolidate(warehouse, {"head_office": Source(folder), "branch": branch}, as_of, bronze.ANYTHING)
+    return views.query_stored_star(spark, warehouse.location, SALES_BY_SOURCE_AND_MARKET)
+
+
+def remap_countries(spark: SparkSession, folder: str, countries: Mapping[str, str] = FURTHER_COUNTRIES) -> DataFrame:
+    """Each country's customers and sales before and after the locations are reloaded with further spellings."""
+    warehouse = silver.temporary_clean_layer(spark, folder, AS_OF)
+
+    def figures(when: str) -> list[DataFrame]:
+        layers = StoredLayers(warehouse)
+        people = layers.customers_with("country")
+        bought = totals_by_customer(layers.sales, layers.product_copies)
+        amounts = lookup_customer_key(bought.withColumnRenamed("customer_id", "sls_cust_id"), people)
+        return [
+            people.groupBy("country").agg(F.count_distinct("customer_id").alias(f"customers_{when}")),
+            amounts.select("country", F.col("sales_amount").alias(f"sales_{when}")),
+        ]
+
+    before = figures("before")
+    silver.load_silver(warehouse, AS_OF, [schemas.LOCATIONS], CleaningRules(countries=countries))
+    names = ["customers_before", "customers_after", "sales_before", "sales_after"]
+    return union_all([*before, *figures("after")]).groupBy("country").agg(*(total(name).alias(name) for name in names))
+
+
+def halt_on_impossible_dates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Load the clean layer twice with strict dates: from all raw lines, then without those that stopped it."""
+    warehouse, held = Warehouse.temporary(spark), []
+    bronze.attach_feeds(warehouse, folder)
+    for attempt in (1, 2):
+        try:
+            silver.load_silver(warehouse, as_of, rules=CleaningRules(strict_dates=True))
+        except InputRefused:
+            silver.drop_impossible_lines(warehouse)
+        log = load_log(warehouse).where(F.col("batch_id") == warehouse.marker(silver.JOB)["batch_id"])
+        sizes = _table_sizes(warehouse, [tables.silver(feed) for feed in schemas.CLEAN])
+        held.append(log.join(sizes, ["layer", "table_name"], "left").withColumn("attempt", F.lit(attempt)))
+    counts = [F.zeroifnull("rows_rejected").alias("impossible_lines"), F.zeroifnull("row_count").alias("rows_in_table")]
+    return union_all(held).select("attempt", "step", "table_name", "status", *counts)
+
+
+def erase_inactive_customers(spark: SparkSession, folder: str, cutoff: date = ERASURE_CUTOFF) -> DataFrame:
+    """Store all three layers, erase the customers who were last active before the cutoff, and return the receipt."""
+    warehouse = Warehouse.temporary(spark)
+    bronze.copy_feeds(warehouse, folder)
+    silver.load_silver(warehouse, AS_OF)
+    gold.load_gold(warehouse)
+    erasure.erase_inactive_customers(Warehouse(spark, warehouse.location), cutoff)
+    warehouse.reload()
+    return warehouse.read(tables.ERASURE_RECEIPTS)
+
+
 def warehouse_full_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Take the archived CSV export through all layers and checks; returns the resulting flat sales table."""
     warehouse, source = Warehouse.temporary(spark), restore_export(spark, folder)
-    layers = refresh.refresh_warehouse(warehouse, source, as_of, bronze.ANYTHING, catalog_prefix=_unused_prefix())
+    layers = refresh.refresh_warehouse(warehouse, source, as_of, bronze.ANYTHING, catalog_prefix=unused_prefix())
     return layers.flat_sales
 
 
@@ -197,7 +287,7 @@ def warehouse_refresh_restart(spark: SparkSession, folder: str, as_of: date = AS
 
     second = Warehouse(spark, first.location)
     refresh.refresh_warehouse(
-        second, source, as_of, bronze.ANYTHING, store_star=True, resume=True, catalog_prefix=_unused_prefix()
+        second, source, as_of, bronze.ANYTHING, store_star=True, resume=True, catalog_prefix=unused_prefix()
     )
     loads = load_log(second).where(F.col("status") == "loaded").withColumnRenamed("attempt", "written_in_run")
     sized = loads.join(_table_sizes(second, [step.table for step in steps]), ["layer", "table_name"], "left")
@@ -231,7 +321,3 @@ def _table_sizes(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
         layer, table_name = name.split(".")
         labelled.append(warehouse.read(name).select(F.lit(layer).alias("layer"), F.lit(table_name).alias("table_name")))
     return union_all(labelled).groupBy("layer", "table_name").agg(F.count("*").alias("row_count"))
-
-
-def _unused_prefix() -> str:
-    return f"trial_{uuid.uuid4().hex[:8]}_"

@@ -7,9 +7,9 @@ from starmill.loads.gold import gold_steps
 from starmill.loads.silver import silver_steps
 from starmill.loads.steps import Step, run_steps
 from starmill.loads.upkeep import initialize_warehouse
-from starmill.plans.layers import Layers, StoredLayers, has_stored_star, open_layers
-from starmill.plans.silver import PriceRule
-from starmill.plans.views import publish_gold_views
+from starmill.plans.layers import Layers, PublishedStar, StoredLayers, has_stored_star, open_layers
+from starmill.plans.silver import STANDARD_RULES, CleaningRules
+from starmill.plans.views import STORED_SCHEMA, VIEW_SCHEMA, publish_gold_views
 from starmill.quality.suite import GOLD_CHECKS, SILVER_CHECKS, run_checks
 from starmill.sources.warehouse import Warehouse
 
@@ -21,22 +21,23 @@ def refresh_warehouse(
     source: str,
     as_of: date,
     tolerance: Tolerance = USUAL,
-    price_rule: PriceRule = "literal",
+    rules: CleaningRules = STANDARD_RULES,
     store_star: bool = False,
     resume: bool = False,
     catalog_prefix: str = "",
 ) -> Layers:
     """Load the raw and clean layers, publish the star's views and run all quality checks.
 
-    The star is also stored as tables on request, or if it was stored before. Findings of the checks are
-    recorded and stop nothing. `resume` finishes an interrupted refresh without redoing its finished tables.
+    The star is also stored as tables on request, or if it was stored before. The checks read it by its
+    published names: the tables if there are any, else the views. Their findings are recorded and stop nothing.
+    `resume` finishes an interrupted refresh without redoing its finished tables.
     """
     store_star = store_star or has_stored_star(warehouse)
-    run_steps(warehouse, JOB, prepare_refresh(warehouse, source, as_of, tolerance, price_rule, store_star), resume)
+    run_steps(warehouse, JOB, prepare_refresh(warehouse, source, as_of, tolerance, rules, store_star), resume)
     publish_gold_views(warehouse, catalog_prefix)
-    layers = open_layers(warehouse.spark, warehouse.location, as_of)
-    run_checks(warehouse, layers, [*SILVER_CHECKS, *GOLD_CHECKS])
-    return layers
+    published = PublishedStar(warehouse, catalog_prefix + (STORED_SCHEMA if store_star else VIEW_SCHEMA), as_of)
+    run_checks(warehouse, published, [*GOLD_CHECKS, *SILVER_CHECKS])
+    return open_layers(warehouse.spark, warehouse.location, as_of)
 
 
 def prepare_refresh(
@@ -44,13 +45,13 @@ def prepare_refresh(
     source: str,
     as_of: date,
     tolerance: Tolerance = USUAL,
-    price_rule: PriceRule = "literal",
+    rules: CleaningRules = STANDARD_RULES,
     store_star: bool = False,
 ) -> list[Step]:
     """Create the tables that are missing and return the steps of a refresh."""
     initialize_warehouse(warehouse)
     return [
         *bronze_steps(warehouse, source, tolerance),
-        *silver_steps(warehouse, as_of, price_rule=price_rule),
+        *silver_steps(warehouse, as_of, rules=rules),
         *(gold_steps(warehouse, StoredLayers(warehouse, as_of)) if store_star else []),
     ]

@@ -4,51 +4,38 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schemas, tables
-from starmill.functions.text import match_key
 from starmill.loads.bronze import attach_feeds
-from starmill.loads.steps import Staged, Step, run_steps
+from starmill.loads.steps import InputRefused, Staged, Step, run_steps
 from starmill.operators.conform import conform_schema, stamp_load_time
-from starmill.operators.rows import gather_by
-from starmill.plans.silver import PriceRule, clean_feed
+from starmill.plans.silver import STANDARD_RULES, CleaningRules, PriceRule, clean_feed, has_impossible_date
 from starmill.sources.warehouse import Warehouse
 
+JOB = "load_silver"
 _PRICE_RULE_MARKER = "price_rule"
-_CUSTOMER_PARTITIONS = 64
-_NEIGHBOURING_ID_BITS = 20
-_PRODUCT_PARTITIONS = 8
 
 
 def load_silver(
     warehouse: Warehouse,
     as_of: date,
     feeds: Collection[str] = tuple(schemas.CLEAN),
-    price_rule: PriceRule = "literal",
-    partitioned: bool = False,
+    rules: CleaningRules = STANDARD_RULES,
     resume: bool = False,
 ) -> None:
-    """Replace the clean tables from the raw layer, creating the layer if it is missing.
-
-    `partitioned` lays the CRM tables out for merges right away; otherwise the first merge does.
-    """
+    """Replace the clean tables from the raw layer, creating the layer if it is missing."""
     create_silver_layer(warehouse)
-    run_steps(warehouse, "load_silver", silver_steps(warehouse, as_of, feeds, price_rule, partitioned), resume)
+    run_steps(warehouse, JOB, silver_steps(warehouse, as_of, feeds, rules), resume)
 
 
 def temporary_clean_layer(
-    spark: SparkSession,
-    folder: str,
-    as_of: date,
-    feeds: Collection[str] = tuple(schemas.CLEAN),
-    partitioned: bool = False,
+    spark: SparkSession, folder: str, as_of: date, feeds: Collection[str] = tuple(schemas.CLEAN)
 ) -> Warehouse:
     """A warehouse in scratch space with the Parquet feeds in `folder` as its raw layer, and `feeds` cleaned."""
     warehouse = Warehouse.temporary(spark)
     attach_feeds(warehouse, folder)
-    load_silver(warehouse, as_of, feeds, partitioned=partitioned)
+    load_silver(warehouse, as_of, feeds)
     return warehouse
 
 
@@ -64,30 +51,33 @@ def silver_steps(
     warehouse: Warehouse,
     as_of: date,
     feeds: Collection[str] = tuple(schemas.CLEAN),
-    price_rule: PriceRule = "literal",
-    partitioned: bool = False,
+    rules: CleaningRules = STANDARD_RULES,
 ) -> list[Step]:
     """One step per feed."""
 
     def stage(feed: str) -> Staged:
         raw = tables.bronze(feed)
-        rows = as_stored(feed, clean_feed(feed, warehouse.read(raw), as_of, price_rule))
-        partition = partition_of(feed) if partitioned else None
-        # Cleaning scatters customers and products by key. Order lines stay as they came, mostly in order of time.
-        if partition is not None and feed != schemas.SALES:
-            rows = gather_by(rows, partition)
-        version = warehouse.stage(tables.silver(feed), rows, partition)
+        if feed == schemas.SALES and rules.strict_dates:
+            _refuse_impossible_lines(warehouse)
+        rows = as_stored(feed, clean_feed(feed, warehouse.read(raw), as_of, rules))
+        version = warehouse.stage(tables.silver(feed), rows)
         # A full load starts afresh, so whatever merges kept in step with the old rows goes with them.
         changes, markers = {tables.silver(feed): version, tables.ledger(feed): None}, {}
         if feed in schemas.DELIVERY_TABLES:
             changes[tables.WAITING_LINES] = None
         if feed == schemas.SALES:
-            changes[tables.MONTHLY_TOTALS], markers[_PRICE_RULE_MARKER] = None, price_rule
+            changes[tables.MONTHLY_TOTALS], markers[_PRICE_RULE_MARKER] = None, rules.price_rule
         return Staged(changes, version.row_count, warehouse.count(raw), markers=markers)
 
     return [Step("silver", feed, partial(stage, feed)) for feed in feeds]
 
 
+def drop_impossible_lines(warehouse: Warehouse) -> None:
+    """Take the lines that stop a strict load out of the raw sales. That load's quarantine still has them."""
+    raw = tables.bronze(schemas.SALES)
+    warehouse.full_refresh(raw, warehouse.read(raw).where(~has_impossible_date()))
+
+
 def loaded_price_rule(warehouse: Warehouse) -> PriceRule:
     """The price rule of the last full load of the sales, which merged lines must follow too."""
     return warehouse.marker(_PRICE_RULE_MARKER) or "literal"
@@ -98,21 +88,9 @@ def as_stored(feed: str, clean_rows: DataFrame) -> DataFrame:
     return stamp_load_time(conform_schema(clean_rows, schemas.CLEAN[feed]))
 
 
-def partition_of(feed: str) -> Column | None:
-    """The partition of a clean CRM row. A merge rewrites only partitions in which it replaces rows.
-
-    Deliveries mostly concern recent orders and recent ids, so sales go by quarter and customers by runs
-    of neighbouring ids.
-    """
-    if feed == schemas.SALES:
-        return F.coalesce(F.year("sls_order_dt") * 10 + F.quarter("sls_order_dt"), F.lit(0))
-    if feed == schemas.CUSTOMERS:
-        return F.pmod(F.shiftright("cst_id", _NEIGHBOURING_ID_BITS), _CUSTOMER_PARTITIONS)
-    if feed == schemas.PRODUCTS:
-        return F.pmod(F.crc32(product_family("prd_key")), _PRODUCT_PARTITIONS)
-    return None
-
-
-def product_family(product_number: Column | str) -> Column:
-    """A non-null key that all versions of a product share, whatever category they are filed under."""
-    return F.coalesce(match_key(product_number), F.lit(""))
+def _refuse_impossible_lines(warehouse: Warehouse) -> None:
+    raw = tables.bronze(schemas.SALES)
+    found = warehouse.stage(tables.IMPOSSIBLE_LINES, warehouse.read(raw).where(has_impossible_date()))
+    if found.row_count:
+        evidence = Staged({tables.IMPOSSIBLE_LINES: found}, 0, warehouse.count(raw), found.row_count)
+        raise InputRefused(f"{found.row_count} lines have impossible dates; see {tables.IMPOSSIBLE_LINES}", evidence)

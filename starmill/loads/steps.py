@@ -44,7 +44,7 @@ class Staged:
     rows_loaded: int = 0
     rows_read: int | None = None
     rows_rejected: int | None = None
-    markers: Mapping[str, str] = field(default_factory=dict)
+    markers: Mapping[str, object] = field(default_factory=dict)
 
 
 _NOTHING = Staged()

@@ -1,11 +1,10 @@
 """Set a warehouse up, and keep its tables from fragmenting."""
 
-from collections import defaultdict
-
 from starmill import schemas, tables
 from starmill.loads.bronze import create_bronze_layer
 from starmill.loads.silver import create_silver_layer
-from starmill.sources.warehouse import Version, Warehouse
+from starmill.sources.changes import stage_compacted
+from starmill.sources.warehouse import Warehouse
 
 
 def initialize_warehouse(warehouse: Warehouse, recreate: bool = False) -> None:
@@ -24,19 +23,5 @@ def initialize_warehouse(warehouse: Warehouse, recreate: bool = False) -> None:
 
 
 def compact_table(warehouse: Warehouse, table: str) -> None:
-    """Rewrite as evenly sized files each partition that appends have spread over several folders.
-
-    Streams and merges add a folder per batch, which over time slows down both readers and commits.
-    """
-    stored = warehouse.version_of(table)
-    folders_by_partition = defaultdict(list)
-    for folder, partition in stored.folders.items():
-        folders_by_partition[partition].append(folder)
-
-    compacted = {}
-    for partition, folders in folders_by_partition.items():
-        if len(folders) > 1:
-            rows = warehouse.read(Version(stored.schema, dict.fromkeys(folders)))
-            folders = warehouse.stage(table, rows.hint("rebalance")).folders
-        compacted |= dict.fromkeys(folders, partition)
-    warehouse.commit({table: Version(stored.schema, compacted, stored.row_count)})
+    """Rewrite a table as evenly sized files without replaced rows, which makes it as quick to read as it can be."""
+    warehouse.commit({table: stage_compacted(warehouse, table, warehouse.version_of(table))})

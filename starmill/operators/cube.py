@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
@@ -15,29 +15,15 @@ def cube_with_distinct(
 
     `rolled_up` has a bit for each axis that is left out, the last axis lowest, as Spark's `grouping_id` does.
 
-    A value counts once per group, at the first of its cells in that group. So each cell notes the axes in which
-    the value's earlier cells differ from it, and is first wherever none differs in left-out axes alone.
-    Only the totals of cells with equal notes are then copied to all subsets. A value has at most as many
-    cells as the cube, which bounds the window.
+    Rows are first summed by value and cell, which leaves a hot value no more rows than the cube has cells. With
+    all cells of a value in one task, they are copied to every subset and merged there again without a shuffle.
     """
-    bits = {axis: 2**position for position, axis in enumerate(reversed(axes))}
     resummed = [total(name).alias(name) for name in sums]
-
-    def differing_axes(cell: Column) -> Column:
-        return sum((F.when(cell[axis].eqNullSafe(F.col(axis)), 0).otherwise(bits[axis]) for axis in axes), F.lit(0))
-
-    earlier = Window.partitionBy(distinct).orderBy(*axes).rowsBetween(Window.unboundedPreceding, -1)
-    noted = (
-        rows.groupBy(distinct, *axes)
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .withColumn("_earlier", F.collect_list(F.struct(*axes)).over(earlier))
-        .groupBy(*axes, F.sort_array(F.array_distinct(F.transform("_earlier", differing_axes))).alias("_differences"))
-        .agg(*resummed, F.count(distinct).alias("_values"))
-    )
-
-    rolled_up = F.col("rolled_up")
-    subsets = noted.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(axes))))))
-    is_first = ~F.exists("_differences", lambda difference: difference.bitwiseOR(rolled_up) == rolled_up)
-    kept_axes = [F.when(rolled_up.bitwiseAND(bits[axis]) == 0, F.col(axis)).alias(axis) for axis in axes]
-    groups = subsets.groupBy("rolled_up", *kept_axes)
-    return groups.agg(*resummed, total(F.when(is_first, F.col("_values"))).alias(count_name))
+    cells = rows.groupBy(distinct, *axes).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    subsets = cells.repartition(distinct).withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(axes))))))
+    kept_axes = [
+        F.when(F.getbit("rolled_up", F.lit(len(axes) - 1 - place)) == 0, F.col(axis)).alias(axis)
+        for place, axis in enumerate(axes)
+    ]
+    once_per_group = subsets.groupBy(distinct, "rolled_up", *kept_axes).agg(*resummed)
+    return once_per_group.groupBy("rolled_up", *axes).agg(*resummed, F.count(distinct).alias(count_name))

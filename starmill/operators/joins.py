@@ -4,16 +4,21 @@ None has a broadcast hint, because the tables that are looked up grow with the d
 its size is within `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles both sides.
 """
 
+import re
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.session import shuffle_partitions
+from starmill.sources.files import Files
 
-# Keys with this many rows are salted, the commonest first. Any others are joined as usual.
+# Keys with this many rows are salted, the commonest first. With so many salted for each shuffle partition, any
+# other key has less than half of a partition's usual rows.
 HOT_KEY_ROWS = 5_000
-_MAX_SALTED_KEYS = 500
+_SALTED_KEYS_PER_PARTITION = 2
 _PROBED_SHARE = 0.02
 
 _NO_PARTITION_LIMIT = 2**31 - 1
@@ -24,6 +29,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Column | str | Sequence[str],
     return rows.join(forget_partitioning(table), on, how)
 
 
+def with_keys(rows: DataFrame, key: Column | str, keys: DataFrame, among: bool = True) -> DataFrame:
+    """The rows whose `key`, a column or SQL, is (or is not) `among` a single column of keys. Null equals null."""
+    key = F.expr(key) if isinstance(key, str) else key
+    return lookup(rows, keys.toDF("_wanted"), key.eqNullSafe(F.col("_wanted")), "left_semi" if among else "left_anti")
+
+
 def lookup_all(rows: DataFrame, table: DataFrame, row_key: Column, table_key: Column) -> DataFrame:
     """A left `lookup` of every match in a table whose own keys may be hot, too.
 
@@ -68,13 +79,17 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its broadcast limit. PySpark shows neither, so the JVM is asked."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the table is read from files that together are within Spark's broadcast limit."""
+    spark, paths = table.sparkSession, [unquote(path) for path in table.inputFiles()]
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    limit = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return bool(paths) and all(size <= limit for size in accumulate(Files(spark, path).size(path) for path in paths))
 
 
 def _hot_keys(table: DataFrame, key: Column) -> list:
     """The keys that look hot in a probe of the table. They decide how the join is spread, never what it returns."""
     probe = table.select(key.alias("key")).where(F.isnotnull("key")).sample(_PROBED_SHARE, seed=0)
     counts = probe.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * _PROBED_SHARE)
-    return [row.key for row in counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
+    most = _SALTED_KEYS_PER_PARTITION * shuffle_partitions(table.sparkSession)
+    return [row.key for row in counts.orderBy(F.desc("count")).take(most)]

@@ -62,11 +62,6 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str, run_l
     return spread.select(*rows.columns, F.explode(run).alias(name))
 
 
-def gather_by(rows: DataFrame, partition: Column) -> DataFrame:
-    """Bring each partition's rows together in evenly sized tasks, lest every task write a small file to each."""
-    return rows.withColumn("_partition", partition).hint("rebalance", "_partition").drop("_partition")
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

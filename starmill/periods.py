@@ -5,7 +5,12 @@ from datetime import date
 AS_OF = date(2025, 1, 1)
 FIRST_REPORT_DAY = date(2021, 1, 1)
 LAST_REPORT_DAY = date(2024, 12, 31)
+LAST_DELIVERY_NIGHT = date(2025, 3, 2)
 
 # Models learn from lines before the cutoff and are tested on the months that follow it.
 TRAINING_CUTOFF = date(2024, 7, 1)
 HORIZON_MONTHS = 6
+
+# The night whose deliveries are taken back, and the day before which a customer's last activity gets them erased.
+WITHDRAWN_NIGHT = date(2025, 2, 19)
+ERASURE_CUTOFF = date(2022, 1, 1)

@@ -14,7 +14,7 @@ from starmill.functions.codes import UNKNOWN, known, prefer_source
 from starmill.functions.text import match_key
 from starmill.operators.joins import lookup, lookup_all
 from starmill.operators.numbering import assign_surrogate_keys
-from starmill.operators.rows import project_rename
+from starmill.operators.rows import any_null, project_rename
 from starmill.operators.versions import current_versions
 
 # Each business name with the clean column it shows.
@@ -142,12 +142,29 @@ def flat_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return named.select(*(name for name in FLAT_COLUMNS if name in named.columns))
 
 
+def times_copies(totals: DataFrame, counted: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Totals of clean lines as the fact would show them, where a key's `copies` in a dimension multiply its lines.
+
+    `counted` has a business key, which `totals` has too, and its `copies`. They are null where it lacks the key.
+    """
+    joined = lookup(totals.drop("copies"), counted, counted.columns[0])
+    return joined.withColumns({name: F.col(name) * F.coalesce("copies", F.lit(1)) for name in measures})
+
+
 def star_join(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """An existing fact with all columns of both dimensions, joined by surrogate key."""
     joined = lookup(lookup(fact, customers, "customer_key"), products, "product_key")
     return joined.select(*dict.fromkeys([*fact.columns, *customers.columns, *products.columns]))
 
 
+def mark_orphans(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The `star_join`, with whether each row `is_orphan`: one of its keys is null or not in its dimension."""
+    joined = star_join(
+        fact, customers.withColumn("has_customer", F.lit(True)), products.withColumn("has_product", F.lit(True))
+    )
+    return joined.withColumn("is_orphan", any_null(["has_customer", "has_product"])).drop("has_customer", "has_product")
+
+
 def _merge_customer_sources(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     merged = enrich_location(enrich_demographics(customers, demographics), locations)
     return merged.withColumn("gender", prefer_source("cst_gndr", "gen"))

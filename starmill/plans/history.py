@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.text import match_key
-from starmill.operators.rows import drop_null_keys, project_rename
+from starmill.operators.rows import drop_null_keys, project_rename, union_all
 from starmill.operators.versions import latest_per_key
 from starmill.plans.silver import SALES_DATES, tidy_customers
+from starmill.schemas import DELIVERED_AT, TIMESTAMP
 
 # The customer attributes whose changes are tracked, each with its clean column.
 TRACKED_COLUMNS = {
@@ -35,14 +36,16 @@ def dim_dates(sales: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer_history(raw: DataFrame) -> DataFrame:
-    """One row for each state that a customer has been in, from the raw records that cleaning supersedes.
+def dim_customer_history(raw: DataFrame, *deliveries: DataFrame) -> DataFrame:
+    """One row for each state that a customer has been in, from the raw and the delivered records.
 
     A record that changes nothing starts no new version. `valid_from` is null for an undated record, and
-    `valid_to` for the last version, which agrees with the clean customer. One record per day counts, so the
-    calendar bounds each customer's window.
+    `valid_to` for the last version, which agrees with the clean customer once the deliveries are merged. Of one
+    day's records the latest delivered counts, so the calendar bounds each customer's window.
     """
-    daily = tidy_customers(latest_per_key(drop_null_keys(raw, ["cst_id"]), ["cst_id", "cst_create_date"], []))
+    records = union_all([raw.withColumn(DELIVERED_AT, F.lit(None).cast(TIMESTAMP)), *deliveries])
+    daily = latest_per_key(drop_null_keys(records, ["cst_id"]), ["cst_id", "cst_create_date"], [DELIVERED_AT])
+    daily = tidy_customers(daily)
     history, state = Window.partitionBy("cst_id").orderBy("cst_create_date"), F.struct(*TRACKED_COLUMNS.values())
     changes = daily.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(history))).where("changed")
     return project_rename(

@@ -1,11 +1,11 @@
 """The three layers as DataFrames, whether they are stored in a warehouse or computed from feeds."""
 
 import threading
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 from functools import partial, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import schemas, tables
@@ -15,9 +15,9 @@ from starmill.operators.rows import any_null, drop_null_keys, duplicate_keys, ex
 from starmill.periods import AS_OF
 from starmill.plans import gold, silver
 from starmill.session import run_concurrently
-from starmill.sources.feeds import read_feed
+from starmill.sources.feeds import find_deliveries, read_feed
 from starmill.sources.scratch import materialize
-from starmill.sources.warehouse import Warehouse
+from starmill.sources.warehouse import Version, Warehouse
 
 
 def _computed_once(compute: Callable) -> property:
@@ -51,6 +51,10 @@ class Layers:
         """The clean table of a feed."""
         return silver.clean_feed(feed, self.raw(feed), self.as_of)
 
+    def deliveries(self, feed: str) -> list[DataFrame]:
+        """The later deliveries of a CRM feed, if there are any: those in a feed folder, or those that were merged."""
+        return []
+
     @_computed_once
     def customers(self) -> DataFrame:
         """The newest record of each CRM customer."""
@@ -66,6 +70,11 @@ class Layers:
         """All clean product versions."""
         return self.clean(schemas.PRODUCTS)
 
+    @property
+    def costed_products(self) -> DataFrame:
+        """The clean product versions with null, not 0, where the source gave no cost."""
+        return silver.silver_products(self.raw(schemas.PRODUCTS), default_cost=None)
+
     @_computed_once
     def sales(self) -> DataFrame:
         """All clean order lines."""
@@ -99,7 +108,7 @@ class Layers:
     @_computed_once
     def dimensions(self) -> list[DataFrame]:
         """The product and the customer dimension, built side by side."""
-        return run_concurrently(self.spark, [lambda: self.dim_products, lambda: self.dim_customers])
+        return self.together("dim_products", "dim_customers")
 
     @_computed_once
     def fact_sales(self) -> DataFrame:
@@ -112,23 +121,46 @@ class Layers:
         return gold.flat_sales(self.sales, *self.dimensions)
 
     @property
-    def unverified_facts(self) -> DataFrame:
-        """The fact rows that may lack a dimension row. A key that was only just looked up cannot dangle."""
-        return self.fact_sales.where(any_null(["product_key", "customer_key"]))
+    def checked_sales(self) -> DataFrame:
+        """`flat_sales` with whether each row `is_orphan`. A key that was only just looked up cannot dangle."""
+        return self.flat_sales.withColumn("is_orphan", any_null(["product_key", "customer_key"]))
+
+    @_computed_once
+    def product_copies(self) -> DataFrame:
+        """Each `product_number`, as it is matched, that has several dimension rows, with their number of `copies`."""
+        numbers = self.described_products.select(match_key("product_number").alias("product_number"))
+        return materialize(duplicate_keys(numbers, numbers.columns).withColumnRenamed("duplicate_count", "copies"))
+
+    @_computed_once
+    def customer_copies(self) -> DataFrame:
+        """Every `customer_id` with its number of dimension rows, its `copies`."""
+        return materialize(self.described_customers.groupBy("customer_id").agg(F.count("*").alias("copies")))
+
+    @property
+    def described_products(self) -> DataFrame:
+        """The product dimension's rows, for uses that need no keys."""
+        return gold.described_products(self.products, self.categories)
+
+    @property
+    def described_customers(self) -> DataFrame:
+        """The customer dimension's rows, for uses that need no keys."""
+        return gold.described_customers(self.customers, self.demographics, self.locations)
+
+    def together(self, *names: str) -> list[DataFrame]:
+        """Several of these tables by name, built side by side."""
+        return run_concurrently(self.spark, [partial(getattr, self, name) for name in names])
 
     def products_with(self, *columns: str) -> DataFrame:
         """The product dimension's rows with their number and these columns. They are numbered only if need be."""
         if "product_key" in columns:
             return self.dim_products.select(*_with_key("product_number", columns))
-        described = gold.described_products(self.products, self.categories)
-        return materialize(described.select(*_with_key("product_number", columns)))
+        return materialize(self.described_products.select(*_with_key("product_number", columns)))
 
     def customers_with(self, *columns: str) -> DataFrame:
         """The customer dimension's rows with their id and these columns. They are numbered only if need be."""
         if "customer_key" in columns:
             return self.dim_customers.select(*_with_key("customer_id", columns))
-        described = gold.described_customers(self.customers, self.demographics, self.locations)
-        return materialize(described.select(*_with_key("customer_id", columns)))
+        return materialize(self.described_customers.select(*_with_key("customer_id", columns)))
 
     def sales_with(self, *columns: str) -> DataFrame:
         """The fact's rows with their dates and measures, and at least these keys and columns of the dimensions.
@@ -140,22 +172,27 @@ class Layers:
         of_customers = _among(columns, ["customer_key", *gold.CUSTOMER_COLUMNS])
 
         def products() -> DataFrame:
-            if of_products:
-                return self.products_with(*of_products)
-            described = gold.described_products(self.products, self.categories)
-            return _repeated_keys(described.select(match_key("product_number").alias("product_number")))
+            return self.products_with(*of_products) if of_products else _repeated_keys(self.product_copies)
 
         def customers() -> DataFrame:
-            if of_customers:
-                return self.customers_with(*of_customers)
-            described = gold.described_customers(self.customers, self.demographics, self.locations)
-            return _repeated_keys(described.select("customer_id"))
+            return self.customers_with(*of_customers) if of_customers else _repeated_keys(self.customer_copies)
 
         flat = gold.flat_sales(self.sales, *run_concurrently(self.spark, [products, customers]))
         wanted = {"product_number": of_products, "customer_id": of_customers}
         return flat.drop(*(key for key, names in wanted.items() if not names))
 
 
+class FeedLayers(Layers):
+    """All layers computed from a folder of Parquet feeds."""
+
+    def __init__(self, spark: SparkSession, folder: str, as_of: date = AS_OF):
+        super().__init__(spark, partial(read_feed, spark, folder), as_of)
+        self.folder = folder
+
+    def deliveries(self, feed: str) -> list[DataFrame]:
+        return list(find_deliveries(self.spark, self.folder, [feed]).values())
+
+
 class StoredLayers(Layers):
     """Raw and clean tables read from a warehouse; the star is computed from them."""
 
@@ -166,33 +203,53 @@ class StoredLayers(Layers):
     def clean(self, feed: str) -> DataFrame:
         return self.warehouse.read(tables.silver(feed)).drop(schemas.LOAD_TIME)
 
+    def deliveries(self, feed: str) -> list[DataFrame]:
+        return [merged_deliveries(self.warehouse, feed)]
+
     @property
     def customer_ids(self) -> DataFrame:
         return self.customers.select("cst_id")
 
+    @property
+    def costed_products(self) -> DataFrame:
+        versions = silver.with_delivered_versions(self.raw(schemas.PRODUCTS), *self.deliveries(schemas.PRODUCTS))
+        return silver.silver_products(versions, default_cost=None)
+
 
 class StoredStar(StoredLayers):
     """All three layers read from a warehouse."""
 
+    def star_table(self, name: str) -> DataFrame:
+        """The fact or a dimension."""
+        return self.warehouse.read(tables.gold(name))
+
     @_computed_once
     def dim_customers(self) -> DataFrame:
-        return self.warehouse.read(tables.gold("dim_customers"))
+        return self.star_table("dim_customers")
 
     @_computed_once
     def dim_products(self) -> DataFrame:
-        return self.warehouse.read(tables.gold("dim_products"))
+        return self.star_table("dim_products")
 
     @_computed_once
     def fact_sales(self) -> DataFrame:
-        return self.warehouse.read(tables.gold("fact_sales"))
+        return self.star_table("fact_sales")
 
     @_computed_once
     def flat_sales(self) -> DataFrame:
         return gold.star_join(self.fact_sales, self.dim_customers, self.dim_products)
 
     @property
-    def unverified_facts(self) -> DataFrame:
-        return self.fact_sales
+    def checked_sales(self) -> DataFrame:
+        return gold.mark_orphans(self.fact_sales, self.dim_customers, self.dim_products)
+
+    @property
+    def described_products(self) -> DataFrame:
+        return self.dim_products
+
+    @property
+    def described_customers(self) -> DataFrame:
+        return self.dim_customers
 
     def products_with(self, *columns: str) -> DataFrame:
         return self.dim_products.select(*_with_key("product_number", columns))
@@ -209,19 +266,59 @@ class StoredStar(StoredLayers):
         return lines
 
 
+class PublishedStar(StoredStar):
+    """The star as SQL finds it in a catalog schema, be it views or tables."""
+
+    def __init__(self, warehouse: Warehouse, schema: str, as_of: date = AS_OF):
+        super().__init__(warehouse, as_of)
+        self.schema = schema
+
+    def star_table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.schema}.{name}")
+
+
 def has_stored_star(warehouse: Warehouse) -> bool:
     """Whether the warehouse keeps its star as tables."""
     return tables.gold("fact_sales") in warehouse.tables
 
 
+def has_current_star(warehouse: Warehouse) -> bool:
+    """Whether there is a stored star, and no clean table has changed since it was built."""
+    return all(is_current(warehouse, tables.gold(name)) for name in tables.STAR)
+
+
+def is_current(warehouse: Warehouse, table: str) -> bool:
+    """Whether a table exists and was built from the clean tables as they are now."""
+    return table in warehouse.tables and warehouse.marker(tables.source_of(table)) == clean_revisions(warehouse.tables)
+
+
+def clean_revisions(stored: Mapping[str, Version]) -> dict[str, str]:
+    """The revision of each clean table among these, to be kept as the `source_of` what is built from them."""
+    return {name: version.revision for name, version in stored.items() if name in map(tables.silver, schemas.CLEAN)}
+
+
+def merged_deliveries(warehouse: Warehouse, feed: str) -> DataFrame:
+    """All delivered rows that count towards a clean CRM table, superseded ones too."""
+    return warehouse.read_or_empty(tables.ledger(feed), schemas.DELIVERED[feed]).where(~was_withdrawn(warehouse))
+
+
+def was_withdrawn(warehouse: Warehouse) -> Column:
+    """Whether a row was delivered on a night that has been taken back."""
+    nights = map(date.fromisoformat, warehouse.marker(tables.WITHDRAWN_NIGHTS) or [])
+    return F.to_date(schemas.DELIVERED_AT).isin(list(nights))
+
+
 def open_layers(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Layers:
-    """The layers of the warehouse at `folder`, or if there is none, of the Parquet feeds in it."""
+    """The layers of the warehouse at `folder`, or if there is none, of the Parquet feeds in it.
+
+    A stored star that is older than the clean tables is passed over, so that no report mixes the two.
+    """
     warehouse = Warehouse(spark, folder)
-    if has_stored_star(warehouse):
+    if has_current_star(warehouse):
         return StoredStar(warehouse, as_of)
     if warehouse.tables:
         return StoredLayers(warehouse, as_of)
-    return Layers(spark, partial(read_feed, spark, folder), as_of)
+    return FeedLayers(spark, folder, as_of)
 
 
 def _among(columns: Iterable[str], offered: Collection[str]) -> list[str]:
@@ -232,7 +329,7 @@ def _with_key(key: str, columns: Iterable[str]) -> list[str]:
     return list(dict.fromkeys([key, *columns]))
 
 
-def _repeated_keys(keys: DataFrame) -> DataFrame:
-    """Of a single column of keys, all copies of those that occur more than once."""
-    copies = explode_range(duplicate_keys(keys, keys.columns), F.lit(1), F.col("duplicate_count"), "copy")
-    return materialize(copies.select(*keys.columns))
+def _repeated_keys(counted: DataFrame) -> DataFrame:
+    """Of keys with their number of `copies`, all copies of those that have several."""
+    copies = explode_range(counted.where(F.col("copies") > 1), F.lit(1), F.col("copies"), "copy")
+    return materialize(copies.drop("copies", "copy"))

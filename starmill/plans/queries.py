@@ -25,7 +25,8 @@ def dim_customers_single(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each state that a customer has been in, with the days on which it was valid."""
-    return history.dim_customer_history(open_layers(spark, folder).raw(schemas.CUSTOMERS))
+    layers = open_layers(spark, folder)
+    return history.dim_customer_history(layers.raw(schemas.CUSTOMERS), *layers.deliveries(schemas.CUSTOMERS))
 
 
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:

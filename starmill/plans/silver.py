@@ -1,5 +1,7 @@
 """The clean layer: one model per feed, each a function of its raw table."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Literal
 
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill import schemas
 from starmill.functions import amounts, codes, dates, identifiers, text
+from starmill.operators.joins import lookup
 from starmill.operators.rows import drop_null_keys
 from starmill.operators.versions import close_validity_intervals, latest_per_key
 
@@ -16,14 +19,30 @@ PriceRule = Literal["literal", "derive"]
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
-def clean_feed(feed: str, raw: DataFrame, as_of: date, price_rule: PriceRule = "literal") -> DataFrame:
+@dataclass(frozen=True)
+class CleaningRules:
+    """What a caller can choose about a clean load.
+
+    `countries` adds spellings, in any letter case, with the name that each stands for. With `strict_dates`, a sales
+    date of eight digits that names no real day fails the load, and is not just cleared.
+    """
+
+    price_rule: PriceRule = "literal"
+    countries: Mapping[str, str] = field(default_factory=dict)
+    strict_dates: bool = False
+
+
+STANDARD_RULES = CleaningRules()
+
+
+def clean_feed(feed: str, raw: DataFrame, as_of: date, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The clean table of any of the six feeds."""
     models = {
         schemas.CUSTOMERS: silver_customers,
         schemas.PRODUCTS: silver_products,
-        schemas.SALES: lambda rows: silver_sales(rows, price_rule),
+        schemas.SALES: lambda rows: silver_sales(rows, rules.price_rule),
         schemas.DEMOGRAPHICS: lambda rows: silver_demographics(rows, as_of),
-        schemas.LOCATIONS: silver_locations,
+        schemas.LOCATIONS: lambda rows: silver_locations(rows, rules.countries),
         schemas.CATEGORIES: silver_categories,
     }
     return models[feed](raw)
@@ -51,7 +70,7 @@ def tidy_customers(records: DataFrame) -> DataFrame:
     )
 
 
-def silver_products(raw: DataFrame) -> DataFrame:
+def silver_products(raw: DataFrame, default_cost: int | None = 0) -> DataFrame:
     """Every product version with its key split, a default cost, a readable line and rebuilt dates."""
     category_id, product_number = identifiers.split_product_key("prd_key")
     return rebuild_end_dates(raw, "rebuilt_end").select(
@@ -59,13 +78,19 @@ def silver_products(raw: DataFrame) -> DataFrame:
         category_id.alias("cat_id"),
         product_number.alias("prd_key"),
         "prd_nm",
-        amounts.default_nulls("prd_cost").alias("prd_cost"),
+        amounts.default_nulls("prd_cost", default_cost).alias("prd_cost"),
         codes.decode_product_line("prd_line").alias("prd_line"),
         dates.timestamp_to_date(F.col("prd_start_dt")).alias("prd_start_dt"),
         F.col("rebuilt_end").alias("prd_end_dt"),
     )
 
 
+def with_delivered_versions(raw: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Raw product versions in which the latest delivery of an id stands in for all rows with that id."""
+    latest = latest_per_key(drop_null_keys(delivered, ["prd_id"]), ["prd_id"], [schemas.DELIVERED_AT])
+    return lookup(raw, delivered.select("prd_id"), "prd_id", "left_anti").unionByName(latest.drop(schemas.DELIVERED_AT))
+
+
 def rebuild_end_dates(raw: DataFrame, name: str) -> DataFrame:
     """Add each raw version's true last day, since the source's own end often precedes the start.
 
@@ -100,6 +125,11 @@ def sales_repairs(price_rule: PriceRule = "literal") -> dict[str, Column]:
     }
 
 
+def has_impossible_date() -> Column:
+    """Whether a raw order line has a date of eight digits that names no real day."""
+    return F.lit(True).isin(*map(dates.is_impossible_date, SALES_DATES))
+
+
 def silver_demographics(raw: DataFrame, as_of: date) -> DataFrame:
     """ERP demographics under the CRM's customer numbers, without future birth dates, with standard genders."""
     return raw.select(
@@ -109,10 +139,11 @@ def silver_demographics(raw: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def silver_locations(raw: DataFrame) -> DataFrame:
-    """ERP locations under the CRM's customer numbers, with standard country names."""
+def silver_locations(raw: DataFrame, countries: Mapping[str, str] | None = None) -> DataFrame:
+    """ERP locations under the CRM's customer numbers, with standard names for the usual and further `countries`."""
+    spellings = codes.COUNTRIES | {spelling.upper(): name for spelling, name in (countries or {}).items()}
     return raw.select(
-        identifiers.strip_key_separator("cid").alias("cid"), codes.normalize_country("cntry").alias("cntry")
+        identifiers.strip_key_separator("cid").alias("cid"), codes.normalize_country("cntry", spellings).alias("cntry")
     )
 
 

@@ -2,7 +2,6 @@
 WITH daily AS (
     SELECT *, [cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr] AS state
     FROM tidied_customer_records
-    WHERE delivered_at IS NULL
     QUALIFY staleness = min(staleness) OVER (PARTITION BY cst_id, cst_create_date)
 ),
 changes AS (

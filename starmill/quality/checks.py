@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import has_stray_spaces, match_key
 from starmill.operators.rows import distinct_values, drop_null_keys, duplicate_keys, sort_rows, stack_columns, union_all
-from starmill.plans.gold import star_join
 
 # The limits of plausible values, both ends included.
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
@@ -95,9 +94,6 @@ def check_dimension_keys(customers: DataFrame, products: DataFrame) -> DataFrame
     return duplicate_keys(drop_null_keys(keys, ["key_value"]), ["column_name", "key_value"])
 
 
-def check_fact_orphans(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def check_fact_orphans(checked_sales: DataFrame) -> DataFrame:
     """Fact rows whose keys miss a dimension, with the columns of whichever dimension they do find."""
-    joined = star_join(
-        fact, customers.withColumn("has_customer", F.lit(True)), products.withColumn("has_product", F.lit(True))
-    )
-    return joined.where(F.isnull("has_customer") | F.isnull("has_product")).drop("has_customer", "has_product")
+    return checked_sales.where("is_orphan").drop("is_orphan")

@@ -3,14 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill import schemas
+from starmill.incremental.batch import apply_deliveries
+from starmill.loads.gold import load_gold
+from starmill.loads.silver import temporary_clean_layer
 from starmill.operators.rows import duplicate_keys, union_all
-from starmill.periods import AS_OF
+from starmill.periods import AS_OF, LAST_DELIVERY_NIGHT
 from starmill.plans.layers import open_layers
-from starmill.quality import audits, checks, profiles, timing
+from starmill.plans.views import publish_gold_views
+from starmill.quality import audits, checks, profiles, published, timing
 from starmill.quality.suite import GOLD_CHECKS, SILVER_CHECKS, run_checks
-from starmill.sources.feeds import read_deliveries
+from starmill.sources.catalog import unused_prefix
+from starmill.sources.feeds import find_deliveries, read_deliveries
 from starmill.sources.warehouse import Warehouse
 
 
@@ -26,6 +32,17 @@ def quality_suite_gold(spark: SparkSession, folder: str) -> DataFrame:
     return summary.select("check_name", "rows_checked", "finding_count", "status")
 
 
+def audit_published_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The star's checks on the published views and stored tables, before and after the deliveries are merged."""
+    warehouse, prefix = temporary_clean_layer(spark, folder, AS_OF), unused_prefix()
+    load_gold(warehouse)
+    publish_gold_views(warehouse, prefix)
+    outcomes = [published.audit_published_gold(warehouse, prefix)]
+    apply_deliveries(warehouse, find_deliveries(spark, folder))
+    outcomes.append(published.audit_published_gold(warehouse, prefix))
+    return union_all(rows.select(F.lit(number).alias("audit"), "*") for number, rows in enumerate(outcomes, start=1))
+
+
 def check_customer_id(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids that are repeated or missing in the raw feed."""
     return checks.check_unique_id(open_layers(spark, folder).raw(schemas.CUSTOMERS), "cst_id")
@@ -111,8 +128,7 @@ def check_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows that lack a customer or a product, with whatever the dimensions know about them."""
-    layers = open_layers(spark, folder)
-    return checks.check_fact_orphans(layers.unverified_facts, layers.dim_customers, layers.dim_products)
+    return checks.check_fact_orphans(open_layers(spark, folder).checked_sales)
 
 
 def check_category_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,6 +217,7 @@ def check_sales_before_launch(spark: SparkSession, folder: str) -> DataFrame:
     return timing.check_sales_before_launch(layers.sales, layers.products)
 
 
-def delivery_volumes(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_volumes(spark: SparkSession, folder: str, last_day: date = LAST_DELIVERY_NIGHT) -> DataFrame:
     """Rows per feed and night in a folder of deliveries, with the nights that are missing, light or heavy."""
-    return timing.delivery_volumes({feed: read_deliveries(spark, folder, feed) for feed in schemas.DELIVERY_TABLES})
+    deliveries = {feed: read_deliveries(spark, folder, feed) for feed in schemas.DELIVERY_TABLES}
+    return timing.delivery_volumes(deliveries, last_day)

@@ -6,7 +6,8 @@ WITH delivered AS (
     SELECT 'crm_sales_details', delivered_at::DATE FROM crm_sales_delta
 ),
 days AS (
-    SELECT unnest(generate_series(min(delivery_day), max(delivery_day), INTERVAL 1 DAY))::DATE AS delivery_day
+    SELECT unnest(generate_series(min(delivery_day), greatest(max(delivery_day), DATE '2025-03-02'), INTERVAL 1 DAY))::DATE
+        AS delivery_day
     FROM delivered
 ),
 volumes AS (
@@ -18,8 +19,9 @@ volumes AS (
 SELECT *,
     CASE
         WHEN row_count = 0 THEN 'missing'
+        WHEN abs(row_count - usual_rows) < 20 THEN 'usual'
         WHEN row_count * 3 < usual_rows THEN 'light'
         WHEN row_count > usual_rows * 3 THEN 'heavy'
         ELSE 'usual'
     END AS finding
-FROM (SELECT *, median(row_count) OVER (PARTITION BY feed) AS usual_rows FROM volumes)
+FROM (SELECT *, median(nullif(row_count, 0)) OVER (PARTITION BY feed) AS usual_rows FROM volumes)

@@ -1,6 +1,7 @@
 """Checks on when things happened: sales that precede their product, and deliveries that fail to arrive."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from starmill.operators.rows import count_by_source
 from starmill.schemas import DELIVERED_AT
 from starmill.sources.scratch import materialize
 
+# In a small feed, chance alone multiplies a night's rows. A difference of fewer rows than this means nothing.
+_LEAST_DIFFERENCE = 20
+
 
 def check_sales_before_launch(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines dated before the first version of their product, which therefore have no historic cost.
@@ -27,21 +31,24 @@ def check_sales_before_launch(sales: DataFrame, products: DataFrame) -> DataFram
     return flagged.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "launch_date")
 
 
-def delivery_volumes(deliveries: Mapping[str, DataFrame], factor: int = 3) -> DataFrame:
-    """The rows that each feed delivered on every day from the first delivery to the last.
+def delivery_volumes(deliveries: Mapping[str, DataFrame], last_day: date, factor: int = 3) -> DataFrame:
+    """The rows that each feed delivered on every day from the first delivery to `last_day`, or to a later one.
 
     `finding` is 'missing' for a day without rows, 'light' or 'heavy' for one that is more than `factor` times
-    below or above the feed's median day, and otherwise 'usual'. The calendar bounds each feed's window.
+    below or above the median of the days on which the feed delivered, and otherwise 'usual'. So however long a
+    feed is out, its ordinary nights stay ordinary. The calendar bounds each feed's window.
     """
     days = {feed: rows.select(F.to_date(DELIVERED_AT)) for feed, rows in deliveries.items()}
     counts = materialize(count_by_source("delivery_day", days))
-    calendar = counts.select(F.explode(F.sequence(F.min("delivery_day"), F.max("delivery_day"))).alias("delivery_day"))
+    period = F.sequence(F.min("delivery_day"), F.greatest(F.max("delivery_day"), F.lit(last_day)))
+    calendar = counts.select(F.explode(period).alias("delivery_day"))
     volumes = (
         calendar.join(counts, "delivery_day", "left")
         .unpivot("delivery_day", list(deliveries), "feed", "row_count")
         .fillna({"row_count": 0})
-        .withColumn("usual_rows", F.median("row_count").over(Window.partitionBy("feed")))
+        .withColumn("usual_rows", F.median(F.nullifzero("row_count")).over(Window.partitionBy("feed")))
     )
     rows, usual = F.col("row_count"), F.col("usual_rows")
-    finding = F.when(rows == 0, "missing").when(rows * factor < usual, "light").when(rows > usual * factor, "heavy")
+    finding = F.when(rows == 0, "missing").when(F.abs(rows - usual) < _LEAST_DIFFERENCE, "usual")
+    finding = finding.when(rows * factor < usual, "light").when(rows > usual * factor, "heavy")
     return volumes.select("feed", "delivery_day", rows, usual, finding.otherwise("usual").alias("finding"))

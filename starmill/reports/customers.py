@@ -9,22 +9,26 @@ from starmill.functions.aggregates import total
 from starmill.functions.dates import month_of
 from starmill.operators.joins import lookup
 from starmill.operators.quantiles import cumulate_counts, value_at_percent
+from starmill.reports.sales import MEASURES, totals_by_customer
 from starmill.sources.scratch import materialize
 
 _QUINTILES = (20, 40, 60, 80)
 
 
-def report_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders, amount, quantity and first and last purchase of every dimension row, also without sales."""
-    purchases = fact.groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.sum("sales_amount").alias("sales_amount"),
-        F.sum("quantity").alias("quantity"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+def report_customers(sales: DataFrame, product_copies: DataFrame, customers: DataFrame) -> DataFrame:
+    """The fact's orders, amount, quantity and first and last purchase for every dimension row, also without sales.
+
+    Clean lines are totalled by customer id, and only the totals are joined.
+    """
+    orders = sales.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
+        F.count_distinct("sls_ord_num").alias("order_count"),
+        F.min("sls_order_dt").alias("first_order_date"),
+        F.max("sls_order_dt").alias("last_order_date"),
     )
-    people = customers.select("customer_key", "customer_id", "first_name", "last_name", "country")
-    return people.join(purchases, "customer_key", "left").fillna(0, ["order_count", "sales_amount", "quantity"])
+    amounts = totals_by_customer(sales, product_copies)
+    listed = customers.join(orders, "customer_id", "left").join(amounts, "customer_id", "left")
+    person, counts = ["customer_key", "customer_id", "first_name", "last_name", "country"], ["order_count", *MEASURES]
+    return listed.fillna(0, counts).select(*person, *counts, "first_order_date", "last_order_date")
 
 
 def of_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ _RANK_ACCURACY = 2000
 # Tracking 4,000 keys keeps a count within 0.05% of all lines, and no more than 134 can reach the share.
 HOT_SHARE = 0.0075
 _KEYS_TRACKED, _KEYS_REPORTED = 4000, 200
+_MERGERS = 1024
 
 _HASH_BUCKETS = 1_000_000
 
@@ -53,14 +54,22 @@ def approx_order_value_quantiles(orders: DataFrame) -> DataFrame:
 
 
 def approx_hot_keys(sales: DataFrame) -> DataFrame:
-    """The customers and products estimated to hold `HOT_SHARE` of all lines or more, without shuffling keys."""
+    """The customers and products estimated to hold `HOT_SHARE` of all lines or more, without shuffling keys.
+
+    Each task sketches its own lines. The sketches are merged in two levels, so no task receives all of them.
+    """
     keys = {"sls_cust_id": F.col("sls_cust_id"), "sls_prd_key": match_key("sls_prd_key")}
 
-    def most_frequent(key: Column) -> Column:
-        found = F.call_function("approx_top_k", key, F.lit(_KEYS_REPORTED), F.lit(_KEYS_TRACKED))
-        return found.cast("array<struct<key_value: string, approx_lines: bigint>>")
+    def sketch(function: str, value: Column) -> Column:
+        return F.call_function(f"approx_top_k_{function}", value, F.lit(_KEYS_TRACKED))
+
+    def most_frequent(name: str) -> Column:
+        found = F.call_function("approx_top_k_estimate", sketch("combine", F.col(name)), F.lit(_KEYS_REPORTED))
+        return found.cast("array<struct<key_value: string, approx_lines: bigint>>").alias(name)
 
-    sketches = sales.agg(F.count("*").alias("total_lines"), *(most_frequent(key).alias(n) for n, key in keys.items()))
+    groups = sales.withColumn("merger", F.spark_partition_id() % _MERGERS).groupBy("merger")
+    merged = groups.agg(F.count("*").alias("lines"), *(sketch("accumulate", key).alias(n) for n, key in keys.items()))
+    sketches = merged.groupBy(F.lit("all")).agg(F.sum("lines").alias("total_lines"), *map(most_frequent, keys))
     return (
         sketches.unpivot("total_lines", list(keys), "column_name", "found")
         .select("column_name", F.inline("found"), "total_lines")

@@ -4,28 +4,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
+from starmill.functions.text import match_key
 from starmill.operators.numbering import running_totals
 from starmill.operators.rows import drop_null_keys
 from starmill.operators.versions import top_per_key
-from starmill.plans.gold import lookup_product_key
+from starmill.plans.gold import FACT_COLUMNS, lookup_product_key, times_copies
 from starmill.plans.history import cost_history
+from starmill.reports.sales import MEASURES
 
 # Each class with the percentage of revenue that the products before it must stay below.
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
-def report_products(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, buyers, amount, quantity and average price of every dimension row, also if never sold."""
-    sold = fact.groupBy("product_key").agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        total("sales_amount").alias("sales_amount"),
-        total("quantity").alias("quantity"),
-        F.when(total("quantity") > 0, total("sales_amount") / total("quantity")).alias("average_price"),
-        F.max("order_date").alias("last_order_date"),
+def report_products(sales: DataFrame, products: DataFrame, customer_copies: DataFrame) -> DataFrame:
+    """The fact's orders, customer keys, amount, quantity and average price for every dimension row, sold or not.
+
+    Only totals meet the customers, who need not be numbered: an id stands for as many keys as it has copies.
+    """
+    number = match_key("sls_prd_key").alias("number")
+    orders = sales.groupBy(number).agg(
+        F.count_distinct("sls_ord_num").alias("order_count"), F.max("sls_order_dt").alias("last_order_date")
     )
-    listed = products.select("product_key", "product_number", "category").join(sold, "product_key", "left")
-    return listed.fillna(0, ["order_count", "customer_count", "sales_amount", "quantity"])
+    pairs = sales.groupBy(number, F.col("sls_cust_id").alias("customer_id"))
+    pairs = pairs.agg(*(F.sum(FACT_COLUMNS[name]).alias(name) for name in MEASURES))
+    buyers = times_copies(pairs, customer_copies, MEASURES).groupBy("number")
+    buyers = buyers.agg(F.sum("copies").alias("customer_count"), *(F.sum(name).alias(name) for name in MEASURES))
+
+    counts = ["order_count", "customer_count", *MEASURES]
+    listed = products.withColumn("number", match_key("product_number")).join(orders, "number", "left")
+    listed = listed.join(buyers, "number", "left").fillna(0, counts)
+    average_price = F.when(F.col("quantity") > 0, F.col("sales_amount") / F.col("quantity")).alias("average_price")
+    return listed.select("product_key", "product_number", "category", *counts, average_price, "last_order_date")
 
 
 def product_year_over_year(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -67,9 +76,12 @@ def product_abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_cost_changes(versions: DataFrame) -> DataFrame:
-    """Each day on which a product's unit cost changed; `change` is relative to a positive old cost, else null."""
+    """Each day on which a product's unit cost changed; `change` is relative to a positive old cost, else null.
+
+    Versions with a null cost say nothing about it and are passed over.
+    """
     history = Window.partitionBy("number").orderBy("prd_start_dt")
-    steps = cost_history(versions).select(
+    steps = drop_null_keys(cost_history(versions), ["prd_cost"]).select(
         F.col("number").alias("product_number"),
         F.col("prd_start_dt").alias("changed_on"),
         F.lag("prd_cost").over(history).alias("old_cost"),

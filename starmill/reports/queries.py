@@ -14,7 +14,8 @@ from starmill.sources.warehouse import Warehouse
 
 def report_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Amount, quantity, orders and buyers per month."""
-    return sales.report_sales_monthly(open_layers(spark, folder).sales_with("customer_key"))
+    layers = open_layers(spark, folder)
+    return sales.report_sales_monthly(layers.sales, *layers.together("product_copies", "customer_copies"))
 
 
 def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +27,7 @@ def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_margin_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Gross margin per month and category, at the cost that applied when each line was ordered."""
     layers = open_layers(spark, folder)
-    costed = fact_sales_historic_cost(layers.sales, layers.products)
+    costed = fact_sales_historic_cost(layers.sales, layers.costed_products)
     return sales.monthly_margin_by_category(costed, layers.products_with("category"))
 
 
@@ -50,7 +51,7 @@ def sales_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
 def report_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's orders, revenue and first and last purchase."""
     layers = open_layers(spark, folder)
-    return customers.report_customers(layers.sales_with("customer_key"), layers.dim_customers)
+    return customers.report_customers(layers.sales, *layers.together("product_copies", "dim_customers"))
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -74,7 +75,7 @@ def customer_lifecycle(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each current product's orders, buyers, revenue and average selling price."""
     layers = open_layers(spark, folder)
-    return products.report_products(layers.fact_sales, layers.dim_products)
+    return products.report_products(layers.sales, *layers.together("dim_products", "customer_copies"))
 
 
 def product_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +98,7 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_cost_changes(spark: SparkSession, folder: str) -> DataFrame:
     """When each product's unit cost changed and by how much, which the current dimension no longer shows."""
-    return products.product_cost_changes(open_layers(spark, folder).products)
+    return products.product_cost_changes(open_layers(spark, folder).costed_products)
 
 
 def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:

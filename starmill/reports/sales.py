@@ -6,23 +6,36 @@ from pyspark.sql import functions as F
 from starmill.functions.aggregates import total
 from starmill.functions.codes import UNKNOWN
 from starmill.functions.dates import age_on, month_of
+from starmill.functions.text import match_key
 from starmill.operators.cube import cube_with_distinct
 from starmill.operators.joins import subtotals_for_lookup
-from starmill.operators.rows import drop_null_keys
-from starmill.plans.gold import lookup_product_key
+from starmill.operators.rows import drop_null_keys, union_all
+from starmill.plans.gold import FACT_COLUMNS, lookup_product_key, times_copies
+
+MEASURES = ("sales_amount", "quantity")
 
 # Each age band with its lowest age, oldest first.
 AGE_BANDS = {"60+": 60, "45-59": 45, "30-44": 30, "under 30": 0}
 
 
-def report_sales_monthly(fact: DataFrame) -> DataFrame:
-    """Amount, quantity, orders and buyers per order month. Undated rows form a null month."""
-    return fact.groupBy(month_of("order_date").alias("order_month")).agg(
-        total("sales_amount").alias("sales_amount"),
-        total("quantity").alias("quantity"),
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-    )
+def report_sales_monthly(sales: DataFrame, product_copies: DataFrame, customer_copies: DataFrame) -> DataFrame:
+    """The fact's amount, quantity, orders and customer keys per order month. Undated rows form a null month.
+
+    Only totals meet the customers, who need not be numbered: an id stands for as many keys as it has copies.
+    """
+    month = month_of("sls_order_dt").alias("order_month")
+    buyers = times_copies(totals_by_customer(sales, product_copies, month), customer_copies, MEASURES)
+    orders = sales.groupBy(month).agg(F.count_distinct("sls_ord_num").alias("order_count"))
+    parts = union_all([buyers.withColumnRenamed("copies", "customer_count"), orders]).groupBy("order_month")
+    return parts.agg(*(total(name).alias(name) for name in (*MEASURES, "order_count", "customer_count")))
+
+
+def totals_by_customer(sales: DataFrame, product_copies: DataFrame, *and_by: Column) -> DataFrame:
+    """The `MEASURES` of each `customer_id`, with every line counted once for each dimension row of its product."""
+    by = [match_key("sls_prd_key").alias("product_number"), F.col("sls_cust_id").alias("customer_id"), *and_by]
+    lines = subtotals_for_lookup(sales, product_copies, by, {name: F.col(FACT_COLUMNS[name]) for name in MEASURES})
+    groups = times_copies(lines, product_copies, MEASURES).groupBy(lines.columns[1 : len(by)])
+    return groups.agg(*(F.sum(name).alias(name) for name in MEASURES))
 
 
 def monthly_sales_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,7 +49,7 @@ def monthly_sales_by_category(sales: DataFrame, products: DataFrame) -> DataFram
 def monthly_margin_by_category(costed_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Gross margin per order month and category, from the lines of `fact_sales_historic_cost`.
 
-    Lines without a known margin are only counted, so that they do not dilute `margin_rate`.
+    Lines without a known cost or amount are only counted, so that they do not dilute `margin_rate`.
     """
     margin, amount = F.col("margin"), F.col("costed_amount")
     lines = lookup_product_key(costed_sales.withColumnRenamed("product_number", "sls_prd_key"), products)

@@ -1,4 +1,4 @@
--- uses: fact_sales_historic_cost, dim_products
+-- uses: costed_products as silver_products, fact_sales_historic_cost, dim_products
 WITH months AS (
     SELECT date_trunc('month', order_date)::DATE AS order_month, category,
         coalesce(sum(sales_amount) FILTER (line.margin IS NOT NULL), 0)::BIGINT AS costed_amount,

@@ -1,6 +1,5 @@
 """Spark session settings, and running independent jobs side by side."""
 
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -37,14 +36,15 @@ STARTUP_SETTINGS = {
 MAX_CONCURRENT_JOBS = 8
 _CANCEL_RETRY_SECONDS = 1
 
-_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
-_width_lock = threading.RLock()
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 def build_session(app_name: str = "starmill", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session that is tuned for the jobs. Master, memory and any of the `SETTINGS` can come from `spark-submit`."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
-    for name, value in SETTINGS.items():
+    # Unless this has a value, file splits follow the number of live executors, and two scans may be cut differently.
+    steady_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (SETTINGS | steady_splits).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -57,20 +57,16 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which is also how many ways a hot key is split."""
-    with _width_lock:
-        return int(spark.conf.get(_SHUFFLE_WIDTH))
+    return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
-@contextmanager
-def shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Give the session this shuffle width, if any, for a moment. A stream that starts meanwhile keeps it."""
-    with _width_lock:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_WIDTH, partitions or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_WIDTH, usual)
+def separate_session(spark: SparkSession, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with this one's settings and these `overrides`. Neither sees the other's changes or temporary views."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | dict(overrides or {})).items():
+        session.conf.set(name, value)
+    return session
 
 
 @contextmanager

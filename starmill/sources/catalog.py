@@ -1,28 +1,39 @@
 """Names in Spark's catalog, for those who query the warehouse with SQL."""
 
 import os.path
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def unused_prefix() -> str:
+    """A prefix for the schemas of a trial run."""
+    return f"trial_{uuid.uuid4().hex[:8]}_"
+
+
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     """Create a schema unless it exists. Tables that users make in it go below `folder`."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {quoted(folder)}")
 
 
 def point_table(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
     """Make `<schema>.<table>` an external table over these Parquet folders, in place of any earlier ones."""
-    location = _quoted(_as_glob(folders))
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-    else:
+    location = quoted(_as_glob(folders))
+    kind = _kind_of(spark, name)
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    if kind in (None, "VIEW"):
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace the lasting view `<schema>.<view>`. Its query is resolved anew on every read."""
+    if _kind_of(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
@@ -31,12 +42,17 @@ def publish_view(rows: DataFrame, name: str) -> None:
     rows.createOrReplaceTempView(name)
 
 
+def quoted(text: str) -> str:
+    """Text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
 def _as_glob(folders: Sequence[str]) -> str:
     if len(folders) == 1:
         return folders[0]
     parent = os.path.commonprefix(folders).rpartition("/")[0]
     return f"{parent}/{{{','.join(folder[len(parent) + 1 :] for folder in folders)}}}"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

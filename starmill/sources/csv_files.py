@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.schemas import BIGINT, DATE, INT, MAX_TEXT_LENGTH, TEXT, TIMESTAMP
-from starmill.session import is_local
 from starmill.sources.files import Files
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-# Header positions take eight bytes per file; beyond this many files they are joined by a shuffle.
-MAX_BROADCAST_FILES = 4_000_000
+# Header positions take 32 bytes per file; beyond this many files they are joined by a shuffle.
+MAX_BROADCAST_FILES = 1_000_000
 
 _FEW_PATHS = 32
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
@@ -67,31 +66,29 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def read_checked_csv(spark: SparkSession, path: str, schema: StructType, name_good_lines: bool = True) -> DataFrame:
     """Every data line of the files under `path`, with the columns that `check_lines` gives."""
-    _pin_file_splits(spark)
     # Spark logs a stack trace when its only path is a glob, so a glob with few matches is spelt out.
     matches = [_GLOB_SYNTAX.sub(r"\\\g<0>", match) for match in islice(Files(spark, path).matching(path), _FEW_PATHS)]
     text = spark.read.options(**TEXT_OPTIONS).text(matches if 0 < len(matches) < _FEW_PATHS else path)
-    file_count = len(text._jdf.inputFiles())
+    file_count = len(text.inputFiles())
     return check_lines(data_lines(located_lines(text), file_count), schema, name_good_lines)
 
 
 def located_lines(text: DataFrame) -> DataFrame:
     """Each line of a batch or streaming text scan without its line end, and the file split it is from."""
     line = r"trim(TRAILING '\r' FROM value) AS line_text"
-    return text.selectExpr(line, "_metadata.file_path", "_metadata.file_block_start")
+    return text.selectExpr(line, "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length")
 
 
 def data_lines(lines: DataFrame, file_count: int) -> DataFrame:
     """Drop blank lines and the first line of each file, without shuffling the lines.
 
-    A pass that parses nothing finds where each of the at most `file_count` files begins in the scan.
+    Spark's text reader does not number lines. So a pass that parses nothing finds where the first split of each of
+    the at most `file_count` files lies in the scan. Should the second pass be cut differently, some line falls
+    outside its split's range and the job fails, so that no line is ever mistaken for a header.
     """
-    lines = lines.withColumn("position", F.monotonically_increasing_id())
-    first_splits = lines.where("file_block_start = 0")
-    headers = first_splits.groupBy("file_path").agg(F.min("position").alias("position")).select("position")
-    if file_count <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
-    return lines.join(headers, "position", "left_anti").where("trim(line_text) <> ''").select("file_path", "line_text")
+    lines = _positioned(lines)
+    splits = _first_splits(lines)
+    return _without_headers(lines, F.broadcast(splits) if file_count <= MAX_BROADCAST_FILES else splits)
 
 
 def check_lines(lines: DataFrame, schema: StructType, name_good_lines: bool = True) -> DataFrame:
@@ -127,11 +124,24 @@ def check_lines(lines: DataFrame, schema: StructType, name_good_lines: bool = Tr
     return judged.select(*schema.names, F.expr(f"{_FILE_NAME} AS file_name"), "line_text", "reason")
 
 
-def _pin_file_splits(spark: SparkSession) -> None:
-    """Make every scan of the same files cut them alike, so that positions found in one hold in the next.
+def _positioned(lines: DataFrame) -> DataFrame:
+    first_split = F.when(F.col("file_block_start") == 0, F.xxhash64("file_path"))
+    return lines.withColumns({"position": F.monotonically_increasing_id(), "first_split": first_split})
 
-    Unless this setting has a value, split sizes follow the number of executors alive at that moment.
+
+def _first_splits(lines: DataFrame) -> DataFrame:
+    extent = [F.min("position").alias("header"), F.max("position").alias("last")]
+    splits = lines.where(F.isnotnull("first_split")).groupBy("first_split")
+    return splits.agg(*extent, F.max("file_block_length").alias("length"))
+
+
+def _without_headers(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    is_data = """
+        CASE
+            WHEN first_split IS NULL THEN true
+            WHEN position BETWEEN header AND last AND file_block_length = length THEN position > header
+            ELSE raise_error(file_path || ' was split in two ways; set spark.sql.files.minPartitionNum')
+        END
     """
-    setting = "spark.sql.files.minPartitionNum"
-    if not is_local(spark) and spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    located = lines.join(splits, "first_split", "left")
+    return located.where(f"if({is_data}, trim(line_text) <> '', false)").select("file_path", "line_text")

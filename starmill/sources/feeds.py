@@ -1,9 +1,12 @@
 """A folder of Parquet feeds: `<folder>/<table>.parquet`, each a file or a folder of files."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmill import schemas
+from starmill.sources.files import Files
 
 
 def feed_path(folder: str, table: str) -> str:
@@ -21,6 +24,15 @@ def read_deliveries(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return _read(spark, folder, schemas.DELIVERY_TABLES[feed], schemas.DELIVERED[feed])
 
 
+def find_deliveries(
+    spark: SparkSession, folder: str, feeds: Collection[str] = tuple(schemas.DELIVERY_TABLES)
+) -> dict[str, DataFrame]:
+    """The later deliveries of those CRM feeds for which the folder has any."""
+    files = Files(spark, folder)
+    present = [feed for feed in feeds if files.exists(feed_path(folder, schemas.DELIVERY_TABLES[feed]))]
+    return {feed: read_deliveries(spark, folder, feed) for feed in present}
+
+
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The archived lines of a CSV export."""
     return _read(spark, folder, schemas.EXPORT_TABLE, schemas.EXPORT)

@@ -23,6 +23,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The length of a file in bytes."""
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def matching(self, pattern: str) -> Iterator[str]:
         """The paths that match a glob."""
         return (found.getPath().toString() for found in self._system.globStatus(self._path(pattern)) or [])
@@ -69,4 +73,8 @@ class Files:
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove(folder)
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run has made."""
+        self._system.delete(self._path(folder), True)

@@ -3,7 +3,9 @@
 Overwriting a Parquet folder in place loses the old rows when the write fails. So every write goes to a
 new folder, and a small numbered JSON file then says which folders make up each table. One such commit
 can switch several tables and record a job's progress, which keeps them in step across crashes.
-Nothing is ever deleted; `unused_folders` lists what a retention job may remove.
+
+A merge does not rewrite a table. It adds its rows and lists the keys whose older rows they replace, and reading
+leaves those out. No job deletes the files of an earlier run; `unused_folders` lists what a retention job may remove.
 """
 
 from __future__ import annotations
@@ -19,15 +21,19 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from starmill.session import run_concurrently
 from starmill.sources import catalog
 from starmill.sources.files import Files
 from starmill.sources.scratch import scratch_path
 
-PARTITION = "dwh_partition"
+# A merged row carries the number of its merge, and a replaced key that of the merge which replaced it.
+GENERATION, REPLACED_KEY, REPLACED_IN = "dwh_generation", "dwh_key", "dwh_replaced_in"
+
+_SIDE = "dwh_side"
 _CATALOG_MARKER = "catalog_names"
+_written_in_this_run: set[str] = set()
 
 
 class ConcurrentChange(RuntimeError):
@@ -40,24 +46,48 @@ class NoSuchTable(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `folders` maps each folder to its partition, or to None if it may hold any row."""
+    """One state of a table: its `folders`, each with its number of rows if that is known.
+
+    After `generation` merges, `replaced` holds the values of the SQL expression `key` whose older rows no longer
+    count. `revision` changes whenever the rows may have.
+    """
 
     schema: StructType
-    folders: Mapping[str, str | None] = field(default_factory=dict)
-    row_count: int | None = None
+    folders: Mapping[str, int | None] = field(default_factory=dict)
+    key: str | None = None
+    replaced: Version | None = None
+    generation: int = 0
+    revision: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    def holding(self, partitions: Collection[str]) -> Version:
-        """The part of the table in which rows of these partitions can lie."""
-        return Version(self.schema, {path: part for path, part in self.folders.items() if part in {None, *partitions}})
+    @property
+    def row_count(self) -> int | None:
+        """The number of rows, if it is known without reading them."""
+        return None if self.replaced or None in self.folders.values() else sum(self.folders.values())
+
+    @property
+    def as_written(self) -> Version:
+        """The rows in the folders, replaced ones too."""
+        schema = StructType(list(self.schema)).add(GENERATION, IntegerType()) if self.generation else self.schema
+        return Version(schema, self.folders)
 
-    def without(self, part: Version) -> Version:
-        """The table less some of its folders."""
-        return Version(self.schema, {path: name for path, name in self.folders.items() if path not in part.folders})
+    @property
+    def is_replaced(self) -> str:
+        """The SQL condition on which a row `as_written` meets the key that replaces it."""
+        return f"({self.key}) <=> {REPLACED_KEY} AND coalesce({GENERATION}, 0) < {REPLACED_IN}"
 
     def plus(self, added: Version) -> Version:
-        """The table with more rows."""
-        counts = (self.row_count, added.row_count)
-        return Version(added.schema, {**self.folders, **added.folders}, None if None in counts else sum(counts))
+        """A table that is only ever appended to, with more rows."""
+        return Version(added.schema, {**self.folders, **added.folders})
+
+    def to_json(self) -> dict[str, Any]:
+        """The form in which a commit stores it."""
+        return {**vars(self), "schema": self.schema.jsonValue(), "replaced": self.replaced and self.replaced.to_json()}
+
+    @classmethod
+    def from_json(cls, stored: Mapping[str, Any]) -> Version:
+        """The inverse of `to_json`."""
+        replaced = stored["replaced"] and cls.from_json(stored["replaced"])
+        return cls(**{**stored, "schema": StructType.fromJson(stored["schema"]), "replaced": replaced})
 
 
 class Warehouse:
@@ -100,6 +130,9 @@ class Warehouse:
     def read(self, table: str | Version) -> DataFrame:
         """The rows of a table or of a version. Later commits do not change the DataFrame."""
         version = self.version_of(table) if isinstance(table, str) else table
+        if version.replaced:
+            rows, keys = self.read(version.as_written), self.read(version.replaced)
+            return rows.join(keys, F.expr(version.is_replaced), "left_anti").drop(GENERATION)
         if not version.folders:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in version.schema))
         return self.spark.read.schema(version.schema).parquet(*version.folders)
@@ -113,13 +146,12 @@ class Warehouse:
         row_count = self.version_of(table).row_count
         return self.read(table).count() if row_count is None else row_count
 
-    def stage(self, table: str, rows: DataFrame, partition: Column | None = None) -> Version:
-        """Write rows where no reader looks until they are committed.
-
-        `partition` gives each row a short, non-null label; rows with one label can later be rewritten alone.
-        """
-        folders, counts = self._write(table, rows, partition)
-        return Version(rows.schema.toNullable(), folders, counts["rows"])
+    def stage(self, table: str, rows: DataFrame) -> Version:
+        """Write rows where no reader looks until they are committed."""
+        folder, observation = self._new_folder(table), Observation()
+        rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
+        count = observation.get["rows"]
+        return Version(rows.schema.toNullable(), {folder: count} if count else {})
 
     def stage_all(self, contents: Mapping[str, DataFrame]) -> dict[str, Version]:
         """Stage several tables side by side."""
@@ -135,16 +167,15 @@ class Warehouse:
         self, table: str, rows: DataFrame, refused: Column, schema: StructType, refused_schema: StructType
     ) -> tuple[Version, Version]:
         """Stage accepted and refused rows in one pass over the input, each with its own columns."""
-        side = F.when(refused, "refused").otherwise("accepted")
-        folders, counts = self._write(table, rows, side, F.count_if(refused).alias("refused"))
+        folder, observation = self._new_folder(table), Observation()
+        sided = rows.withColumn(_SIDE, F.when(refused, "refused").otherwise("accepted"))
+        counts = [F.count_if(F.col(_SIDE) == side).alias(side) for side in ("accepted", "refused")]
+        sided.observe(observation, *counts).write.partitionBy(_SIDE).parquet(folder)
 
-        def folders_of(wanted: str) -> dict[str, None]:
-            return {path: None for path, name in folders.items() if name == wanted}
+        def folders_of(side: str) -> dict[str, int]:
+            return {f"{folder}/{_SIDE}={side}": count} if (count := observation.get[side]) else {}
 
-        return (
-            Version(schema, folders_of("accepted"), counts["rows"] - counts["refused"]),
-            Version(refused_schema, folders_of("refused"), counts["refused"]),
-        )
+        return Version(schema, folders_of("accepted")), Version(refused_schema, folders_of("refused"))
 
     def commit(
         self,
@@ -170,7 +201,7 @@ class Warehouse:
 
     def create_missing(self, declared: Mapping[str, StructType]) -> None:
         """Create, without rows, those of the declared tables that do not exist yet."""
-        missing = {name: Version(schema, {}, 0) for name, schema in declared.items() if name not in self._tables}
+        missing = {name: Version(schema) for name, schema in declared.items() if name not in self._tables}
         if missing:
             self.commit(missing)
 
@@ -193,9 +224,15 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of unfinished writes, those of running jobs included."""
-        in_use = {path.partition(f"/{PARTITION}=")[0] for version in self._tables.values() for path in version.folders}
+        parts = [part for version in self._tables.values() for part in (version, version.replaced) if part]
+        in_use = {path.partition(f"/{_SIDE}=")[0] for part in parts for path in part.folders}
         return [path for path in self._files.matching(f"{self.location}/*/*/load-*") if path not in in_use]
 
+    def discard_own_unused(self) -> None:
+        """Remove those `unused_folders` that this very run has written. No other job of it may be writing."""
+        for folder in _written_in_this_run.intersection(self.unused_folders()):
+            self._files.remove(folder)
+
     def reload(self) -> None:
         """Catch up with commits made by other jobs."""
         with self._lock:
@@ -212,38 +249,34 @@ class Warehouse:
     def _write_commit(
         self, tables: Mapping[str, Version | None], markers: Mapping[str, Any], log_entry: Mapping[str, Any] | None
     ) -> None:
-        stored = {name: {**vars(v), "schema": v.schema.jsonValue()} for name, v in tables.items() if v}
+        stored = {name: version.to_json() for name, version in tables.items() if version}
         state = {"tables": stored, "markers": markers, "log_entry": log_entry}
         self._files.create_text(self._commit_path(self._commit_number + 1), json.dumps(state))
         self._adopt(self._commit_number + 1, state)
 
     def _adopt(self, number: int, state: Mapping[str, Any]) -> None:
         self._commit_number, self._markers = number, state["markers"]
-        self._tables = {
-            name: Version(StructType.fromJson(stored["schema"]), stored["folders"], stored["row_count"])
-            for name, stored in state["tables"].items()
-        }
+        self._tables = {name: Version.from_json(stored) for name, stored in state["tables"].items()}
 
     def _commit_path(self, number: int) -> str:
         return f"{self.location}/commits/{number:010d}.json"
 
-    def _write(
-        self, table: str, rows: DataFrame, partition: Column | None, *counts: Column
-    ) -> tuple[dict[str, str | None], dict[str, int]]:
+    def _new_folder(self, table: str) -> str:
         folder = f"{self.folder_of(table)}/load-{uuid.uuid4().hex}"
-        observation = Observation()
-        rows = rows.observe(observation, F.count("*").alias("rows"), *counts)
-        if partition is None:
-            rows.write.parquet(folder)
-            return ({folder: None} if observation.get["rows"] else {}), observation.get
-        rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(folder)
-        written = self._files.matching(f"{folder}/{PARTITION}=*")
-        return {path: path.rpartition("=")[2] for path in written}, observation.get
+        _written_in_this_run.add(folder)
+        return folder
 
     def _update_catalog(self, tables: Collection[str]) -> None:
         for table, name in (self.marker(_CATALOG_MARKER) or {}).items():
             if table in tables and table in self._tables:
-                version = self._tables[table]
-                folders = list(version.folders) or [f"{self.folder_of(table)}/empty"]
                 self.create_schema_for(name)
-                catalog.point_table(self.spark, name, version.schema, folders)
+                self._name_in_catalog(name, self._tables[table], f"{self.folder_of(table)}/empty")
+
+    def _name_in_catalog(self, name: str, version: Version, empty_folder: str) -> None:
+        if not version.replaced:
+            catalog.point_table(self.spark, name, version.schema, list(version.folders) or [empty_folder])
+            return
+        self._name_in_catalog(f"{name}__rows", version.as_written, empty_folder)
+        self._name_in_catalog(f"{name}__keys", version.replaced, empty_folder)
+        rows = f"{name}__rows ANTI JOIN {name}__keys ON {version.is_replaced}"
+        catalog.define_view(self.spark, name, f"SELECT {', '.join(version.schema.names)} FROM {rows}")

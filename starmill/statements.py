@@ -2,11 +2,12 @@
 
 Each statement is a file `sql/<name>.sql` in the package of its query, and reads the feeds as tables. Leading
 lines such as `-- uses: a, b as c` let it read the results of other statements too, by their own or other names.
+A first line `-- apart: d` reads a statement to which those other names do not apply.
 """
 
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES, _APART = "-- uses:", "-- apart:"
 
 
 def statement_files() -> dict[str, Path]:
@@ -19,7 +20,12 @@ def statement(name: str) -> str:
     files, texts = statement_files(), {}
 
     def gather(wanted: str) -> None:
+        if wanted in texts:
+            return
         text = files[wanted].read_text(encoding="utf-8").strip()
+        if text.startswith(_APART):
+            header, _, text = text.partition("\n")
+            texts.update({used: statement(used) for used in header.removeprefix(_APART).replace(",", " ").split()})
         while text.startswith(_USES):
             header, _, text = text.partition("\n")
             for used in header.removeprefix(_USES).split(","):
@@ -27,7 +33,7 @@ def statement(name: str) -> str:
                 gather(used)
                 if alias:
                     texts[alias] = f"SELECT * FROM {used}"
-        texts.setdefault(wanted, text)
+        texts[wanted] = text
 
     gather(name)
     definitions = ",\n".join(f"{part} AS (\n{text}\n)" for part, text in texts.items())

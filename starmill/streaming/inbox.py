@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from starmill import schemas
+from starmill.session import SHUFFLE_WIDTH, separate_session, shuffle_partitions
 from starmill.sources.csv_files import TEXT_OPTIONS, located_lines
 
 
@@ -37,6 +38,8 @@ class Inbox:
         return located_lines(self._reader(spark).options(**TEXT_OPTIONS).text(self.folder))
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
+        if self.state_partitions not in (None, shuffle_partitions(spark)):
+            spark = separate_session(spark, {SHUFFLE_WIDTH: str(self.state_partitions)})
         # By default Spark ignores a file that is a week older than the newest; here none is too late.
         return spark.readStream.options(
             recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"

@@ -9,22 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmill import schemas
+from starmill import schemas, tables
 from starmill.functions.aggregates import disputed, total
-from starmill.incremental.replace import stage_replacement
 from starmill.incremental.totals import MEASURES, correct_totals
-from starmill.loads.silver import partition_of
 from starmill.operators.joins import lookup
 from starmill.operators.key_range import KeyRange
 from starmill.operators.rows import any_null, drop_null_keys
 from starmill.operators.versions import all_latest_per_key
 from starmill.plans.gold import fact_sales
-from starmill.plans.layers import StoredStar
 from starmill.plans.silver import SALES_DATES, silver_sales, tidy_customers
 from starmill.quality.checks import has_bad_arithmetic, has_misordered_dates
 from starmill.schemas import BIGINT, CUSTOMERS, DATE, DELIVERED_AT, SALES, TEXT
+from starmill.sources.changes import stage_replacement
 from starmill.sources.csv_files import check_lines, data_lines
-from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Version, Warehouse
 from starmill.streaming.inbox import Inbox
 from starmill.streaming.sinks import append_to_table, commit_each_batch
@@ -32,7 +29,7 @@ from starmill.streaming.sinks import append_to_table, commit_each_batch
 FILE_LINES = "live.sales_lines"
 REJECTED_FILE_LINES = "quarantine.live_sales_lines"
 DISTINCT_LINES = "live.distinct_sales_lines"
-LATEST_CUSTOMERS = "live.customers"
+LATEST_CUSTOMERS = tables.LIVE_CUSTOMERS
 FACT_LOG = "live.fact_sales"
 DAILY_TOTALS = "live.daily_sales"
 ORDER_DAYS = "ledger.order_days"
@@ -79,10 +76,16 @@ def stream_dedup_sales(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 
 def stream_fact_sales(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Clean delivered order lines, key them by the warehouse's stored dimensions, and append them to a log."""
-    star = StoredStar(warehouse)
+    """Clean delivered order lines, look up their surrogate keys, and append them to a log.
+
+    The first run pins the stored dimensions as `live.dim_products` and `live.dim_customers`, without copying them.
+    The log's keys always belong to those, whatever becomes of the star.
+    """
+    pins = {tables.pinned(name): tables.gold(name) for name in ("dim_products", "dim_customers")}
+    if not pins.keys() <= warehouse.tables.keys():
+        warehouse.commit({pin: warehouse.version_of(table) for pin, table in pins.items()})
     lines = silver_sales(inbox.deliveries(warehouse.spark, SALES))
-    keyed = fact_sales(lines, star.dim_products, star.dim_customers, keep=[DELIVERED_AT])
+    keyed = fact_sales(lines, *map(warehouse.read, pins), keep=[DELIVERED_AT])
     return append_to_table(warehouse, FACT_LOG, keyed, inbox)
 
 
@@ -103,8 +106,7 @@ def stream_latest_customers(warehouse: Warehouse, inbox: Inbox) -> StreamingQuer
     warehouse.create_missing({LATEST_CUSTOMERS: latest.schema})
 
     def stage(batch: DataFrame) -> dict[str, Version]:
-        changed, key, partition = materialize(batch), F.col("cst_id"), partition_of(CUSTOMERS)
-        return {LATEST_CUSTOMERS: stage_replacement(warehouse, LATEST_CUSTOMERS, key, partition, changed, changed)}
+        return {LATEST_CUSTOMERS: stage_replacement(warehouse, LATEST_CUSTOMERS, "cst_id", batch)}
 
     return commit_each_batch(warehouse, LATEST_CUSTOMERS, latest, inbox, stage, output_mode="update")
 
@@ -142,6 +144,8 @@ def stream_daily_sales(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 def stream_quality_monitor(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Count the faulty and the late order lines of each delivery day."""
+    # Tasks count their own lines first, so only one row per task and day reaches the state.
+    inbox = replace(inbox, state_partitions=_DAILY_STATE_PARTITIONS)
     lines = silver_sales(inbox.deliveries(warehouse.spark, SALES)).withColumn("delivery_day", F.to_date(DELIVERED_AT))
     counts = lines.groupBy("delivery_day").agg(
         F.count("*").alias("line_count"),
@@ -155,6 +159,4 @@ def stream_quality_monitor(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery
     def stage(batch: DataFrame) -> dict[str, Version]:
         return {QUALITY_COUNTS: warehouse.stage(QUALITY_COUNTS, batch)}
 
-    # Tasks count their own lines first, so only one row per task and day reaches the state.
-    inbox = replace(inbox, state_partitions=_DAILY_STATE_PARTITIONS)
     return commit_each_batch(warehouse, QUALITY_COUNTS, counts, inbox, stage, output_mode="complete")

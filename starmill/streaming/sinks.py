@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starmill.session import shuffle_width
+from starmill.sources.changes import stage_tidied
 from starmill.sources.warehouse import Version, Warehouse
 from starmill.streaming.inbox import Inbox
 
@@ -39,11 +39,10 @@ def commit_each_batch(
             # Stateful operators save their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            warehouse.commit(stage_batch(batch), {marker: number})
+            staged = {name: stage_tidied(warehouse, name, version) for name, version in stage_batch(batch).items()}
+            warehouse.commit(staged, {marker: number})
 
-    writer = _writer(warehouse, table, rows, inbox).outputMode(output_mode).foreachBatch(apply)
-    with shuffle_width(warehouse.spark, inbox.state_partitions):
-        return writer.start()
+    return _writer(warehouse, table, rows, inbox).outputMode(output_mode).foreachBatch(apply).start()
 
 
 def _writer(warehouse: Warehouse, table: str, rows: DataFrame, inbox: Inbox) -> DataStreamWriter:

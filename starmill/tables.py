@@ -7,6 +7,12 @@ CUSTOMER_KEYS = "gold.customer_keys"
 INSPECTED_LINES = "quarantine.inspected_lines"
 WAITING_LINES = "quarantine.waiting_lines"
 UNNUMBERED_LINES = "quarantine.unnumbered_lines"
+IMPOSSIBLE_LINES = "quarantine.impossible_lines"
+ERASURE_RECEIPTS = "ledger.erased_customers"
+LIVE_CUSTOMERS = "live.customers"
+
+# The marker that lists, as ISO dates, the nights whose deliveries were taken back.
+WITHDRAWN_NIGHTS = "withdrawn_nights"
 
 
 def bronze(feed: str) -> str:
@@ -24,6 +30,21 @@ def gold(name: str) -> str:
     return f"gold.{name}"
 
 
+def pending(name: str) -> str:
+    """A finished dimension that waits for its fact."""
+    return f"pending.{name}"
+
+
+def pinned(name: str) -> str:
+    """A dimension as it was when the fact stream first ran."""
+    return f"live.{name}"
+
+
+def source_of(table: str) -> str:
+    """The marker that says from which revisions of the clean tables a table was built."""
+    return f"source of {table}"
+
+
 def quarantine(feed: str) -> str:
     """The CSV lines of a feed that could not be loaded."""
     return f"quarantine.{feed}"
@@ -35,7 +56,7 @@ def unfit_rows(name: str) -> str:
 
 
 def ledger(feed: str) -> str:
-    """The deliveries that have been merged into a clean table since it was last loaded in full."""
+    """All rows that have been delivered for a clean table since it was last loaded in full."""
     return f"ledger.{feed}"
 
 

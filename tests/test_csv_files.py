@@ -3,9 +3,11 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from starmill import schemas
 from starmill.schemas import DATE, INT, TEXT, TIMESTAMP
+from starmill.sources import csv_files
 from starmill.sources.csv_files import find_feed, read_checked_csv, read_typed_csv
 from starmill.sources.export import write_csv_files
 from tests.support import bag
@@ -65,6 +67,16 @@ def test_a_file_that_is_read_in_many_splits_loses_only_its_header(spark, tmp_pat
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_passes_that_are_split_differently_fail_instead_of_losing_a_line(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("header\nx,1\n")
+    lines = csv_files.located_lines(spark.read.text(str(tmp_path)))
+    assert lines.rdd.getNumPartitions() == 2
+    splits = csv_files._first_splits(csv_files._positioned(lines.coalesce(1)))
+    with pytest.raises(PySparkException, match="split in two ways"):
+        csv_files._without_headers(csv_files._positioned(lines), splits).collect()
+
+
 def test_a_long_archived_file_survives_being_restored_in_parts(spark, frame, tmp_path):
     records = [(f"key {n}", f"value {n}") for n in range(100)]
     lines = [(schemas.LOCATIONS, "long.csv", n, ",".join(record)) for n, record in enumerate(records, start=25)]

@@ -1,7 +1,9 @@
 """Merges give the same tables however deliveries are grouped, ordered or replayed, and fail without a trace."""
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,16 +12,17 @@ from starmill import schemas, tables
 from starmill.incremental import customers, relink, sales
 from starmill.incremental.batch import MERGES, apply_deliveries
 from starmill.incremental.nightly import nightly_update
+from starmill.incremental.withdrawal import withdraw_night
 from starmill.loads.gold import load_gold
 from starmill.loads.silver import load_silver, temporary_clean_layer
 from starmill.loads.upkeep import compact_table
 from starmill.periods import AS_OF
-from starmill.plans.layers import StoredLayers, StoredStar
+from starmill.plans.layers import StoredLayers, StoredStar, has_current_star, open_layers
 from starmill.schemas import CUSTOMERS, DELIVERED_AT, PRODUCTS, SALES
-from starmill.sources.feeds import read_deliveries, read_feed
+from starmill.sources.feeds import find_deliveries, read_deliveries, read_feed
 from starmill.sources.warehouse import Warehouse
 from tests.awkward import DELIVERY_TIMES
-from tests.support import assert_matches_statement, bag, write_feeds
+from tests.support import assert_matches_statement, bag, data_folder, write_feeds
 
 RESULTS = {
     CUSTOMERS: ("merge_customers", customers.merged_customers),
@@ -39,6 +42,15 @@ def line(order: str, day: int, amount: int, price: int | None = None) -> tuple:
     return order, "P-1", 1, day, None, None, amount, 1, price
 
 
+def rows_on_disk(warehouse: Warehouse) -> int:
+    files = Path(warehouse.location.removeprefix("file:")).rglob("part-*.parquet")
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
+def without_keys(flat):
+    return bag(flat.drop("customer_key", "product_key"))
+
+
 @pytest.mark.parametrize("newest_first", [True, False])
 @pytest.mark.parametrize("feed", RESULTS)
 def test_regrouped_and_replayed_deliveries_give_the_same_table(spark, awkward, feed, newest_first):
@@ -68,9 +80,9 @@ def test_a_merge_that_fails_while_writing_changes_no_table(spark, awkward, monke
     warehouse = temporary_clean_layer(spark, awkward, AS_OF, [feed])
     before, stage = dict(warehouse.tables), warehouse.stage
 
-    def stage_all_but_the_clean_table(table, rows, partition=None):
+    def stage_all_but_the_clean_table(table, rows):
         broken = table == tables.silver(feed)
-        return stage(table, rows.withColumn("x", F.raise_error("disk full").cast("int")) if broken else rows, partition)
+        return stage(table, rows.withColumn("x", F.raise_error("disk full").cast("int")) if broken else rows)
 
     monkeypatch.setattr(warehouse, "stage", stage_all_but_the_clean_table)
     with pytest.raises(PySparkException, match="disk full"):
@@ -78,16 +90,15 @@ def test_a_merge_that_fails_while_writing_changes_no_table(spark, awkward, monke
     assert Warehouse(spark, warehouse.location).tables == before
 
 
-def test_a_moved_order_rewrites_only_the_partition_it_leaves(spark, frame, tmp_path):
+def test_a_moved_order_rewrites_no_stored_line(spark, frame, tmp_path):
     stored = [line("old", 20210105, 1), line("moved", 20240105, 2), line("moved", 20240105, 3)]
-    folder = write_feeds(tmp_path, crm_sales_details=stored)
-    warehouse = temporary_clean_layer(spark, folder, AS_OF, [SALES], partitioned=True)
+    warehouse = temporary_clean_layer(spark, write_feeds(tmp_path, crm_sales_details=stored), AS_OF, [SALES])
     sales.store_monthly_totals(warehouse)
     before = warehouse.tables[tables.silver(SALES)].folders
     sales.merge_sales_orders(warehouse, frame([(*line("moved", 20241105, 9), TONIGHT)], schemas.DELIVERED[SALES]))
 
     after = warehouse.tables[tables.silver(SALES)].folders
-    assert [partition for path, partition in after.items() if path in before] == ["20211"]
+    assert [rows for path, rows in after.items() if path not in before] == [1]
     assert sorted(warehouse.read(tables.MONTHLY_TOTALS).collect()) == [
         (date(2021, 1, 1), 1, 1, 1, False),
         (date(2024, 1, 1), 0, 0, 0, True),
@@ -133,19 +144,62 @@ def test_nightly_updates_leave_what_a_rebuild_from_the_merged_tables_would(spark
         nightly_update(warehouse, dict(zip(MERGES, night)))
 
     merged = StoredLayers(warehouse)
-    assert bag(StoredStar(warehouse).flat_sales) == bag(merged.flat_sales)
+    star = open_layers(spark, warehouse.location)
+    assert isinstance(star, StoredStar)
+    for name in ("flat_sales", "dim_customers", "dim_products"):
+        assert without_keys(getattr(star, name)) == without_keys(getattr(merged, name))
     assert_matches_statement(warehouse.read(tables.CUSTOMER_KEYS), "stable_customer_keys", awkward)
     maintained = warehouse.read(tables.WAITING_LINES)
     relink.hold_unlinked_lines(warehouse, merged.sales)
     assert bag(maintained) == bag(warehouse.read(tables.WAITING_LINES)) != bag([])
 
 
-def test_compaction_keeps_the_partitions_that_later_merges_rely_on(spark, frame, tmp_path):
-    folder = write_feeds(tmp_path, crm_sales_details=[line("old", 20210105, 1), line("resent", 20240105, 2)])
-    warehouse, table = temporary_clean_layer(spark, folder, AS_OF, [SALES], partitioned=True), tables.silver(SALES)
-    sales.merge_sales_orders(warehouse, frame([(*line("late", 20240106, 3), TONIGHT)], schemas.DELIVERED[SALES]))
-    assert sorted(warehouse.tables[table].folders.values()) == ["20211", "20241", "20241"]
-    compact_table(warehouse, table)
-    assert sorted(warehouse.tables[table].folders.values()) == ["20211", "20241"]
-    sales.merge_sales_orders(warehouse, frame([(*line("resent", 20240105, 9), TONIGHT)], schemas.DELIVERED[SALES]))
-    assert sorted(row.sls_sales for row in warehouse.read(table).collect()) == [1, 3, 9]
+def test_a_night_writes_a_small_multiple_of_its_rows_and_keeps_the_stars_keys(spark):
+    folder = data_folder("sf0.1")
+    warehouse = temporary_clean_layer(spark, folder, AS_OF)
+    nightly_update(warehouse, {}, store_star=True)
+    is_tonight = F.to_date(DELIVERED_AT) == F.lit(TONIGHT.date())
+    night = {feed: rows.where(is_tonight) for feed, rows in find_deliveries(spark, folder).items()}
+    written, old_keys = rows_on_disk(warehouse), StoredStar(warehouse).customers_with("customer_key")
+    nightly_update(warehouse, night)
+
+    assert 0 < rows_on_disk(warehouse) - written < 6 * sum(rows.count() for rows in night.values())
+    assert old_keys.exceptAll(StoredStar(warehouse).customers_with("customer_key")).isEmpty()
+    assert has_current_star(warehouse)
+
+
+def test_a_night_that_failed_after_its_merges_is_made_good_by_the_next_run(spark, frame, tmp_path):
+    warehouse = temporary_clean_layer(spark, write_feeds(tmp_path, crm_sales_details=[line("old", 20210105, 1)]), AS_OF)
+    night = {SALES: frame([(*line("new", 20250101, 2), TONIGHT)], schemas.DELIVERED[SALES])}
+    load_gold(warehouse)
+    apply_deliveries(warehouse, night)
+    assert open_layers(spark, warehouse.location).fact_sales.count() == 2 and not has_current_star(warehouse)
+    nightly_update(warehouse, night)
+    assert StoredStar(warehouse).fact_sales.count() == warehouse.count(tables.WAITING_LINES) == 2
+
+    compact_table(warehouse, tables.silver(SALES))
+    assert has_current_star(warehouse) and len(warehouse.tables[tables.silver(SALES)].folders) == 1
+
+
+def test_a_withdrawal_is_all_or_nothing_and_outlasts_a_replay(spark, frame, tmp_path, monkeypatch):
+    later, person = datetime(2025, 1, 3, 2), (1, "KD1", "Ana", "Berg", "M", "F", date(2025, 1, 1))
+    sent = [(*line("old", 20240105, 7), TONIGHT), (*line("new", 20250101, 8), TONIGHT)]
+    sent += [(*line("twice", 20250101, 9), TONIGHT), (*line("twice", 20250101, 10), later)]
+    stored = [line("old", 20240105, 1), line("old", 20240105, 2)]
+    folder = write_feeds(tmp_path, crm_sales_details=stored, crm_sales_delta=sent, crm_cust_delta=[(*person, TONIGHT)])
+    warehouse = temporary_clean_layer(spark, folder, AS_OF, MERGES)
+    apply_deliveries(warehouse, find_deliveries(spark, folder))
+
+    before, stage = dict(warehouse.tables), warehouse.stage
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse, "stage", lambda table, rows: 1 / 0 if table.endswith(SALES) else stage(table, rows))
+        withdraw_night(warehouse, TONIGHT.date())
+    assert Warehouse(spark, warehouse.location).tables == before
+
+    changed = [(CUSTOMERS, "1", 1, 0, "removed"), (SALES, "old", 1, 2, "reverted"), (SALES, "new", 1, 0, "removed")]
+    assert bag(withdraw_night(warehouse, TONIGHT.date())) == bag(changed)
+    withdrawn = [warehouse.tables[tables.silver(feed)] for feed in MERGES]
+    apply_deliveries(warehouse, find_deliveries(spark, folder))
+    assert withdraw_night(warehouse, TONIGHT.date()).isEmpty()
+    assert [warehouse.tables[tables.silver(feed)] for feed in MERGES] == withdrawn
+    assert sorted(row.sls_sales for row in StoredLayers(warehouse).sales.collect()) == [1, 2, 10]

@@ -1,5 +1,6 @@
 """The models beat simple rules on held-out data, never learn from it, and cope with odd rows."""
 
+import heapq
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -115,6 +116,31 @@ def test_offers_come_from_far_down_the_list_for_those_who_own_its_head(frame):
     assert bag(offers) == bag(expected)
 
 
+def test_offers_are_the_models_best_ten_of_the_whole_catalogue(spark):
+    folder, shelves = data_folder("sf0.01"), {}
+    for row in sorted(stated_rows("dim_products", folder), key=lambda row: product_of(row.category_id) or ""):
+        shelves.setdefault(product_of(row.product_number), product_of(row.category_id))
+    owned, _ = purchases_in(folder)
+    buyers = Counter(product for products in owned.values() for product in products)
+    on_shelf, offers = Counter(map(shelves.get, buyers.elements())), defaultdict(list)
+    for customer, _, product in sorted(queries.product_recommendations(spark, folder).collect()):
+        offers[customer].append(product)
+
+    tastes = {customer: Counter(map(shelves.get, products)) for customer, products in owned.items()}
+    assert sum(len(taste) >= 5 for taste in tastes.values()) > 500
+    for customer, taste in tastes.items():
+        weights = {shelf: taste[shelf] / size + 40 / on_shelf.total() for shelf, size in on_shelf.items()}
+        appeals = ((-buyers[product] * weights[shelves[product]], product) for product in buyers.keys() - owned[customer])
+        assert offers[customer] == [product for _, product in heapq.nsmallest(10, appeals)]
+
+
+def test_the_oldest_sales_still_inform_the_forecast(spark):
+    layers = open_layers(spark, data_folder("sf0.001"))
+    products, recent = layers.products_with("category"), layers.sales.where("sls_order_dt >= '2021-07-01'")
+    one, other = (forecast.forecast_category_demand(rows, products, TRAINING_CUTOFF, 6) for rows in (layers.sales, recent))
+    assert not bag(one) & bag(other)
+
+
 def test_the_forecast_beats_last_years_average(spark):
     folder = data_folder("sf0.1")
     columns = "category, sls_order_dt, sls_quantity"
@@ -196,8 +222,8 @@ def test_planted_anomalies_are_found_and_weekends_are_not(frame):
     lines += [("France", "Shelter", placeholder, None)] * 5000
 
     flat = frame(lines, "country string, category string, order_date date, sales_amount long")
-    found = anomalies.detect_sales_anomalies(flat).select("country", "order_date", "finding").distinct()
-    assert bag(found) == bag(
+    found = anomalies.detect_sales_anomalies(flat, days[-1] + timedelta(1)).where("scope = 'market'")
+    assert bag(found.select("country", "order_date", "finding").distinct()) == bag(
         [
             (None, outage, "silent"),
             (None, doubled, "spike"),
@@ -212,4 +238,26 @@ def test_the_occasional_sale_of_a_quiet_market_is_no_anomaly(frame):
     lines = [("France", "Shelter", day, rng.randint(20, 900)) for day in days]
     lines += [("Canada", "Shelter", day, rng.randint(20, 900)) for day in rng.sample(days, 4)]
     flat = frame(lines, "country string, category string, order_date date, sales_amount long")
-    assert anomalies.detect_sales_anomalies(flat).collect() == []
+    assert anomalies.detect_sales_anomalies(flat, days[-1] + timedelta(1)).collect() == []
+
+
+def test_outages_of_any_length_are_found_in_the_supplied_sales_with_few_false_alarms(spark):
+    starts = {1: date(2021, 9, 14), 7: date(2022, 2, 7), 21: date(2022, 7, 4), 120: date(2023, 3, 1)}
+    as_of, starts[12] = date(2024, 12, 18), date(2024, 12, 6)
+    silent = {start + timedelta(n) for length, start in starts.items() for n in range(length)}
+    flat = open_layers(spark, data_folder("sf0.1")).sales_with("country", "category")
+    flat = flat.where(~F.col("order_date").isin(silent) & ~F.col("order_date").between(as_of, HORIZON_END))
+    found = anomalies.detect_sales_anomalies(flat, as_of).collect()
+
+    assert {row.order_date for row in found if (row.scope, row.finding) == ("all", "silent")} == silent
+    others = [row for row in found if row.order_date not in silent and 2021 <= row.order_date.year <= 2024]
+    assert not [row for row in others if row.finding == "stray_date"]
+    market_days = flat.select("country", "category", "order_date").distinct().count()
+    assert len(others) < 0.005 * market_days
+
+
+def test_a_weekday_without_trade_is_no_outage(frame):
+    days = [day for day in (date(2024, 1, 1) + timedelta(n) for n in range(120)) if day.weekday() != 6]
+    lines = [("France", "Shelter", day, 10) for day in days if day != days[40]] * 100
+    flat = frame(lines, "country string, category string, order_date date, sales_amount long")
+    assert {row.order_date for row in anomalies.detect_sales_anomalies(flat, days[-1]).collect()} == {days[40]}

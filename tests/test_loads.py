@@ -3,13 +3,16 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmill import schemas, tables
+from starmill.cli import main
 from starmill.loads.bronze import Tolerance, load_bronze
 from starmill.loads.drills import Interrupted, interrupted
+from starmill.loads.erasure import erase_inactive_customers
 from starmill.loads.gold import load_gold
 from starmill.loads.refresh import JOB, prepare_refresh, refresh_warehouse
 from starmill.loads.silver import load_silver
@@ -17,7 +20,7 @@ from starmill.loads.steps import InputRefused, load_log, run_steps
 from starmill.loads.upkeep import initialize_warehouse
 from starmill.periods import AS_OF
 from starmill.plans.layers import StoredLayers, StoredStar, open_layers
-from starmill.plans.views import publish_gold_views
+from starmill.plans.views import publish_gold_views, query_stored_star
 from starmill.quality.suite import SUMMARY_TABLE
 from starmill.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES
 from starmill.sources.warehouse import Version, Warehouse
@@ -170,3 +173,47 @@ def test_setup_keeps_loaded_rows_unless_the_tables_are_recreated(loaded):
     assert sizes() == [2, 2]
     initialize_warehouse(loaded, recreate=True)
     assert sizes() == [0, 0]
+
+
+def test_the_stored_star_answers_alone_and_is_passed_over_once_it_is_stale(spark, loaded):
+    load_gold(loaded)
+    loaded.commit({tables.silver(SALES): Version(loaded.tables[tables.silver(SALES)].schema)})
+    assert query_stored_star(spark, loaded.location, "SELECT sum(sales_amount) FROM fact_sales").first()[0] == 55
+    assert not spark.catalog.tableExists("fact_sales")
+    assert open_layers(spark, loaded.location).fact_sales.count() == 0
+
+
+def test_the_command_line_passes_on_strict_dates_and_country_spellings(spark, warehouse, tmp_path):
+    added = {"sales_details": ["SO3,P-1,2,20240105,20240230,0,5,1,5"], "LOC_A101": ["KD-3, österreich"]}
+    load_bronze(warehouse, write_export(tmp_path / "source", **added))
+    assert main(["load-silver", warehouse.location, "--country", "Österreich=Austria"]) == 0
+    assert main(["load-silver", warehouse.location, "--strict-dates"]) == 1
+    warehouse.reload()
+    assert bag(warehouse.read(tables.IMPOSSIBLE_LINES)) == bag([("SO3", "P-1", 2, 20240105, 20240230, 0, 5, 1, 5)])
+    assert bag(StoredLayers(warehouse).locations) == bag([("KD00000002", "Germany"), ("KD3", "Austria")])
+
+
+def test_an_erased_customer_is_left_in_no_file_but_their_lines_are(spark, warehouse, tmp_path, prefix):
+    source = write_export(
+        tmp_path / "source",
+        cust_info=["7,KD00000007,Quentin,Gone,S,M,2019-01-01", "7,Quentin", "8,KD00000002,Quentin,,,,2019-01-01"],
+        sales_details=["SO7,P-9,7,20200105,20200107,20200119,5,1,5"],
+        LOC_A101=["KD-00000007,US"],
+        CUST_AZ12=["KD00000007,1955-05-05,M", "NASKD00000007,1955-05-05,M"],
+    )
+    refresh_warehouse(warehouse, source, AS_OF, store_star=True, catalog_prefix=prefix)
+    assert erase_inactive_customers(warehouse, date(2022, 1, 1)) == []
+
+    assert bag(warehouse.read(tables.ERASURE_RECEIPTS)) == bag([(7, 1, 2, 1, 1), (8, 1, 0, 0, 0)])
+    on_disk = repr([pq.ParquetFile(path).read().to_pylist() for path in (tmp_path / "warehouse").rglob("part-*")])
+    assert "Berg" in on_disk and not [trace for trace in ("Quentin", "00000007", "date(1955") if trace in on_disk]
+    facts = spark.sql(f"SELECT order_number, customer_key IS NULL FROM {prefix}star.fact_sales")
+    assert bag(facts) == bag([("SO1", False), ("SO2", False), ("SO7", True)])
+    assert isinstance(open_layers(spark, warehouse.location), StoredStar)
+
+
+def test_equal_ids_of_two_sources_stay_apart(spark, source, tmp_path):
+    location = str(tmp_path / "warehouse")
+    assert main(["consolidate", location, "--export", f"north={source}", "--export", f"south={source}"]) == 0
+    joined = "SELECT fact.source, person.source FROM fact_sales fact JOIN dim_customers person USING (customer_key)"
+    assert bag(query_stored_star(spark, location, joined)) == {("north", "north"): 2, ("south", "south"): 2}

@@ -64,7 +64,7 @@ def test_checks_read_only_their_columns_and_filter_in_the_scan(spark, plan_of):
 def test_csv_lines_are_not_shuffled(spark, plan_of, tmp_path):
     (tmp_path / "feed.csv").write_text("header\na,b\n")
     plan = plan_of(read_typed_csv(spark, str(tmp_path), schemas.RAW[schemas.LOCATIONS]))
-    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(file_path" in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(first_split" in plan
 
 
 @pytest.mark.parametrize("name", ["silver_sales_derived_price", "check_sales_date_order"])
@@ -73,5 +73,22 @@ def test_the_code_that_cleans_order_lines_is_small_enough_to_be_compiled(spark,
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000
 
 
+def test_the_views_read_each_dimension_once_and_gather_nothing_in_one_task(spark, plan_of):
+    plan = plan_of(named_queries()["publish_gold_views"](spark, data_folder("sf0.001")))
+    assert plan.count("FileScan") <= 15 and "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("name", ["report_customers", "report_sales_monthly", "report_products"])
+def test_reports_total_their_lines_before_any_shuffle(spark, plan_of, as_if_large, name):
+    steps = plan_of(named_queries()[name](spark, data_folder("sf0.001"))).split("Exchange")
+    reading_lines = [step for step in steps if re.search(r"FileScan parquet \[sls_", step)]
+    assert reading_lines and all("HashAggregate" in step.partition("FileScan")[0] for step in reading_lines)
+
+
+def test_the_search_for_orphans_reads_the_lines_once(layers, plan_of):
+    plan = plan_of(layers.checked_sales)
+    assert plan.count("FileScan parquet [sls_") == 1 and plan.count("Join ") == 2
+
+
 def test_lookup_tables_are_not_parsed_for_each_row(layers, plan_of):
     assert "from_json" not in plan_of(layers.locations)

@@ -1,15 +1,25 @@
 """What comparing rows as a multiset cannot show: sort order, stored findings, and faults in a star."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmill import tables
 from starmill.loads.gold import load_gold
+from starmill.loads.silver import temporary_clean_layer
+from starmill.periods import AS_OF, LAST_DELIVERY_NIGHT
 from starmill.plans.layers import StoredStar, open_layers
+from starmill.plans.views import publish_gold_views
+from starmill.previews.steps import sort_rows
 from starmill.quality import queries
-from starmill.quality.suite import GOLD_CHECKS, SILVER_CHECKS, SUMMARY_TABLE, Check, run_checks
-from tests.support import assert_matches_statement
+from starmill.quality.published import audit_published_gold
+from starmill.quality.suite import SILVER_CHECKS, SUMMARY_TABLE, Check, run_checks
+from starmill.quality.timing import delivery_volumes
+from starmill.schemas import DELIVERED_AT, SALES
+from starmill.sources.feeds import find_deliveries
+from tests.support import assert_matches_statement, bag, data_folder
 
 
 @pytest.mark.parametrize(
@@ -21,6 +31,11 @@ def test_listings_are_sorted_with_nulls_first(spark, awkward, query):
     assert rows == sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def test_product_histories_are_sorted_by_number_start_and_id(spark, awkward):
+    rows = [(row.prd_key, row.prd_start_dt, row.prd_id) for row in sort_rows(spark, awkward).collect()]
+    assert len(set(rows)) > 2 and rows == sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def test_a_check_that_cannot_run_holds_up_no_other(spark, warehouse, awkward):
     broken = Check("broken", lambda layers: layers.sales.select("no_such_column"))
     with pytest.raises(AnalysisException, match="no_such_column"):
@@ -30,21 +45,46 @@ def test_a_check_that_cannot_run_holds_up_no_other(spark, warehouse, awkward):
     assert_matches_statement(warehouse.read(tables.findings("sales_date_order")), "check_sales_date_order", awkward)
 
 
-def test_the_star_checks_find_repeated_and_dangling_keys(spark, warehouse, awkward):
-    load_gold(warehouse, open_layers(spark, awkward))
+def test_the_star_checks_find_repeated_and_dangling_keys(spark, awkward, prefix):
+    warehouse = temporary_clean_layer(spark, awkward, AS_OF)
+    load_gold(warehouse)
+    publish_gold_views(warehouse, prefix)
     sound = StoredStar(warehouse)
     linked = sound.fact_sales.where(F.isnotnull("product_key") & F.isnotnull("customer_key"))
     lost_key = linked.first().product_key
     damaged = {
         "fact_sales": linked,
-        "dim_products": sound.dim_products.where(F.col("product_key") != lost_key),
+        "dim_products": sound.dim_products.replace(lost_key, -1, "product_key").union(
+            sound.dim_products.limit(1).withColumn("product_key", F.lit(-1))
+        ),
         "dim_customers": sound.dim_customers.union(sound.dim_customers.withColumn("customer_key", F.lit(0))),
     }
     warehouse.commit(warehouse.stage_all({tables.gold(name): rows for name, rows in damaged.items()}))
 
-    summary = run_checks(warehouse, StoredStar(warehouse), GOLD_CHECKS)
+    assert bag(queries.check_customer_key_unique(spark, warehouse.location)) == bag([(0, sound.dim_customers.count())])
+    assert bag(queries.check_product_key_unique(spark, warehouse.location)) == bag([(-1, 2)])
+    summary = audit_published_gold(warehouse, prefix).where("target = 'stored'")
+    assert [warehouse.count(tables.findings(f"{name}_product_key_unique")) for name in ("views", "stored")] == [0, 1]
     assert dict(summary.select("check_name", "finding_count").collect()) == {
         "customer_key_unique": 1,
-        "product_key_unique": 0,
+        "product_key_unique": 1,
         "fact_orphans": linked.where(F.col("product_key") == lost_key).count(),
     }
+
+
+@pytest.mark.parametrize(("scale", "last_sent"), [("sf0.001", date(2025, 2, 19)), ("sf0.1", date(2025, 1, 26))])
+def test_feeds_that_stop_are_missing_up_to_the_last_night_and_were_usual_before(spark, scale, last_sent):
+    sent = find_deliveries(spark, data_folder(scale))
+    stopped = {feed: rows.where(F.to_date(DELIVERED_AT) <= F.lit(last_sent)) for feed, rows in sent.items()}
+    nights = delivery_volumes(stopped, LAST_DELIVERY_NIGHT).collect()
+    later = [night.finding for night in nights if night.delivery_day > last_sent]
+    assert later == ["missing"] * 3 * (LAST_DELIVERY_NIGHT - last_sent).days
+    assert {night.finding for night in nights if night.row_count} == {"usual"}
+
+
+def test_light_and_heavy_nights(spark):
+    sizes = [100, 90, 20, 0, 110, 400, 100]
+    night = F.date_add(F.lit(date(2025, 1, 1)), F.col("pos")).cast("timestamp_ntz").alias(DELIVERED_AT)
+    rows = spark.range(1).select(F.posexplode(F.lit(sizes))).select(night, F.explode(F.array_repeat("pos", "col")))
+    found = delivery_volumes({SALES: rows}, date(2025, 1, 8)).orderBy("delivery_day").collect()
+    assert [row.finding for row in found] == "usual usual light missing usual heavy usual missing".split()

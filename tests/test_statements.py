@@ -23,6 +23,10 @@ SENSITIVE_TO_EMPTY_FEEDS = [
     "quality_suite_silver",
     "cleansing_rule_counts",
     "delivery_volumes",
+    "quality_suite_gold",
+    "withdraw_delivery",
+    "erase_inactive_customers",
+    "halt_on_impossible_dates",
     "fact_sales_historic_cost",
     "customer_rfm_scores",
     "product_abc_classes",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starmill import tables
 from starmill.loads.gold import load_gold
 from starmill.loads.upkeep import compact_table
 from starmill.plans.layers import open_layers
@@ -16,7 +17,7 @@ from starmill.sources.feeds import read_deliveries, read_export
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming import jobs
 from starmill.streaming.inbox import Inbox
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, bag, data_folder, stated_rows
 
 TABLES = {
     "stream_sales_files": jobs.FILE_LINES,
@@ -72,6 +73,27 @@ def test_a_crash_at_a_commit_loses_and_repeats_nothing(spark, awkward, warehouse
     resumed = Warehouse(spark, warehouse.location)
     job(resumed, inbox).awaitTermination()
     assert_matches_statement(resumed.read(TABLES[name]), name, awkward)
+    if name == "stream_sales_files":
+        rejects = [row for row in stated_rows("csv_rejects", awkward) if row.feed == SALES]
+        assert bag(resumed.read(jobs.REJECTED_FILE_LINES)) == bag(rejects) != bag([])
+
+
+def test_the_fact_log_survives_a_crash_and_a_renumbered_star(spark, awkward, warehouse, tmp_path):
+    load_gold(warehouse, open_layers(spark, awkward))
+    inbox = filled_inbox(spark, awkward, tmp_path / "inbox", "stream_fact_sales")
+    # The newest file is corrupted on purpose, so that the stream dies in its last batch.
+    newest = max(Path(inbox.folder).glob("part-*"), key=lambda path: path.stat().st_mtime)
+    content = newest.read_bytes()
+    newest.write_bytes(bytes(len(content)))
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_fact_sales(warehouse, inbox).awaitTermination()
+    assert not warehouse.read(jobs.FACT_LOG).isEmpty()
+
+    newest.write_bytes(content)
+    load_gold(warehouse, open_layers(spark, data_folder("sf0.001")))
+    jobs.stream_fact_sales(Warehouse(spark, warehouse.location), inbox).awaitTermination()
+    assert_matches_statement(warehouse.read(jobs.FACT_LOG), "stream_fact_sales", awkward)
+    assert_matches_statement(warehouse.read(tables.pinned("dim_products")), "dim_products", awkward)
 
 
 def test_a_stream_splits_its_state_as_asked_and_leaves_the_session_alone(spark, awkward, warehouse, tmp_path):

@@ -4,7 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmill.sources.scratch import materialize
+from starmill.sources import changes
+from starmill.sources.changes import stage_replacement
+from starmill.sources.files import Files
+from starmill.sources.scratch import materialize, short_lived_tables
 from starmill.sources.warehouse import ConcurrentChange, Warehouse
 from tests.support import bag
 
@@ -59,25 +62,53 @@ def test_a_change_based_on_an_outdated_table_is_refused(spark, warehouse):
     assert ids(Warehouse(spark, warehouse.location).read(TABLE)) == [7]
 
 
-def test_catalog_names_follow_appends_and_partitioned_rewrites(spark, warehouse, prefix):
+def test_catalog_names_follow_appends_merges_and_reloads(spark, warehouse, prefix):
     warehouse.full_refresh(TABLE, spark.range(2))
     warehouse.expose({TABLE: prefix + TABLE})
     later_job = Warehouse(spark, warehouse.location)
     later_job.commit({TABLE: later_job.stage_append(TABLE, spark.range(5, 6))})
     assert ids(spark.table(prefix + TABLE)) == [0, 1, 5]
-    later_job.commit({TABLE: later_job.stage(TABLE, spark.range(4), partition=F.col("id") % 2)})
+    later_job.commit({TABLE: stage_replacement(later_job, TABLE, "id", spark.range(7, 9), spark.range(1))})
+    assert later_job.tables[TABLE].replaced and ids(spark.table(prefix + TABLE)) == [1, 5, 7, 8]
+    later_job.full_refresh(TABLE, spark.range(4))
     assert bag(spark.table(prefix + TABLE)) == bag(spark.range(4))
 
 
-def test_only_folders_without_live_rows_are_listed_as_unused(spark, warehouse):
+def test_only_folders_without_live_rows_are_listed_as_unused(spark, warehouse, tmp_path):
     warehouse.full_refresh(TABLE, spark.range(1))
     replaced, abandoned = warehouse.tables[TABLE], warehouse.stage(TABLE, spark.range(2))
-    warehouse.commit({TABLE: warehouse.stage(TABLE, spark.range(4), partition=F.col("id") % 2).holding(["1"])})
+    rows = spark.range(12)
+    odd, _ = warehouse.stage_split(TABLE, rows, F.col("id") % 2 == 0, rows.schema, rows.schema)
+    warehouse.commit({TABLE: odd})
+    warehouse.commit({TABLE: stage_replacement(warehouse, TABLE, "id div 4", spark.range(8, 9))})
     assert sorted(warehouse.unused_folders()) == sorted([*replaced.folders, *abandoned.folders])
-    assert ids(warehouse.read(TABLE)) == [1, 3]
+    assert ids(warehouse.read(TABLE)) == [1, 3, 5, 7, 8]
+
+    of_an_earlier_run = tmp_path / "warehouse" / "silver" / "numbers" / "load-earlier"
+    of_an_earlier_run.mkdir()
+    warehouse.discard_own_unused()
+    assert warehouse.unused_folders() == [f"file:{of_an_earlier_run}"]
+
+
+def test_many_small_changes_keep_the_folders_few_and_the_rows_right(frame, warehouse, monkeypatch):
+    monkeypatch.setattr(changes, "MAX_FOLDERS", 4)
+    expected, schema = dict.fromkeys([None, *range(20)], 0), "id long, step int"
+    warehouse.full_refresh(TABLE, frame(list(expected.items()), schema))
+    for step, key in enumerate([1, None, 1, 30, 2, None, 1, 3], start=1):
+        warehouse.commit({TABLE: stage_replacement(warehouse, TABLE, "id", frame([(key, step)], schema))})
+        expected[key] = step
+        assert bag(warehouse.read(TABLE)) == bag(expected.items()) and len(warehouse.tables[TABLE].folders) <= 4
+    assert warehouse.tables[TABLE].replaced is None
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+def test_short_lived_tables_are_gone_after_their_block(spark):
+    with short_lived_tables(spark) as store:
+        [path] = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Files(spark, path).exists(path)
+    assert not Files(spark, path).exists(path)
