@@ -37,11 +37,12 @@ _SIGNATURE_WORDS = 5
 _BAG_SCHEMA = "label int, found array<struct<sentence: int, term: int>>"
 
 # The log-odds of a sentence before its terms are added, and the weight with which a convincing term starts out.
-_BIAS = -7.0
-_START_WEIGHT = 10.0
+_BIAS = -5.0
+_START_WEIGHT = 6.0
 # Terms are penalised by this much per unit of weight, but hardly at all beyond this log-likelihood ratio.
-_PENALTY = 0.2
+_PENALTY = 0.3
 _CONVINCING_EVIDENCE = 8.0
+_HIDDEN_SHARE = 0.5
 _STEPS = 150
 _STEP_SIZE = 0.25
 
@@ -224,7 +225,8 @@ def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, flo
     """Maximise the likelihood of the labels by projected gradient steps.
 
     Weights are never negative, since no word makes an insult harmless. An adaptive lasso penalty, which is the
-    lighter the more evidence a term has, removes terms that merely stand near others.
+    lighter the more evidence a term has, removes terms that merely stand near others. Each step hides some of the
+    sentences, so that a rare insult is still learned where a common one already explains the label.
     """
     found = bags["found"].combine_chunks()
     sentence, term = (field.to_numpy() for field in found.flatten().flatten())
@@ -235,8 +237,10 @@ def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, flo
 
     doubt = np.exp(-np.logaddexp(0, evidence - _CONVINCING_EVIDENCE))
     weights, scale, leak = _START_WEIGHT * (doubt < 0.5), np.zeros(len(evidence)), 0.01
+    random = np.random.default_rng(0)
     for _ in range(_STEPS):
-        hazards = np.logaddexp(0, _BIAS + np.bincount(instance, weights[term]))
+        is_shown = random.random(len(bag)) >= _HIDDEN_SHARE
+        hazards = is_shown * np.logaddexp(0, _BIAS + np.bincount(instance, weights[term]))
         chances = 1 - (1 - leak) * np.exp(-np.bincount(bag, hazards, len(labels)))
         pull = (counts * (labels / chances - 1))[bag] * -np.expm1(-hazards)
         gradient = np.bincount(term, pull[instance], len(weights)) - _PENALTY * doubt
