@@ -75,10 +75,9 @@ def fit_toxicity(
     Rows without a label or without words are ignored, and most copies and near copies count once. The `max_terms`
     terms that go most clearly with label 1 get weights. Without labels, the model scores everything near 0.
     """
-    known = known_labels(labels, column).join(docs.select("doc_id"), "doc_id", "left_semi")
-    picked = known.orderBy(F.xxhash64("doc_id")).limit(max_documents)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     with short_lived_tables(docs.sparkSession) as store:
+        known = store(known_labels(labels, column).join(docs.select("doc_id"), "doc_id", "left_semi"))
+        labelled = docs.select("doc_id", "text").join(F.broadcast(_pick(known, max_documents)), "doc_id")
         sample = store(_one_of_each_family(labelled))
         total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         terms, evidence = _promising_terms(sample, (toxic + 0.5) / (total + 1), max_terms)
@@ -166,6 +165,12 @@ def _known_terms(sentences: _Sentences, terms: np.ndarray) -> tuple[np.ndarray,
     return np.divmod(np.unique(sentences.holders[found] * len(terms) + numbers), max(len(terms), 1))
 
 
+def _pick(known: DataFrame, most: int) -> DataFrame:
+    """The ids with the lowest hashes. All but about twice as many are filtered out before any are gathered."""
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    return known.where(lot * known.count() < 2 * most).orderBy(lot, "doc_id").limit(most)
+
+
 def _one_of_each_family(labelled: DataFrame) -> DataFrame:
     """One text per label and MinHash value. Otherwise every word of a much copied document would look telling."""
 
