@@ -2,6 +2,7 @@
 
 import html
 import re
+import string
 from collections import Counter
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "t
 _CLOSES |= {"tr": {"td", "th", "tr"}, **dict.fromkeys(_HEADINGS, _HEADINGS)}
 
 # Elements, and words in a class, id or role, that mark a page's furniture and not its content.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg video".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu modal nav "
@@ -33,6 +34,9 @@ _MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
 _MAX_PATH_DEPTH = 48
 _MENU_LINK_SHARE = 0.8
 
+# How sure it is that an element is furniture. A name or a form only suggests it, and may wrap the whole page.
+_CONTENT, _SUSPECTED, _CERTAIN = range(3)
+
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
@@ -43,7 +47,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME = re.compile(r"[\w-]+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
 
 class Block(NamedTuple):
@@ -59,7 +63,7 @@ class _Element(NamedTuple):
     tag: str
     block: str
     path: str
-    is_furniture: bool = False
+    furniture: int = _CONTENT
     in_header: bool = False
     in_content: bool = False
     in_link: bool = False
@@ -72,7 +76,7 @@ class Page:
         self.blocks: list[Block] = []
         self.paths = {ROOT}
         self._open, self._open_tags = [_Element(ROOT, ROOT, ROOT)], Counter()
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._has_headline = [], 0, False
         read = 0
         for found in _MARKUP.finditer(source):
             self._text(source[read : found.start()])
@@ -85,7 +89,7 @@ class Page:
         self._end_block()
 
     def _text(self, text: str) -> None:
-        if text and not self._open[-1].is_furniture:
+        if text and not self._open[-1].furniture:
             self._pieces.append(html.unescape(text))
             self._link_chars += len(self._pieces[-1].strip()) if self._open[-1].in_link else 0
 
@@ -96,21 +100,30 @@ class Page:
         is_headline = element.in_content and element.block in _HEADINGS
         if text and not is_menu and (is_headline or not element.in_header):
             self.blocks.append(Block(element.path, element.block, text, link_chars))
+            self._has_headline |= element.block == "h1"
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
             while self._open[-1].block == "p" or self._open[-1].block in _CLOSES.get(tag, ()):
                 self._close(self._open[-1].block)
+        if tag == "h1" and self._open[-1].furniture == _SUSPECTED and not self._has_headline:
+            self._clear_suspects()
         if tag == "br":
             self._text(" ")
         elif tag not in _EMPTY and not (attributes.endswith("/") and tag != "a"):
             element = _child(self._open[-1], tag, attributes)
             self._open.append(element)
             self._open_tags[tag] += 1
-            if not element.is_furniture:
+            if not element.furniture:
                 self.paths.add(element.path)
 
+    def _clear_suspects(self) -> None:
+        """What holds the page's first headline is no furniture, even if it is called "content-sidebar-wrap"."""
+        self._open = [element._replace(furniture=_CONTENT) for element in self._open]
+        self.paths.update(element.path for element in self._open)
+        self._has_headline = True
+
     def _close(self, tag: str) -> None:
         while self._open_tags[tag]:
             if self._open[-1].tag in _BLOCKS:
@@ -125,19 +138,24 @@ def _child(parent: _Element, tag: str, source: str) -> _Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     names = _NAME.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
     names = sorted({name for name in names if not name.startswith(_MODIFIERS)})
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    words = {word.lower().rstrip(string.digits) for name in names for word in _NAME_WORD.findall(name)}
 
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    is_hidden = is_hidden or bool(_INVISIBLE.search(attributes.get("style", "")))
-    is_marked = tag in _FURNITURE_TAGS or (tag not in _HEADINGS and not words.isdisjoint(_FURNITURE_WORDS))
-    # Some sites wrap the whole page in a form or a "sidebar" layout; the main element is content wherever it stands.
     is_main = tag == "main" or attributes.get("role") == "main"
+    if is_hidden or tag in _FURNITURE_TAGS or _INVISIBLE.search(attributes.get("style", "")):
+        furniture = _CERTAIN
+    elif is_main:
+        furniture = _CONTENT
+    elif tag == "form" or (tag not in _HEADINGS and not words.isdisjoint(_FURNITURE_WORDS)):
+        furniture = max(parent.furniture, _SUSPECTED)
+    else:
+        furniture = parent.furniture
     extends_path = tag in _CONTAINERS and parent.path.count(">") < _MAX_PATH_DEPTH
     return _Element(
         tag,
         block=tag if tag in _BLOCKS else parent.block,
         path=f"{parent.path}>{'.'.join([tag, *names])}" if extends_path else parent.path,
-        is_furniture=is_hidden or (not is_main and (parent.is_furniture or is_marked)),
+        furniture=furniture,
         in_header=not is_main and (parent.in_header or tag == "header" or "header" in words),
         in_content=parent.in_content or tag in _CONTENT_WORDS or not words.isdisjoint(_CONTENT_WORDS),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),

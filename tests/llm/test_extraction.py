@@ -20,7 +20,8 @@ LAYOUTS = [
     "<div class='page has-sidebar'><div class=cookieNotice>{3}</div><div class='post post-17'><h1>{0}</h1>"
     "<div class=text><p>{1}</p><ul><li><a href=a>Next</a></ul><p>{2}<span hidden>x</span></div></div>"
     "<div class=sidebar><p>{3}</p></div></div>",
-    "<form><div class=row><div class=col-4><p>About</p></div><main class=col-8><h1>{0}</h1><p>{1}<p>{2}</main></div></form>",
+    "<form><div class=row><div class=col-4><p>About</p></div><main class=col-8><h1>{0}</h1><p>{1}<p>{2}</main></form>",
+    "<div class=content-sidebar-wrap><div class=x3ad9><h1>{0}</h1><p>{1}<p>{2}</div><div id=comments><h1>Talk</h1>{3}",
     "<table><tr><td><a href=1>One</a> | <a href=2>Another</a><td><h2>{0}</h2><p>{1}<p>{2}</table>",
 ]
 
@@ -30,7 +31,7 @@ LAYOUTS = [
     [
         ("<P>a &amp;lt; <b>b</b>c&#233;\n\t d<br>e<p>f", ["a &lt; bcé d e", "f"]),
         ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style><!-- <p>no -->yes", ["yes"]),
-        ('<p title="a > b">1 < 2 and 3 > 2</i></p></div><p><a href=x>Only a link</a>', ["1 < 2 and 3 > 2", "Only a link"]),
+        ('<p title="a > b">1 < 2 and 3 > 2</i></p></div><p><a href=x>A link</a>', ["1 < 2 and 3 > 2", "A link"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><p class=ad>no<p>yes<svg/> too<p", ["a", "b", "c", "yes too"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
     ],
@@ -53,7 +54,7 @@ def test_a_host_outvotes_a_misleading_page_and_may_have_two_templates(frame):
 
     rows = [(n, f"http://WWW.News.test/{n}", page(n, f"Story number {n} in full.", "Hm.")) for n in range(8)]
     rows += [(n, "news.test/old", f"<div class=z>Old story {n}</div>") for n in range(8, 11)]
-    rows += [(n, url, page(n, "Brief.", "Endless talk. " * 9)) for n, url in ((11, "https://news.test:8080"), (12, None))]
+    rows += [(n, url, page(n, "Brief.", "Endless talk. " * 9)) for n, url in ((11, "//news.test:8080"), (12, None))]
     pages = frame(rows + [rows[11]] * 20, PAGES)
     assert bag(winning_paths(pages)) == bag([("news.test", ["body>div.x.x-#", "body>div.z"])])
     found = dict(extract_main_text(pages).select("page_id", "text").collect())
