@@ -19,7 +19,7 @@ from starmill.llm.toxicity import fit_toxicity, score_toxicity
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to 13-word windows of earlier ones, and a digest of the words that stay."""
     cleaned = remove_repeated_passages(_texts(spark, folder))
-    kept_words = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

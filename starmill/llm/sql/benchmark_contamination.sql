@@ -7,7 +7,8 @@ WITH texts AS (
 ),
 item_windows AS (
     SELECT item_id, words[place + 1 : place + 10] AS phrase
-    FROM (SELECT *, unnest(range(greatest(len(words) - 9, 1))) AS place FROM texts WHERE doc_id IS NULL AND len(words) > 0)
+    FROM (SELECT *, unnest(range(greatest(len(words) - 9, 1))) AS place FROM texts WHERE doc_id IS NULL)
+    WHERE len(words) > 0
 ),
 document_windows AS (
     SELECT doc_id, place,

@@ -6,7 +6,8 @@ words AS (
 ),
 windows AS (
     SELECT doc_id, place,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS phrase
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+            AS phrase
     FROM words
     QUALIFY place + 13 <= n_words
 ),

@@ -46,9 +46,10 @@ def test_texts_made_of_control_strings_survive_the_round_trip(frame, template):
 
     rows = [(n // 7, n % 7, rng.choice(["user", "assistant", hostile(4)]), hostile(12)) for n in range(700)]
     rows.append((100, 0, "assistant", "long </s> " * 200_000))
-    parts = format_chats(frame(rng.sample(rows, len(rows)), TURNS), template, turns_per_part=3).orderBy("conv_id", "part")
-    text = formatted_text(F.col("segments"))
-    texts, turns, losses = zip(*parts.select(text, parse_turns(text, template), loss_text(F.col("segments"), template)).collect())
+    parts = format_chats(frame(rng.sample(rows, len(rows)), TURNS), template, turns_per_part=3)
+    text, loss = formatted_text(F.col("segments")), loss_text(F.col("segments"), template)
+    read_back = parts.orderBy("conv_id", "part").select(text, parse_turns(text, template), loss)
+    texts, turns, losses = zip(*read_back.collect())
     assert [tuple(turn) for some in turns for turn in some] == [row[2:] for row in rows]
     assert "".join(losses) == "".join(row[3] for row in rows if row[2] == "assistant")
     whole = "".join(texts)
@@ -61,7 +62,7 @@ def test_the_machine_accepts_exactly_the_alternating_conversations(frame, turns_
     orders = ["u", "ua", "suaua", "s", "a", "uu", "uaa", "usa", "ssua", "uat", "ua" * 400, "ua" * 200 + "a" + "ua" * 9]
     rows = [(n, turn, ROLES[role], "") for n, order in enumerate(orders) for turn, role in enumerate(order)]
     parts = format_chats(frame(rows, TURNS), turns_per_part=turns_per_part)
-    found = parts.groupBy("conv_id", "valid").agg(F.sum("turns_in_order"), F.max("n_turns")).orderBy("conv_id").collect()
+    found = parts.groupBy("conv_id", "valid").agg(F.sum("turns_in_order"), F.max("n_turns")).sort("conv_id").collect()
     assert [row.valid for row in found] == [bool(re.fullmatch("s?u(au)*a?", order)) for order in orders]
     assert [row[2] for row in found] == [re.match("s?(ua)*u?", order).end() for order in orders]
     assert max(row[3] for row in found) == turns_per_part
@@ -79,7 +80,7 @@ def test_empty_table(frame):
     assert format_chats(frame([], TURNS)).count() == 0
 
 
-@pytest.mark.parametrize("fault", [{"escape": "<"}, {"turn_end": "###"}, {"turn_start": ""}, {"reserved": ("<extra_0>",)}])
+@pytest.mark.parametrize("fault", [{"escape": "<"}, {"turn_end": "###"}, {"turn_start": ""}, {"reserved": ("<x0>",)}])
 def test_templates_that_could_not_be_read_back_are_refused(fault):
     with pytest.raises(ValueError):
         ChatTemplate(**fault)

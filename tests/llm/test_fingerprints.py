@@ -31,7 +31,8 @@ def test_features_are_the_windows_with_enough_votes_whatever_lies_beside_their_t
     data, bounds = fingerprints._padded(pa.array([text_of(2, 90), "", "tiny", None, text_of(3, 7), "z" * 200]))
     expected = []
     for start, end in zip(bounds, bounds[1:]):
-        ranked = [(RANKS[entropy], start + n) for n, entropy in enumerate(fingerprints._rolling_entropy(data[start:end]))]
+        entropies = fingerprints._rolling_entropy(data[start:end])
+        ranked = [(RANKS[entropy], start + n) for n, entropy in enumerate(entropies)]
         votes = Counter(min(ranked[max(n, 0) : n + 32])[1] for n in range(-31, len(ranked)) if ranked)
         expected += sorted(place for place, count in votes.items() if count >= 8)
     assert fingerprints._features(data, bounds, RANKS).tolist() == expected

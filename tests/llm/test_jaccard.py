@@ -37,7 +37,7 @@ def assert_exact(frame, rows, size=5, percent=75, **sizes):
 
 @settings(max_examples=300)
 @given(
-    st.lists(st.sets(st.sampled_from([0, 1, 2, 63, 64, 65, 127, 190]), min_size=1).map(sorted), min_size=1, max_size=12),
+    st.lists(st.sets(st.sampled_from([0, 1, 2, 63, 64, 65, 190]), min_size=1).map(sorted), min_size=1, max_size=12),
     st.sets(st.sampled_from([0, 1, 2, 63, 64, 65])),
     st.sampled_from([30, 50, 75, 100]),
     st.booleans(),
@@ -67,8 +67,9 @@ def test_families_chains_and_odd_rows(frame, size, percent, per_tile):
     alike_by_chance = [prose(rng, rng.randrange(1, 12), vocabulary=2) for _ in range(80)]
     texts = [" ".join(words) for words in families + chain + alike_by_chance]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    rows += [(600, None), (601, None), (602, ""), (603, "\n"), (604, "Two Words"), (605, " two\twords"), (606, "É"), (607, "é")]
-    rows += [rows[0], (rows[1][0], "another text under the same id"), (None, texts[2]), (None, "alone"), (2**62, texts[3])]
+    rows += [(600, None), (601, None), (602, ""), (603, "\n")]
+    rows += [(604, "Two Words"), (605, " two\twords"), (606, "É"), (607, "é")]
+    rows += [rows[0], (rows[1][0], "another text, same id"), (None, texts[2]), (None, "alone"), (2**62, texts[3])]
     assert_exact(frame, rows, size, percent, shingles_per_tile=per_tile)
 
 

@@ -35,10 +35,10 @@ def test_every_prefix_is_within_one_block_of_the_weights(frame, shares):
     assert all(row.release <= row.slot < row.deadline for row in stream)
     assert sorted(row.doc_id for row in stream if row.epoch == 0) == list(range(537)) and stream[-1].epoch == 0
 
-    served = Counter()
+    served, period = Counter(), sum(shares.values())
     for time, row in enumerate(stream, start=1):
         served[row.source] += 1
-        assert all(abs(served[name] - Fraction(share * time, sum(shares.values()))) < 1 for name, share in shares.items())
+        assert all(abs(served[name] - Fraction(share * time, period)) < 1 for name, share in shares.items())
 
 
 def test_a_budget_and_a_limit_on_epochs(frame):

@@ -19,7 +19,8 @@ def digits_of(value):
 
 def is_card(value):
     digits = digits_of(value)[::-1]
-    return 14 <= len(digits) <= 19 and sum(digits[::2] + [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]) % 10 == 0
+    doubled = [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]
+    return 14 <= len(digits) <= 19 and sum(digits[::2] + doubled) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -52,7 +53,8 @@ def detector(supplied):
 
 def test_certain_spans_are_those_of_the_plain_patterns(frame, supplied, detector):
     rng = random.Random(0)
-    pieces = ["a@b.c", "_x@y.z", "1.2.3.4", "255.", "256", "000", "4111 1111 1111 1111", "+1 (555) 010-2345", *"+@.- (0159é𝄞\n"]
+    pieces = ["a@b.c", "_x@y.z", "1.2.3.4", "255.", "256", "000", "4111 1111 1111 1111", "+1 (555) 010-2345"]
+    pieces += "+@.- (0159é𝄞\n"
     docs = frame([(n, "".join(rng.choices(pieces, k=rng.randrange(14)))) for n in range(3_000)], DOCS)
     for row in find_personal_data(docs.union(supplied.select("doc_id", "text")), detector).collect():
         assert [span[:3] for span in row.spans if span.certain] == plain_spans(row.text), row.text
@@ -78,16 +80,17 @@ def test_context_decides_between_equal_formats(frame, detector):
         "His SSN is 123456789.": "His SSN is [NATIONAL_ID].",
         'token = "0123456789abcdef0123456789abcdef01234567"': 'token = "[SECRET]"',
         "Fixed in commit 0123456789abcdef0123456789abcdef01234567.": None,
-        "Write to jo [at] example [dot] org, or ring (202) 555-0147.": "Write to [SPELLED_EMAIL], or ring [LOCAL_PHONE].",
+        "Ask jo [at] example [dot] org, or ring (202) 555-0147.": "Ask [SPELLED_EMAIL], or ring [LOCAL_PHONE].",
         "Version 2.0 came on 2021-03-14 at 10:30:00 and cost 1 250 000 EUR.": None,
-        "𝄞 +1 (202) 555-0147﻿é 10.0.0.1@example.com": "𝄞 [PHONE]﻿é [EMAIL]",
+        "𝄞 +1 (202) 555-0147\ufeffé 10.0.0.1@example.com": "𝄞 [PHONE]\ufeffé [EMAIL]",
     }
     found = redact_personal_data(frame(list(enumerate(expected)), DOCS), detector).orderBy("doc_id").collect()
     assert [row.text for row in found] == [after or before for before, after in expected.items()]
 
 
 def test_odd_and_very_long_rows(frame, detector, capsys):
-    unchanged = [(1, None, 5), (2, "", None), (None, "x" * 500_000 + "@", 1), (3, "7 " * 30_000, 2), (4, "9" * 300_000, 3)]
+    unchanged = [(1, None, 5), (2, "", None), (None, "x" * 500_000 + "@", 1)]
+    unchanged += [(3, "7 " * 30_000, 2), (4, "9" * 300_000, 3)]
     crowded = (5, "é a@b.c " * 20_000 + "x@" + "y." * 20_000 + "z", 0)
     docs = with_clashing_columns(frame([*unchanged, crowded, crowded], f"{DOCS}, n_chars long").repartition(2))
     cleaned, text = redact_personal_data(docs, detector), "é [EMAIL] " * 20_000 + "[EMAIL]"

@@ -20,7 +20,8 @@ def test_every_stage_acts_on_its_planted_documents(spark, frame, tmp_path):
     texts, item = {n: " ".join(prose(rng, 60)) for n in range(300)}, " ".join(prose(rng, 15))
     # The insult and the address are made up.
     texts |= {n: f"{texts[n]}. You grobnik!" for n in range(50)}
-    texts |= {300: texts[60], 301: f"{texts[61]} again", 302: f"Quiz: {item}", 303: "Ask jo@example.org.", 304: None, 305: ""}
+    texts |= {300: texts[60], 301: f"{texts[61]} again", 302: f"Quiz: {item}", 303: "Ask jo@example.org."}
+    texts |= {304: None, 305: ""}
     documents = [(n, text, None, [None, "a", "a", "a"][n % 4], len(text or "")) for n, text in texts.items()]
     folder = write_corpus(frame, tmp_path, documents, [(n, 1, int(n < 50)) for n in range(10, 250)], [(1, item)])
 

@@ -1,6 +1,8 @@
-"""The corpus reports agree with their SQL on the supplied corpus."""
+"""The corpus reports agree with their SQL on the supplied corpus and on odd rows."""
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starmill.llm import queries
@@ -8,11 +10,22 @@ from starmill.statements import statement
 from tests.support import bag, data_folder
 
 
+@pytest.fixture(params=["supplied", "odd"])
+def folder(request, tmp_path) -> str:
+    if request.param == "supplied":
+        return data_folder("sf0.01")
+    line = "One two three four five six seven eight nine ten eleven twelve thirteen"
+    texts = [None, "", " \t\n", line, f"\n{line} \r\n more\x0b", line.upper(), "Short item!", "short  item", "\xa0É"]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    items = {"item_id": [9, 10, 11, 12], "text": [line, "Three, four", "short item", None]}
+    pq.write_table(pa.table(items), tmp_path / "benchmark.parquet")
+    return str(tmp_path)
+
+
 @pytest.mark.parametrize(
     "query", [queries.substring_dedup, queries.near_duplicate_classes, queries.benchmark_contamination]
 )
-def test_query_matches_its_statement(spark, query):
-    folder = data_folder("sf0.01")
+def test_query_matches_its_statement(spark, folder, query):
     result = query(spark, folder)
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):

@@ -38,8 +38,8 @@ def test_odd_rows_and_overlapping_copies(frame, window):
     rng = random.Random(window)
     passages = [prose(rng, length) for length in (12, 13, 14, 60, 200)] + [["same"] * 40, ["a", "b"] * 20]
     texts = [
-        rng.choice([" ", "\n", " \t "]).join(prose(rng, rng.randrange(9)) + edited(rng, rng.choice(passages), place % 3))
-        for place in range(150)
+        rng.choice([" ", "\n", " \t "]).join(prose(rng, rng.randrange(9)) + edited(rng, rng.choice(passages), n % 3))
+        for n in range(150)
     ]
     rows = list(zip(rng.sample(range(-200, 200), len(texts)), texts))
     long_text = " ".join(passages[4])
@@ -51,14 +51,15 @@ def test_odd_rows_and_overlapping_copies(frame, window):
 def test_a_passage_in_most_documents_and_a_very_long_one(frame):
     rng = random.Random(1)
     common, book = prose(rng, 30), prose(rng, 200_000)
-    rows = [(place, " ".join(prose(rng, 10) + common[: rng.randrange(4, 31)] + prose(rng, 10))) for place in range(3_000)]
+    rows = [(n, " ".join(prose(rng, 10) + common[: rng.randrange(4, 31)] + prose(rng, 10))) for n in range(3_000)]
     rows += [(5_000, " ".join(book)), (5_001, " ".join(edited(rng, book, 50)))]
     assert_exact(frame, rows, windows_per_bucket=30_000)
 
 
 def test_windows_with_equal_hashes_are_still_compared_by_their_words(monkeypatch):
     monkeypatch.setattr(substrings, "gram_hashes", lambda hashes, size: np.zeros(len(hashes), np.uint64))
-    runs = pa.table({"doc_id": [1, 2, 3], "text_hash": [0] * 3, "first": [0] * 3, "payload": [b"a b ", b"a c ", b"a b "]})
+    packed = [b"a b ", b"a c ", b"a b "]
+    runs = pa.table({"doc_id": [1, 2, 3], "text_hash": [0] * 3, "first": [0] * 3, "payload": packed})
     assert substrings._repeats_among(runs, 2).to_pylist() == [{"doc_id": 3, "text_hash": 0, "first": 0, "end": 2}]
 
 
