@@ -74,7 +74,8 @@ def revise(dimension: Dimension, keys: DataFrame, before: DataFrame, after: Data
     """What becomes of a dimension when the clean rows of some business keys go from `before` to `after`."""
     rows = materialize(dimension.describe(after, layers))
     sides = {"before": dimension.describe(before, layers), "after": rows}
-    both = union_all(side.selectExpr(f"{dimension.business_key} AS key", f"1 AS {name}") for name, side in sides.items())
+    key = f"{dimension.business_key} AS key"
+    both = union_all(side.selectExpr(key, f"1 AS {name}") for name, side in sides.items())
     counted = both.groupBy("key").agg(*(F.count(name).alias(name) for name in sides))
     recounted, known = materialize_measured(counted.where("before <> after"), F.count_if(F.col("before") > 0))
     return Revision(dimension, keys, rows, recounted.select("key"), known > 0)
@@ -89,7 +90,8 @@ def stage_revision(warehouse: Warehouse, revision: Revision) -> Version:
     def steady(rows: DataFrame) -> DataFrame:
         return with_keys(rows, business_key, revision.recounted, among=False)
 
-    old = assign_surrogate_keys(steady(with_keys(stored, business_key, revision.keys)), [business_key, dimension.key], "place")
+    old = steady(with_keys(stored, business_key, revision.keys))
+    old = assign_surrogate_keys(old, [business_key, dimension.key], "place")
     recounted = with_keys(revision.rows, business_key, revision.recounted).withColumn("is_new", F.lit(True))
     rows = union_all([steady(revision.rows), recounted])
     new = assign_surrogate_keys(rows, ["is_new", business_key, *dimension.order], "place")

@@ -6,8 +6,9 @@ WITH delivered AS (
     SELECT 'crm_sales_details', delivered_at::DATE FROM crm_sales_delta
 ),
 days AS (
-    SELECT unnest(generate_series(min(delivery_day), greatest(max(delivery_day), DATE '2025-03-02'), INTERVAL 1 DAY))::DATE
-        AS delivery_day
+    SELECT unnest(
+        generate_series(min(delivery_day), greatest(max(delivery_day), DATE '2025-03-02'), INTERVAL 1 DAY)
+    )::DATE AS delivery_day
     FROM delivered
 ),
 volumes AS (

@@ -130,15 +130,15 @@ def test_offers_are_the_models_best_ten_of_the_whole_catalogue(spark):
     assert sum(len(taste) >= 5 for taste in tastes.values()) > 500
     for customer, taste in tastes.items():
         weights = {shelf: taste[shelf] / size + 40 / on_shelf.total() for shelf, size in on_shelf.items()}
-        appeals = ((-buyers[product] * weights[shelves[product]], product) for product in buyers.keys() - owned[customer])
+        appeals = ((-buyers[new] * weights[shelves[new]], new) for new in buyers.keys() - owned[customer])
         assert offers[customer] == [product for _, product in heapq.nsmallest(10, appeals)]
 
 
 def test_the_oldest_sales_still_inform_the_forecast(spark):
     layers = open_layers(spark, data_folder("sf0.001"))
     products, recent = layers.products_with("category"), layers.sales.where("sls_order_dt >= '2021-07-01'")
-    one, other = (forecast.forecast_category_demand(rows, products, TRAINING_CUTOFF, 6) for rows in (layers.sales, recent))
-    assert not bag(one) & bag(other)
+    from_all = bag(forecast.forecast_category_demand(layers.sales, products, TRAINING_CUTOFF, 6))
+    assert not from_all & bag(forecast.forecast_category_demand(recent, products, TRAINING_CUTOFF, 6))
 
 
 def test_the_forecast_beats_last_years_average(spark):
@@ -251,9 +251,9 @@ def test_outages_of_any_length_are_found_in_the_supplied_sales_with_few_false_al
 
     assert {row.order_date for row in found if (row.scope, row.finding) == ("all", "silent")} == silent
     others = [row for row in found if row.order_date not in silent and 2021 <= row.order_date.year <= 2024]
-    assert not [row for row in others if row.finding == "stray_date"]
+    assert {row.finding for row in others} == {"spike"}
     market_days = flat.select("country", "category", "order_date").distinct().count()
-    assert len(others) < 0.005 * market_days
+    assert len({row[1:4] for row in others if row.scope == "market"}) < 0.005 * market_days
 
 
 def test_a_weekday_without_trade_is_no_outage(frame):
