@@ -18,6 +18,7 @@ from starmill.loads.silver import load_silver, temporary_clean_layer
 from starmill.loads.upkeep import compact_table
 from starmill.periods import AS_OF
 from starmill.plans.layers import StoredLayers, StoredStar, has_current_star, open_layers
+from starmill.plans.silver import CleaningRules
 from starmill.schemas import CUSTOMERS, DELIVERED_AT, PRODUCTS, SALES
 from starmill.sources.feeds import find_deliveries, read_deliveries, read_feed
 from starmill.sources.warehouse import Warehouse
@@ -111,7 +112,7 @@ def test_a_full_load_forgets_merges_and_sets_their_price_rule(spark, frame, empt
     delivery = frame([(*line("new", 20250101, 50), TONIGHT)], schemas.DELIVERED[SALES])
     sales.merge_sales_orders(warehouse, delivery)
     assert bag(sales.merged_sales(warehouse).select("sls_price")) == bag([(None,)])
-    load_silver(warehouse, AS_OF, [SALES], price_rule="derive")
+    load_silver(warehouse, AS_OF, [SALES], CleaningRules(price_rule="derive"))
     sales.merge_sales_orders(warehouse, delivery)
     assert bag(sales.merged_sales(warehouse).select("sls_price")) == bag([(50,)])
 
