@@ -2,11 +2,13 @@
 
 A conversation is handled in parts of a bounded range of turn numbers, so a very long one is spread over tasks.
 Each part is first summed up as a map from the state in which the machine enters it to the state in which it leaves.
-Chaining these maps tells each part where to start. Everything here is built-in Spark functions.
+Chaining these maps, in a tree if there are many, tells each part where to start.
+
+Everything here is built-in Spark functions.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -18,6 +20,8 @@ from starmill.llm.expressions import bind, fold_before, last
 
 # The machine's state once a turn was out of order. It never leaves it.
 _BROKEN = 0
+_START = 1
+_FAN_IN = 256
 
 
 def _alternating_turns() -> dict[str, dict[str, str]]:
@@ -80,20 +84,28 @@ def format_chats(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, tu
     ones too; those with the same number go by role and then text, and those without a number come last.
     """
     number = F.col("turn").cast("long")
-    part = F.coalesce(F.call_function("div", number, F.lit(turns_per_part)), F.lit(2**63 - 1))
+    bucket = F.call_function("div", number, F.lit(turns_per_part))
+    lowest, highest = turns.agg(F.zeroifnull(F.min(bucket)), F.zeroifnull(F.max(bucket))).first()
+    part, last_part = F.coalesce(bucket, F.lit(highest + 1)) - lowest, highest + 1 - lowest
     rows = turns.select(
         F.struct("conv_id", part.alias("part")).alias("key"),
         F.struct(number.isNull().alias("unnumbered"), number.alias("number")).alias("place"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    parts = _in_order(rows, "role", "text").join(_entry_states(_in_order(rows, "role"), template), "key")
-    states = fold_before(F.col("turns.role"), F.col("entry"), lambda state, role: _next_state(state, role, template))
+
+    def step(state: Column, role: Column) -> Column:
+        return _next_state(state, role, template)
+
+    numbers = _state_numbers(template)
+    maps = _in_order(rows, "role").select("key", _exits(F.col("turns.role"), step, len(numbers)))
+    parts = _in_order(rows, "role", "text").join(_chain(maps, last_part, len(numbers)), "key")
+    states = fold_before(F.col("turns.role"), F.col("entry"), step)
     opening = F.array(_segment(F.lit(template.opening), F.lit(False)))
     written = F.flatten(F.transform("turns", lambda turn: _turn_segments(turn, template)))
     return parts.select(
         "key.*",
-        "valid",
+        F.col("final").isin([numbers[state] for state in template.final_states]).alias("valid"),
         F.size("turns").alias("n_turns"),
         F.greatest(F.size(F.array_remove(states, _BROKEN)) - 1, F.lit(0)).alias("turns_in_order"),
         F.concat(F.when(F.col("is_first"), opening).otherwise(F.array()), written).alias("segments"),
@@ -127,10 +139,10 @@ def _in_order(rows: DataFrame, *fields: str) -> DataFrame:
 
 
 def _state_numbers(template: ChatTemplate) -> dict[str, int]:
-    """The states numbered from 1, which is the start."""
+    """The states numbered from `_START`."""
     targets = (target for moves in template.transitions.values() for target in moves.values())
     states = dict.fromkeys([*template.transitions, *targets, *template.final_states])
-    return {state: number for number, state in enumerate(states, start=1)}
+    return {state: number for number, state in enumerate(states, start=_START)}
 
 
 def _next_state(state: Column, role: Column, template: ChatTemplate) -> Column:
@@ -139,24 +151,36 @@ def _next_state(state: Column, role: Column, template: ChatTemplate) -> Column:
     return F.coalesce(F.try_element_at(constant([{}, *table], "array<map<string, int>>")[state], role), F.lit(_BROKEN))
 
 
-def _entry_states(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each part's `entry` state, whether it `is_first`, and whether its conversation is `valid`."""
-    numbers = _state_numbers(template)
+def _exits(inputs: Column, step: Callable[[Column, Column], Column], state_count: int) -> Column:
+    """For each state in which the machine may meet these inputs, the state in which it leaves them."""
+    states = F.sequence(F.lit(_BROKEN), F.lit(state_count))
+    return F.transform(states, lambda entry: F.aggregate(inputs, entry, step)).alias("exits")
+
+
+def _chain(maps: DataFrame, last_part: int, state_count: int) -> DataFrame:
+    """From the `exits` of each part: its `entry` state, whether it `is_first`, and its conversation's `final` state.
+
+    At most `_FAN_IN` neighbours are gathered. If a conversation may have more, such groups are chained in their turn.
+    """
 
-    def exit_from(entry: Column) -> Column:
-        return F.aggregate(F.col("turns.role"), entry, lambda state, role: _next_state(state, role, template))
+    def step(state: Column, part: Column) -> Column:
+        return part.exits[state]
 
     def describe(states: Column) -> Column:
-        valid = last(states).isin([numbers[state] for state in template.final_states]).alias("valid")
-        return F.transform(
-            "parts.key",
-            lambda key, i: F.struct(key.alias("key"), states[i].alias("entry"), (i == 0).alias("is_first"), valid),
-        )
-
-    exits = F.transform(F.sequence(F.lit(_BROKEN), F.lit(len(numbers))), exit_from).alias("exits")
-    chains = parts.groupBy("key.conv_id").agg(F.sort_array(F.collect_list(F.struct("key", exits))).alias("parts"))
-    states = fold_before(F.col("parts"), F.lit(1), lambda state, part: part.exits[state])
-    return chains.select(F.inline(bind(states, describe)))
+        def one(key: Column, i: Column) -> Column:
+            is_first, final = F.col("is_first") & (i == 0), F.coalesce("final", last(states)).alias("final")
+            return F.struct(key.alias("key"), states[i].alias("entry"), is_first.alias("is_first"), final)
+
+        return F.transform("parts.key", one)
+
+    group = F.struct("key.conv_id", F.call_function("div", F.col("key.part"), F.lit(_FAN_IN)).alias("part"))
+    groups = maps.groupBy(group.alias("key")).agg(F.sort_array(F.collect_list(F.struct("key", "exits"))).alias("parts"))
+    if last_part < _FAN_IN:
+        groups = groups.withColumns({"entry": F.lit(_START), "is_first": F.lit(True), "final": F.lit(None)})
+    else:
+        above = groups.select("key", _exits(F.col("parts"), step, state_count))
+        groups = groups.join(_chain(above, last_part // _FAN_IN, state_count), "key")
+    return groups.select(F.inline(bind(fold_before(F.col("parts"), F.col("entry"), step), describe)))
 
 
 def _turn_segments(turn: Column, template: ChatTemplate) -> Column:

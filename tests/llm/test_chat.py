@@ -70,7 +70,7 @@ def test_the_machine_accepts_exactly_the_alternating_conversations(frame, turns_
 
 def test_nulls_ties_and_repeated_rows(frame, capsys):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a")]
-    parts = format_chats(with_clashing_columns(frame([*rows, (None, -300, None, None)], TURNS)))
+    parts = format_chats(with_clashing_columns(frame([*rows, (None, -(2**40), None, None)], TURNS)))
     read = parts.orderBy("part").select(F.inline(parse_turns(formatted_text(F.col("segments"))))).collect()
     assert [tuple(turn) for turn in read] == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     assert "Python" not in plan_text(parts, capsys)
