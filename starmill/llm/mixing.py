@@ -62,8 +62,9 @@ def mix_sources(
     """
     place, plan = unused_name(docs, "place"), unused_name(docs, "plan")
     order = F.xxhash64(F.lit(seed), "doc_id")
-    # A source is spread over as many lanes as there are tasks, however large it is.
-    lane = F.struct("source", F.pmod(order, F.lit(shuffle_partitions(docs.sparkSession))).alias("number"))
+    # However large a source is, it is spread over all tasks. Lanes are ranges of the order, and so do not change it.
+    lane_bits = shuffle_partitions(docs.sparkSession).bit_length()
+    lane = F.struct("source", F.shiftright(order, 64 - lane_bits).alias("number"))
     lanes = materialize(_lanes(docs.select(lane.alias("lane"), _size(size).alias("size"))))
     sources = materialize(_plan_sources(lanes, shares, block_size, max_epochs, slots))
 

@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from starmill.llm import mixing
 from starmill.llm.mixing import mix_sources, temperature_shares
 from tests.llm.support import changed_columns, plan_text, with_clashing_columns
 from tests.support import bag
@@ -67,9 +68,11 @@ def test_repeated_rows_nulls_and_clashing_columns(frame, capsys):
     assert "SinglePartition" not in plan and "Python" not in plan
 
 
-def test_the_stream_does_not_depend_on_the_partitioning(frame):
+def test_the_stream_does_not_depend_on_the_partitioning(frame, monkeypatch):
     docs, shares = corpus(frame, {"a": 60, "b": 20}), {"a": 2, "b": 1}
-    assert bag(mix_sources(docs.repartition(5), shares)) == bag(mix_sources(docs.coalesce(1), shares))
+    stream = bag(mix_sources(docs.repartition(5), shares))
+    monkeypatch.setattr(mixing, "shuffle_partitions", lambda spark: 1_000)
+    assert bag(mix_sources(docs.coalesce(1), shares)) == stream
 
 
 def test_empty_table(frame):
