@@ -46,6 +46,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Such a number names no character, and Python refuses to convert very long ones.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME = re.compile(r"[\w-]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
@@ -90,7 +92,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if text and not self._open[-1].furniture:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             self._link_chars += len(self._pieces[-1].strip()) if self._open[-1].in_link else 0
 
     def _end_block(self) -> None:

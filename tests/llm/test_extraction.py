@@ -33,7 +33,7 @@ LAYOUTS = [
         ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style><!-- <p>no -->yes", ["yes"]),
         ('<p title="a > b">1 < 2 and 3 > 2</i></p></div><p><a href=x>A link</a>', ["1 < 2 and 3 > 2", "A link"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><p class=ad>no<p>yes<svg/> too<p", ["a", "b", "c", "yes too"]),
-        ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
+        ("<div>" * 20_000 + "deep&#" + "9" * 5_000 + "<a " * 20_000, ["deep\ufffd"]),
     ],
     ids=range(5),
 )
