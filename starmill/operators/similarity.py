@@ -14,8 +14,8 @@ MAX_EDITS = 2
 # In a block of up to this many texts, comparing a text with each other one is cheaper than listing its variants.
 SMALL_BLOCK = 32
 
-# Variants grow with the square of a text's length, so those longer than any declared column are not spelt out.
-_LONGEST_SPELT_VARIANT = 64
+# Variants grow with the square of a text's length, so only this much of it is varied. No declared column is longer.
+_VARIED_LENGTH = 64
 
 
 def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -41,13 +41,17 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame
 
 
 def _variant_signatures(text: Column) -> Column:
-    """A hash of each variant with up to two characters deleted. An overlong variant is known by its length alone."""
+    """A hash of each variant with up to two characters deleted.
+
+    The beginnings of two similar texts have such a variant in common too. So an overlong text is known by the
+    variants of its beginning, together with the lengths that its own variants can have.
+    """
 
     def one_shorter(word: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.overlay(word, F.lit(""), at, 1))
 
-    length = F.length(text)
-    variants = F.concat(F.array(text), one_shorter(text), F.flatten(F.transform(one_shorter(text), one_shorter)))
-    hashes = F.when(length - MAX_EDITS <= _LONGEST_SPELT_VARIANT, F.transform(variants, lambda word: F.xxhash64(word)))
-    lengths = F.when(length > _LONGEST_SPELT_VARIANT, F.sequence(length - MAX_EDITS, length).cast("array<bigint>"))
-    return F.array_distinct(F.flatten(F.array_compact(F.array(hashes, lengths))))
+    start, length = F.left(text, F.lit(_VARIED_LENGTH)), F.length(text)
+    variants = F.concat(F.array(start), one_shorter(start), F.flatten(F.transform(one_shorter(start), one_shorter)))
+    lengths = F.sequence(*(F.greatest(end, F.lit(_VARIED_LENGTH)) for end in (length - MAX_EDITS, length)))
+    hashes = F.transform(lengths, lambda size: F.transform(variants, lambda word: F.xxhash64(word, size)))
+    return F.array_distinct(F.flatten(hashes))
