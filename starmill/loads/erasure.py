@@ -60,8 +60,8 @@ def erase_inactive_customers(warehouse: Warehouse, cutoff: date) -> list[str]:
     if has_stored_star(warehouse):
         staged |= stage_star(warehouse, _RemainingLayers(warehouse, staged))
         markers = star_sources({**warehouse.tables, **staged})
-    copies = [table for table in warehouse.tables if table.startswith((tables.findings(""), tables.pending("")))]
-    warehouse.commit(staged | dict.fromkeys(copies), markers)
+    disposable = (tables.findings(""), tables.pending(""), tables.INSPECTED_LINES)
+    warehouse.commit(staged | {table: None for table in warehouse.tables if table.startswith(disposable)}, markers)
     warehouse.discard_own_unused()
     return warehouse.unused_folders()
 
