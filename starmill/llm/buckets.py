@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from starmill.llm.arrays import binary_values, bounds_of, bytes_of, run_bounds, text_slices
 from starmill.session import shuffle_partitions
 
+PARCEL_SCHEMA = "bucket int, records long, bytes long, content binary"
+
 # A hash is hot if it alone would fill this share of a bucket. Only the hottest are listed, at 8 bytes each.
 _HOT_SHARE = 1 / 8
 _MAX_HOT_HASHES = 2**20
@@ -27,7 +29,6 @@ _MARK_EVERY = 512
 _MIN_MARKS = 4
 
 _LOAD_BYTES = 16 * 2**20
-_PARCEL_SCHEMA = "bucket int, records long, bytes long, content binary"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,6 +45,28 @@ class Layout(NamedTuple):
         """Buckets are equal ranges of 64-bit hashes."""
         return ((hashes >> 32) * np.uint64(self.buckets) >> 32).view(np.int64)
 
+    def deliver(self, parcels: DataFrame, receive: Callable, schema: str) -> DataFrame:
+        """Bring each bucket's parcels to a task of its own, in which `receive` turns their batches into others."""
+        return parcels.repartitionById(self.buckets, "bucket").mapInArrow(receive, schema)
+
+
+class Parcels(NamedTuple):
+    """A kind of record, by its integer `fields` other than the bucket.
+
+    Records are handled a load at a time, and `combine` shrinks each load both before and after the shuffle.
+    """
+
+    fields: Sequence[str]
+    combine: Callable[[pa.Table], pa.Table] = lambda records: records
+
+    def pack(self, tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+        """Tables of records as rows of the `PARCEL_SCHEMA`."""
+        return (_to_parcels(self.combine(load), self.fields) for load in _loads(tables))
+
+    def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """The records in parcels."""
+        return map(self.combine, _loads(table for batch in batches for table in _from_parcels(batch, self.fields)))
+
 
 def plan_layout(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], per_bucket: int) -> Layout:
     """Estimate from all texts how often each of their hashes occurs, and allow `per_bucket` occurrences a bucket."""
@@ -64,34 +87,6 @@ def plan_layout(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], pe
     return Layout(buckets, np.sort(hot.view(np.uint64)))
 
 
-def exchange(
-    docs: DataFrame,
-    layout: Layout,
-    *,
-    fields: Sequence[str],
-    send: Callable[[pa.RecordBatch], pa.Table],
-    combine: Callable[[pa.Table], pa.Table],
-    receive: Callable[[Iterator[pa.Table]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Turn slices of documents into records with `send`, and each bucket's records into rows with `receive`.
-
-    Records are handled a load at a time, and `combine` shrinks each load both before and after the shuffle.
-    `fields` names the integer columns other than `bucket`.
-    """
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for load in _loads(map(send, text_slices(batches))):
-            yield _to_parcels(combine(load), fields)
-
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = (table for parcels in batches for table in _from_parcels(parcels, fields))
-        yield from receive(map(combine, _loads(tables)))
-
-    parcels = docs.mapInArrow(pack, _PARCEL_SCHEMA)
-    return parcels.repartitionById(layout.buckets, "bucket").mapInArrow(unpack, schema)
-
-
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""

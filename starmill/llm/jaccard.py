@@ -12,7 +12,6 @@ Shingles are compared by 64-bit hashes, and whole sets by such a hash together w
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,7 @@ from starmill.llm.arrays import (
     sums,
     text_slices,
 )
-from starmill.llm.buckets import Layout, exchange, plan_layout, releasing_shuffles
+from starmill.llm.buckets import PARCEL_SCHEMA, Layout, Parcels, plan_layout, releasing_shuffles
 from starmill.llm.documents import document_key, unused_name
 from starmill.llm.prefix_tree import PrefixTreeJoin
 from starmill.llm.words import gram_hashes, split_words
@@ -45,6 +44,7 @@ from starmill.sources.scratch import Store, materialize, short_lived_tables
 _SET = ["digest", "n_shingles"]
 _DOCUMENT = "struct<doc_id: long, text_hash: long>"
 _NODE = f"struct<lacks_id: boolean, document: {_DOCUMENT}>"
+_RANKED_SHINGLES = "array<struct<rank: long, shingle: long>>"
 
 # A shingle's rank is the number of sets that hold it, followed by so many bits of their leader's digest.
 _LEADER_BITS = 40
@@ -143,19 +143,23 @@ def _members(docs: DataFrame, size: int) -> DataFrame:
 def _ordered_sets(docs: DataFrame, size: int, percent: int, per_bucket: int) -> DataFrame:
     """The sets that can have a partner, with their `shared` shingles in global order and the `blocks` to visit."""
     layout = plan_layout(docs, lambda texts: _shingle_sets(texts, size)[0], per_bucket)
-    pieces = exchange(
-        docs.select("text"),
-        layout,
-        fields=_SET,
-        send=partial(_postings, size=size, layout=layout),
-        combine=_distinct,
-        receive=partial(_rank_shared, hot=layout.hot),
-        schema="digest long, n_shingles long, shared array<struct<rank: long, shingle: long>>",
-    )
-    whole = pieces.repartition(*_SET).groupBy(_SET).agg(F.flatten(F.collect_list("shared")).alias("shared"))
+    postings, pieces = Parcels(_SET, _distinct), Parcels(_SET)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return postings.pack(_postings(piece, size, layout) for piece in text_slices(batches))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if loads := list(postings.unpack(batches)):
+            yield from pieces.pack([_rank_shared(_distinct(pa.concat_tables(loads)), layout)])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if loads := list(pieces.unpack(batches)):
+            yield _promising_sets(pa.concat_tables(loads), percent)
+
+    ranked = layout.deliver(docs.select("text").mapInArrow(post, PARCEL_SCHEMA), rank, PARCEL_SCHEMA)
+    ordered = layout.deliver(ranked, gather, f"digest long, n_shingles long, shared {_RANKED_SHINGLES}")
     least_overlap = F.expr(f"(n_shingles * {percent} + 99) div 100")
     prefix = F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int"))
-    ordered = whole.where(F.size("shared") >= least_overlap).withColumn("shared", F.sort_array("shared"))
     return ordered.withColumns(
         {
             "blocks": F.array_distinct(F.transform(prefix, lambda entry: entry.rank.bitwiseAND(_LEADER_MASK))),
@@ -186,12 +190,8 @@ def _distinct(postings: pa.Table) -> pa.Table:
     return postings.group_by(postings.column_names, use_threads=False).aggregate([])
 
 
-def _rank_shared(loads: Iterator[pa.Table], hot: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For the sets in one bucket, the shingles that are hot or in another set too, each with its rank."""
-    postings = list(loads)
-    if not postings:
-        return
-    postings = _distinct(pa.concat_tables(postings))
+def _rank_shared(postings: pa.Table, layout: Layout) -> pa.Table:
+    """Of one bucket's postings, the shingles that are hot or in several sets, with their ranks, addressed by set."""
     data, byte_bounds = bytes_of(postings["payload"].combine_chunks())
     shingles, bounds, digests = data.view(np.uint64), byte_bounds // 8, postings["digest"].to_numpy()
 
@@ -201,13 +201,32 @@ def _rank_shared(loads: Iterator[pa.Table], hot: np.ndarray) -> Iterator[pa.Reco
     leaders = np.minimum.reduceat(np.repeat(digests & _LEADER_MASK, np.diff(bounds))[order], bounds_of(counts)[:-1])
     ranks = np.zeros(len(shingles), np.int64)
     ranks[order] = np.repeat(np.minimum(counts, _HIGHEST_COUNT) << _LEADER_BITS | leaders, counts)
-    ranks[find_hashes(shingles, hot)[0]] = _HOT_RANK
+    ranks[find_hashes(shingles, layout.hot)[0]] = _HOT_RANK
 
     shared = np.flatnonzero(ranks)
     kept = np.searchsorted(shared, bounds)
-    entries = struct_lists(kept, rank=ranks[shared], shingle=shingles[shared].view(np.int64))
-    pieces = pa.record_batch({"digest": digests, "n_shingles": postings["n_shingles"].to_numpy(), "shared": entries})
-    yield pieces.filter(np.diff(kept) > 0)
+    pieces = {
+        "bucket": layout.bucket_of(digests.view(np.uint64)),
+        **{name: postings[name] for name in _SET},
+        "payload": binary_values(np.column_stack([ranks[shared], shingles[shared].view(np.int64)]).ravel(), kept * 16),
+    }
+    return pa.table(pieces).filter(np.diff(kept) > 0)
+
+
+def _promising_sets(pieces: pa.Table, percent: int) -> pa.RecordBatch:
+    """Put the sets together again, in global order, and keep those that share enough to have a partner."""
+    pieces = pieces.sort_by([(name, "ascending") for name in _SET])
+    digests, sizes = (pieces[name].to_numpy() for name in _SET)
+    data, byte_bounds = bytes_of(pieces["payload"].combine_chunks())
+    runs = run_bounds(digests, sizes)
+    bounds, digests, sizes = byte_bounds[runs] // 16, digests[runs[:-1]], sizes[runs[:-1]]
+
+    kept = 100 * np.diff(bounds) >= percent * sizes
+    ranks, shingles = data.view(np.int64).reshape(-1, 2)[np.repeat(kept, np.diff(bounds))].T
+    bounds = bounds_of(np.diff(bounds)[kept])
+    order = np.lexsort([shingles, ranks, owners(bounds)])
+    shared = struct_lists(bounds, rank=ranks[order], shingle=shingles[order])
+    return pa.record_batch({"digest": digests[kept], "n_shingles": sizes[kept], "shared": shared})
 
 
 def _tiles(ordered: DataFrame, per_tile: int, store: Store) -> DataFrame:

@@ -27,8 +27,9 @@ from starmill.llm.arrays import (
     sliding_min,
     structs,
     sums,
+    text_slices,
 )
-from starmill.llm.buckets import Layout, exchange, plan_layout, releasing_shuffles
+from starmill.llm.buckets import PARCEL_SCHEMA, Layout, Parcels, plan_layout, releasing_shuffles
 from starmill.llm.documents import document_key, unused_name, with_text
 from starmill.llm.words import Words, gram_hashes, is_space, lines_of, split_words, words_where
 from starmill.sources.scratch import materialize
@@ -67,15 +68,16 @@ def repeated_passages(docs: DataFrame, window: int = 13, windows_per_bucket: int
     texts = docs.select(document_key(docs).alias("key"), "text").select("key.*", "text").dropna()
     with releasing_shuffles(docs.sparkSession):
         layout = plan_layout(texts, lambda some: _minimisers(split_words(some), window)[2], windows_per_bucket)
-        repeats = exchange(
-            texts,
-            layout,
-            fields=["doc_id", "text_hash", "first", "windows", "lane"],
-            send=partial(_super_kmers, window=window, layout=layout),
-            combine=partial(_settle_equal_runs, layout=layout),
-            receive=partial(_repeats_in_bucket, window=window),
-            schema="doc_id long, text_hash long, first long, end long",
-        )
+        runs = Parcels(["doc_id", "text_hash", "first", "windows", "lane"], partial(_settle_equal_runs, layout=layout))
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return runs.pack(_super_kmers(piece, window, layout) for piece in text_slices(batches))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _repeats_in_bucket(runs.unpack(batches), window)
+
+        parcels = texts.mapInArrow(send, PARCEL_SCHEMA)
+        repeats = layout.deliver(parcels, count, "doc_id long, text_hash long, first long, end long")
         passages = F.collect_set(F.struct("first", "end")).alias("passages")
         return materialize(repeats.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(passages))
 
