@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.aggregates import total
 from starmill.llm.arrays import (
     binary_values,
     bounds_of,
@@ -39,6 +40,7 @@ from starmill.llm.prefix_tree import PrefixTreeJoin
 from starmill.llm.words import gram_hashes, split_words
 from starmill.operators.components import connected_components
 from starmill.operators.joins import lookup
+from starmill.session import shuffle_partitions
 from starmill.sources.scratch import Store, materialize, short_lived_tables
 
 _SET = ["digest", "n_shingles"]
@@ -54,6 +56,9 @@ _HIGHEST_COUNT = 2**22
 _HOT_RANK = (_HIGHEST_COUNT + 1) << _LEADER_BITS
 # For the size of a tile, a set weighs as much as its shingles and so many more.
 _SET_WEIGHT = 128
+# Work grows with the square of a tile, so none outweighs an average task by more than this, unless it is small anyway.
+_TILE_IMBALANCE = 4
+_SMALL_TILE = 65_536
 
 
 def similarity_classes(
@@ -233,8 +238,11 @@ def _tiles(ordered: DataFrame, per_tile: int, store: Store) -> DataFrame:
     """Deal each block's sets into slices, and send each set to one tile for every slice that its own must meet."""
     visits = ordered.withColumn("block", F.explode("blocks")).drop("blocks")
     sizes = visits.groupBy("block").agg(F.count("*").alias("sets"), F.sum("weight").alias("weight"))
-    slices = F.least(F.ceil(F.col("weight") * 2 / per_tile), F.col("sets")).alias("slices")
-    dealt = lookup(visits, store(sizes.where(F.col("sets") > 1).select("block", slices)), "block", "inner")
+    sizes = store(sizes.where(F.col("sets") > 1))
+    per_task = sizes.agg(total("weight")).first()[0] / shuffle_partitions(ordered.sparkSession)
+    per_slice = min(per_tile, max(_TILE_IMBALANCE * per_task, _SMALL_TILE)) / 2
+    slices = F.least(F.ceil(F.col("weight") / per_slice), F.col("sets")).alias("slices")
+    dealt = lookup(visits, sizes.select("block", slices), "block", "inner")
     dealt = dealt.withColumn("slice", F.pmod(F.xxhash64("digest"), F.col("slices")))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     return paired.select("block", *_tile_of("slice", "other"), "slice", "node", "copies", "n_shingles", "shared")
