@@ -192,7 +192,9 @@ def _postings(docs: pa.RecordBatch, size: int, layout: Layout) -> pa.Table:
 
 
 def _distinct(postings: pa.Table) -> pa.Table:
-    return postings.group_by(postings.column_names, use_threads=False).aggregate([])
+    """Arrow groups values with 32-bit offsets several times faster than large ones."""
+    narrow = postings.drop_columns("payload").append_column("payload", postings["payload"].cast(pa.binary()))
+    return narrow.group_by(narrow.column_names, use_threads=False).aggregate([])
 
 
 def _rank_shared(postings: pa.Table, layout: Layout) -> pa.Table:
