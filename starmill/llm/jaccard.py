@@ -2,7 +2,8 @@
 
 1. Documents with the same set count as one set from the start.
 2. Shingles are counted over all sets, and ordered from the rarest. One that only a single set has cannot be part of
-   an overlap, so it is kept as a count alone. Most sets then have too little left for any partner.
+   an overlap, so it is kept as a count alone. Most sets then have too little left for any partner. Those that are
+   left with the same shingles and size, like pages that differ only in a serial number, are twins and go on as one.
 3. Similar sets share a shingle near their start. Each shingle has a leader among the sets that hold it, and a set
    goes to the blocks of its first shingles' leaders: to two or three, not to one for every shingle.
 4. Large blocks are cut into tiles of bounded size, and each tile is joined by walking a trie.
@@ -36,7 +37,7 @@ from starmill.llm.arrays import (
 )
 from starmill.llm.buckets import PARCEL_SCHEMA, Layout, Parcels, plan_layout, releasing_shuffles
 from starmill.llm.documents import document_key, unused_name
-from starmill.llm.prefix_tree import PrefixTreeJoin
+from starmill.llm.prefix_tree import PrefixTreeJoin, is_similar
 from starmill.llm.words import gram_hashes, split_words
 from starmill.operators.components import connected_components
 from starmill.operators.joins import lookup
@@ -44,9 +45,10 @@ from starmill.session import shuffle_partitions
 from starmill.sources.scratch import Store, materialize, short_lived_tables
 
 _SET = ["digest", "n_shingles"]
+_TWINS = ["shared_digest", "n_shingles"]
 _DOCUMENT = "struct<doc_id: long, text_hash: long>"
 _NODE = f"struct<lacks_id: boolean, document: {_DOCUMENT}>"
-_RANKED_SHINGLES = "array<struct<rank: long, shingle: long>>"
+_ORDERED_SETS = "digest long, n_shingles long, shared_digest long, shared array<struct<rank: long, shingle: long>>"
 
 # A shingle's rank is the number of sets that hold it, followed by so many bits of their leader's digest.
 _LEADER_BITS = 40
@@ -103,20 +105,15 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int, per_bucket: int,
         members = materialize(_members(docs, shingle_words))
         node = F.min(F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")).alias("node")
         sets = store(members.where(F.col("n_shingles") > 0).groupBy(_SET).agg(node, F.count("*").alias("copies")))
-        ordered = store(_ordered_sets(docs, shingle_words, percent, per_bucket).join(sets, _SET))
-        links = store(_link_tiles(_tiles(ordered, per_tile, store), percent))
-        components = connected_components(links.select("node", "root"))
-        totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-        classes = materialize(
-            sets.join(totals, "node", "left")
-            .join(components, "node", "left")
-            .select(
-                *_SET,
-                F.coalesce("component", "node").document.alias("first"),
-                (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-            )
-            .where(F.col("n_links") > 0)
+        promising = store(_ordered_sets(docs, shingle_words, percent, per_bucket).join(sets, _SET))
+        twins = store(_merge_twins(promising, percent))
+        links = store(_link_tiles(_tiles(twins, per_tile, store), percent))
+        linked = sets.join(_linked_sets(promising, twins, links), _SET, "left").select(
+            *_SET,
+            F.coalesce("component", "node").document.alias("first"),
+            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
         )
+        classes = materialize(linked.where(F.col("n_links") > 0))
     found = {"first": F.coalesce("first", "document"), "n_links": F.zeroifnull("n_links")}
     return members.join(classes, _SET, "left").withColumns(found)
 
@@ -146,7 +143,7 @@ def _members(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _ordered_sets(docs: DataFrame, size: int, percent: int, per_bucket: int) -> DataFrame:
-    """The sets that can have a partner, with their `shared` shingles in global order and the `blocks` to visit."""
+    """The sets that can have a partner, with their `shared` shingles in global order."""
     layout = plan_layout(docs, lambda texts: _shingle_sets(texts, size)[0], per_bucket)
     postings, pieces = Parcels(_SET, _distinct), Parcels(_SET)
 
@@ -162,15 +159,7 @@ def _ordered_sets(docs: DataFrame, size: int, percent: int, per_bucket: int) ->
             yield _promising_sets(pa.concat_tables(loads), percent)
 
     ranked = layout.deliver(docs.select("text").mapInArrow(post, PARCEL_SCHEMA), rank, PARCEL_SCHEMA)
-    ordered = layout.deliver(ranked, gather, f"digest long, n_shingles long, shared {_RANKED_SHINGLES}")
-    least_overlap = F.expr(f"(n_shingles * {percent} + 99) div 100")
-    prefix = F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int"))
-    return ordered.withColumns(
-        {
-            "blocks": F.array_distinct(F.transform(prefix, lambda entry: entry.rank.bitwiseAND(_LEADER_MASK))),
-            "weight": F.size("shared") + _SET_WEIGHT,
-        }
-    )
+    return layout.deliver(ranked, gather, _ORDERED_SETS)
 
 
 def _postings(docs: pa.RecordBatch, size: int, layout: Layout) -> pa.Table:
@@ -233,19 +222,34 @@ def _promising_sets(pieces: pa.Table, percent: int) -> pa.RecordBatch:
     bounds = bounds_of(np.diff(bounds)[kept])
     order = np.lexsort([shingles, ranks, owners(bounds)])
     shared = struct_lists(bounds, rank=ranks[order], shingle=shingles[order])
-    return pa.record_batch({"digest": digests[kept], "n_shingles": sizes[kept], "shared": shared})
+    return pa.record_batch(
+        {"digest": digests[kept], "n_shingles": sizes[kept], "shared_digest": sums(shingles, bounds), "shared": shared}
+    )
+
+
+def _merge_twins(promising: DataFrame, percent: int) -> DataFrame:
+    """One row for all twins, with whether they `are_linked` among themselves and the `blocks` that they visit."""
+    merged = [F.min("node").alias("node"), F.sum("copies").alias("copies"), F.any_value("shared").alias("shared")]
+    size, shared = F.col("n_shingles"), F.size("shared").cast("long")
+    prefix = F.slice("shared", 1, (shared - F.expr(f"(n_shingles * {percent} + 99) div 100") + 1).cast("int"))
+    derived = {
+        "are_linked": is_similar(shared, size, size, percent),
+        "blocks": F.array_distinct(F.transform(prefix, lambda entry: entry.rank.bitwiseAND(_LEADER_MASK))),
+        "weight": shared + _SET_WEIGHT,
+    }
+    return promising.groupBy(_TWINS).agg(*merged).withColumns(derived)
 
 
-def _tiles(ordered: DataFrame, per_tile: int, store: Store) -> DataFrame:
+def _tiles(twins: DataFrame, per_tile: int, store: Store) -> DataFrame:
     """Deal each block's sets into slices, and send each set to one tile for every slice that its own must meet."""
-    visits = ordered.withColumn("block", F.explode("blocks")).drop("blocks")
+    visits = twins.withColumn("block", F.explode("blocks")).drop("blocks")
     sizes = visits.groupBy("block").agg(F.count("*").alias("sets"), F.sum("weight").alias("weight"))
     sizes = store(sizes.where(F.col("sets") > 1))
-    per_task = sizes.agg(total("weight")).first()[0] / shuffle_partitions(ordered.sparkSession)
+    per_task = sizes.agg(total("weight")).first()[0] / shuffle_partitions(twins.sparkSession)
     per_slice = min(per_tile, max(_TILE_IMBALANCE * per_task, _SMALL_TILE)) / 2
     slices = F.least(F.ceil(F.col("weight") / per_slice), F.col("sets")).alias("slices")
     dealt = lookup(visits, sizes.select("block", slices), "block", "inner")
-    dealt = dealt.withColumn("slice", F.pmod(F.xxhash64("digest"), F.col("slices")))
+    dealt = dealt.withColumn("slice", F.pmod(F.xxhash64(*_TWINS), F.col("slices")))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     return paired.select("block", *_tile_of("slice", "other"), "slice", "node", "copies", "n_shingles", "shared")
 
@@ -286,3 +290,17 @@ def _prefix_tree(tile: pa.Table, percent: int) -> PrefixTreeJoin:
     bounds = np.searchsorted(kept, bounds_of(shared.value_lengths().to_numpy()))
     owned = ranks[examples[common]] & _LEADER_MASK == tile["block"][0].as_py()
     return PrefixTreeJoin(numbers[kinds[kept]], bounds, tile["n_shingles"].to_numpy(), owned, percent)
+
+
+def _linked_sets(promising: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
+    """Each set that links with another, with its `component` and the rows of other sets that it `links` with."""
+    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+    found = twins.join(totals, "node", "left").join(connected_components(links.select("node", "root")), "node", "left")
+    found = found.where(F.col("are_linked") | F.isnotnull("links")).select(
+        *_TWINS,
+        F.coalesce("component", "node").alias("component"),
+        F.zeroifnull("links").alias("links"),
+        F.when(F.col("are_linked"), F.col("copies")).alias("twin_rows"),
+    )
+    with_twins = F.col("links") + F.zeroifnull(F.col("twin_rows") - F.col("copies"))
+    return lookup(promising, found, _TWINS, "inner").select(*_SET, "component", with_twins.alias("links"))

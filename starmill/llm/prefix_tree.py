@@ -1,13 +1,17 @@
 """The similar pairs among the few thousand ordered sets that one task holds, found by walking a trie."""
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from starmill.llm.arrays import owners, run_bounds
 
+Counts = TypeVar("Counts", np.ndarray, Column)
 
-def is_similar(overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, percent: int) -> np.ndarray:
+
+def is_similar(overlap: Counts, size: Counts, other_size: Counts, percent: int) -> Counts:
     """Whether the overlap of two sets is at least `percent` of their union."""
     return 100 * overlap >= percent * (size + other_size - overlap)
 

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from starmill.llm import jaccard
 from starmill.llm.jaccard import drop_near_duplicates, similarity_classes
 from starmill.llm.prefix_tree import PrefixTreeJoin
 from tests.llm.support import DOCS, changed_columns, edited, prose, with_clashing_columns
@@ -97,6 +99,18 @@ def test_large_groups_of_copies_and_very_long_texts(frame):
     assert len(found) == docs.count()
 
 
+def test_texts_that_differ_only_in_words_of_their_own_are_compared_as_one(spark, monkeypatch):
+    rng, tiled, tiles = random.Random(5), [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda twins, *rest: tiled.append(twins.count()) or tiles(twins, *rest))
+    templates = F.lit([" ".join(prose(rng, 20)) for _ in range(3)])
+    # The first form's texts link with each other, the second's only through the bare template, the third's not at all.
+    own_words = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") > 1, 4).otherwise(0)
+    text = F.concat(templates[F.col("id") % 3], F.repeat(F.format_string(" n%d", "id"), own_words))
+    found = similarity_classes(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    expected = [(n, *[(0, 9_999), (1, 9_999 if n == 1 else 1), (n, 0)][n % 3]) for n in range(30_000)]
+    assert bag(found.drop("n_shingles")) == bag(expected) and tiled == [4]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(frame):
     text = " ".join(prose(random.Random(4), 50))
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, None), (9, None), (10, "other")]
