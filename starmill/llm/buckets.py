@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.arrays import binary_values, bounds_of, bytes_of, run_bounds, text_slices
 from starmill.session import shuffle_partitions
+from starmill.sources.scratch import materialize_measured
 
 PARCEL_SCHEMA = "bucket int, records long, bytes long, content binary"
 
@@ -78,13 +79,12 @@ def plan_layout(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], pe
             marked = hashes[random.random(len(hashes)) < 1 / _MARK_EVERY]
             yield pa.record_batch({"hash": marked.view(np.int64)})
 
-    counts = docs.select("text").mapInArrow(marks, "hash long").rollup("hash").count()
-    largest = counts.where(F.col("count") >= _MIN_MARKS).orderBy(F.desc("count"), F.asc_nulls_first("hash"))
-    found = largest.limit(_MAX_HOT_HASHES + 1).toArrow()
-    total = found["count"][0].as_py() if len(found) else 0
+    counts = docs.select("text").mapInArrow(marks, "hash long").groupBy("hash").count()
+    counts, total = materialize_measured(counts, F.zeroifnull(F.sum("count")))
     buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(total * _MARK_EVERY / per_bucket))
-    hot = found["hash"][1:].to_numpy()[found["count"][1:].to_numpy() >= _HOT_SHARE * total / buckets]
-    return Layout(buckets, np.sort(hot.view(np.uint64)))
+    hot = counts.where(F.col("count") >= max(_MIN_MARKS, _HOT_SHARE * total / buckets))
+    hottest = hot.orderBy(F.desc("count"), "hash").limit(min(math.ceil(buckets / _HOT_SHARE), _MAX_HOT_HASHES))
+    return Layout(buckets, np.sort(hottest.toArrow()["hash"].to_numpy().view(np.uint64)))
 
 
 @contextmanager
