@@ -76,7 +76,8 @@ def repeated_passages(docs: DataFrame, window: int = 13, windows_per_bucket: int
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _repeats_in_bucket(runs.unpack(batches), window)
 
-        parcels = texts.mapInArrow(send, PARCEL_SCHEMA)
+        # Where a run goes depends on the others in its load. Sorted rows make a retried task form the same loads.
+        parcels = texts.sortWithinPartitions("doc_id", "text_hash").mapInArrow(send, PARCEL_SCHEMA)
         repeats = layout.deliver(parcels, count, "doc_id long, text_hash long, first long, end long")
         passages = F.collect_set(F.struct("first", "end")).alias("passages")
         return materialize(repeats.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(passages))
