@@ -53,8 +53,9 @@ def planted_examples(docs: DataFrame, examples: int = 12_000, max_contexts: int
     The surrounding words come from at most `max_contexts` documents, without anything that could itself be personal.
     """
     prose = F.regexp_replace(F.substring("text", 1, 4 * _CONTEXT_CHARS), r"\S*[0-9@]\S*", "")
-    picked = docs.select(F.xxhash64("text", F.lit(seed)).alias("order"), prose.alias("prose")).dropna()
-    contexts = [row.prose for row in picked.orderBy("order").take(max_contexts)] or [""]
+    lots = docs.select(F.xxhash64("text", F.lit(seed)).alias("lot"), prose.alias("prose")).dropna()
+    drawn = lots.groupBy(F.pmod("lot", F.lit(max_contexts))).agg(F.min_by("prose", "lot").alias("prose"))
+    contexts = sorted(row.prose for row in drawn.collect()) or [""]
 
     def draw(choices: Column, purpose: str) -> Column:
         return choices[_random(F.size(choices), F.lit(purpose), seed)]
