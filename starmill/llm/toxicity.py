@@ -37,12 +37,12 @@ _SIGNATURE_WORDS = 5
 _BAG_SCHEMA = "label int, found array<struct<sentence: int, term: int>>"
 
 # The log-odds of a sentence before its terms are added, and the weight with which a convincing term starts out.
-_BIAS = -5.0
-_START_WEIGHT = 6.0
-# Terms are penalised by this much per unit of weight, but hardly at all beyond this log-likelihood ratio.
-_PENALTY = 0.3
-_CONVINCING_EVIDENCE = 8.0
-_HIDDEN_SHARE = 0.5
+_BIAS = -7.0
+_START_WEIGHT = 10.0
+# More documents bring more coincidences, so a term convinces from a likelihood ratio of this much for each of them.
+_CONVINCING_RATIO = 7
+# What a unit of weight costs an unconvincing term.
+_PENALTY = 0.2
 _STEPS = 150
 _STEP_SIZE = 0.25
 
@@ -83,7 +83,7 @@ def fit_toxicity(
         terms, evidence = _promising_terms(sample, (toxic + 0.5) / (total + 1), max_terms)
         bags = sample.mapInArrow(partial(_bags, terms=terms), _BAG_SCHEMA)
         bags = bags.groupBy("label", "found").count().orderBy("label", "found").toArrow()
-    weights, leak = _fit_noisy_or(bags, evidence)
+    weights, leak = _fit_noisy_or(bags, evidence - np.log1p(_CONVINCING_RATIO * total))
     return ToxicityModel(terms[weights > 0], weights[weights > 0], leak)
 
 
@@ -226,12 +226,11 @@ def _bags(batches: Iterable[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.R
         yield pa.record_batch({"label": piece["label"], "found": found})
 
 
-def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, surplus: np.ndarray) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the labels by projected gradient steps.
 
-    Weights are never negative, since no word makes an insult harmless. An adaptive lasso penalty, which is the
-    lighter the more evidence a term has, removes terms that merely stand near others. Each step hides some of the
-    sentences, so that a rare insult is still learned where a common one already explains the label.
+    Weights are never negative, since no word makes an insult harmless. An adaptive lasso penalty, which fades as
+    a term's evidence has a `surplus` over what convinces, removes terms that merely stand near others.
     """
     found = bags["found"].combine_chunks()
     sentence, term = (field.to_numpy() for field in found.flatten().flatten())
@@ -240,12 +239,10 @@ def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, flo
     instance, bag = owners(runs), bag[runs[:-1]]
     labels, counts = bags["label"].to_numpy(), bags["count"].to_numpy()
 
-    doubt = np.exp(-np.logaddexp(0, evidence - _CONVINCING_EVIDENCE))
-    weights, scale, leak = _START_WEIGHT * (doubt < 0.5), np.zeros(len(evidence)), 0.01
-    random = np.random.default_rng(0)
+    doubt = np.exp(-np.logaddexp(0, surplus))
+    weights, scale, leak = _START_WEIGHT * (doubt < 0.5), np.zeros(len(surplus)), 0.01
     for _ in range(_STEPS):
-        is_shown = random.random(len(bag)) >= _HIDDEN_SHARE
-        hazards = is_shown * np.logaddexp(0, _BIAS + np.bincount(instance, weights[term]))
+        hazards = np.logaddexp(0, _BIAS + np.bincount(instance, weights[term]))
         chances = 1 - (1 - leak) * np.exp(-np.bincount(bag, hazards, len(labels)))
         pull = (counts * (labels / chances - 1))[bag] * -np.expm1(-hazards)
         gradient = np.bincount(term, pull[instance], len(weights)) - _PENALTY * doubt
