@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.constants import constant
 from starmill.llm.expressions import bind, fold_before, last
+from starmill.sources.scratch import materialize
 
 # The machine's state once a turn was out of order. It never leaves it.
 _BROKEN = 0
@@ -178,6 +179,7 @@ def _chain(maps: DataFrame, last_part: int, state_count: int) -> DataFrame:
     if last_part < _FAN_IN:
         groups = groups.withColumns({"entry": F.lit(_START), "is_first": F.lit(True), "final": F.lit(None)})
     else:
+        groups = materialize(groups)
         above = groups.select("key", _exits(F.col("parts"), step, state_count))
         groups = groups.join(_chain(above, last_part // _FAN_IN, state_count), "key")
     return groups.select(F.inline(bind(fold_before(F.col("parts"), F.col("entry"), step), describe)))
