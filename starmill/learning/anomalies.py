@@ -18,7 +18,8 @@ MARKET = ("country", "category")
 # Chance alone causes that much, and less by the square root of the market's lines per day.
 MEASURES = {"line_count": 0.7, "sales_amount": 1.2}
 
-_NEIGHBOUR_DAYS = 14
+_WEEK_DAYS = 7
+_NEIGHBOUR_DAYS = 2 * _WEEK_DAYS
 
 # A day with less than this share of the typical day's lines is dark: it says nothing about what is normal.
 _DARK_SHARE = 0.1
@@ -113,14 +114,15 @@ def _score(days: DataFrame, series: list[str]) -> DataFrame:
     """Add `expected` and a robust z-`score`. The norm is the level plus the weekday's usual difference from it.
 
     One dark day means little in a quiet market, so dark days are also scored by how unlikely their whole run is.
+    Nothing is expected of a weekday that is mostly dark even outside long outages.
     """
     whole, is_lit = Window.partitionBy(*series), ~F.col("is_dark")
     weekday = Window.partitionBy(*series, F.dayofweek("order_date"))
     norm = F.col("level") + F.zeroifnull(F.median(F.when(is_lit, F.col("value") - F.col("level"))).over(weekday))
+    is_closing_day = F.avg(F.when(F.col("run") < _WEEK_DAYS, is_lit.cast("int"))).over(weekday) < 0.5
     fitted = (
         days.withColumn("run", F.count_if("is_dark").over(Window.partitionBy(*series, "last_lit")))
-        .withColumn("is_closed", F.avg(F.when(F.col("run") < 7, F.col("is_dark").cast("int"))).over(weekday) > 0.5)
-        .withColumn("norm", F.when(is_lit | ~F.col("is_closed").eqNullSafe(True), norm).otherwise(0.0))
+        .withColumn("norm", F.when(~is_lit & is_closing_day, 0.0).otherwise(norm))
         .withColumn("residual", F.col("value") - F.col("norm"))
     )
     by_chance = constant(MEASURES, "map<string, double>")[F.col("measure")]

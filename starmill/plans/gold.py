@@ -1,7 +1,7 @@
 """The star: a customer dimension, a product dimension and the sales fact, built from the clean tables.
 
 Every join keeps its unmatched rows, and a key that a source repeats multiplies the rows that match it.
-Surrogate keys are numbered anew by each build, so a fact belongs with the dimensions it was built from.
+Surrogate keys are numbered anew by each full build, so a fact belongs with the dimensions it was built from.
 """
 
 from collections.abc import Sequence

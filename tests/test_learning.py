@@ -4,7 +4,7 @@ import heapq
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -251,7 +251,12 @@ def test_outages_of_any_length_are_found_in_the_supplied_sales_with_few_false_al
 
     assert {row.order_date for row in found if (row.scope, row.finding) == ("all", "silent")} == silent
     others = [row for row in found if row.order_date not in silent and 2021 <= row.order_date.year <= 2024]
-    assert {row.finding for row in others} == {"spike"}
+    assert {row.finding for row in others} <= {"spike", "silent"}
+    # A quiet market's own empty days may lengthen an outage, but never make one.
+    for market in {row[1:3] for row in others}:
+        days = sorted({row.order_date for row in found if row[1:3] == market and row.finding == "silent"})
+        runs = groupby(enumerate(days), lambda entry: entry[1] - timedelta(entry[0]))
+        assert all(any(day in silent for _, day in run) for _, run in runs)
     market_days = flat.select("country", "category", "order_date").distinct().count()
     assert len({row[1:4] for row in others if row.scope == "market"}) < 0.005 * market_days
 
