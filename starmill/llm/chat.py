@@ -1,6 +1,6 @@
 """Formatting conversations for training: a declarative template, checked by a finite-state machine over roles.
 
-A conversation is handled in parts of a bounded range of turn numbers, so a very long one is spread over tasks.
+A conversation is handled in parts of a bounded number of turns, so a very long one is spread over tasks.
 Each part is first summed up as a map from the state in which the machine enters it to the state in which it leaves.
 Chaining these maps, in a tree if there are many, tells each part where to start.
 
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions.constants import constant
 from starmill.llm.expressions import bind, fold_before, last
-from starmill.sources.scratch import materialize
+from starmill.operators.joins import lookup
+from starmill.operators.numbering import assign_surrogate_keys
+from starmill.sources.scratch import materialize, materialize_measured
 
 # The machine's state once a turn was out of order. It never leaves it.
 _BROKEN = 0
@@ -82,18 +84,12 @@ def format_chats(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, tu
     `segments` are pieces of `text` with a `loss` flag. `valid` says whether the whole conversation follows the
     template's order of roles, and `turns_in_order` how many of the part's `n_turns` come before the first fault.
     Invalid conversations are formatted all the same. Null roles and texts are empty. Every row is a turn, repeated
-    ones too; those with the same number go by role and then text, and those without a number come last.
+    ones too; those with the same number go by role and then text, and those without a number come last. No part
+    has more than `turns_per_part` turns, however many of them share a number.
     """
-    number = F.col("turn").cast("long")
-    bucket = F.call_function("div", number, F.lit(turns_per_part))
-    lowest, highest = turns.agg(F.zeroifnull(F.min(bucket)), F.zeroifnull(F.max(bucket))).first()
-    part, last_part = F.coalesce(bucket, F.lit(highest + 1)) - lowest, highest + 1 - lowest
-    rows = turns.select(
-        F.struct("conv_id", part.alias("part")).alias("key"),
-        F.struct(number.isNull().alias("unnumbered"), number.alias("number")).alias("place"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    rows, ranges = _by_number_range(turns, turns_per_part)
+    rows, parts_per_range = _split_crowded(rows, turns_per_part)
+    last_part = ranges * parts_per_range - 1
 
     def step(state: Column, role: Column) -> Column:
         return _next_state(state, role, template)
@@ -135,6 +131,35 @@ def parse_turns(text: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Colu
     return F.zip_with(roles, texts, turn)
 
 
+def _by_number_range(turns: DataFrame, width: int) -> tuple[DataFrame, int]:
+    """The turns with a `key` whose `part` is their range of `width` turn numbers, and how many ranges there are."""
+    number = F.col("turn").cast("long")
+    bucket = F.call_function("div", number, F.lit(width))
+    lowest, highest = turns.agg(F.zeroifnull(F.min(bucket)), F.zeroifnull(F.max(bucket))).first()
+    part = F.coalesce(bucket, F.lit(highest + 1)) - lowest
+    rows = turns.select(
+        F.struct("conv_id", part.alias("part")).alias("key"),
+        F.struct(number.isNull().alias("unnumbered"), number.alias("number")).alias("place"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    return rows, highest - lowest + 2
+
+
+def _split_crowded(rows: DataFrame, most: int) -> tuple[DataFrame, int]:
+    """Cut the ranges that ties have filled beyond `most` rows into parts; also says how many parts one may have.
+
+    Only the rows of such ranges are ranked, by a sort that spreads even identical ones over tasks.
+    """
+    sizes = rows.groupBy("key").count().where(F.col("count") > most)
+    crowded, crowded_rows = materialize_measured(sizes, F.zeroifnull(F.sum("count")))
+    parts_per_range = crowded_rows // most + 1
+    tied, others = (lookup(rows, crowded.select("key"), "key", how) for how in ("left_semi", "left_anti"))
+    ranked = assign_surrogate_keys(tied, rows.columns, "rank", first=0).unionByName(others.withColumn("rank", F.lit(0)))
+    part = F.col("key.part") * parts_per_range + F.call_function("div", F.col("rank"), F.lit(most))
+    return ranked.withColumn("key", F.col("key").withField("part", part)).drop("rank"), parts_per_range
+
+
 def _in_order(rows: DataFrame, *fields: str) -> DataFrame:
     return rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", *fields))).alias("turns"))
 

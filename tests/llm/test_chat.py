@@ -76,6 +76,20 @@ def test_nulls_ties_and_repeated_rows(frame, capsys):
     assert "Python" not in plan_text(parts, capsys)
 
 
+@pytest.mark.parametrize("crowded_turn", [5, None])
+def test_rows_that_share_a_turn_number_are_cut_into_bounded_parts(frame, as_if_large, crowded_turn):
+    tied = [("assistant", "same")] * 700 + [("user", f"{n:03}") for n in range(700)]
+    rows = [(1, 0, "user", "first"), *((1, crowded_turn, *turn) for turn in tied), (2, 0, "user", "alone")]
+    parts = format_chats(frame(random.Random(0).sample(rows, len(rows)), TURNS).repartition(8), turns_per_part=4)
+    text = formatted_text(F.col("segments"))
+    found = parts.withColumns({"text": text, "turns": parse_turns(text)}).orderBy("conv_id", "part").collect()
+    assert [tuple(turn) for part in found for turn in part.turns] == [row[2:] for row in rows]
+    assert max(part.n_turns for part in found) == 4
+    assert [place for place, part in enumerate(found) if part.text.startswith("<s>")] == [0, len(found) - 1]
+    assert {(part.conv_id, part.valid) for part in found} == {(1, False), (2, True)}
+    assert sum(part.turns_in_order for part in found if part.conv_id == 1) == 2
+
+
 def test_empty_table(frame):
     assert format_chats(frame([], TURNS)).count() == 0
 
