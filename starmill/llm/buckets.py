@@ -1,17 +1,22 @@
 """Shuffling very many small records, such as one for every few words of a corpus, to buckets of bounded size.
 
 As Spark rows, such records would weigh several times their content. Here a task combines equal records and
-sends the rest as one compressed row for each bucket. A table of records has 64-bit integer fields, among them
-the `bucket`, and a binary `payload`.
+sends the rest as one compressed row, a parcel, for each receiving task. That task repacks its parcels by bucket,
+has Spark sort them, and works through one bucket at a time. So a large corpus has far fewer shuffle partitions than
+buckets, and parcels that are large enough to compress.
+
+A table of records has 64-bit integer fields, among them the `bucket`, and a binary `payload`.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +25,9 @@ from starmill.llm.arrays import binary_values, bounds_of, bytes_of, run_bounds,
 from starmill.session import shuffle_partitions
 from starmill.sources.scratch import materialize_measured
 
-PARCEL_SCHEMA = "bucket int, records long, bytes long, content binary"
+Receiver = Callable[[Iterator[pa.Table]], Iterable[pa.RecordBatch]]
+
+PARCEL_SCHEMA = "address int, records long, bytes long, content binary"
 
 # A hash is hot if it alone would fill this share of a bucket. Only the hottest are listed, at 8 bytes each.
 _HOT_SHARE = 1 / 8
@@ -29,44 +36,61 @@ _MAX_HOT_HASHES = 2**20
 _MARK_EVERY = 512
 _MIN_MARKS = 4
 
+_MAX_BUCKETS_PER_TASK = 32
 _LOAD_BYTES = 16 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Layout(NamedTuple):
-    """How many buckets there are, and the sorted hashes that are too frequent for a single one.
+    """How many tasks receive how many buckets each, and the sorted hashes that are too frequent for a single bucket.
 
     A layout decides where work is done. Every layout gives the same results.
     """
 
-    buckets: int
+    tasks: int
+    buckets_per_task: int
     hot: np.ndarray
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets in all tasks."""
+        return self.tasks * self.buckets_per_task
+
     def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         """Buckets are equal ranges of 64-bit hashes."""
         return ((hashes >> 32) * np.uint64(self.buckets) >> 32).view(np.int64)
 
-    def deliver(self, parcels: DataFrame, receive: Callable, schema: str) -> DataFrame:
-        """Bring each bucket's parcels to a task of its own, in which `receive` turns their batches into others."""
-        return parcels.repartitionById(self.buckets, "bucket").mapInArrow(receive, schema)
-
 
 class Parcels(NamedTuple):
-    """A kind of record, by its integer `fields` other than the bucket.
+    """A kind of record, by its integer `fields` other than the bucket, on its way to the buckets of a `layout`.
 
     Records are handled a load at a time, and `combine` shrinks each load both before and after the shuffle.
     """
 
+    layout: Layout
     fields: Sequence[str]
     combine: Callable[[pa.Table], pa.Table] = lambda records: records
 
     def pack(self, tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-        """Tables of records as rows of the `PARCEL_SCHEMA`."""
-        return (_to_parcels(self.combine(load), self.fields) for load in _loads(tables))
+        """Tables of records as rows of the `PARCEL_SCHEMA`, addressed to the tasks that have their buckets."""
+        for load in map(self.combine, _loads(tables)):
+            task, turn = np.divmod(load["bucket"].to_numpy(), self.layout.buckets_per_task)
+            yield _to_parcels(load.append_column("turn", pa.array(turn)), task, [*self.fields, "turn"])
+
+    def deliver(self, parcels: DataFrame, receive: Receiver, schema: str) -> DataFrame:
+        """Shuffle the parcels, and let `receive` turn the loads of each bucket that has any into rows of `schema`."""
+
+        def repack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for load in _unpacked(batches, "task", [*self.fields, "turn"]):
+                buckets = load["task"].to_numpy() * self.layout.buckets_per_task + load["turn"].to_numpy()
+                yield _to_parcels(load, buckets, self.fields)
 
-    def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-        """The records in parcels."""
-        return map(self.combine, _loads(table for batch in batches for table in _from_parcels(batch, self.fields)))
+        def work_off(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, own in groupby(_cut_by_address(batches), lambda batch: batch["address"][0].as_py()):
+                yield from receive(map(self.combine, _unpacked(own, "bucket", self.fields)))
+
+        arrived = parcels.repartitionById(self.layout.tasks, "address")
+        return arrived.mapInArrow(repack, PARCEL_SCHEMA).sortWithinPartitions("address").mapInArrow(work_off, schema)
 
 
 def plan_layout(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], per_bucket: int) -> Layout:
@@ -81,10 +105,12 @@ def plan_layout(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], pe
 
     counts = docs.select("text").mapInArrow(marks, "hash long").groupBy("hash").count()
     counts, total = materialize_measured(counts, F.zeroifnull(F.sum("count")))
-    buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(total * _MARK_EVERY / per_bucket))
+    width = shuffle_partitions(docs.sparkSession)
+    buckets = max(width, math.ceil(total * _MARK_EVERY / per_bucket))
+    tasks = max(width, math.ceil(buckets / _MAX_BUCKETS_PER_TASK))
     hot = counts.where(F.col("count") >= max(_MIN_MARKS, _HOT_SHARE * total / buckets))
     hottest = hot.orderBy(F.desc("count"), "hash").limit(min(math.ceil(buckets / _HOT_SHARE), _MAX_HOT_HASHES))
-    return Layout(buckets, np.sort(hottest.toArrow()["hash"].to_numpy().view(np.uint64)))
+    return Layout(tasks, math.ceil(buckets / tasks), np.sort(hottest.toArrow()["hash"].to_numpy().view(np.uint64)))
 
 
 @contextmanager
@@ -111,20 +137,31 @@ def _loads(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         yield pa.concat_tables(waiting).combine_chunks()
 
 
-def _to_parcels(records: pa.Table, fields: Sequence[str]) -> pa.RecordBatch:
-    """One row per bucket, which holds each field's values, the payloads' lengths and then the payloads."""
-    records = records.sort_by("bucket")
-    buckets = records["bucket"].to_numpy()
-    data, bounds = bytes_of(records["payload"].combine_chunks())
-    numbers = np.stack([*(records[name].to_numpy() for name in fields), np.diff(bounds)])
-    cuts, codec = run_bounds(buckets), pa.Codec("zstd", 3)
+def _cut_by_address(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = run_bounds(batch["address"].to_numpy())
+        yield from (batch[first:end] for first, end in zip(cuts, cuts[1:]))
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch], address: str, fields: Sequence[str]) -> Iterator[pa.Table]:
+    """Loads of the records in parcels, each with its parcel's address under the given name."""
+    return _loads(table for batch in batches for table in _from_parcels(batch, address, fields))
+
+
+def _to_parcels(records: pa.Table, addresses: np.ndarray, fields: Sequence[str]) -> pa.RecordBatch:
+    """One row per address, which holds each field's values, the payloads' lengths and then the payloads."""
+    order = pc.sort_indices(addresses).to_numpy()
+    addresses = addresses[order]
+    data, bounds = bytes_of(records["payload"].take(order).combine_chunks())
+    numbers = np.stack([*(records[name].to_numpy()[order] for name in fields), np.diff(bounds)])
+    cuts, codec = run_bounds(addresses), pa.Codec("zstd", 3)
     contents = [
         codec.compress(numbers[:, first:end].tobytes() + data[bounds[first] : bounds[end]].tobytes(), asbytes=True)
         for first, end in zip(cuts, cuts[1:])
     ]
     return pa.record_batch(
         {
-            "bucket": buckets[cuts[:-1]].astype(np.int32),
+            "address": addresses[cuts[:-1]].astype(np.int32),
             "records": np.diff(cuts),
             "bytes": np.diff(cuts) * len(numbers) * 8 + np.diff(bounds[cuts]),
             "content": contents,
@@ -132,7 +169,7 @@ def _to_parcels(records: pa.Table, fields: Sequence[str]) -> pa.RecordBatch:
     )
 
 
-def _from_parcels(parcels: pa.RecordBatch, fields: Sequence[str]) -> Iterator[pa.Table]:
+def _from_parcels(parcels: pa.RecordBatch, address: str, fields: Sequence[str]) -> Iterator[pa.Table]:
     codec, width = pa.Codec("zstd"), len(fields) + 1
     cuts = run_bounds(bounds_of(parcels["bytes"].to_numpy())[:-1] // (_LOAD_BYTES // 4))
     for first, end in zip(cuts, cuts[1:]):
@@ -143,5 +180,5 @@ def _from_parcels(parcels: pa.RecordBatch, fields: Sequence[str]) -> Iterator[pa
             payloads.append(plain[width * count * 8 :])
         *numbers, lengths = np.concatenate(heads, axis=1)
         payload = binary_values(b"".join(payloads), bounds_of(lengths))
-        bucket = np.repeat(some["bucket"], some["records"])
-        yield pa.table({"bucket": bucket, **dict(zip(fields, numbers)), "payload": payload})
+        addresses = np.repeat(some["address"], some["records"])
+        yield pa.table({address: addresses, **dict(zip(fields, numbers)), "payload": payload})

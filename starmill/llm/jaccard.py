@@ -145,21 +145,19 @@ def _members(docs: DataFrame, size: int) -> DataFrame:
 def _ordered_sets(docs: DataFrame, size: int, percent: int, per_bucket: int) -> DataFrame:
     """The sets that can have a partner, with their `shared` shingles in global order."""
     layout = plan_layout(docs, lambda texts: _shingle_sets(texts, size)[0], per_bucket)
-    postings, pieces = Parcels(_SET, _distinct), Parcels(_SET)
+    postings, pieces = Parcels(layout, _SET, _distinct), Parcels(layout, _SET)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return postings.pack(_postings(piece, size, layout) for piece in text_slices(batches))
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if loads := list(postings.unpack(batches)):
-            yield from pieces.pack([_rank_shared(_distinct(pa.concat_tables(loads)), layout)])
+    def rank(loads: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        return pieces.pack([_rank_shared(_distinct(pa.concat_tables(loads)), layout)])
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if loads := list(pieces.unpack(batches)):
-            yield _promising_sets(pa.concat_tables(loads), percent)
+    def gather(loads: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        yield _promising_sets(pa.concat_tables(loads), percent)
 
-    ranked = layout.deliver(docs.select("text").mapInArrow(post, PARCEL_SCHEMA), rank, PARCEL_SCHEMA)
-    return layout.deliver(ranked, gather, _ORDERED_SETS)
+    ranked = postings.deliver(docs.select("text").mapInArrow(post, PARCEL_SCHEMA), rank, PARCEL_SCHEMA)
+    return pieces.deliver(ranked, gather, _ORDERED_SETS)
 
 
 def _postings(docs: pa.RecordBatch, size: int, layout: Layout) -> pa.Table:

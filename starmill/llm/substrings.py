@@ -35,6 +35,7 @@ from starmill.llm.words import Words, gram_hashes, is_space, lines_of, split_wor
 from starmill.sources.scratch import materialize
 
 _MINIMISER_WORDS = 3
+_RUN_FIELDS = ["doc_id", "text_hash", "first", "windows", "lane"]
 # A bucket is sorted in so many independent parts, to keep a task's memory small.
 _LANES = 32
 
@@ -68,17 +69,15 @@ def repeated_passages(docs: DataFrame, window: int = 13, windows_per_bucket: int
     texts = docs.select(document_key(docs).alias("key"), "text").select("key.*", "text").dropna()
     with releasing_shuffles(docs.sparkSession):
         layout = plan_layout(texts, lambda some: _minimisers(split_words(some), window)[2], windows_per_bucket)
-        runs = Parcels(["doc_id", "text_hash", "first", "windows", "lane"], partial(_settle_equal_runs, layout=layout))
+        runs = Parcels(layout, _RUN_FIELDS, partial(_settle_equal_runs, layout=layout))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return runs.pack(_super_kmers(piece, window, layout) for piece in text_slices(batches))
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _repeats_in_bucket(runs.unpack(batches), window)
-
         # Where a run goes depends on the others in its load. Sorted rows make a retried task form the same loads.
         parcels = texts.sortWithinPartitions("doc_id", "text_hash").mapInArrow(send, PARCEL_SCHEMA)
-        repeats = layout.deliver(parcels, count, "doc_id long, text_hash long, first long, end long")
+        count = partial(_repeats_in_bucket, window=window)
+        repeats = runs.deliver(parcels, count, "doc_id long, text_hash long, first long, end long")
         passages = F.collect_set(F.struct("first", "end")).alias("passages")
         return materialize(repeats.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(passages))
 

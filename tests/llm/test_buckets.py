@@ -1,0 +1,37 @@
+"""Parcels bring every record to its bucket, and each bucket is received whole and on its own."""
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from starmill.llm.buckets import PARCEL_SCHEMA, Layout, Parcels, plan_layout
+from starmill.llm.words import split_words
+from tests.llm.support import DOCS, plan_text
+from tests.support import bag
+
+
+@pytest.mark.parametrize(("tasks", "buckets_per_task"), [(5, 1), (3, 32)])
+def test_each_bucket_is_received_once_with_all_its_records(spark, capsys, tasks, buckets_per_task):
+    layout = Layout(tasks, buckets_per_task, np.zeros(0, np.uint64))
+    kind = Parcels(layout, ["number"])
+
+    def receive(loads):
+        records = pa.concat_tables(loads).sort_by("number").to_pydict()
+        yield pa.record_batch({name: [records[name]] for name in ("bucket", "number", "payload")})
+
+    # Squares leave many buckets empty.
+    columns = [f"id * id % {layout.buckets} AS bucket", "-id AS number", "binary(repeat('é', id % 4)) AS payload"]
+    records = spark.range(2_000, numPartitions=4).selectExpr(*columns)
+    parcels = records.mapInArrow(lambda batches: kind.pack(pa.table(batch) for batch in batches), PARCEL_SCHEMA)
+    received = kind.deliver(parcels, receive, "bucket array<long>, number array<long>, payload array<binary>")
+    assert plan_text(received, capsys).count("Exchange") == 1
+
+    groups = received.collect()
+    assert bag(record for group in groups for record in zip(*group)) == bag(records)
+    assert bag(tuple(set(group.bucket)) for group in groups) == bag(records.select("bucket").distinct())
+
+
+def test_many_buckets_share_few_tasks(frame):
+    docs = frame([(place, "word " * 1_000) for place in range(200)], DOCS)
+    layout = plan_layout(docs, lambda texts, split=split_words: split(texts).hashes(), per_bucket=100)
+    assert 1_500 <= layout.buckets <= 2_500 and layout.buckets_per_task == 32
