@@ -178,24 +178,30 @@ def price_outliers(sales: DataFrame, factor: int = 3, min_lines: int = 5) -> Dat
 
 
 def star_links(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Per table of a star, its rows and its `linked_rows`: dimension rows in use, and facts that find both."""
-
-    def tally(name: str, rows: DataFrame, **partners: DataFrame) -> DataFrame:
-        linked = F.lit(True)
-        for key, partner in partners.items():
-            rows = lookup(rows, partner.select(key, F.lit(True).alias(f"found_{key}")).distinct(), key)
-            linked &= F.col(f"found_{key}")
-        return rows.select(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.count_if(linked).alias("linked_rows")
-        )
+    """Per table of a star, its rows and its `linked_rows`: dimension rows in use, and facts that find both.
 
-    return union_all(
-        [
-            tally("dim_customers", customers, customer_key=fact),
-            tally("dim_products", products, product_key=fact),
-            tally("fact_sales", fact, customer_key=customers, product_key=products),
-        ]
-    )
+    The fact is read once. Each of its rows counts for its own table, and marks the two keys that it uses.
+    """
+    dimensions = {"dim_customers": ("customer_key", customers), "dim_products": ("product_key", products)}
+
+    def entry(table: str, key: Column, rows: int, is_linked: Column | bool) -> Column:
+        values = {"table_name": table, "key": key.cast("long"), "rows": rows, "is_linked": is_linked}
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+    held, used, finds_both = [], [], F.lit(True)
+    for table, (key, dimension) in dimensions.items():
+        fact = lookup(fact, dimension.select(key, F.lit(True).alias(f"found_{key}")).distinct(), key)
+        finds_both &= F.isnotnull(f"found_{key}")
+        used.append(entry(table, F.col(key), 0, F.isnotnull(key)))
+        held.append(dimension.select(entry(table, F.col(key), 1, False).alias("entry")))
+    lines = fact.select(F.explode(F.array(*used, entry("fact_sales", finds_both, 1, finds_both))).alias("entry"))
+    blanks = F.array(*(entry(table, F.lit(None), 0, False) for table in (*dimensions, "fact_sales")))
+    even_if_empty = fact.sparkSession.range(1, numPartitions=1).select(F.explode(blanks).alias("entry"))
+
+    by_key = union_all([lines, *held, even_if_empty]).select("entry.*").groupBy("table_name", "key")
+    by_key = by_key.agg(F.sum("rows").alias("rows"), F.bool_or("is_linked").alias("is_linked"))
+    linked_rows = total(F.when(F.col("is_linked"), F.col("rows")))
+    return by_key.groupBy("table_name").agg(total("rows").alias("row_count"), linked_rows.alias("linked_rows"))
 
 
 def _findings(key: str, sources: Mapping[str, DataFrame], finding: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from starmill.plans.layers import StoredStar, open_layers
 from starmill.plans.views import publish_gold_views
 from starmill.previews.steps import sort_rows
 from starmill.quality import queries
+from starmill.quality.audits import star_links
 from starmill.quality.published import audit_published_gold
 from starmill.quality.suite import SILVER_CHECKS, SUMMARY_TABLE, Check, run_checks
 from starmill.quality.timing import delivery_volumes
@@ -88,3 +89,14 @@ def test_light_and_heavy_nights(spark):
     rows = spark.range(1).select(F.posexplode(F.lit(sizes))).select(night, F.explode(F.array_repeat("pos", "col")))
     found = delivery_volumes({SALES: rows}, date(2025, 1, 8)).orderBy("delivery_day").collect()
     assert [row.finding for row in found] == "usual usual light missing usual heavy usual missing".split()
+
+
+def test_links_of_a_damaged_star_are_counted_in_one_pass_over_the_fact(spark, frame, tmp_path, capsys):
+    lines = [(1, 1), (1, 1), (1, 9), (None, 2), (9, None)]
+    frame(lines, "customer_key long, product_key long").write.parquet(f"{tmp_path}/fact")
+    customers = frame([(1,), (1,), (2,), (None,)], "customer_key long")
+    products = frame([(1,), (2,), (3,)], "product_key long")
+    links = star_links(spark.read.parquet(f"{tmp_path}/fact"), customers, products)
+    links.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert bag(links) == bag([("dim_customers", 4, 2), ("dim_products", 3, 2), ("fact_sales", 5, 2)])
