@@ -1,9 +1,9 @@
 """Shuffling very many small records, such as one for every few words of a corpus, to buckets of bounded size.
 
 As Spark rows, such records would weigh several times their content. Here a task combines equal records and
-sends the rest as one compressed row, a parcel, for each receiving task. That task repacks its parcels by bucket,
-has Spark sort them, and works through one bucket at a time. So a large corpus has far fewer shuffle partitions than
-buckets, and parcels that are large enough to compress.
+sends the rest as one compressed row, a parcel, for each receiving task. A task with several buckets repacks its
+parcels by bucket, has Spark sort them, and works through one bucket at a time. So a large corpus has far fewer
+shuffle partitions than buckets, and parcels that are large enough to compress.
 
 A table of records has 64-bit integer fields, among them the `bucket`, and a binary `payload`.
 """
@@ -36,7 +36,10 @@ _MAX_HOT_HASHES = 2**20
 _MARK_EVERY = 512
 _MIN_MARKS = 4
 
+# Parcels for so many tasks still compress well. Buckets share tasks only beyond that, as it takes a second worker.
+_FEW_TASKS = 128
 _MAX_BUCKETS_PER_TASK = 32
+
 _LOAD_BYTES = 16 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -79,18 +82,22 @@ class Parcels(NamedTuple):
 
     def deliver(self, parcels: DataFrame, receive: Receiver, schema: str) -> DataFrame:
         """Shuffle the parcels, and let `receive` turn the loads of each bucket that has any into rows of `schema`."""
+        fields = [*self.fields, "turn"]
 
         def repack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for load in _unpacked(batches, "task", [*self.fields, "turn"]):
+            for load in _unpacked(batches, "task", fields):
                 buckets = load["task"].to_numpy() * self.layout.buckets_per_task + load["turn"].to_numpy()
-                yield _to_parcels(load, buckets, self.fields)
+                yield _to_parcels(load, buckets, fields)
 
         def work_off(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, own in groupby(_cut_by_address(batches), lambda batch: batch["address"][0].as_py()):
-                yield from receive(map(self.combine, _unpacked(own, "bucket", self.fields)))
+                loads = _unpacked(own, "bucket", fields)
+                yield from receive(self.combine(load.drop_columns("turn")) for load in loads)
 
         arrived = parcels.repartitionById(self.layout.tasks, "address")
-        return arrived.mapInArrow(repack, PARCEL_SCHEMA).sortWithinPartitions("address").mapInArrow(work_off, schema)
+        if self.layout.buckets_per_task > 1:
+            arrived = arrived.mapInArrow(repack, PARCEL_SCHEMA).sortWithinPartitions("address")
+        return arrived.mapInArrow(work_off, schema)
 
 
 def plan_layout(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], per_bucket: int) -> Layout:
@@ -107,7 +114,7 @@ def plan_layout(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], pe
     counts, total = materialize_measured(counts, F.zeroifnull(F.sum("count")))
     width = shuffle_partitions(docs.sparkSession)
     buckets = max(width, math.ceil(total * _MARK_EVERY / per_bucket))
-    tasks = max(width, math.ceil(buckets / _MAX_BUCKETS_PER_TASK))
+    tasks = max(width, min(buckets, _FEW_TASKS), math.ceil(buckets / _MAX_BUCKETS_PER_TASK))
     hot = counts.where(F.col("count") >= max(_MIN_MARKS, _HOT_SHARE * total / buckets))
     hottest = hot.orderBy(F.desc("count"), "hash").limit(min(math.ceil(buckets / _HOT_SHARE), _MAX_HOT_HASHES))
     return Layout(tasks, math.ceil(buckets / tasks), np.sort(hottest.toArrow()["hash"].to_numpy().view(np.uint64)))

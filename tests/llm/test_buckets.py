@@ -1,12 +1,17 @@
 """Parcels bring every record to its bucket, and each bucket is received whole and on its own."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from starmill.llm import buckets
 from starmill.llm.buckets import PARCEL_SCHEMA, Layout, Parcels, plan_layout
+from starmill.llm.jaccard import similarity_classes
+from starmill.llm.substrings import remove_repeated_passages
 from starmill.llm.words import split_words
-from tests.llm.support import DOCS, plan_text
+from tests.llm.support import DOCS, edited, plan_text, prose
 from tests.support import bag
 
 
@@ -33,5 +38,18 @@ def test_each_bucket_is_received_once_with_all_its_records(spark, capsys, tasks,
 
 def test_many_buckets_share_few_tasks(frame):
     docs = frame([(place, "word " * 1_000) for place in range(200)], DOCS)
-    layout = plan_layout(docs, lambda texts, split=split_words: split(texts).hashes(), per_bucket=100)
-    assert 1_500 <= layout.buckets <= 2_500 and layout.buckets_per_task == 32
+    layout = plan_layout(docs, lambda texts, split=split_words: split(texts).hashes(), per_bucket=10)
+    assert 15_000 <= layout.buckets <= 25_000 and layout.buckets_per_task == 32
+
+
+@pytest.mark.parametrize(
+    ("operator", "size"),
+    [(remove_repeated_passages, "windows_per_bucket"), (similarity_classes, "shingles_per_bucket")],
+)
+def test_sharing_tasks_changes_no_result(frame, monkeypatch, operator, size):
+    rng = random.Random(0)
+    originals = [prose(rng, 150) for _ in range(20)]
+    docs = frame([(n, " ".join(edited(rng, originals[n % 20], n % 7))) for n in range(100)], DOCS).repartition(3)
+    expected = bag(operator(docs))
+    monkeypatch.setattr(buckets, "_FEW_TASKS", 1)
+    assert bag(operator(docs, **{size: 300})) == expected
