@@ -25,6 +25,8 @@ Shares = Mapping[str | None, int]
 # Bounds on a recipe, and so on the table of sources that is broadcast.
 MAX_SOURCES = 4_096
 MAX_PERIOD = 32_768
+# A row's repeats are listed in runs of this many, so that no array grows with the stream.
+_EPOCHS_PER_RUN = 4_096
 
 
 def temperature_shares(
@@ -46,7 +48,7 @@ def mix_sources(
     shares: Shares,
     size: Column | None = None,
     block_size: int = 1,
-    max_epochs: int = 4,
+    max_epochs: int | None = None,
     slots: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
@@ -57,7 +59,8 @@ def mix_sources(
     `position` lies, and gets that block's `slot`, `release` and `deadline`, with the source's `target_weight`.
 
     The stream has `slots` slots, or by default runs until every row has been read. A source that ends sooner is
-    read again, as its next `epoch`. After `max_epochs` its slots stay empty, and the others keep their proportions.
+    read again, as its next `epoch`, as often as its share needs. Only if `max_epochs` is given does it stop after so
+    many: its later slots then stay empty, and it falls short of its `target_weight`.
     Repeated rows each get a place. Sources without a positive share are left out; the key None stands for null.
     """
     place, plan = unused_name(docs, "place"), unused_name(docs, "plan")
@@ -76,8 +79,10 @@ def mix_sources(
     planned = placed.join(plans, F.col("source").eqNullSafe(F.col(plan).source))
 
     source = F.col(plan)
-    positions = F.sequence(F.col(place), source.reach - 1, source.total)
-    repeated = planned.withColumn("position", F.explode(F.when(F.col(place) < source.reach, positions)))
+    first, stride = F.col(place), source.total * _EPOCHS_PER_RUN
+    runs = F.when(first < source.reach, F.sequence(first, source.reach - 1, stride))
+    positions = F.sequence(first, F.least(first + stride, source.reach) - 1, source.total)
+    repeated = planned.withColumn(place, F.explode(runs)).withColumn("position", F.explode(positions))
     return repeated.withColumns(_times(source, F.col("position"), block_size)).drop(place, plan)
 
 
@@ -132,7 +137,9 @@ def _one_period(spark: SparkSession, shares: Shares) -> DataFrame:
     )
 
 
-def _plan_sources(lanes: DataFrame, shares: Shares, block_size: int, max_epochs: int, slots: int | None) -> DataFrame:
+def _plan_sources(
+    lanes: DataFrame, shares: Shares, block_size: int, max_epochs: int | None, slots: int | None
+) -> DataFrame:
     """`_one_period`, with each source's `total` size and the position that the stream will `reach` in it."""
     totals = lanes.groupBy(F.col("lane.source").alias("name")).agg(F.sum("size").alias("total"))
     sources = _one_period(lanes.sparkSession, shares).join(totals, F.col("source").eqNullSafe(F.col("name")))
@@ -144,7 +151,9 @@ def _plan_sources(lanes: DataFrame, shares: Shares, block_size: int, max_epochs:
     horizon = F.lit(slots).cast("long")
     in_last_period = F.size(F.filter("turns", lambda turn: turn < horizon % source.period))
     blocks = _floor(horizon, source.period) * source.share + in_last_period
-    return sources.drop("name").withColumn("reach", F.least(blocks * block_size, F.col("total") * max_epochs))
+    due = blocks * block_size
+    reach = due if max_epochs is None else F.least(due, F.col("total") * max_epochs)
+    return sources.drop("name").withColumn("reach", reach)
 
 
 def _slot(source: Column, block: Column) -> Column:

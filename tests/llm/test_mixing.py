@@ -42,6 +42,27 @@ def test_every_prefix_is_within_one_block_of_the_weights(frame, shares):
         assert all(abs(served[name] - Fraction(share * time, period)) < 1 for name, share in shares.items())
 
 
+def test_by_default_a_tiny_source_keeps_its_weight_beside_a_hot_one(frame):
+    docs = corpus(frame, {"hot": 3_000, "tiny": 2})
+    shares = temperature_shares(docs)
+    stream = mix_sources(docs, shares).orderBy("slot").collect()
+    assert [row.slot for row in stream] == list(range(len(stream)))
+    assert sorted(row.doc_id for row in stream if row.epoch == 0) == list(range(3_002))
+
+    served, period = Counter(), sum(shares.values())
+    for time, row in enumerate(stream, start=1):
+        served[row.source] += 1
+        assert row.target_weight == shares[row.source] / period
+        assert all(abs(served[name] - Fraction(share * time, period)) < 1 for name, share in shares.items())
+
+
+def test_a_source_is_read_whole_in_each_of_thousands_of_epochs(frame):
+    mixed = mix_sources(corpus(frame, {"tiny": 2, "hot": 20_000}), {"hot": 1, "tiny": 1}, slots=40_000)
+    assert bag(mixed.select("slot")) == bag((slot,) for slot in range(40_000))
+    repeats = mixed.where(F.col("source") == "tiny").select("doc_id", "epoch")
+    assert bag(repeats) == bag((doc_id, epoch) for doc_id in range(2) for epoch in range(10_000))
+
+
 def test_a_budget_and_a_limit_on_epochs(frame):
     docs, shares = corpus(frame, {"large": 100, "small": 2, "unwanted": 5}), {"large": 1, "small": 1, "unwanted": 0}
     assert bag(mix_sources(docs, shares, slots=40, max_epochs=3).select("source")) == {("large",): 20, ("small",): 6}
