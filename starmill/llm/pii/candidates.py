@@ -47,10 +47,11 @@ PROPOSED = (
 )
 KINDS = [generator.kind for generator in (*CERTAIN, *PROPOSED)]
 
+# A clue only saves time: it must hold for every text in which one of its generators' patterns can match.
 _CLUES = {
     "at": lambda text: text.contains("@"),
     "digit": lambda text: text.rlike("[0-9]"),
-    "spelling": lambda text: text.contains(" dot ") | text.contains("[at]") | text.contains("(at)"),
+    "spelling": lambda text: text.rlike(r"[\[(]at[\])]| at "),
 }
 
 _CHARS_BEFORE = 32

@@ -2,11 +2,13 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmill.llm.corpus import read_table
+from starmill.llm.pii import candidates
 from starmill.llm.pii.detector import find_personal_data, fit_detector, redact_personal_data
 from starmill.llm.pii.examples import planted_examples
 from tests.llm.support import DOCS, changed_columns, plan_text, with_clashing_columns
@@ -88,6 +90,33 @@ def test_context_decides_between_equal_formats(frame, detector):
     assert [row.text for row in found] == [after or before for before, after in expected.items()]
 
 
+def test_clues_hide_no_candidate(frame, supplied, monkeypatch):
+    # Made-up addresses, in every spelling that the pattern knows.
+    def spellings(word):
+        return [f" {word} ", *map("".join, product(["", " "], "[(", [word], "])", ["", " "]))]
+
+    texts = [f"jo{at}example{dot}org" for at, dot in product(spellings("at"), [".", *spellings("dot")])]
+    spelled = frame([(text,) for text in texts], "text string")
+    docs = spelled.union(supplied.select("text")).union(planted_examples(supplied, examples=500).select("text"))
+
+    def found():
+        return {row.text: row.spans for row in docs.withColumn("spans", candidates.candidates(docs.text)).collect()}
+
+    with_clues = found()
+    monkeypatch.setattr(candidates, "_CLUES", dict.fromkeys(candidates._CLUES, F.isnotnull))
+    assert [text for text, spans in found().items() if spans != with_clues[text]] == []
+    assert all(with_clues[text] for text in texts)
+
+
+def test_addresses_with_a_plain_at_are_redacted_and_prose_is_not(frame, detector):
+    # The addresses are made up.
+    addresses = ["jo at example [dot] org", "jo at example(dot)org", "jo[at)example.org"]
+    expected = {f"Ask {address} today.": "Ask [SPELLED_EMAIL] today." for address in addresses}
+    expected |= {text: text for text in ["Have a look at example.org today.", "We met at noon.Then we left."]}
+    found = redact_personal_data(frame(list(enumerate(expected)), DOCS), detector).orderBy("doc_id").collect()
+    assert [row.text for row in found] == list(expected.values())
+
+
 def test_odd_and_very_long_rows(frame, detector, capsys):
     unchanged = [(1, None, 5), (2, "", None), (None, "x" * 500_000 + "@", 1)]
     unchanged += [(3, "7 " * 30_000, 2), (4, "9" * 300_000, 3)]
