@@ -1,9 +1,10 @@
 """Exact Jaccard self-join of word shingle sets, by prefix trees.
 
-1. Documents with the same set count as one set from the start.
-2. Shingles are counted over all sets, and ordered from the rarest. One that only a single set has cannot be part of
-   an overlap, so it is kept as a count alone. Most sets then have too little left for any partner. Those that are
-   left with the same shingles and size, like pages that differ only in a serial number, are twins and go on as one.
+1. Documents with the same set count as one set from the start. A cheap count, which can only err upward, screens out
+   the sets that repeat too few shingles of others to have a partner. That is most of a usual corpus.
+2. Shingles are counted over the remaining sets, and ordered from the rarest. One that only a single set has cannot
+   be part of an overlap, so it is kept as a count alone. Sets that are left with the same shingles and size, like
+   pages that differ only in a serial number, are twins and go on as one.
 3. Similar sets share a shingle near their start. Each shingle has a leader among the sets that hold it, and a set
    goes to the blocks of its first shingles' leaders: to two or three, not to one for every shingle.
 4. Large blocks are cut into tiles of bounded size, and each tile is joined by walking a trie.
@@ -38,9 +39,10 @@ from starmill.llm.arrays import (
 from starmill.llm.buckets import PARCEL_SCHEMA, Layout, Parcels, plan_layout, releasing_shuffles
 from starmill.llm.documents import document_key, unused_name
 from starmill.llm.prefix_tree import PrefixTreeJoin, is_similar
+from starmill.llm.screening import repeated_hashes, tag_of
 from starmill.llm.words import gram_hashes, split_words
 from starmill.operators.components import connected_components
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, with_keys
 from starmill.session import shuffle_partitions
 from starmill.sources.scratch import Store, materialize, short_lived_tables
 
@@ -102,10 +104,13 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int, per_bucket: int,
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be between 1 and 100, not {percent}")
     with releasing_shuffles(docs.sparkSession), short_lived_tables(docs.sparkSession) as store:
-        members = materialize(_members(docs, shingle_words))
+        layout = _plan_layout(docs, shingle_words, per_bucket)
+        members = materialize(_members(docs, shingle_words, layout))
         node = F.min(F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")).alias("node")
-        sets = store(members.where(F.col("n_shingles") > 0).groupBy(_SET).agg(node, F.count("*").alias("copies")))
-        promising = store(_ordered_sets(docs, shingle_words, percent, per_bucket).join(sets, _SET))
+        counts = [F.count("*").alias("copies"), F.max("n_hot").alias("n_hot")]
+        sets = store(members.where(F.col("n_shingles") > 0).groupBy(_SET).agg(node, *counts))
+        screened = store(_screened_texts(docs, sets, shingle_words, percent, layout, store))
+        promising = store(_ordered_sets(screened, shingle_words, percent, per_bucket).join(sets, _SET))
         twins = store(_merge_twins(promising, percent))
         links = store(_link_tiles(_tiles(twins, per_tile, store), percent))
         linked = sets.join(_linked_sets(promising, twins, links), _SET, "left").select(
@@ -129,22 +134,39 @@ def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return sorted_sets(gram_hashes(filled, size)[ranges(slots[:-1], shingles)], bounds_of(shingles))
 
 
-def _members(docs: DataFrame, size: int) -> DataFrame:
-    """The set that each row has."""
+def _plan_layout(docs: DataFrame, size: int, per_bucket: int) -> Layout:
+    return plan_layout(docs, lambda texts: _shingle_sets(texts, size)[0], per_bucket)
+
+
+def _members(docs: DataFrame, size: int, layout: Layout) -> DataFrame:
+    """The set that each row has, and how many of its shingles are hot."""
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
             shingles, bounds = _shingle_sets(piece["text"], size)
+            hot, _ = find_hashes(shingles, layout.hot)
+            counts = {"n_shingles": np.diff(bounds), "n_hot": np.diff(np.searchsorted(hot, bounds))}
             digests = sums(shingles, bounds).view(np.int64)
-            yield pa.record_batch({"document": piece["document"], "digest": digests, "n_shingles": np.diff(bounds)})
+            yield pa.record_batch({"document": piece["document"], "digest": digests, **counts})
+
+    texts = docs.select(document_key(docs).alias("document"), "text")
+    return texts.mapInArrow(identify, f"document {_DOCUMENT}, digest long, n_shingles long, n_hot long")
+
 
+def _screened_texts(
+    docs: DataFrame, sets: DataFrame, size: int, percent: int, layout: Layout, store: Store
+) -> DataFrame:
+    """A `text` for every set that may have a partner. Both sets of a link repeat `percent` of their shingles."""
+    repeated = repeated_hashes(docs, lambda texts: _shingle_sets(texts, size), layout)
+    counted = sets.withColumn("tag", tag_of("digest")).join(repeated, "tag", "left")
+    hopeful = counted.where(100 * (F.zeroifnull("repeated") + F.col("n_hot")) >= percent * F.col("n_shingles"))
     texts = docs.select(document_key(docs).alias("document"), "text")
-    return texts.mapInArrow(identify, f"document {_DOCUMENT}, digest long, n_shingles long")
+    return with_keys(texts, "document", store(hopeful.select("node.document"))).select("text")
 
 
 def _ordered_sets(docs: DataFrame, size: int, percent: int, per_bucket: int) -> DataFrame:
     """The sets that can have a partner, with their `shared` shingles in global order."""
-    layout = plan_layout(docs, lambda texts: _shingle_sets(texts, size)[0], per_bucket)
+    layout = _plan_layout(docs, size, per_bucket)
     postings, pieces = Parcels(_SET, _distinct), Parcels(_SET)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -111,6 +111,21 @@ def test_texts_that_differ_only_in_words_of_their_own_are_compared_as_one(spark,
     assert bag(found.drop("n_shingles")) == bag(expected) and tiled == [4]
 
 
+def test_only_one_text_of_each_set_that_can_have_a_partner_is_indexed(frame, monkeypatch):
+    rng, indexed, ordered_sets = random.Random(6), [], jaccard._ordered_sets
+
+    def counting(docs, *rest):
+        indexed.append(docs.count())
+        return ordered_sets(docs, *rest)
+
+    monkeypatch.setattr(jaccard, "_ordered_sets", counting)
+    footer = prose(rng, 10)
+    originals = [prose(rng, 60, vocabulary=10**9) + footer for _ in range(300)]
+    texts = originals + [[*words, "more"] for words in originals[:5]] + [originals[0]] * 20
+    assert_exact(frame, [(place, " ".join(words)) for place, words in enumerate(texts)], shingles_per_bucket=1_000)
+    assert indexed == [10]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(frame):
     text = " ".join(prose(random.Random(4), 50))
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, None), (9, None), (10, "other")]
