@@ -1,4 +1,4 @@
-"""A cube with an exact distinct count, without shuffling a copy of the rows for every subset of its axes."""
+"""A cube with an exact distinct count, without making a copy of the rows for every subset of its axes."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
+from starmill.operators.groups import aggregate_small_groups
+from starmill.operators.rows import drop_null_keys, project_rename, union_all
+from starmill.sources.scratch import materialize
 
 
 def cube_with_distinct(
@@ -15,15 +18,20 @@ def cube_with_distinct(
 
     `rolled_up` has a bit for each axis that is left out, the last axis lowest, as Spark's `grouping_id` does.
 
-    Rows are first summed by value and cell, which leaves a hot value no more rows than the cube has cells. With
-    all cells of a value in one task, they are copied to every subset and merged there again without a shuffle.
+    Sums are taken by cell, and values are counted by the set of cells in which they occur. Only those totals are
+    copied to every subset, where a set counts once for each group that its cells fall into.
     """
-    resummed = [total(name).alias(name) for name in sums]
-    cells = rows.groupBy(distinct, *axes).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    subsets = cells.repartition(distinct).withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(axes))))))
-    kept_axes = [
-        F.when(F.getbit("rolled_up", F.lit(len(axes) - 1 - place)) == 0, F.col(axis)).alias(axis)
-        for place, axis in enumerate(axes)
-    ]
-    once_per_group = subsets.groupBy(distinct, "rolled_up", *kept_axes).agg(*resummed)
-    return once_per_group.groupBy("rolled_up", *axes).agg(*resummed, F.count(distinct).alias(count_name))
+    lines = materialize(project_rename(rows, {name: name for name in (distinct, *axes)} | dict(sums)))
+    cell, resummed = F.struct(*axes), [total(name).alias(name) for name in sums]
+    summed = lines.groupBy(*axes).agg(*resummed).select(F.array(cell).alias("_cells"), *sums)
+    cells = F.sort_array(F.collect_set(cell)).alias("_cells")
+    values = aggregate_small_groups(drop_null_keys(lines, [distinct]), [distinct], cells)
+    counted = values.groupBy("_cells").agg(F.count("*").alias(count_name))
+
+    def group_of(cell: Column) -> Column:
+        is_kept = [F.getbit("rolled_up", F.lit(place)) == 0 for place in reversed(range(len(axes)))]
+        return F.struct(*(F.when(kept, cell[axis]).alias(axis) for kept, axis in zip(is_kept, axes)))
+
+    subsets = union_all([summed, counted]).withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(axes))))))
+    groups = subsets.select("rolled_up", F.inline(F.array_distinct(F.transform("_cells", group_of))), *sums, count_name)
+    return groups.groupBy("rolled_up", *axes).agg(*resummed, total(count_name).alias(count_name))

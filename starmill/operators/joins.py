@@ -55,18 +55,18 @@ def lookup_all(rows: DataFrame, table: DataFrame, row_key: Column, table_key: Co
     Spark cannot split the right side of a left join. So the table's rows of a hot key are dealt into slices,
     and the rows that look that key up are repeated once per slice.
     """
-    hot_keys = [] if _will_be_broadcast(table) else _hot_keys(table, table_key)
+    repeated = [] if _will_be_broadcast(table) else hot_keys(table.where(table_key.isNotNull()), table_key)
     # The keys become columns, because a sort would work an expression out anew for each comparison.
     rows, table = rows.withColumn("_asked", row_key), table.withColumn("_known", table_key)
     asked, known = F.col("_asked"), F.col("_known")
-    if not hot_keys:
+    if not repeated:
         return lookup(rows, table, asked == known).drop("_asked", "_known")
 
     slices = shuffle_partitions(rows.sparkSession)
-    dealt = table.withColumn("_slice", F.when(known.isin(hot_keys), F.spark_partition_id() % slices).otherwise(0))
-    last_slice = F.when(asked.isin(hot_keys), slices - 1).otherwise(0)
-    repeated = rows.withColumn("_wanted", F.explode(F.sequence(F.lit(0), last_slice)))
-    joined = lookup(repeated, dealt, (asked == known) & (F.col("_wanted") == F.col("_slice")))
+    dealt = table.withColumn("_slice", F.when(known.isin(repeated), F.spark_partition_id() % slices).otherwise(0))
+    last_slice = F.when(asked.isin(repeated), slices - 1).otherwise(0)
+    asking = rows.withColumn("_wanted", F.explode(F.sequence(F.lit(0), last_slice)))
+    joined = lookup(asking, dealt, (asked == known) & (F.col("_wanted") == F.col("_slice")))
     # A hot key has matches, so a repeat that met an empty slice is not an unmatched row.
     return joined.where(F.isnotnull("_slice") | (last_slice == 0)).drop("_asked", "_known", "_wanted", "_slice")
 
@@ -92,6 +92,17 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_NO_PARTITION_LIMIT)
 
 
+def hot_keys(rows: DataFrame, key: Column, tasks: int | None = None) -> list:
+    """The keys, null too, that look hot in a probe of the rows. They decide how work is spread, never its result.
+
+    `tasks` is how many will share the rows, by default the shuffle width.
+    """
+    probe = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0)
+    counts = probe.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * _PROBED_SHARE)
+    most = _SALTED_KEYS_PER_PARTITION * (tasks or shuffle_partitions(rows.sparkSession))
+    return [row.key for row in counts.orderBy(F.desc("count")).take(most)]
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether the table is read from files that together are within Spark's broadcast limit."""
     spark, paths = table.sparkSession, [unquote(path) for path in table.inputFiles()]
@@ -99,11 +110,3 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     limit = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
     return bool(paths) and all(size <= limit for size in accumulate(Files(spark, path).size(path) for path in paths))
-
-
-def _hot_keys(table: DataFrame, key: Column) -> list:
-    """The keys that look hot in a probe of the table. They decide how the join is spread, never what it returns."""
-    probe = table.select(key.alias("key")).where(F.isnotnull("key")).sample(_PROBED_SHARE, seed=0)
-    counts = probe.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * _PROBED_SHARE)
-    most = _SALTED_KEYS_PER_PARTITION * shuffle_partitions(table.sparkSession)
-    return [row.key for row in counts.orderBy(F.desc("count")).take(most)]

@@ -1,5 +1,6 @@
 """Spark session settings, and running independent jobs side by side."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -37,6 +38,8 @@ MAX_CONCURRENT_JOBS = 8
 _CANCEL_RETRY_SECONDS = 1
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+# So many order lines take about 100 MB in a sort or a hash table.
+ROWS_PER_TASK = 500_000
 
 
 def build_session(app_name: str = "starmill", overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -60,6 +63,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share rows that they must hold in memory: the shuffle width, or more for many rows."""
+    return max(shuffle_partitions(spark), math.ceil(row_count / ROWS_PER_TASK))
+
+
 def separate_session(spark: SparkSession, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this one's settings and these `overrides`. Neither sees the other's changes or temporary views."""
     session = spark.newSession()
