@@ -32,8 +32,12 @@ def report_customers(sales: DataFrame, product_copies: DataFrame, customers: Dat
 
 
 def of_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows whose `customer_id` is among the clean customers."""
-    return lookup(rows, customers.select(F.col("cst_id").alias("customer_id")), "customer_id", "left_semi")
+    """The rows whose `customer_id` is among the clean customers.
+
+    Spark may move a semi join ahead of the aggregation that made the rows, which sends all lines of a hot customer
+    to one task. An inner join stays where it is.
+    """
+    return lookup(rows, customers.select(F.col("cst_id").alias("customer_id")).distinct(), "customer_id", "inner")
 
 
 def customer_rfm_values(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starmill import session
 from starmill.operators.cube import cube_with_distinct
+from starmill.periods import AS_OF
+from starmill.plans.layers import open_layers
+from starmill.reports.customers import customer_rfm_values
 from starmill.sources.scratch import materialize
 from tests.support import bag
 
@@ -38,3 +41,9 @@ def test_the_cube_copies_totals_to_its_subsets_and_not_values(lines, small_tasks
     assert "key#" not in after_copying and re.search(r"hashpartitioning\(key#\w+, 20\)", before)
     expected = rows.cube("a", "b").agg(F.grouping_id().alias("rolled_up"), F.sum("id"), F.count_distinct("key"))
     assert bag(cube.select("a", "b", "rolled_up", "amount", "keys")) == bag(expected)
+
+
+def test_lines_are_totalled_before_their_customers_are_looked_up(spark, awkward, capsys):
+    layers = open_layers(spark, awkward)
+    plan = plan_of(customer_rfm_values(layers.sales, layers.customer_ids, AS_OF), capsys)
+    assert plan.index("Join ") < plan.index("HashAggregate")
