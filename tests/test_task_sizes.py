@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill import session
+from starmill.learning import queries as learning
+from starmill.learning import segments
 from starmill.operators.cube import cube_with_distinct
 from starmill.periods import AS_OF
 from starmill.plans.layers import open_layers
@@ -47,3 +49,9 @@ def test_lines_are_totalled_before_their_customers_are_looked_up(spark, awkward,
     layers = open_layers(spark, awkward)
     plan = plan_of(customer_rfm_values(layers.sales, layers.customer_ids, AS_OF), capsys)
     assert plan.index("Join ") < plan.index("HashAggregate")
+
+
+def test_segments_are_learned_from_lines_that_were_totalled_first(spark, awkward, monkeypatch, capsys):
+    monkeypatch.setattr(segments, "customer_segments", lambda values: values)
+    plan = plan_of(learning.customer_segments(spark, awkward), capsys)
+    assert plan.index("Join ") < plan.index("HashAggregate")
