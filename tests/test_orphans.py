@@ -3,8 +3,10 @@
 import pytest
 
 from starmill.plans import gold
+from starmill.plans.layers import open_layers
+from starmill.quality import queries
 from starmill.sources.scratch import materialize
-from tests.support import bag
+from tests.support import assert_matches_statement, bag, write_feeds
 
 
 @pytest.fixture
@@ -25,3 +27,25 @@ def test_a_stored_fact_is_checked_against_large_dimensions_where_it_lies(spark,
     marked.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert bag(marked) == bag(expected)
+
+
+@pytest.fixture(scope="module")
+def feeds(tmp_path_factory):
+    """Made-up feeds with many customers. Customer 1 has three dimension rows, and product B two."""
+    return write_feeds(
+        tmp_path_factory.mktemp("feeds"),
+        crm_cust_info=[(n, f"KD{n}", f"First {n}", f"Last {n}", "S", "F", None) for n in range(20_000)],
+        erp_loc_a101=[("KD1", "DE")] * 3,
+        crm_prd_info=[(1, key, "Tent", 1, "M", None, None) for key in ("SH-TN-A", "SH-TN-B", "SH-BG-B")],
+        crm_sales_details=[
+            ("SO1", product, customer, 20240101, 20240102, 20240103, 1, 1, 1)
+            for product in ("A", "b ", "C", None)
+            for customer in (0, 0, 1, -1, None)
+        ],
+    )
+
+
+def test_only_orphans_are_joined_to_large_dimensions(spark, feeds, small_broadcasts, capsys):
+    open_layers(spark, feeds).checked_sales.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert_matches_statement(queries.check_fact_orphans(spark, feeds), "check_fact_orphans", feeds)
