@@ -49,3 +49,10 @@ def test_only_orphans_are_joined_to_large_dimensions(spark, feeds, small_broadca
     open_layers(spark, feeds).checked_sales.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert_matches_statement(queries.check_fact_orphans(spark, feeds), "check_fact_orphans", feeds)
+
+
+def test_the_suite_counts_every_fact_row_but_describes_only_orphans(spark, feeds, small_broadcasts, monkeypatch):
+    joined, flat = [], gold.flat_sales
+    monkeypatch.setattr(gold, "flat_sales", lambda lines, *rest: joined.append(lines.count()) or flat(lines, *rest))
+    assert_matches_statement(queries.quality_suite_gold(spark, feeds), "quality_suite_gold", feeds)
+    assert joined == [14]
