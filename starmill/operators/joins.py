@@ -49,26 +49,32 @@ def mark_known(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFr
     return joined.withColumn(name, F.getbit("_bits", bit).eqNullSafe(1)).drop("_word", "_bits")
 
 
-def lookup_all(rows: DataFrame, table: DataFrame, row_key: Column, table_key: Column) -> DataFrame:
+def lookup_all(
+    rows: DataFrame, table: DataFrame, row_key: Column, table_key: Column, probed: DataFrame | None = None
+) -> DataFrame:
     """A left `lookup` of every match in a table whose own keys may be hot, too.
 
     Spark cannot split the right side of a left join. So the table's rows of a hot key are dealt into slices,
     and the rows that look that key up are repeated once per slice.
+
+    Spark splits the left side only at a compressed size that takes gigabytes to sort. So keys that are hot in
+    `probed`, which is the rows or a cheaper source of their keys, are sliced the other way round.
     """
-    repeated = [] if _will_be_broadcast(table) else hot_keys(table.where(table_key.isNotNull()), table_key)
+    repeated, popular = [], []
+    if not _will_be_broadcast(table):
+        repeated = hot_keys(table.where(table_key.isNotNull()), table_key)
+        popular = [] if probed is None else [key for key in hot_keys(probed, row_key) if key not in repeated]
     # The keys become columns, because a sort would work an expression out anew for each comparison.
     rows, table = rows.withColumn("_asked", row_key), table.withColumn("_known", table_key)
     asked, known = F.col("_asked"), F.col("_known")
-    if not repeated:
+    if not repeated and not popular:
         return lookup(rows, table, asked == known).drop("_asked", "_known")
 
-    slices = shuffle_partitions(rows.sparkSession)
-    dealt = table.withColumn("_slice", F.when(known.isin(repeated), F.spark_partition_id() % slices).otherwise(0))
-    last_slice = F.when(asked.isin(repeated), slices - 1).otherwise(0)
-    asking = rows.withColumn("_wanted", F.explode(F.sequence(F.lit(0), last_slice)))
-    joined = lookup(asking, dealt, (asked == known) & (F.col("_wanted") == F.col("_slice")))
-    # A hot key has matches, so a repeat that met an empty slice is not an unmatched row.
-    return joined.where(F.isnotnull("_slice") | (last_slice == 0)).drop("_asked", "_known", "_wanted", "_slice")
+    rows, table = _sliced(rows, asked, popular, repeated, "_wanted"), _sliced(table, known, repeated, popular, "_slice")
+    joined = lookup(rows, table, (asked == known) & (F.col("_wanted") == F.col("_slice")))
+    # A key that the table repeats has matches, so a copy that met an empty slice is not an unmatched row.
+    matched = joined.where(F.isnotnull("_slice") | ~_is_among(asked, repeated))
+    return matched.drop("_asked", "_known", "_wanted", "_slice")
 
 
 def subtotals_for_lookup(
@@ -103,6 +109,18 @@ def hot_keys(rows: DataFrame, key: Column, tasks: int | None = None) -> list:
     return [row.key for row in counts.orderBy(F.desc("count")).take(most)]
 
 
+def _sliced(rows: DataFrame, key: Column, dealt: list, copied: list, name: str) -> DataFrame:
+    """Add a slice number: the task's own for `dealt` keys, each one in turn for `copied` keys, and otherwise 0."""
+    slices = shuffle_partitions(rows.sparkSession)
+    own = F.when(_is_among(key, dealt), F.spark_partition_id() % slices).otherwise(0) if dealt else F.lit(0)
+    rows, last = rows.withColumn(name, own), F.when(key.isin(copied), slices - 1).otherwise(F.col(name))
+    return rows.withColumn(name, F.explode(F.sequence(name, last))) if copied else rows
+
+
+def _is_among(key: Column, keys: list) -> Column:
+    return F.when(key.isNull(), None in keys).otherwise(key.isin([one for one in keys if one is not None]))
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether the table is read from files that together are within Spark's broadcast limit."""
     spark, paths = table.sparkSession, [unquote(path) for path in table.inputFiles()]

@@ -117,14 +117,14 @@ def dim_customers_single(customers: DataFrame, demographics: DataFrame, location
     return assign_surrogate_keys(described, ["customer_id"], "customer_key")
 
 
-def lookup_product_key(sales: DataFrame, products: DataFrame) -> DataFrame:
+def lookup_product_key(sales: DataFrame, products: DataFrame, probed: DataFrame | None = None) -> DataFrame:
     """Add to clean order lines the columns of the current product with their number, whatever their date."""
-    return lookup_all(sales, products, match_key("sls_prd_key"), match_key("product_number"))
+    return lookup_all(sales, products, match_key("sls_prd_key"), match_key("product_number"), probed)
 
 
-def lookup_customer_key(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def lookup_customer_key(sales: DataFrame, customers: DataFrame, probed: DataFrame | None = None) -> DataFrame:
     """Add to clean order lines the columns of the dimension rows with their customer id."""
-    return lookup_all(sales, customers, F.col("sls_cust_id"), F.col("customer_id"))
+    return lookup_all(sales, customers, F.col("sls_cust_id"), F.col("customer_id"), probed)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -138,7 +138,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, keep
 
 def flat_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The fact with the given columns of both dimensions, straight from clean lines: two joins, not four."""
-    linked = lookup_customer_key(lookup_product_key(sales, products), customers)
+    linked = _link(sales, products, customers)
     named = linked.withColumnsRenamed({column: name for name, column in FACT_COLUMNS.items()})
     return named.select(*(name for name in FLAT_COLUMNS if name in named.columns))
 
@@ -185,6 +185,11 @@ def mark_unlinked(sales: DataFrame, products: DataFrame, customers: DataFrame) -
     return marked.select(*sales.columns, fact_rows.alias("fact_rows"), (F.least(*links) == 0).alias("is_orphan"))
 
 
+def _link(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Both lookups, with the lines of best sellers and of large accounts spread over tasks."""
+    return lookup_customer_key(lookup_product_key(sales, products, sales), customers, sales)
+
+
 def _merge_customer_sources(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     merged = enrich_location(enrich_demographics(customers, demographics), locations)
     return merged.withColumn("gender", prefer_source("cst_gndr", "gen"))

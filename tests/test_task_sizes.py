@@ -9,7 +9,9 @@ from starmill import session
 from starmill.learning import queries as learning
 from starmill.learning import segments
 from starmill.operators.cube import cube_with_distinct
+from starmill.operators.joins import lookup_all
 from starmill.periods import AS_OF
+from starmill.plans import gold
 from starmill.plans.layers import open_layers
 from starmill.reports.customers import customer_rfm_values
 from starmill.sources.scratch import materialize
@@ -31,6 +33,17 @@ def lines(spark):
     return materialize(spark.range(LINES, numPartitions=8).withColumn("key", key))
 
 
+@pytest.fixture
+def unsplit(spark, as_if_large):
+    """Joins shuffle, but no partition is large enough for Spark to split it."""
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256m")
+
+
+def tasks_with(result, condition: str) -> int:
+    placed = result.withColumn("task", F.spark_partition_id())
+    return placed.agg(F.count_distinct(F.when(F.expr(condition), F.col("task")))).first()[0]
+
+
 def plan_of(result, capsys) -> str:
     result.explain()
     return capsys.readouterr().out
@@ -55,3 +68,28 @@ def test_segments_are_learned_from_lines_that_were_totalled_first(spark, awkward
     monkeypatch.setattr(segments, "customer_segments", lambda values: values)
     plan = plan_of(learning.customer_segments(spark, awkward), capsys)
     assert plan.index("Join ") < plan.index("HashAggregate")
+
+
+@pytest.fixture
+def star_inputs(spark, lines):
+    """Clean lines with a hot customer, and the keys of both dimensions."""
+    others = [name for name in gold.FACT_COLUMNS.values() if name.startswith("sls_")]
+    return (
+        lines.selectExpr("key AS sls_cust_id", "string(id % 50) AS sls_prd_key", *(f"id AS {name}" for name in others)),
+        spark.range(50).selectExpr("id AS product_key", "string(id) AS product_number"),
+        spark.range(15_000).selectExpr("id AS customer_key", "id AS customer_id"),
+    )
+
+
+def test_the_flat_table_spreads_a_hot_customer(star_inputs, unsplit):
+    flat = gold.flat_sales(*star_inputs)
+    assert flat.count() == LINES and tasks_with(flat, "customer_key = 0") > 3
+
+
+@pytest.mark.parametrize("hot", ["0", "-1", "NULL"])
+def test_keys_that_are_hot_on_either_side_are_spread_without_changing_the_rows(spark, lines, unsplit, hot):
+    rows = lines.selectExpr("id", f"if(key = 0, {hot}, key) AS asked")
+    table = spark.range(30_000).selectExpr("nullif(least(id div 2, 7500), 9) AS known", "id AS found")
+    joined = lookup_all(rows, table, F.col("asked"), F.col("known"), rows)
+    assert bag(joined) == bag(rows.join(table, F.col("asked") == F.col("known"), "left"))
+    assert tasks_with(joined, f"asked <=> {hot}") > 3
