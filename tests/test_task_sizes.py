@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmill import session
+from starmill import session, tables
 from starmill.learning import queries as learning
 from starmill.learning import segments
 from starmill.operators.cube import cube_with_distinct
 from starmill.operators.joins import lookup_all
 from starmill.periods import AS_OF
-from starmill.plans import gold
+from starmill.plans import gold, views
 from starmill.plans.layers import open_layers
 from starmill.reports.customers import customer_rfm_values
 from starmill.sources.scratch import materialize
@@ -93,3 +93,23 @@ def test_keys_that_are_hot_on_either_side_are_spread_without_changing_the_rows(s
     joined = lookup_all(rows, table, F.col("asked"), F.col("known"), rows)
     assert bag(joined) == bag(rows.join(table, F.col("asked") == F.col("known"), "left"))
     assert tasks_with(joined, f"asked <=> {hot}") > 3
+
+
+def test_the_fact_spreads_a_hot_customer(star_inputs, unsplit):
+    fact = gold.fact_sales(*star_inputs)
+    assert fact.count() == LINES and tasks_with(fact, "customer_key = 0") > 3
+
+
+@pytest.fixture
+def stored(warehouse, star_inputs):
+    _, products, customers = star_inputs
+    star = {"fact_sales": gold.fact_sales(*star_inputs), "dim_products": products, "dim_customers": customers}
+    warehouse.commit(warehouse.stage_all({tables.gold(name): rows for name, rows in star.items()}))
+    return warehouse
+
+
+def test_ad_hoc_sql_gets_tasks_by_the_size_of_the_fact(spark, stored, small_tasks, unsplit, capsys):
+    question = "SELECT count(*) FROM fact_sales LEFT JOIN dim_customers USING (customer_key)"
+    answer = views.query_stored_star(spark, stored.location, question)
+    assert re.search(r"hashpartitioning\(customer_key#\w+, 20\)", plan_of(answer, capsys))
+    assert bag(answer) == bag([(LINES,)]) and session.shuffle_partitions(spark) == 8
