@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill import tables
 from starmill.functions.text import match_key
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, lookup_all
 from starmill.operators.versions import current_versions
 from starmill.plans.layers import StoredLayers
 from starmill.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def _link(warehouse: Warehouse, lines: DataFrame, found_as: str) -> DataFrame:
     """Set each missing link that the clean tables can now supply to `found_as`."""
     layers = StoredLayers(warehouse)
     numbers = current_versions(layers.products, "prd_end_dt").select(match_key("prd_key").alias("number")).distinct()
-    joined = lookup(lines, layers.customers.select("cst_id"), F.col("sls_cust_id") == F.col("cst_id"))
+    joined = lookup_all(lines, layers.customers.select("cst_id"), F.col("sls_cust_id"), F.col("cst_id"), lines)
     joined = lookup(joined, numbers, match_key("sls_prd_key") == F.col("number"))
     links = [
         F.when((F.col(link) == MISSING) & F.isnotnull(found), found_as).otherwise(F.col(link)).alias(link)

@@ -76,6 +76,11 @@ def lookup_all(
     return matched.drop("_asked", "_known", "_wanted", "_slice")
 
 
+def lookup_by(rows: DataFrame, table: DataFrame, key: str, probed: DataFrame) -> DataFrame:
+    """`lookup_all` on a column that has the same name on both sides."""
+    return lookup_all(rows, table.withColumnRenamed(key, "_key"), F.col(key), F.col("_key"), probed).drop("_key")
+
+
 def subtotals_for_lookup(
     rows: DataFrame, table: DataFrame, by: Sequence[Column | str], sums: Mapping[str, Column]
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill import schemas, tables
 from starmill.functions.text import match_key
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup_by
 from starmill.operators.rows import drop_null_keys, duplicate_keys, explode_range
 from starmill.periods import AS_OF
 from starmill.plans import gold, silver
@@ -266,11 +266,13 @@ class StoredStar(StoredLayers):
         return self.dim_customers.select(*_with_key("customer_id", columns))
 
     def sales_with(self, *columns: str) -> DataFrame:
-        lines = self.fact_sales
+        lines, stored = self.fact_sales, self.warehouse.tables.get(tables.gold("fact_sales"))
+        # Leaving out replaced rows takes a join, which a probe for hot keys can do without.
+        probed = self.warehouse.read(stored.as_written) if stored else lines
         if wanted := _among(columns, gold.PRODUCT_COLUMNS):
-            lines = lookup(lines, self.products_with("product_key", *wanted), "product_key")
+            lines = lookup_by(lines, self.products_with("product_key", *wanted), "product_key", probed)
         if wanted := _among(columns, gold.CUSTOMER_COLUMNS):
-            lines = lookup(lines, self.customers_with("customer_key", *wanted), "customer_key")
+            lines = lookup_by(lines, self.customers_with("customer_key", *wanted), "customer_key", probed)
         return lines
 
 

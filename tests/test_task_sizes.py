@@ -12,7 +12,7 @@ from starmill.operators.cube import cube_with_distinct
 from starmill.operators.joins import lookup_all
 from starmill.periods import AS_OF
 from starmill.plans import gold, views
-from starmill.plans.layers import open_layers
+from starmill.plans.layers import StoredStar, open_layers
 from starmill.reports.customers import customer_rfm_values
 from starmill.sources.scratch import materialize
 from tests.support import bag
@@ -113,3 +113,8 @@ def test_ad_hoc_sql_gets_tasks_by_the_size_of_the_fact(spark, stored, small_task
     answer = views.query_stored_star(spark, stored.location, question)
     assert re.search(r"hashpartitioning\(customer_key#\w+, 20\)", plan_of(answer, capsys))
     assert bag(answer) == bag([(LINES,)]) and session.shuffle_partitions(spark) == 8
+
+
+def test_reports_on_a_stored_star_spread_a_hot_customer(stored, unsplit):
+    sales = StoredStar(stored).sales_with("customer_id")
+    assert sales.count() == LINES and tasks_with(sales, "customer_id = 0") > 1
