@@ -1,6 +1,7 @@
 """What a task must hold in memory does not follow the size of the table or of its hottest key."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from starmill import session, tables
 from starmill.learning import queries as learning
 from starmill.learning import segments
+from starmill.loads.gold import stage_star
 from starmill.operators.cube import cube_with_distinct
 from starmill.operators.joins import lookup_all
 from starmill.periods import AS_OF
@@ -118,3 +120,11 @@ def test_ad_hoc_sql_gets_tasks_by_the_size_of_the_fact(spark, stored, small_task
 def test_reports_on_a_stored_star_spread_a_hot_customer(stored, unsplit):
     sales = StoredStar(stored).sales_with("customer_id")
     assert sales.count() == LINES and tasks_with(sales, "customer_id = 0") > 1
+
+
+def test_a_rebuilt_star_has_a_hot_customer_written_by_several_tasks(warehouse, star_inputs, unsplit):
+    sales, *dimensions = star_inputs
+    staged = stage_star(warehouse, SimpleNamespace(sales=sales, dimensions=dimensions))
+    hot = warehouse.read(staged[tables.gold("fact_sales")]).where("customer_key = 0")
+    files = bag(hot.select(F.input_file_name()))
+    assert files.total() == LINES // 3 and len(files) > 3
