@@ -9,6 +9,10 @@ from starmill.operators.joins import hot_keys
 from starmill.operators.rows import union_all
 from starmill.session import tasks_for
 
+# A column that shows no more values than these in the probe has at most about half a million in all.
+_PROBED_SHARE = 0.02
+_FEW_VALUES = 10_000
+
 
 def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The result of `groupBy(*keys).agg(*aggregates)`. The rows are read several times, so they should be stored.
@@ -20,3 +24,9 @@ def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Co
     is_hot = key_hash.isin(hot_keys(rows, key_hash, tasks))
     parts = rows.where(~is_hot).repartition(tasks, *keys), rows.where(is_hot)
     return union_all(part.groupBy(*keys).agg(*aggregates) for part in parts)
+
+
+def varied_columns(rows: DataFrame) -> list[str]:
+    """The columns that seem, in a probe, to have too many values for one task to count."""
+    seen = rows.sample(_PROBED_SHARE, seed=0).agg(*map(F.approx_count_distinct, rows.columns)).first()
+    return [name for name, values in zip(rows.columns, seen) if values > _FEW_VALUES]

@@ -10,9 +10,12 @@ from starmill import schemas
 from starmill.functions import codes
 from starmill.functions.aggregates import total
 from starmill.functions.text import is_padded
+from starmill.operators.groups import aggregate_small_groups, varied_columns
 from starmill.operators.rows import distinct_values, sort_rows, stack_columns, union_all
 from starmill.plans.layers import Layers
 
+_CELL = ("position", "text", "number")
+
 # The columns that hold one of a few standard values after cleaning, with their feeds.
 CODED_COLUMNS = {
     "cst_marital_status": schemas.CUSTOMERS,
@@ -56,8 +59,8 @@ def unmapped_codes(layers: Layers) -> DataFrame:
 def profile_columns(named_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: rows, nulls, distinct values, rows of the commonest value, and for text its length and padding.
 
-    Each table is scanned once. Its cells are counted by value before the shuffle, and every figure
-    follows exactly from those counts.
+    Cells are counted by value, and every figure follows exactly from those counts. Columns with few values are
+    counted together before the shuffle; each of the others is counted on its own, in tasks of bounded size.
     """
     column = ["table_name", "column_name", "is_text"]
     counts = union_all(_value_counts(rows).withColumn("table_name", F.lit(name)) for name, rows in named_tables.items())
@@ -76,13 +79,21 @@ def profile_columns(named_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _value_counts(rows: DataFrame) -> DataFrame:
     """The `count` of each value of each column, plus a count of 0 per column so that none goes unlisted."""
-    columns = list(rows.schema)
-    cells = [part for position, column in enumerate(columns) for part in (F.lit(position), *_as_cell(column))]
-    counts = rows.select(F.stack(F.lit(len(columns)), *cells).alias("position", "text", "number"))
-    counts = counts.groupBy("position", "text", "number").count()
+    columns, varied = list(rows.schema), varied_columns(rows)
+    counts, cells = [], []
+    for position, column in enumerate(columns):
+        cell = [F.lit(position), *_as_cell(column)]
+        if column.name in varied:
+            by_value = aggregate_small_groups(rows.select(column.name), [column.name], F.count("*").alias("_count"))
+            counts.append(by_value.select(*cell, "_count").toDF(*_CELL, "count"))
+        else:
+            cells += cell
+    if cells:
+        stacked = rows.select(F.stack(F.lit(len(cells) // len(_CELL)), *cells).alias(*_CELL))
+        counts.append(stacked.groupBy(*_CELL).count())
     positions = rows.sparkSession.range(len(columns), numPartitions=1)
     placeholders = positions.select(F.col("id").cast("int").alias("position"), F.lit(0).alias("count"))
-    return union_all([counts, placeholders]).withColumns(
+    return union_all([*counts, placeholders]).withColumns(
         {
             "column_name": F.lit(rows.columns)[F.col("position")],
             "is_text": F.lit([column.dataType == schemas.TEXT for column in columns])[F.col("position")],

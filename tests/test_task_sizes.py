@@ -15,6 +15,7 @@ from starmill.operators.joins import lookup_all
 from starmill.periods import AS_OF
 from starmill.plans import gold, views
 from starmill.plans.layers import StoredStar, open_layers
+from starmill.quality.profiles import profile_columns
 from starmill.reports.customers import customer_rfm_values
 from starmill.sources.scratch import materialize
 from tests.support import bag
@@ -128,3 +129,12 @@ def test_a_rebuilt_star_has_a_hot_customer_written_by_several_tasks(warehouse, s
     hot = warehouse.read(staged[tables.gold("fact_sales")]).where("customer_key = 0")
     files = bag(hot.select(F.input_file_name()))
     assert files.total() == LINES // 3 and len(files) > 3
+
+
+def test_a_column_of_many_values_is_profiled_in_as_many_tasks_as_it_needs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 60_000, raising=False)
+    number = "CASE WHEN id % 3 > 0 THEN string(id) WHEN id > 0 THEN ' hot' END AS number"
+    profile = profile_columns({"lines": spark.range(1_200_000).selectExpr(number, "id % 4 AS kind")})
+    assert re.search(r"hashpartitioning\(number#\w+, 20\)", plan_of(profile, capsys))
+    expected = [("number", 1_200_000, 1, 800_001, 399_999, 7, 399_999), ("kind", 1_200_000, 0, 4, 300_000, None, None)]
+    assert bag(profile.drop("table_name")) == bag(expected)
