@@ -138,3 +138,10 @@ def test_a_column_of_many_values_is_profiled_in_as_many_tasks_as_it_needs(spark,
     assert re.search(r"hashpartitioning\(number#\w+, 20\)", plan_of(profile, capsys))
     expected = [("number", 1_200_000, 1, 800_001, 399_999, 7, 399_999), ("kind", 1_200_000, 0, 4, 300_000, None, None)]
     assert bag(profile.drop("table_name")) == bag(expected)
+
+
+def test_ad_hoc_sql_has_a_hot_customer_split(spark, stored, small_tasks, unsplit, capsys):
+    question = "SELECT sales_amount, customer_id FROM fact_sales LEFT JOIN dim_customers USING (customer_key)"
+    answer = views.query_stored_star(spark, stored.location, question)
+    assert len(answer.collect()) == LINES
+    assert "skew=true" in plan_of(answer, capsys)
