@@ -10,9 +10,10 @@ from starmill.functions import dates, identifiers
 from starmill.functions.aggregates import total
 from starmill.functions.codes import UNKNOWN
 from starmill.functions.text import match_key
+from starmill.operators.groups import aggregate_small_groups
 from starmill.operators.joins import lookup
 from starmill.operators.quantiles import cumulate_counts, value_at_percent
-from starmill.operators.rows import count_by_source, drop_null_keys, duplicate_keys, union_all
+from starmill.operators.rows import count_by_source, drop_null_keys, union_all
 from starmill.operators.versions import current_versions
 from starmill.plans.layers import Layers
 from starmill.plans.silver import rebuild_end_dates, sales_repairs
@@ -137,7 +138,8 @@ def gender_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame
 
 def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
     """Raw order lines that occur more than once, and the repaired revenue that their extra copies add."""
-    repeated = duplicate_keys(raw_sales, raw_sales.columns).withColumnRenamed("duplicate_count", "copies")
+    counted = aggregate_small_groups(raw_sales, raw_sales.columns, F.count("*").alias("copies"))
+    repeated = counted.where(F.col("copies") > 1)
     return repeated.withColumn("excess_amount", (F.col("copies") - 1) * sales_repairs()["sls_sales"])
 
 

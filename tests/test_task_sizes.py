@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starmill import session, tables
+from starmill import schemas, session, tables
 from starmill.learning import queries as learning
 from starmill.learning import segments
 from starmill.loads.gold import stage_star
@@ -15,6 +15,7 @@ from starmill.operators.joins import lookup_all
 from starmill.periods import AS_OF
 from starmill.plans import gold, views
 from starmill.plans.layers import StoredStar, open_layers
+from starmill.quality import audits
 from starmill.quality.profiles import profile_columns
 from starmill.reports.customers import customer_rfm_values
 from starmill.sources.scratch import materialize
@@ -145,3 +146,11 @@ def test_ad_hoc_sql_has_a_hot_customer_split(spark, stored, small_tasks, unsplit
     answer = views.query_stored_star(spark, stored.location, question)
     assert len(answer.collect()) == LINES
     assert "skew=true" in plan_of(answer, capsys)
+
+
+def test_repeated_lines_are_counted_in_as_many_tasks_as_they_need(lines, small_tasks, capsys):
+    raw = lines.select(*(F.col("key").cast(field.dataType).alias(field.name) for field in schemas.RAW[schemas.SALES]))
+    repeated = audits.duplicate_sales_lines(raw)
+    assert re.search(r"hashpartitioning\(sls_ord_num.*, 20\)", plan_of(repeated, capsys))
+    expected = [(key, 2 if key else LINES // 3) for key in range(LINES // 3 + 1)]
+    assert bag(repeated.select("sls_cust_id", "copies")) == bag(expected)
