@@ -11,7 +11,7 @@ from starmill.functions.aggregates import total
 from starmill.functions.codes import UNKNOWN
 from starmill.functions.text import match_key
 from starmill.operators.groups import aggregate_small_groups
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, lookup_by
 from starmill.operators.quantiles import cumulate_counts, value_at_percent
 from starmill.operators.rows import count_by_source, drop_null_keys, union_all
 from starmill.operators.versions import current_versions
@@ -190,13 +190,13 @@ def star_links(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
         values = {"table_name": table, "key": key.cast("long"), "rows": rows, "is_linked": is_linked}
         return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
-    held, used, finds_both = [], [], F.lit(True)
+    held, used, finds_both, joined = [], [], F.lit(True), fact
     for table, (key, dimension) in dimensions.items():
-        fact = lookup(fact, dimension.select(key, F.lit(True).alias(f"found_{key}")).distinct(), key)
+        joined = lookup_by(joined, dimension.select(key, F.lit(True).alias(f"found_{key}")).distinct(), key, fact)
         finds_both &= F.isnotnull(f"found_{key}")
         used.append(entry(table, F.col(key), 0, F.isnotnull(key)))
         held.append(dimension.select(entry(table, F.col(key), 1, False).alias("entry")))
-    lines = fact.select(F.explode(F.array(*used, entry("fact_sales", finds_both, 1, finds_both))).alias("entry"))
+    lines = joined.select(F.explode(F.array(*used, entry("fact_sales", finds_both, 1, finds_both))).alias("entry"))
     blanks = F.array(*(entry(table, F.lit(None), 0, False) for table in (*dimensions, "fact_sales")))
     even_if_empty = fact.sparkSession.range(1, numPartitions=1).select(F.explode(blanks).alias("entry"))
 

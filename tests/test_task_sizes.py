@@ -154,3 +154,11 @@ def test_repeated_lines_are_counted_in_as_many_tasks_as_they_need(lines, small_t
     assert re.search(r"hashpartitioning\(sls_ord_num.*, 20\)", plan_of(repeated, capsys))
     expected = [(key, 2 if key else LINES // 3) for key in range(LINES // 3 + 1)]
     assert bag(repeated.select("sls_cust_id", "copies")) == bag(expected)
+
+
+def test_links_are_counted_with_a_hot_customer_spread(stored, unsplit, capsys):
+    star = StoredStar(stored)
+    links = audits.star_links(star.fact_sales, star.dim_customers, star.dim_products)
+    assert re.search(r"hashpartitioning\(_asked#\w+, _wanted#", plan_of(links, capsys))
+    expected = [("dim_customers", 15_000, 15_000), ("dim_products", 50, 50), ("fact_sales", LINES, 49_998)]
+    assert bag(links) == bag(expected)
