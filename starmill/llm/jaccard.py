@@ -42,7 +42,7 @@ from starmill.llm.prefix_tree import PrefixTreeJoin, is_similar
 from starmill.llm.screening import repeated_hashes, tag_of
 from starmill.llm.words import gram_hashes, split_words
 from starmill.operators.components import connected_components
-from starmill.operators.joins import lookup, with_keys
+from starmill.operators.joins import lookup, mark_known
 from starmill.session import shuffle_partitions
 from starmill.sources.scratch import Store, materialize, short_lived_tables
 
@@ -63,6 +63,8 @@ _SET_WEIGHT = 128
 # Work grows with the square of a tile, so none outweighs an average task by more than this, unless it is small anyway.
 _TILE_IMBALANCE = 4
 _SMALL_TILE = 65_536
+# Texts are picked through a sieve of so many bits, so none is shuffled. One that slips through only costs time.
+_SIEVE_BITS = 2**25
 
 
 def similarity_classes(
@@ -109,7 +111,7 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int, per_bucket: int,
         node = F.min(F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")).alias("node")
         counts = [F.count("*").alias("copies"), F.max("n_hot").alias("n_hot")]
         sets = store(members.where(F.col("n_shingles") > 0).groupBy(_SET).agg(node, *counts))
-        screened = store(_screened_texts(docs, sets, shingle_words, percent, layout, store))
+        screened = store(_screened_texts(docs, sets, shingle_words, percent, layout))
         promising = store(_ordered_sets(screened, shingle_words, percent, per_bucket).join(sets, _SET))
         twins = store(_merge_twins(promising, percent))
         links = store(_link_tiles(_tiles(twins, per_tile, store), percent))
@@ -153,15 +155,17 @@ def _members(docs: DataFrame, size: int, layout: Layout) -> DataFrame:
     return texts.mapInArrow(identify, f"document {_DOCUMENT}, digest long, n_shingles long, n_hot long")
 
 
-def _screened_texts(
-    docs: DataFrame, sets: DataFrame, size: int, percent: int, layout: Layout, store: Store
-) -> DataFrame:
+def _screened_texts(docs: DataFrame, sets: DataFrame, size: int, percent: int, layout: Layout) -> DataFrame:
     """A `text` for every set that may have a partner. Both sets of a link repeat `percent` of their shingles."""
     repeated = repeated_hashes(docs, lambda texts: _shingle_sets(texts, size), layout)
     counted = sets.withColumn("tag", tag_of("digest")).join(repeated, "tag", "left")
     hopeful = counted.where(100 * (F.zeroifnull("repeated") + F.col("n_hot")) >= percent * F.col("n_shingles"))
-    texts = docs.select(document_key(docs).alias("document"), "text")
-    return with_keys(texts, "document", store(hopeful.select("node.document"))).select("text")
+
+    def slot(document: Column | str) -> Column:
+        return F.pmod(F.xxhash64(document), F.lit(_SIEVE_BITS)).alias("slot")
+
+    texts, sieve = docs.select(slot(document_key(docs)), "text"), hopeful.select(slot("node.document"))
+    return mark_known(texts, sieve, "slot", "passes", bounded=True).where("passes").select("text")
 
 
 def _ordered_sets(docs: DataFrame, size: int, percent: int, per_bucket: int) -> DataFrame:
