@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.functions.aggregates import agreed, disputed
 from starmill.functions.codes import UNKNOWN, known, prefer_source
 from starmill.functions.text import match_key
-from starmill.operators.joins import lookup, lookup_all, mark_known
+from starmill.operators.joins import lookup, lookup_all, mark_known, possible_matches
 from starmill.operators.numbering import assign_surrogate_keys
 from starmill.operators.rows import count_by_source, project_rename
 from starmill.operators.versions import current_versions
@@ -143,6 +143,16 @@ def flat_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return named.select(*(name for name in FLAT_COLUMNS if name in named.columns))
 
 
+def flat_excerpt(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """`flat_sales` for a small share of the lines. Dimension rows that they do not name stay out of the joins."""
+    lines = materialize(lines)
+    return flat_sales(
+        lines,
+        possible_matches(lines, products, match_key("sls_prd_key"), match_key("product_number")),
+        possible_matches(lines, customers, F.col("sls_cust_id"), F.col("customer_id")),
+    )
+
+
 def times_copies(totals: DataFrame, counted: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Totals of clean lines as the fact would show them, where a key's `copies` in a dimension multiply its lines.
 

@@ -127,7 +127,7 @@ class Layers:
 
     def describe_sales(self, lines: DataFrame) -> DataFrame:
         """Some of the `checked_sales`, without their marks, as `flat_sales` shows them."""
-        return gold.flat_sales(materialize(lines), *self.dimensions)
+        return gold.flat_excerpt(lines, *self.dimensions)
 
     @_computed_once
     def product_copies(self) -> DataFrame:

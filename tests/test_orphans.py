@@ -56,3 +56,10 @@ def test_the_suite_counts_every_fact_row_but_describes_only_orphans(spark, feeds
     monkeypatch.setattr(gold, "flat_sales", lambda lines, *rest: joined.append(lines.count()) or flat(lines, *rest))
     assert_matches_statement(queries.quality_suite_gold(spark, feeds), "quality_suite_gold", feeds)
     assert joined == [14]
+
+
+def test_orphans_are_joined_only_to_the_dimension_rows_that_they_name(spark, feeds, small_broadcasts, monkeypatch):
+    joined, flat = [], gold.flat_sales
+    monkeypatch.setattr(gold, "flat_sales", lambda *tables: joined.append(tables[-1]) or flat(*tables))
+    assert_matches_statement(queries.quality_suite_gold(spark, feeds), "quality_suite_gold", feeds)
+    assert [bag(customers.select("customer_id")) for customers in joined] == [{(0,): 1, (1,): 3}]
