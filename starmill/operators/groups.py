@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import hot_keys
 from starmill.operators.rows import union_all
-from starmill.session import tasks_for
+from starmill.session import fits_one_task, tasks_for
 
 # A column that shows no more values than these in the probe has at most about half a million in all.
 _PROBED_SHARE = 0.02
@@ -20,7 +20,10 @@ def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Co
     Aggregating before the shuffle would hold most of a file split in memory, and save little. So only hot keys go
     that way, and the other rows are first dealt to as many tasks as their number calls for.
     """
-    tasks, key_hash = tasks_for(rows.sparkSession, rows.count()), F.xxhash64(*keys)
+    row_count = rows.count()
+    if fits_one_task(row_count):
+        return rows.groupBy(*keys).agg(*aggregates)
+    tasks, key_hash = tasks_for(rows.sparkSession, row_count), F.xxhash64(*keys)
     is_hot = key_hash.isin(hot_keys(rows, key_hash, tasks))
     parts = rows.where(~is_hot).repartition(tasks, *keys), rows.where(is_hot)
     return union_all(part.groupBy(*keys).agg(*aggregates) for part in parts)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
 from starmill.functions.dates import month_of
+from starmill.operators.groups import aggregate_small_groups
 from starmill.operators.joins import lookup
 from starmill.operators.quantiles import cumulate_counts, value_at_percent
 from starmill.reports.sales import MEASURES, totals_by_customer
+from starmill.session import fits_one_task
 from starmill.sources.scratch import materialize
 
 _QUINTILES = (20, 40, 60, 80)
@@ -42,13 +44,15 @@ def of_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_rfm_values(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Days since the last order, number of orders and revenue of each known customer who bought by `as_of`."""
-    buyers = sales.where(F.col("sls_order_dt") <= F.lit(as_of)).groupBy(F.col("sls_cust_id").alias("customer_id"))
-    values = buyers.agg(
+    values = aggregate_small_groups(
+        sales.where(F.col("sls_order_dt") <= F.lit(as_of)).withColumnRenamed("sls_cust_id", "customer_id"),
+        ["customer_id"],
         F.datediff(F.lit(as_of), F.max("sls_order_dt")).alias("recency_days"),
         F.count_distinct("sls_ord_num").alias("frequency"),
         total("sls_sales").alias("monetary"),
     )
-    return of_known_customers(values, customers)
+    # Ids compress so well that Spark would broadcast millions of them, to be held beside each task's totals.
+    return of_known_customers(values, customers if fits_one_task(customers.count()) else customers.hint("merge"))
 
 
 def customer_rfm_scores(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:

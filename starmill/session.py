@@ -74,6 +74,11 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(shuffle_partitions(spark), math.ceil(row_count / ROWS_PER_TASK))
 
 
+def fits_one_task(row_count: int) -> bool:
+    """Whether a single task could hold so many rows in memory."""
+    return row_count <= ROWS_PER_TASK
+
+
 def byte_setting(spark: SparkSession, name: str) -> int:
     """A setting that is a size, in bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()

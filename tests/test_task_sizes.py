@@ -74,6 +74,14 @@ def test_segments_are_learned_from_lines_that_were_totalled_first(spark, awkward
     assert plan.index("Join ") < plan.index("HashAggregate")
 
 
+def test_orders_of_customers_are_counted_in_as_many_tasks_as_they_need(spark, lines, small_tasks, capsys):
+    sales = lines.selectExpr("key AS sls_cust_id", "string(id div 6) AS sls_ord_num", "2L AS sls_sales")
+    known = spark.range(15_000).toDF("cst_id")
+    values = customer_rfm_values(sales.withColumn("sls_order_dt", F.date_sub(F.lit(AS_OF), 3)), known, AS_OF)
+    assert re.search(r"hashpartitioning\(customer_id#\w+, 20\)", plan_of(values, capsys))
+    assert bag(values) == bag([(0, 3, 10_000, 40_000), *((key, 3, 1, 4) for key in range(1, 15_000))])
+
+
 @pytest.fixture
 def star_inputs(spark, lines):
     """Clean lines with a hot customer, and the keys of both dimensions."""
