@@ -45,8 +45,7 @@ def erase_inactive_customers(warehouse: Warehouse, cutoff: date) -> list[str]:
     layers = StoredLayers(warehouse)
     inactive = materialize(_inactive_customers(layers.customers, layers.sales, cutoff))
     ids = inactive.select("customer_id")
-    staying = with_keys(layers.customers, "cst_id", ids, among=False).select(match_key("cst_key")).distinct()
-    numbers = materialize(with_keys(inactive.select("number").dropna().distinct(), "number", staying, among=False))
+    numbers = materialize(_unshared_numbers(inactive, with_keys(layers.customers, "cst_id", ids, among=False)))
 
     remaining = {
         table: with_keys(warehouse.read(table), key, erased, among=False)
@@ -76,6 +75,12 @@ def _inactive_customers(customers: DataFrame, sales: DataFrame, cutoff: date) ->
     )
 
 
+def _unshared_numbers(inactive: DataFrame, staying: DataFrame) -> DataFrame:
+    """The numbers that only inactive customers have. They are counted, lest every task hold all that stay."""
+    holders = {"inactive": inactive.select("number"), "staying": staying.select(match_key("cst_key"))}
+    return count_by_source("number", holders).where(F.col("staying") == 0).select("number")
+
+
 def _first_field() -> Column:
     return F.substring_index("line_text", ",", 1)
 
