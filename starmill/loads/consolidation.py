@@ -16,7 +16,7 @@ from starmill.operators.numbering import assign_surrogate_keys
 from starmill.operators.rows import union_all
 from starmill.plans import gold
 from starmill.plans.layers import Layers
-from starmill.session import run_concurrently
+from starmill.session import fit_tasks_to, run_concurrently, separate_session
 from starmill.sources.feeds import read_feed
 from starmill.sources.warehouse import Version, Warehouse
 
@@ -35,8 +35,13 @@ def consolidate(warehouse: Warehouse, sources: Mapping[str, Source], as_of: date
 
     Each source is cleaned and linked on its own, so equal ids never meet; keys are unique across all of them. A CSV
     source's raw tables, quarantines and log are a warehouse of their own, in the folder `sources/<name>`.
+
+    The work runs in a session of its own, whose tasks are sized by the number of rows that make up the dimensions.
     """
-    raw = {name: _raw_tables(warehouse, name, source, tolerance) for name, source in sources.items()}
+    fitted = Warehouse(separate_session(warehouse.spark), warehouse.location)
+    raw = {name: _raw_tables(fitted, name, source, tolerance) for name, source in sources.items()}
+    records = (rows.select() for feeds in raw.values() for feed, rows in feeds.items() if feed != schemas.SALES)
+    fit_tasks_to(fitted.spark, union_all(records).count())
     layers = {}
     for name, source in sources.items():
         feeds = raw[name] | {schemas.CATEGORIES: raw[source.categories_from or name][schemas.CATEGORIES]}
@@ -56,7 +61,7 @@ def consolidate(warehouse: Warehouse, sources: Mapping[str, Source], as_of: date
     )
 
     def fact_of(name: str) -> DataFrame:
-        own = (warehouse.read(rows).where(F.col("source") == name).drop("source") for rows in (products, customers))
+        own = (fitted.read(rows).where(F.col("source") == name).drop("source") for rows in (products, customers))
         return gold.fact_sales(layers[name].sales, *own)
 
     fact = warehouse.stage(tables.gold("fact_sales"), _labelled({name: fact_of(name) for name in sources}))
