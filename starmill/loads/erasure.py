erase_inactive_customers: reuse the stored star

Symptom: An erasure built both dimensions and the whole fact again, although it changes no product, no staying customer and no order line from the cutoff on.
Evidence: On 5.6 million order lines the load's two fact shuffles (194 and 179 MB) and all stages of both dimensions ran a second time.
Fix: A current star keeps its keys, loses the erased customers' dimension rows, and has only the lines before the cutoff looked up again. A stale star is still built anew.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1446 -> 1540 s, shuffle 3.12 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 5.72 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 312 -> 312 MB; at 6 GB of input CPU 8183 -> 6438 s, shuffle 63.45 -> 41.88 GB, spill 0.00 -> 0.00 GB, read 35.77 -> 39.98 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1788 -> 1375 s, shuffle 1.65 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 5.38 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 332 -> 332 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from starmill.functions.text import match_key
 from starmill.loads.gold import stage_star, star_sources
 from starmill.operators.joins import lookup, with_keys
 from starmill.operators.rows import count_by_source
-from starmill.plans.layers import StoredLayers, has_stored_star
-from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
+from starmill.plans.layers import StoredLayers, has_current_star, has_stored_star
+from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from starmill.sources.scratch import materialize
 from starmill.sources.warehouse import Version, Warehouse
 
@@ -33,10 +34,31 @@ class _RemainingLayers(StoredLayers):
         return self.warehouse.read(self._staged.get(table, table)).drop(schemas.LOAD_TIME)
 
 
+class _RemainingHistory(_RemainingLayers):
+    """What remains of a current star's dimensions, under their stored keys, and the lines before the cutoff."""
+
+    def __init__(self, warehouse: Warehouse, staged: Mapping[str, Version], erased_ids: DataFrame, cutoff: date):
+        super().__init__(warehouse, staged)
+        self._erased_ids, self._cutoff = erased_ids, cutoff
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return materialize(self.clean(SALES).where(F.col("sls_order_dt") < F.lit(self._cutoff)))
+
+    @property
+    def dim_customers(self) -> DataFrame:
+        stored = self.warehouse.read(tables.gold("dim_customers"))
+        return with_keys(stored, "customer_id", self._erased_ids, among=False)
+
+    @property
+    def dim_products(self) -> DataFrame:
+        return self.warehouse.read(tables.gold("dim_products"))
+
+
 def erase_inactive_customers(warehouse: Warehouse, cutoff: date) -> list[str]:
     """Erase the customers whose record and order lines, if any, are all dated before `cutoff`, in one commit.
 
-    Their ERP rows go too, unless a customer who stays has the same number. A stored star is rebuilt, findings of
+    Their ERP rows go too, unless a customer who stays has the same number. A stored star is updated, findings of
     checks are dropped, and a receipt without personal details is added to `ledger.erased_customers`.
 
     Replaced files that this run has written are removed. Those of earlier runs are never touched: their folders
@@ -57,7 +79,7 @@ def erase_inactive_customers(warehouse: Warehouse, cutoff: date) -> list[str]:
     receipt = _receipt(warehouse, inactive, numbers)
     staged[tables.ERASURE_RECEIPTS] = warehouse.stage_append(tables.ERASURE_RECEIPTS, receipt)
     if has_stored_star(warehouse):
-        staged |= stage_star(warehouse, _RemainingLayers(warehouse, staged))
+        staged |= _stage_remaining_star(warehouse, staged, ids, cutoff)
         markers = star_sources({**warehouse.tables, **staged})
     disposable = (tables.findings(""), tables.pending(""), tables.INSPECTED_LINES)
     warehouse.commit(staged | {table: None for table in warehouse.tables if table.startswith(disposable)}, markers)
@@ -65,6 +87,22 @@ def erase_inactive_customers(warehouse: Warehouse, cutoff: date) -> list[str]:
     return warehouse.unused_folders()
 
 
+def _stage_remaining_star(
+    warehouse: Warehouse, staged: Mapping[str, Version], erased_ids: DataFrame, cutoff: date
+) -> dict[str, Version]:
+    """Stage the star of what remains. A stale one is built anew.
+
+    Customers who stay keep all their ERP rows, and erased ones have only lines before the cutoff. So a current star
+    keeps its keys, and its later and undated fact rows are not looked up again.
+    """
+    if not has_current_star(warehouse):
+        return stage_star(warehouse, _RemainingLayers(warehouse, staged))
+    star = stage_star(warehouse, _RemainingHistory(warehouse, staged, erased_ids, cutoff))
+    table = tables.gold("fact_sales")
+    unaffected = warehouse.read(table).where(F.isnull("order_date") | (F.col("order_date") >= F.lit(cutoff)))
+    return star | {table: star[table].plus(warehouse.stage(table, unaffected))}
+
+
 def _inactive_customers(customers: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame:
     activity = sales.groupBy(F.col("sls_cust_id").alias("cst_id")).agg(
         F.count("*").alias("lines_kept"), F.count_if(F.col("sls_order_dt") < F.lit(cutoff)).alias("old_lines")
