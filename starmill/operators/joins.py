erase_inactive_customers: probe the lines once per fact

Symptom: With two large dimensions, every build of the fact scanned its order lines three times.
Evidence: Two of those scans only looked for hot keys, one for products and one for customers, and each read all 5.6 million lines.
Fix: One pass stores the probe with both keys, and both lookups search it. As before, the probe decides only how the work is spread.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1446 -> 1540 s, shuffle 3.12 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 5.72 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 312 -> 312 MB; at 6 GB of input CPU 8183 -> 6438 s, shuffle 63.45 -> 41.88 GB, spill 0.00 -> 0.00 GB, read 35.77 -> 39.98 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1788 -> 1375 s, shuffle 1.65 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 5.38 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 332 -> 332 MB.

@@ -7,6 +7,7 @@ The tables that are looked up grow with the data, so one is broadcast only while
 import re
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,12 @@ _NO_PARTITION_LIMIT = 2**31 - 1
 _SIEVE_BITS = 2**24
 
 
+class Probe(NamedTuple):
+    """The share of some rows in which `hot_keys` looks, already drawn."""
+
+    rows: DataFrame
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Column | str | Sequence, how: str = "left") -> DataFrame:
     """Join rows, among which a key may be hot, to a table. Adaptive execution splits such a key over tasks."""
     return rows.join(forget_partitioning(table), on, how)
@@ -68,7 +75,7 @@ def possible_matches(rows: DataFrame, table: DataFrame, row_key: Column, table_k
 
 
 def lookup_all(
-    rows: DataFrame, table: DataFrame, row_key: Column, table_key: Column, probed: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, row_key: Column, table_key: Column, probed: DataFrame | Probe | None = None
 ) -> DataFrame:
     """A left `lookup` of every match in a table whose own keys may be hot, too.
 
@@ -85,7 +92,7 @@ def lookup_all(
         table = F.broadcast(table)
     elif not _will_be_broadcast(table):
         repeated = hot_keys(table.where(table_key.isNotNull()), table_key)
-        if probed is not None and not probed.isStreaming:
+        if isinstance(probed, Probe) or (probed is not None and not probed.isStreaming):
             popular = [key for key in hot_keys(probed, row_key) if key not in repeated]
             tasks = tasks_for(table.sparkSession, table.count())
     # The keys become columns, because a sort would work an expression out anew for each comparison.
@@ -127,14 +134,22 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_NO_PARTITION_LIMIT)
 
 
-def hot_keys(rows: DataFrame, key: Column, tasks: int | None = None) -> list:
+def stored_probe(rows: DataFrame) -> Probe:
+    """A probe that is drawn in one pass over the rows and can then be searched for several keys."""
+    return Probe(materialize(rows.sample(_PROBED_SHARE, seed=0)))
+
+
+def hot_keys(rows: DataFrame | Probe, key: Column, tasks: int | None = None) -> list:
     """The keys, null too, that look hot in a probe of the rows. They decide how work is spread, never its result.
 
     `tasks` is how many will share the rows, by default the shuffle width.
     """
-    probe = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0)
+    if isinstance(rows, Probe):
+        probe = rows.rows.select(key.alias("key"))
+    else:
+        probe = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0)
     counts = probe.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * _PROBED_SHARE)
-    most = _SALTED_KEYS_PER_PARTITION * (tasks or shuffle_partitions(rows.sparkSession))
+    most = _SALTED_KEYS_PER_PARTITION * (tasks or shuffle_partitions(probe.sparkSession))
     return [row.key for row in counts.orderBy(F.desc("count")).take(most)]
 
 

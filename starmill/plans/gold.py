@@ -14,12 +14,14 @@ from starmill.functions.codes import UNKNOWN, known, prefer_source
 from starmill.functions.text import match_key
 from starmill.operators.grid import grid_shape, lookup_in_grid
 from starmill.operators.joins import (
+    Probe,
     hot_keys,
     is_too_large_to_broadcast,
     lookup,
     lookup_all,
     mark_known,
     possible_matches,
+    stored_probe,
 )
 from starmill.operators.numbering import assign_surrogate_keys
 from starmill.operators.rows import count_by_source, project_rename
@@ -128,12 +130,12 @@ def dim_customers_single(customers: DataFrame, demographics: DataFrame, location
     return assign_surrogate_keys(described, ["customer_id"], "customer_key")
 
 
-def lookup_product_key(sales: DataFrame, products: DataFrame, probed: DataFrame | None = None) -> DataFrame:
+def lookup_product_key(sales: DataFrame, products: DataFrame, probed: DataFrame | Probe | None = None) -> DataFrame:
     """Add to clean order lines the columns of the current product with their number, whatever their date."""
     return lookup_all(sales, products, match_key("sls_prd_key"), match_key("product_number"), probed)
 
 
-def lookup_customer_key(sales: DataFrame, customers: DataFrame, probed: DataFrame | None = None) -> DataFrame:
+def lookup_customer_key(sales: DataFrame, customers: DataFrame, probed: DataFrame | Probe | None = None) -> DataFrame:
     """Add to clean order lines the columns of the dimension rows with their customer id."""
     return lookup_all(sales, customers, F.col("sls_cust_id"), F.col("customer_id"), probed)
 
@@ -221,7 +223,10 @@ def mark_unlinked(sales: DataFrame, products: DataFrame, customers: DataFrame) -
 
 def _link(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Both lookups, with the lines of best sellers and of large accounts spread over tasks."""
-    return lookup_customer_key(lookup_product_key(sales, products, sales), customers, sales)
+    probed = sales
+    if not sales.isStreaming and all(map(is_too_large_to_broadcast, (products, customers))):
+        probed = stored_probe(sales.select("sls_prd_key", "sls_cust_id"))
+    return lookup_customer_key(lookup_product_key(sales, products, probed), customers, probed)
 
 
 def _hot_surrogate_keys(sales: DataFrame, products: DataFrame, customers: DataFrame) -> dict[str, list]:

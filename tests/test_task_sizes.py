@@ -10,6 +10,7 @@ from starmill import schemas, session, tables
 from starmill.learning import queries as learning
 from starmill.learning import segments
 from starmill.loads.gold import stage_star
+from starmill.operators import joins
 from starmill.operators.cube import cube_with_distinct
 from starmill.operators.joins import lookup_all
 from starmill.periods import AS_OF
@@ -112,6 +113,20 @@ def test_the_fact_spreads_a_hot_customer(star_inputs, unsplit):
     assert fact.count() == LINES and tasks_with(fact, "customer_key = 0") > 3
 
 
+def test_one_pass_over_the_lines_finds_the_hot_keys_of_both_lookups(star_inputs, unsplit, monkeypatch):
+    sales = star_inputs[0]
+    probed, sample = [], type(sales).sample
+    monkeypatch.setattr(type(sales), "sample", lambda rows, *a, **b: probed.append(rows) or sample(rows, *a, **b))
+    gold.fact_sales(*star_inputs)
+    assert sum(rows.inputFiles() == sales.inputFiles() for rows in probed) == 1
+
+
+def test_a_stored_probe_shows_the_hot_keys_of_its_rows(lines):
+    probe = joins.stored_probe(lines)
+    assert [joins.hot_keys(probe, key) for key in (F.col("key"), F.nullifzero("key"), F.col("id"))] == [[0], [None], []]
+    assert joins.hot_keys(joins.stored_probe(lines.limit(0)), F.col("key")) == []
+
+
 @pytest.fixture
 def stored(warehouse, star_inputs):
     _, products, customers = star_inputs
