@@ -15,6 +15,7 @@ from starmill.functions.text import match_key
 from starmill.operators.grid import grid_shape, lookup_in_grid
 from starmill.operators.joins import (
     Probe,
+    common_matches,
     hot_keys,
     is_too_large_to_broadcast,
     lookup,
@@ -22,9 +23,10 @@ from starmill.operators.joins import (
     mark_known,
     possible_matches,
     stored_probe,
+    with_keys,
 )
 from starmill.operators.numbering import assign_surrogate_keys
-from starmill.operators.rows import count_by_source, project_rename
+from starmill.operators.rows import count_by_source, project_rename, union_all
 from starmill.operators.versions import current_versions
 from starmill.sources.scratch import materialize
 
@@ -150,13 +152,30 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, keep
     return project_rename(linked, {**FACT_COLUMNS, **{name: name for name in keep}})
 
 
-def flat_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def flat_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, probe: Probe | None = None) -> DataFrame:
     """The fact with the given columns of both dimensions, straight from clean lines: two joins, not four."""
-    linked = _link(sales, products, customers)
+    linked = _link(sales, products, customers, probe)
     named = linked.withColumnsRenamed({column: name for name, column in FACT_COLUMNS.items()})
     return named.select(*(name for name in FLAT_COLUMNS if name in named.columns))
 
 
+def flat_table(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """`flat_sales` for all lines and whole dimensions.
+
+    If both are large, a line is shuffled to its product and then, several times as wide, to its customer. So a bounded
+    number of best sellers is broadcast, and their lines are shuffled only once, without the product's columns.
+    """
+    number, known = match_key("sls_prd_key"), match_key("product_number")
+    probe = _shared_probe(sales, products, customers)
+    best_sellers = common_matches(probe, products, number, known) if probe else None
+    if best_sellers is None:
+        return flat_sales(sales, products, customers, probe)
+    numbers = F.broadcast(best_sellers.select(known))
+    common, others = with_keys(sales, number, numbers), with_keys(sales, number, numbers, among=False)
+    parts = flat_sales(common, best_sellers, customers, probe), flat_sales(others, products, customers, probe)
+    return union_all(parts)
+
+
 def flat_excerpt(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """`flat_sales` for a small share of the lines. Dimension rows that they do not name stay out of the joins."""
     lines = materialize(lines)
@@ -221,14 +240,22 @@ def mark_unlinked(sales: DataFrame, products: DataFrame, customers: DataFrame) -
     return marked.select(*sales.columns, fact_rows.alias("fact_rows"), (F.least(*links) == 0).alias("is_orphan"))
 
 
-def _link(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def _link(sales: DataFrame, products: DataFrame, customers: DataFrame, probe: Probe | None = None) -> DataFrame:
     """Both lookups, with the lines of best sellers and of large accounts spread over tasks."""
-    probed = sales
-    if not sales.isStreaming and all(map(is_too_large_to_broadcast, (products, customers))):
-        probed = stored_probe(sales.select("sls_prd_key", "sls_cust_id"))
+    probed = probe or _shared_probe(sales, products, customers) or sales
+    # One column can take the place of the product number. More would widen the lines that go to their customers.
+    if len(products.columns) > 2 and not is_too_large_to_broadcast(products):
+        return lookup_product_key(lookup_customer_key(sales, customers, probed), products, probed)
     return lookup_customer_key(lookup_product_key(sales, products, probed), customers, probed)
 
 
+def _shared_probe(sales: DataFrame, products: DataFrame, customers: DataFrame) -> Probe | None:
+    """One probe of the lines' keys, if both lookups will shuffle and so need one."""
+    if sales.isStreaming or not all(map(is_too_large_to_broadcast, (products, customers))):
+        return None
+    return stored_probe(sales.select("sls_prd_key", "sls_cust_id"))
+
+
 def _hot_surrogate_keys(sales: DataFrame, products: DataFrame, customers: DataFrame) -> dict[str, list]:
     """The keys that will be hot in the fact of these lines, found without building it."""
     named = {

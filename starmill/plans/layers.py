@@ -118,7 +118,7 @@ class Layers:
     @_computed_once
     def flat_sales(self) -> DataFrame:
         """The fact with all columns of both dimensions."""
-        return gold.flat_sales(self.sales, *self.dimensions)
+        return gold.flat_table(self.sales, *self.dimensions)
 
     @property
     def checked_sales(self) -> DataFrame:
