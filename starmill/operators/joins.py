@@ -70,12 +70,19 @@ def possible_matches(rows: DataFrame, table: DataFrame, row_key: Column, table_k
     """
     if _will_be_broadcast(table):
         return table
+    return materialize(mark_possible_matches(rows, table, row_key, table_key, "_asked").where("_asked").drop("_asked"))
+
+
+def mark_possible_matches(
+    rows: DataFrame, table: DataFrame, row_key: Column, table_key: Column, name: str
+) -> DataFrame:
+    """Add to the table, as `name`, whether a row gets through the sieve of `possible_matches`."""
 
     def slot(key: Column) -> Column:
         return F.pmod(F.xxhash64(key.cast("string")), F.lit(_SIEVE_BITS)).alias("_slot")
 
-    marked = mark_known(table.select("*", slot(table_key)), rows.select(slot(row_key)), "_slot", "_asked", bounded=True)
-    return materialize(marked.where("_asked").select(*table.columns))
+    marked = mark_known(table.select("*", slot(table_key)), rows.select(slot(row_key)), "_slot", name, bounded=True)
+    return marked.drop("_slot")
 
 
 def common_matches(probe: Probe, table: DataFrame, row_key: Column, table_key: Column) -> DataFrame | None:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
 from starmill.functions.text import match_key
+from starmill.operators.joins import is_too_large_to_broadcast, mark_possible_matches
 from starmill.operators.numbering import running_totals
-from starmill.operators.rows import drop_null_keys
+from starmill.operators.rows import drop_null_keys, union_all
 from starmill.operators.versions import top_per_key
 from starmill.plans.gold import FACT_COLUMNS, lookup_product_key, times_copies
 from starmill.plans.history import cost_history
 from starmill.reports.sales import MEASURES
+from starmill.sources.scratch import materialize
 
 # Each class with the percentage of revenue that the products before it must stay below.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -27,7 +29,7 @@ def report_products(sales: DataFrame, products: DataFrame, customer_copies: Data
     )
     pairs = sales.groupBy(number, F.col("sls_cust_id").alias("customer_id"))
     pairs = pairs.agg(*(F.sum(FACT_COLUMNS[name]).alias(name) for name in MEASURES))
-    buyers = times_copies(pairs, customer_copies, MEASURES).groupBy("number")
+    buyers = _times_customer_copies(pairs, sales, customer_copies).groupBy("number")
     buyers = buyers.agg(F.sum("copies").alias("customer_count"), *(F.sum(name).alias(name) for name in MEASURES))
 
     counts = ["order_count", "customer_count", *MEASURES]
@@ -91,6 +93,24 @@ def product_cost_changes(versions: DataFrame) -> DataFrame:
     return steps.where(old != new).withColumn("change", F.when(old > 0, (new - old) / old))
 
 
+def _times_customer_copies(pairs: DataFrame, sales: DataFrame, customer_copies: DataFrame) -> DataFrame:
+    """`times_copies` for the lines' totals per product `number` and customer, which are about to be added up.
+
+    An id with exactly one dimension row changes no total and is one buyer. So where the lookup would shuffle, such
+    ids are first pooled into one row per number, and only those that may be unknown or repeated are looked up.
+    """
+    if not is_too_large_to_broadcast(customer_copies):
+        return times_copies(pairs, customer_copies, MEASURES)
+    customer = F.col("customer_id")
+    buyers = sales.select(F.col("sls_cust_id").alias("customer_id")).distinct()
+    irregular = buyers.join(customer_copies.where(F.col("copies") == 1), "customer_id", "left_anti")
+    marked = mark_possible_matches(irregular, pairs, customer, customer, "needs_lookup")
+    groups = marked.groupBy("number", F.when(F.col("needs_lookup"), customer).alias("customer_id"))
+    totals = materialize(groups.agg(F.count(customer).alias("copies"), *(F.sum(name).alias(name) for name in MEASURES)))
+    looked_up = times_copies(totals.where(customer.isNotNull()), customer_copies, MEASURES)
+    return union_all([totals.where(customer.isNull()), looked_up])
+
+
 def _revenue_by_product(sales: DataFrame, products: DataFrame, *and_by: str) -> DataFrame:
     """The amount per `product_key`. Lines are summed first, so that only subtotals are joined."""
     subtotals = sales.groupBy("sls_prd_key", *and_by).agg(F.sum("sls_sales").alias("subtotal"))
